@@ -1,0 +1,56 @@
+"""Weighted means of vectors per key."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Components that one aggregate sums. Wider ones fall out of whole-stage code generation.
+_BLOCK = 32
+
+
+def weighted_means(
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    dimension: int,
+    weights: Mapping[str, Column],
+    min_weight: float = 0.0,
+    **aggregates: Column,
+) -> DataFrame:
+    """Per key, a mean of `vector` for each named weight, and any other `aggregates`.
+
+    Rows with a null vector or weight are skipped, and a mean is null unless its weights sum to
+    more than `min_weight`. Each component is a plain sum, so a key is reduced before the shuffle
+    and its vectors are never collected. Long vectors are summed in blocks of components.
+    """
+    has_vector = F.col(vector).isNotNull()
+    weighted = rows.withColumns(
+        {f"_{name}_weight": F.when(has_vector, weight) for name, weight in weights.items()}
+    )
+
+    def block_mean(name: str, start: str) -> Column:
+        weight = f"_{name}_weight"
+        components = ", ".join(
+            f"sum({weight} * get({vector}, {start} + {offset})) / sum({weight})"
+            for offset in range(min(dimension, _BLOCK))
+        )
+        return F.when(F.sum(weight) > min_weight, F.expr(f"array({components})")).alias(name)
+
+    others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if dimension <= _BLOCK:
+        return weighted.groupBy(key).agg(*[block_mean(name, "0") for name in weights], *others)
+
+    def whole_mean(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("_start", name)))[name]
+        return F.slice(F.flatten(in_order), 1, dimension).alias(name)
+
+    return (
+        weighted.withColumn("_start", F.explode(F.lit(list(range(0, dimension, _BLOCK)))))
+        .groupBy(key, "_start")
+        .agg(*[block_mean(name, "_start") for name in weights], *others)
+        .groupBy(key)
+        .agg(*map(whole_mean, weights), *[F.first(name).alias(name) for name in aggregates])
+    )
