@@ -4,3 +4,35 @@ They run the jobs and operators with default parameters. Those that store someth
 folder under `spark.checkpoint.dir`, which lasts as long as the session, and return what they read
 back from it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+GROUPS = (
+    "deliveries",
+    "catalog",
+    "profiles",
+    "offline",
+    "profiling",
+    "events",
+    "streams",
+    "online",
+    "candidates",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the groups that takes `spark` and `data_dir`."""
+    return {
+        name: function
+        for group in GROUPS
+        for name, function in vars(import_module(f"{__name__}.{group}")).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
