@@ -28,7 +28,8 @@ def header(text: Column) -> Column:
 
 def raw_cells(record: Column) -> Column:
     """The cells of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(cell: Column) -> Column:

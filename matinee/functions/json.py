@@ -31,10 +31,13 @@ def parse_json(text: Column, single_quotes: bool = False) -> Column:
 
 def parse_literal(text: Column) -> Column:
     """Like `parse_json`, but also allowing single quotes, None, True and False."""
+    respelled, has_constant = text, F.lit(False)
     for word, json_word in _PYTHON_CONSTANTS.items():
         up_to_word = rf"""\G((?:{_QUOTED}|(?!{word})[^"'])*+){word}"""
-        text = F.regexp_replace(text, up_to_word, f"$1{json_word}")
-    return parse_json(text, single_quotes=True)
+        respelled = F.regexp_replace(respelled, up_to_word, f"$1{json_word}")
+        has_constant |= text.contains(word)
+    as_json = F.when(has_constant, respelled).otherwise(text)
+    return let(as_json, lambda json_text: parse_json(json_text, single_quotes=True))
 
 
 def is_absent(value: Column) -> Column:

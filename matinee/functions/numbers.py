@@ -36,7 +36,11 @@ def parse_whole_part(text: Column) -> Column:
     """
     digits = F.regexp_replace(_padded(text, _DECIMAL), r"\.[0-9]*\z", ".0")
     exact = digits.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(F.abs(digits.try_cast("double")) < 1, F.lit(0).cast("bigint")).otherwise(exact)
+    return (
+        F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+        .when(F.abs(digits.try_cast("double")) < 1, 0)
+        .otherwise(exact)
+    )
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
 
 _MARKUP_TAG = r"<[^>]++>"
+_PLAIN = "!-;=-~"
 
 
 def clean_text(text: Column) -> Column:
@@ -23,7 +24,7 @@ def collapse_white_space(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Text without white space of any kind at its ends; `trim` removes plain spaces only."""
-    return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
+    return F.regexp_extract(text, rf"(?s)\A[{WHITE_SPACE}]*+(.*[^{WHITE_SPACE}])", 1)
 
 
 def if_matches(text: Column, pattern: str) -> Column:
@@ -37,4 +38,6 @@ def labelled(label: str, value: Column) -> Column:
 
 
 def _runs_to_space(text: Column, run: str) -> Column:
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), run, " "))
+    # Most positions hold a plain character or a lone space; the look-aheads pass those quickly.
+    pattern = f"(?![{_PLAIN}])(?! [{_PLAIN}]){run}"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), pattern, " "))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,21 +12,26 @@ from matinee.functions.binding import let
 from matinee.functions.numbers import is_finite
 from matinee.functions.text import if_matches
 
-_ARRAY_OF_NUMBERS = r"\s*+\[[-+0-9.eE,\s]++\]\s*+"
+# Components that one expression may spell out. Beyond that, the generated code is too long for the
+# JVM to optimise.
+COMPILED_WIDTH = 32
+
+_ONE_FLAT_ARRAY = r"\s*+\[[^\]]++\]\s*+"
 
 
 def readable_vector(df: DataFrame, column: str) -> Column:
     """A column of arrays or JSON text as doubles; null unless non-empty and all finite numbers."""
     if isinstance(df.schema[column].dataType, StringType):
-        numbers = F.from_json(if_matches(F.col(column), _ARRAY_OF_NUMBERS), "array<double>")
+        numbers = F.from_json(if_matches(F.col(column), _ONE_FLAT_ARRAY), "array<double>")
     else:
         numbers = F.col(column).cast("array<double>")
+    return let(numbers, lambda vector: F.when(is_sound(vector), vector))
 
-    def if_sound(vector: Column) -> Column:
-        all_finite = F.forall(vector, lambda x: x.isNotNull() & is_finite(x))
-        return F.when((F.size(vector) > 0) & all_finite, vector)
 
-    return let(numbers, if_sound)
+def is_sound(vector: Column) -> Column:
+    """True only for a vector that is not empty and has nothing but finite numbers."""
+    # `array_contains` gives null instead of false if the array holds a null.
+    return is_finite(_largest_magnitude(vector)) & ~F.array_contains(vector, math.inf)
 
 
 def is_zero(vector: Column) -> Column:
@@ -40,9 +47,23 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """Cosine similarity; null if either vector is null or zero, or if their sizes differ."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
+def cosine(left: str, right: str, dimension: int | None = None) -> Column:
+    """Cosine similarity of two columns; null if either is null or zero, or if their sizes differ.
+
+    With `dimension`, vectors of any other size give null too. Spark interprets lambdas, so for a
+    small dimension the sums are written out, which it compiles.
+    """
+    x, y = F.col(left), F.col(right)
+    similarity = F.try_divide(dot(x, y), norm(x) * norm(y))
+    if not dimension:
+        return similarity
+    if dimension <= COMPILED_WIDTH:
+        xy, xx, yy = (
+            F.expr(" + ".join(f"get({a}, {i}) * double(get({b}, {i}))" for i in range(dimension)))
+            for a, b in ((left, right), (left, left), (right, right))
+        )
+        similarity = F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))
+    return similarity * F.when((F.size(x) == dimension) & (F.size(y) == dimension), 1.0)
 
 
 def unit_length(vector: Column) -> Column:

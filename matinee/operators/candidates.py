@@ -67,7 +67,7 @@ def rerank(
     Where the user or the movie has no vector, the candidate keeps its score as `base_score`.
     """
     user_vector, movie_vector = F.col("embedding"), F.col("movie_embedding")
-    similarity = F.coalesce(cosine(user_vector, movie_vector), F.lit(0.0))
+    similarity = F.coalesce(cosine("embedding", "movie_embedding", movies.dimension), F.lit(0.0))
     base = F.when(user_vector.isNull() | movie_vector.isNull(), F.col("score")).otherwise(similarity)
     jitter = (2 * uniform(seed, "user_id", "movie_id") - 1) * noise
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")

@@ -57,7 +57,7 @@ def build_cells(movies: MovieVectors, tolerance: float = 0.009) -> CellIndex:
         movies.rows.select("movie_id", unit_length(F.col("embedding")).alias("embedding")),
         rows=F.count("*"),
     )
-    room = session.size_limit(points.sparkSession, session.MAX_BROADCAST_BYTES)
+    room = session.max_broadcast_bytes(points.sparkSession)
     wanted = min(math.ceil(math.sqrt(measured["rows"])), max(room // (8 * movies.dimension), 1))
     seeds = sample_rows(points.select("embedding").distinct(), ["embedding"], wanted).toArrow()
     centroids = to_matrix(seeds["embedding"], movies.dimension)

@@ -33,8 +33,7 @@ EVENT_COLUMNS = (
     "metadata_json",
 )
 
-# An event's serial id is its request's id times this, plus its position in the request.
-MAX_EVENTS_PER_REQUEST = 10_000_000
+LOG_NAMES = {"auth_events": AUTH, "user_events": WATCH}
 
 _KNOWN_SESSION = "known_session"
 _SENT_EVENT = f"struct<{', '.join(f'{name}: variant' for name in EVENT_COLUMNS[3:])}>"
@@ -114,11 +113,18 @@ def accepted_events(examined: DataFrame) -> DataFrame:
     return ingest_rows(accepted).select(*EVENT_COLUMNS, "received_at")
 
 
-def as_log(events: DataFrame, table: str) -> DataFrame:
-    """Accepted events in the form of the table 'auth_events' or 'user_events'."""
-    serial_id = F.col("request_id") * MAX_EVENTS_PER_REQUEST + F.col("event_position")
+def as_log(events: DataFrame, table: str, ids_per_request: int = 100_000) -> DataFrame:
+    """Accepted events in the form of the table 'auth_events' or 'user_events'.
+
+    Each request owns a block of serial ids, so an event has the same id on every replay. A request
+    that overruns its block, or an id beyond 64 bits, is an error.
+    """
+    position = F.col("event_position")
+    serial_id = F.when(
+        position < ids_per_request, F.col("request_id") * ids_per_request + position
+    ).otherwise(F.raise_error("a request has more events than ids_per_request"))
     return (
-        events.where(F.col("log_name") == (AUTH if table == "auth_events" else WATCH))
+        events.where(F.col("log_name") == LOG_NAMES[table])
         .withColumns({schemas.LOG_IDS[table]: serial_id, "created_at": F.col("received_at")})
         .select(*schemas.TABLES[table])
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.ratings import verdict_counts
+from matinee.operators.ratings import rating_verdict, verdict_counts
 from matinee.operators.vector_means import weighted_means
 from matinee.settings import BlendWeights, ProfileSettings, RatingSettings
 from matinee.sources.tables import conform
@@ -15,16 +15,21 @@ LONG_TERM = "long_term_embedding"
 SHORT_TERM = "short_term_embedding"
 
 
+def rating_weight(settings: ProfileSettings = ProfileSettings()) -> Column:
+    """A history rating weighs as much as it exceeds the anchor, less with age; else it is null."""
+    weight = (F.col("rating") - settings.anchor_rating) * F.col("time_weight")
+    return F.when(weight > 0, weight)
+
+
 def user_profiles(
     history: DataFrame, movies: MovieVectors, settings: ProfileSettings = ProfileSettings()
 ) -> DataFrame:
     """One row per user, with a long-term and a short-term mean of the movies they liked.
 
-    A rating weighs as much as it exceeds the anchor, less with age. The short-term vector takes
-    only the user's last ratings. A vector is null if nothing with a weight went into it.
+    The short-term vector takes only the user's last ratings. A vector is null if next to nothing
+    went into it.
     """
-    liking = F.greatest(F.col("rating") - settings.anchor_rating, F.lit(0.0))
-    weight = F.when(liking * F.col("time_weight") > 0, liking * F.col("time_weight"))
+    weight = rating_weight(settings)
     has_vector = F.col("movie_embedding").isNotNull()
     means = weighted_means(
         movies.attach(history, "left"),
@@ -42,6 +47,15 @@ def user_profiles(
     return means.select(*means.columns[:3], dimension, *means.columns[3:])
 
 
+def users_with_taste(
+    history: DataFrame, movies: MovieVectors, settings: ProfileSettings = ProfileSettings()
+) -> DataFrame:
+    """The users to whom `user_profiles` gives a vector, found from the weights alone."""
+    weights = movies.attach(history, "left_semi").groupBy("user_id")
+    totals = weights.agg(F.sum(rating_weight(settings)).alias("weight"))
+    return totals.where(F.col("weight") > settings.min_weight).select("user_id")
+
+
 def fuse_profiles(profiles: DataFrame, weights: BlendWeights = BlendWeights()) -> DataFrame:
     """Each user's `user_embedding`: the weighted sum of both vectors, or the only one as it is."""
     long_term, short_term = F.col(LONG_TERM), F.col(SHORT_TERM)
@@ -71,32 +85,38 @@ def preferred_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def profile_funnel(
-    raw_ratings: DataFrame,
-    stats: DataFrame,
-    profiles: DataFrame,
-    settings: RatingSettings = RatingSettings(),
+    raw_ratings: DataFrame, profiles: DataFrame, settings: RatingSettings = RatingSettings()
 ) -> DataFrame:
     """One row that accounts for every rating and user that the profile build kept or dropped."""
     verdicts = verdict_counts(settings)
+    is_kept = rating_verdict(settings) == "kept"
+    count = F.count_distinct if settings.keep_latest_only else F.count
     per_user = (
         conform(raw_ratings, "ratings")
         .groupBy("user_id")
-        .agg(*[count.alias(name) for name, count in verdicts.items()])
-    )
-    # The three tables are stacked, not joined: each total needs only one of them.
-    stacked = per_user.unionByName(stats, allowMissingColumns=True).unionByName(
-        profiles.select(F.isnotnull(LONG_TERM).alias("long"), F.isnotnull(SHORT_TERM).alias("short")),
-        allowMissingColumns=True,
+        .agg(
+            *[total.alias(name) for name, total in verdicts.items()],
+            count(F.when(is_kept, F.col("movie_id"))).alias("events"),
+        )
     )
-    seen, kept = F.count_if(F.col("rows_out") > 0), F.count("num_total")
+    history = F.col("activity_level").cast("bigint")
+    seen, kept = F.count_if(F.col("rows_out") > 0), F.count(history)
     totals = {
         **{name: F.sum(name) for name in verdicts},
         "users_seen": seen,
         "users_kept": kept,
         "users_skipped": seen - kept,
-        "history_events": F.sum("num_history"),
-        "future_events": F.sum("num_future"),
-        "users_with_long_embedding": F.count_if("long"),
-        "users_with_short_embedding": F.count_if("short"),
+        "history_events": F.sum(history),
+        "future_events": F.sum(F.col("events") - history),
+        "users_with_long_embedding": F.count_if("has_long"),
+        "users_with_short_embedding": F.count_if("has_short"),
     }
-    return stacked.agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
+    built = profiles.select(
+        "user_id",
+        "activity_level",
+        F.col(LONG_TERM).isNotNull().alias("has_long"),
+        F.col(SHORT_TERM).isNotNull().alias("has_short"),
+    )
+    return per_user.join(built, "user_id", "left").agg(
+        *[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()]
+    )

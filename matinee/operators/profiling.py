@@ -1,4 +1,7 @@
-"""Summaries of a set of training samples."""
+"""Summaries of a set of training samples.
+
+Summaries of the cosine are faster when they are told the `dimension` of the movie vectors.
+"""
 
 from __future__ import annotations
 
@@ -77,22 +80,24 @@ def vector_shapes(samples: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -
     )
 
 
-def similarity_stats(samples: DataFrame) -> DataFrame:
+def similarity_stats(samples: DataFrame, dimension: int | None = None) -> DataFrame:
     """One row: the distribution of the cosine between user and movie vectors."""
-    return _with_similarity(samples).agg(
+    return _with_similarity(samples, dimension).agg(
         F.count("*").alias("row_count"),
         F.count("similarity").alias("scored_rows"),
         *_distribution("similarity", "sim"),
     )
 
 
-def similarity_histogram(samples: DataFrame, bins: int = 20) -> DataFrame:
+def similarity_histogram(
+    samples: DataFrame, dimension: int | None = None, bins: int = 20
+) -> DataFrame:
     """The label per bin of cosine; `bins` cover the range from 0 to 1.
 
     Cosines are rounded first, so that floating-point noise cannot move one across a bin's edge.
     """
     return (
-        _with_similarity(samples)
+        _with_similarity(samples, dimension)
         .where(F.col("similarity").isNotNull() & ~F.isnan("similarity"))
         .withColumn("similarity", F.rint(F.col("similarity") * 1e9) / 1e9)
         .groupBy(F.floor(F.col("similarity") * bins).cast("int").alias("bin_index"))
@@ -117,10 +122,10 @@ def time_extremes(samples: DataFrame, count: int = 5, time_column: str = "rating
     return end("earliest", F.asc(time_column)).unionByName(end("latest", F.desc(time_column)))
 
 
-def daily_profile(samples: DataFrame) -> DataFrame:
+def daily_profile(samples: DataFrame, dimension: int | None = None) -> DataFrame:
     """Volume, watch time and vector fit of online samples per UTC day of export."""
     return (
-        _with_similarity(samples)
+        _with_similarity(samples, dimension)
         .groupBy(utc_day(F.col("export_time")).alias("export_day"))
         .agg(
             F.count("*").alias("total_rows"),
@@ -132,8 +137,8 @@ def daily_profile(samples: DataFrame) -> DataFrame:
     )
 
 
-def _with_similarity(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("similarity", once(cosine(*map(F.col, VECTOR_COLUMNS))))
+def _with_similarity(samples: DataFrame, dimension: int | None) -> DataFrame:
+    return samples.withColumn("similarity", once(cosine(*VECTOR_COLUMNS, dimension)))
 
 
 def _distinct_estimates() -> list[Column]:

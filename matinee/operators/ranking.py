@@ -1,53 +1,77 @@
 """A first model on a training set: ridge regression from a pair of vectors to the label.
 
 It shows that a dataset version can be learned from, and sets the error for other models to beat.
+The features are powers of the cosine, for how well the two fit, and the movie's direction, for its
+own appeal. Rows whose two vectors differ in size are neither learned from nor scored.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.binding import let
-from matinee.functions.numbers import clamp
-from matinee.functions.vectors import cosine
+from matinee.functions.matrices import to_lists, to_matrix, unit_rows
+from matinee.operators.samples import VECTOR_COLUMNS
 
-# The prediction where there was nothing to learn from.
-UNINFORMED_GUESS = 0.5
+_COSINE_POWERS = np.arange(4)
 
 
-def is_scorable() -> Column:
-    return F.size("user_embedding") == F.size("movie_embedding")
+@dataclass(frozen=True)
+class Ranker:
+    """Without any training rows it has no weights, and always predicts `mean_label`."""
+
+    mean_label: float = 0.5
+    dimension: int = 0
+    weights: tuple[float, ...] = ()
+
 
+def fit_ranker(train: DataFrame, ridge: float = 1.0) -> Ranker:
+    """Fit in one pass: every task sums its rows' normal equations, and Spark adds those up."""
+    usable = train.where(_same_size()).select(*VECTOR_COLUMNS, "label")
+    first = usable.select(F.size("movie_embedding")).first()
+    if first is None:
+        return Ranker()
+    (dimension,) = first
+    width = len(_COSINE_POWERS) + dimension + 1
 
-def fit_ranker(train: DataFrame, ridge: float = 1e-3) -> LinearRegressionModel | None:
-    """Solve the normal equations in one pass over `train`; None if no row can be used."""
-    usable = train.where(is_scorable())
-    if usable.isEmpty():
-        return None
-    examples = usable.select(array_to_vector(_features()).alias("features"), "label")
-    return LinearRegression(solver="normal", regParam=ridge).fit(examples)
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for users, movies, labels in (batch.columns for batch in batches):
+            rows = np.column_stack([_features(users, movies, dimension), labels])
+            total += rows.T @ rows
+        yield pa.record_batch({"sums": to_lists(total.reshape(1, -1))})
 
+    partial = usable.mapInArrow(moments, "sums array<double>").select(F.posexplode("sums"))
+    summed = partial.groupBy("pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos")
+    sums = summed["total"].to_numpy().reshape(width, width)
+    penalty = np.diag([0.0] + [ridge] * (width - 2))
+    weights = np.linalg.solve(sums[:-1, :-1] + penalty, sums[:-1, -1])
+    return Ranker(float(sums[0, -1] / sums[0, 0]), dimension, tuple(weights.tolist()))
 
-def with_predictions(samples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+
+def with_predictions(samples: DataFrame, model: Ranker) -> DataFrame:
     """Add `prediction`, from 0 to 1; null where the two vectors differ in size."""
-    if model is None:
-        value = F.lit(UNINFORMED_GUESS)
-    else:
-        terms = F.zip_with(_features(), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
-        value = let(
-            F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term),
-            lambda raw: clamp(raw, 0.0, 1.0),
-        )
-    return samples.withColumn("prediction", F.when(is_scorable(), value))
+
+    @F.arrow_udf("double")
+    def predict(users: pa.Array, movies: pa.Array) -> pa.Array:
+        values = np.full(len(users), model.mean_label)
+        if model.weights:
+            sizes = np.array([side.value_lengths().fill_null(0) for side in (users, movies)])
+            fits = (sizes == model.dimension).all(axis=0)
+            features = _features(users.filter(fits), movies.filter(fits), model.dimension)
+            values[fits] = (features * model.weights).sum(axis=1)
+        return pa.array(values.clip(0, 1))
+
+    return samples.withColumn("prediction", F.when(_same_size(), predict(*VECTOR_COLUMNS)))
 
 
 def prediction_errors(scored: DataFrame, constant: float) -> DataFrame:
     """Per split: the root mean squared error, beside that of always predicting `constant`."""
 
-    def rmse(guess: Column | float) -> Column:
+    def rmse(guess: Column) -> Column:
         return F.sqrt(F.avg((F.col("label") - guess) ** 2))
 
     return (
@@ -56,14 +80,16 @@ def prediction_errors(scored: DataFrame, constant: float) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             rmse(F.col("prediction")).alias("rmse"),
-            rmse(constant).alias("constant_rmse"),
+            rmse(F.lit(constant)).alias("constant_rmse"),
         )
     )
 
 
-def _features() -> Column:
-    """Powers of the cosine for how well the two fit, and the movie's vector for its own appeal."""
-    similarity = F.nanvl(
-        F.coalesce(cosine(F.col("user_embedding"), F.col("movie_embedding")), F.lit(0.0)), F.lit(0.0)
-    )
-    return F.concat(let(similarity, lambda c: F.array(c, c * c, c * c * c)), "movie_embedding")
+def _same_size() -> Column:
+    return F.size("user_embedding") == F.size("movie_embedding")
+
+
+def _features(users: pa.Array, movies: pa.Array, dimension: int) -> np.ndarray:
+    user_rows, movie_rows = (unit_rows(to_matrix(side, dimension)) for side in (users, movies))
+    cosines = (user_rows * movie_rows).sum(axis=1, keepdims=True)
+    return np.hstack([cosines**_COSINE_POWERS, movie_rows])

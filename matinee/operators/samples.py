@@ -6,34 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import jittered_rating, rating_label, watch_label
+from matinee.functions.times import from_epoch_seconds
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import latest_before
 from matinee.operators.skew import lookup
 from matinee.operators.snapshots import match_snapshots, readable_snapshots
 from matinee.settings import LabelSettings, OnlineSettings
+from matinee.sources.scratch import materialize
 
 # The columns that identify a sample, in the order in which each kind of sample is split.
 OFFLINE_ORDER = ("user_id", "future_event_order")
 ONLINE_ORDER = ("export_time", "event_id")
 
-FUTURE_COLUMNS = ("user_id", "event_order", "movie_id", "rating", "rating_ts", "event_time")
+FUTURE_COLUMNS = ("user_id", "event_order", "movie_id", "rating", "rating_ts")
 VECTOR_COLUMNS = ("user_embedding", "movie_embedding")
 
 
 def offline_samples(future: DataFrame, users: DataFrame, movies: MovieVectors) -> DataFrame:
     """Every future rating whose user and movie have a vector; `label` is the raw rating."""
-    with_user = lookup(future, users.select("user_id", "user_embedding"), ["user_id"])
+    vectors = users.select("user_id", "user_embedding")
+    with_user = lookup(future, vectors, ["user_id"], layout=["user_id", "event_order"])
     return movies.attach(with_user).select(
         "user_id",
         F.col("event_order").alias("future_event_order"),
         "movie_id",
         "rating_ts",
-        "event_time",
+        from_epoch_seconds(F.col("rating_ts")).alias("event_time"),
         F.col("rating").alias("label"),
         *VECTOR_COLUMNS,
     )
 
 
+def offline_sample_index(future: DataFrame, users: DataFrame, movies: MovieVectors) -> DataFrame:
+    """The rows of `offline_samples` without their vectors, which are then never computed."""
+    of_known_users = lookup(future, users.select("user_id"), ["user_id"], "left_semi")
+    return movies.attach(of_known_users, "left_semi").withColumnsRenamed(
+        {"event_order": "future_event_order", "rating": "label"}
+    )
+
+
 def online_samples(
     exported: DataFrame,
     snapshots: DataFrame,
@@ -50,7 +61,10 @@ def online_samples(
     )
     vectors = snapshots.select("user_id", "snapshot_id", F.col("embedding").alias("user_embedding"))
     users = chosen.join(vectors, ["user_id", "snapshot_id"]).drop("snapshot_id")
-    return movies.attach(lookup(exported, users, ["export_time", "user_id"])).select(
+    keys = ["export_time", "user_id"]
+    narrow = exported.select(*keys, "event_id", "movie_id", "watch_duration_seconds")
+    with_user = lookup(narrow, users, keys, layout=[*keys, "event_id"])
+    return movies.attach(with_user).select(
         "event_id",
         "export_time",
         "user_id",
@@ -68,7 +82,7 @@ def point_in_time_samples(
     A vector taken at export time can already contain the watch it is meant to predict; this one
     cannot.
     """
-    snapshots = readable_snapshots(stored_snapshots).select(
+    snapshots = materialize(readable_snapshots(stored_snapshots)).select(
         "user_id",
         "snapshot_id",
         F.col("created_at").alias("written_at"),

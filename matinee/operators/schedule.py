@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.binding import once
 from matinee.functions.times import parse_export_name
 from matinee.operators.ordering import latest_before
 
@@ -34,18 +35,18 @@ def assign_exports(log: DataFrame, schedule: DataFrame) -> DataFrame:
     if len(times) > MAX_INLINE_EXPORTS:
         return _merge_with_schedule(log, schedule)
     due = log.where(F.col("created_at") <= F.timestamp_seconds(F.lit(times[-1])))
-    return due.withColumn("export_time", _first_at_or_after(F.col("created_at"), times))
+    return _search_schedule(due, times)
 
 
-def _first_at_or_after(time: Column, sorted_seconds: list[int]) -> Column:
-    """Binary search: skip ahead by halving steps for as long as the entries are too early."""
+def _search_schedule(log: DataFrame, sorted_seconds: list[int]) -> DataFrame:
+    """Binary search: skip ahead by halving steps for as long as the exports are too early."""
     times = F.from_json(F.lit(str(sorted_seconds)), "array<timestamp>")
-    steps = F.lit([2**power for power in reversed(range(len(sorted_seconds).bit_length()))])
-
-    def advance(skipped: Column, step: Column) -> Column:
-        return F.when(F.get(times, skipped + step - 1) < time, skipped + step).otherwise(skipped)
-
-    return F.get(times, F.aggregate(steps, F.lit(0), advance))
+    skipped = F.col("_skipped")
+    rows = log.withColumn("_skipped", F.lit(0))
+    for power in reversed(range(len(sorted_seconds).bit_length())):
+        too_early = F.get(times, skipped + (2**power - 1)) < F.col("created_at")
+        rows = rows.withColumn("_skipped", skipped + F.when(too_early, 2**power).otherwise(0))
+    return rows.withColumn("export_time", once(F.get(times, skipped))).drop("_skipped")
 
 
 def _merge_with_schedule(log: DataFrame, schedule: DataFrame) -> DataFrame:

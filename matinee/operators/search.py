@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matinee import session
 from matinee.functions.matrices import best_matches, row_chunks, to_matrix, unit_rows
-from matinee.functions.vectors import is_zero
+from matinee.functions.vectors import is_sound, is_zero
 from matinee.operators.cells import CellIndex
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_per_key
@@ -82,8 +82,7 @@ def similar_movies(index: CellIndex, count: int = 10, recall: float = 0.97) -> D
 
 
 def _usable(queries: DataFrame, key: str, dimension: int) -> DataFrame:
-    finite = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) < float("inf")
-    return queries.where((F.size("embedding") == dimension) & finite).select(
+    return queries.where((F.size("embedding") == dimension) & is_sound(F.col("embedding"))).select(
         F.col(key).cast("bigint").alias("query_id"), F.col("embedding").cast("array<double>")
     )
 
@@ -93,7 +92,7 @@ def _best_of(matches: DataFrame, count: int) -> DataFrame:
 
 
 def _rows_per_block(df: DataFrame, dimension: int) -> int:
-    return max(session.size_limit(df.sparkSession, session.SEARCH_BLOCK_BYTES) // (8 * dimension), 1)
+    return max(session.search_block_bytes(df.sparkSession) // (8 * dimension), 1)
 
 
 def _search_cells(
@@ -109,8 +108,7 @@ def _search_cells(
     A cell's movies are cut into shards and its queries into blocks, as many as bound the memory of
     a tile and its share of the work. So a cell that is large or much asked for becomes many tasks.
     """
-    spark = queries.sparkSession
-    tasks = max(session.shuffle_partitions(spark), session.core_count(spark))
+    tasks = session.task_count(queries.sparkSession)
     block_rows = _rows_per_block(queries, dimension)
     work = query_counts * movie_counts.astype(float)
     tile_work = max(work.sum() / tasks, _MIN_SCORES_PER_TILE)

@@ -17,11 +17,15 @@ MAX_HOT_KEYS = 1000
 
 def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the rows whose key is too frequent for one task; None if no key is."""
-    key_hash = F.xxhash64(*keys)
-    counts = df.groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") > session.size_limit(df.sparkSession, session.HOT_KEY_ROWS))
-    hottest = hot.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    # A lone key is compared as it is, so that the condition can skip row groups.
+    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    counts = df.groupBy(key.alias("key")).count()
+    hot = counts.where(F.col("count") > session.hot_key_rows(df.sparkSession))
+    hottest = [row.key for row in hot.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
+    if not hottest:
+        return None
+    is_hot = key.isNotNull() & key.isin([value for value in hottest if value is not None])
+    return is_hot | key.isNull() if None in hottest else is_hot
 
 
 def input_salt(buckets: int) -> Column:
@@ -35,24 +39,29 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
+    layout: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts` to a `table` that has one row per key. `how` is an inner or left join type.
 
     The table is broadcast if it is proven small: by `table_bytes`, an upper bound that the caller
     knows, or else by storing and measuring it. Otherwise both sides are shuffled, with the facts
     of each hot key dealt over all partitions and its table row copied to each of them.
+
+    A broadcast join keeps the tasks of `facts`, which were sized for narrow rows. Where the table
+    makes them much wider, `layout` names the order in which to divide them evenly first.
     """
     spark = facts.sparkSession
     if table_bytes is None:
         table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
         table_bytes = measured["size"] or 0
-    if table_bytes <= session.size_limit(spark, session.MAX_BROADCAST_BYTES):
-        return facts.join(F.broadcast(table), list(keys), how)
+    if table_bytes <= session.max_broadcast_bytes(spark):
+        laid_out = in_even_ranges(facts, layout) if layout else facts
+        return laid_out.join(F.broadcast(table), list(keys), how)
 
     is_hot = hot_key_filter(facts, keys)
     if is_hot is None:
         return facts.join(table, list(keys), how)
-    salts = session.shuffle_partitions(spark)
+    salts = session.task_count(spark)
     dealt = facts.withColumn("_salt", F.when(is_hot, input_salt(salts)).otherwise(0))
     # A hash depends on the type, so the table's keys take the types that the facts have.
     copied = table.withColumns(
@@ -64,11 +73,23 @@ def lookup(
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of `df` before costly per-row work.
 
-    This shuffles only input that comes from fewer files than there are cores.
+    Input that is large enough for a full split per core is left as it is. The size of a stream's
+    batches is not known beforehand, so they are always dealt out.
     """
-    cores = session.core_count(df.sparkSession)
-    is_narrow = not df.isStreaming and len(df._jdf.inputFiles()) < cores
-    return df.repartition(cores) if is_narrow else df
+    spark = df.sparkSession
+    cores = session.core_count(spark)
+    if not df.isStreaming:
+        sources = df._jdf.queryExecution().analyzed().collectLeaves()
+        size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+        if size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+            return df
+    return df.repartition(cores)
+
+
+def in_even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`df` sorted into tasks with equally many rows, whatever their size in bytes."""
+    ranges = df.repartitionByRange(session.task_count(df.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from matinee.functions.binding import once
 from matinee.functions.times import parse_snapshot_name, utc_day
 from matinee.functions.vectors import cosine, readable_vector
 from matinee.operators.ordering import OrderedGroups
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, spread
 from matinee.settings import OnlineSettings
 from matinee.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _SOURCE = "the snapshot table"
 
 def readable_snapshots(stored: DataFrame) -> DataFrame:
     """The rows whose vector can be read, with it as the array `embedding`."""
-    return _with_vector(_canonical(stored)).where(F.col("embedding").isNotNull())
+    return _with_vector(spread(_canonical(stored))).where(F.col("embedding").isNotNull())
 
 
 def load_snapshots(stored: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def snapshot_lineage(stored: DataFrame) -> DataFrame:
     rows = _canonical(stored).select("snapshot_id", "user_id", "embedding_version", "embedding")
     chains = (
         OrderedGroups.of(rows, ["user_id"], ["snapshot_id"])
-        .transform(_with_vector)
         .with_row_number("sequence_no", "chain_length")
+        .transform(_with_vector)
         .with_previous("previous", F.struct("embedding_version", "embedding"))
     )
     return chains.rows().select(
@@ -65,7 +65,7 @@ def snapshot_lineage(stored: DataFrame) -> DataFrame:
         "embedding_version",
         F.col("previous.embedding_version").alias("previous_version"),
         (F.col("sequence_no") == F.col("chain_length")).alias("is_current"),
-        cosine(F.col("embedding"), F.col("previous.embedding")).alias("cosine_to_previous"),
+        cosine("embedding", "previous.embedding").alias("cosine_to_previous"),
     )
 
 

@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Components that one aggregate sums. Wider ones fall out of whole-stage code generation.
-_BLOCK = 32
+from matinee.functions.vectors import COMPILED_WIDTH
 
 
 def weighted_means(
@@ -35,22 +34,25 @@ def weighted_means(
         weight = f"_{name}_weight"
         components = ", ".join(
             f"sum({weight} * get({vector}, {start} + {offset})) / sum({weight})"
-            for offset in range(min(dimension, _BLOCK))
+            for offset in range(min(dimension, COMPILED_WIDTH))
         )
         return F.when(F.sum(weight) > min_weight, F.expr(f"array({components})")).alias(name)
 
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    if dimension <= _BLOCK:
+    if dimension <= COMPILED_WIDTH:
         return weighted.groupBy(key).agg(*[block_mean(name, "0") for name in weights], *others)
 
     def whole_mean(name: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("_start", name)))[name]
         return F.slice(F.flatten(in_order), 1, dimension).alias(name)
 
+    # Rows without any weight matter only to the other aggregates, which the first block supplies.
+    has_weight = F.coalesce(*[f"_{name}_weight" for name in weights]).isNotNull()
+    starts = F.when(has_weight, F.lit(list(range(0, dimension, COMPILED_WIDTH)))).otherwise(F.lit([0]))
     return (
-        weighted.withColumn("_start", F.explode(F.lit(list(range(0, dimension, _BLOCK)))))
+        weighted.withColumn("_start", F.explode(starts))
         .groupBy(key, "_start")
         .agg(*[block_mean(name, "_start") for name in weights], *others)
         .groupBy(key)
-        .agg(*map(whole_mean, weights), *[F.first(name).alias(name) for name in aggregates])
+        .agg(*map(whole_mean, weights), *[F.min_by(n, "_start").alias(n) for n in aggregates])
     )

@@ -11,7 +11,7 @@ from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_overall, top_per_key, with_position
 from matinee.operators.skew import hot_key_filter, lookup
 from matinee.operators.vector_means import weighted_means
-from matinee.session import shuffle_partitions
+from matinee.session import task_count
 from matinee.settings import OnlineSettings
 
 WATCH_COLUMNS = ("event_id", "movie_id", "event_time", "watch_duration_seconds")
@@ -61,7 +61,7 @@ def recent_history(
         return top_per_key(rows, keys, order, settings.history_watches, "recency_rank")
 
     if (is_hot := hot_key_filter(recent, ["user_id"])) is not None:
-        salt = F.pmod(F.xxhash64("event_id"), F.lit(shuffle_partitions(watches.sparkSession)))
+        salt = F.pmod(F.xxhash64("event_id"), F.lit(task_count(watches.sparkSession)))
         narrowed = newest(recent.where(is_hot).withColumn("salt", salt), ["user_id", "salt"])
         recent = recent.where(~is_hot).unionByName(narrowed.select(recent.columns))
     return newest(recent, ["user_id"]).select("user_id", "recency_rank", *WATCH_COLUMNS)

@@ -32,7 +32,7 @@ def ingest_transactions(requests: DataFrame, out: Workspace) -> Version:
     outputs = {
         MAIN_OUTPUT: judged.select(*verdict, "auth_written", "watch_written"),
         "quarantine": failed.select(*verdict, "reason", "received_at", "request_body"),
-        **{log: ingest.as_log(committed, log) for log in schemas.LOG_IDS},
+        **{log: committed.where(F.col("log_name") == n) for log, n in ingest.LOG_NAMES.items()},
     }
     draft = out.transactions.draft()
     concurrently(out.spark, [partial(draft.write, rows, name) for name, rows in outputs.items()])

@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from dataclasses import asdict
 
 from matinee.operators import ranking
 from matinee.operators.samples import VECTOR_COLUMNS
 from matinee.operators.splits import TEST, TRAIN, VAL
 from matinee.plans.splits import read_splits
 from matinee.plans.workspace import Workspace
-from matinee.session import concurrently
 from matinee.sources.datasets import Version
 
+_MODEL_FILE = "model.json"
+
 
 def train_ranker(splits: Version, out: Workspace) -> Version:
     """Publish the model, its predictions for val and test, and its errors beside the baseline."""
-    train = splits.read(TRAIN)
-    model, mean_label = concurrently(
-        out.spark, [lambda: ranking.fit_ranker(train), lambda: train.agg(F.avg("label")).first()[0]]
-    )
-    baseline = ranking.UNINFORMED_GUESS if mean_label is None else mean_label
+    model = ranking.fit_ranker(splits.read(TRAIN))
     draft = out.models.draft()
-    model_folder = str(draft.folder.new_child("model")) if model else None
-    if model:
-        model.save(model_folder)
+    (draft.folder / _MODEL_FILE).write_json({"dataset_version": splits.name, "model": asdict(model)})
     scored = ranking.with_predictions(read_splits(splits, (VAL, TEST)), model)
     draft.write(scored.drop(*VECTOR_COLUMNS))
-    errors = ranking.prediction_errors(draft.read(), baseline).collect()
+    errors = ranking.prediction_errors(draft.read(), model.mean_label).collect()
     return draft.commit(
         inputs={"splits": splits.folder},
-        parameters={"model": model_folder, "constant_baseline": baseline},
         counts={row.dataset_split: row.asDict() for row in errors},
         source_version=splits.name,
     )
+
+
+def load_ranker(version: Version) -> ranking.Ranker:
+    return ranking.Ranker(**(version.folder / _MODEL_FILE).read_json()["model"])

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.operators import profiling
 from matinee.operators.sampling import sample_share
@@ -40,9 +41,10 @@ def profile_samples(
     scored = found.rows
     if similarity_share < 1:
         scored = sample_share(scored, ["user_id", "movie_id"], similarity_share)
+    sizes = found.rows.select(F.size("movie_embedding")).first() or [None]
     sections = {
         "overview": profiling.overview(found.rows),
-        "similarity_histogram": profiling.similarity_histogram(scored),
+        "similarity_histogram": profiling.similarity_histogram(scored, dimension=sizes[0]),
         **{name: EXTRA_SECTIONS[name](found.rows) for name in extra_sections},
     }
     results = concurrently(out.spark, [partial(_records, rows) for rows in sections.values()])

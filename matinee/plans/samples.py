@@ -22,6 +22,9 @@ from matinee.sources.warehouse import append_to_table
 
 BUILDS_REMEMBERED = 200
 
+# Repeated vectors compress to almost nothing, so readers cannot size their tasks by bytes alone.
+SAMPLES_PER_FILE = 50_000
+
 # Gives the watches, each with its `export_time`, of the exports later than a time (all for None).
 WatchesAfter = Callable[[datetime | None], DataFrame]
 
@@ -43,6 +46,7 @@ def build_offline_samples(
     movies = read_movie_vectors(out, vectors_path)
     version = out.offline_samples.publish(
         samples.offline_samples(future, profiles.fuse_profiles(stored, blend), movies),
+        rows_per_file=SAMPLES_PER_FILE,
         inputs={"profiles": source.folder, "movie_vectors": vectors_path},
         parameters={**source.manifest["parameters"], "blend": blend},
         source_version=source.name,
@@ -78,7 +82,8 @@ def build_online_samples(
 
     loaded = materialize(snapshots.load_snapshots(stored_snapshots))
     draft = dataset.draft()
-    written = draft.write(samples.online_samples(exported, loaded, movies, settings.snapshot_coverage))
+    rows = samples.online_samples(exported, loaded, movies, settings.snapshot_coverage)
+    written = draft.write(rows, rows_per_file=SAMPLES_PER_FILE)
     last_export = datetime.fromtimestamp(last_second, timezone.utc).isoformat()
     build = {
         "built_at": utc_now().isoformat(),

@@ -78,7 +78,7 @@ def candidates_offline_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame
     """How many of the movies each user went on to like their history's vector would have found."""
     parts = SampleParts.of(Tables(spark, data_dir))
     liked = candidates.liked_movies(parts.future)
-    users = parts.users.join(liked.select("user_id").distinct(), "user_id", "left_semi")
+    users = parts.users().join(liked.select("user_id").distinct(), "user_id", "left_semi")
     nearest = search.nearest_exact(users.withColumnRenamed("user_embedding", "embedding"), parts.movies)
     return candidates.hit_rates(nearest, liked)
 

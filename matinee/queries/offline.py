@@ -17,7 +17,7 @@ from matinee.plans import profiles as profile_jobs
 from matinee.plans import splits as split_jobs
 from matinee.plans.models import train_ranker
 from matinee.plans.runs import run_offline
-from matinee.plans.samples import build_offline_samples
+from matinee.plans.samples import SAMPLES_PER_FILE, build_offline_samples
 from matinee.plans.workspace import Workspace
 from matinee.queries.common import movie_vectors, new_workspace, stack, vectors_path
 from matinee.session import concurrently
@@ -34,24 +34,35 @@ _SAMPLE_KEY = ("user_id", "future_event_order", "movie_id")
 
 @dataclass(frozen=True)
 class SampleParts:
-    """The three tables that offline samples are joined from."""
+    """What offline samples are made from, for queries that need no stored profiles."""
 
+    history: DataFrame
     future: DataFrame
-    users: DataFrame
     movies: MovieVectors
 
     @classmethod
     def of(cls, tables: Tables, settings: RatingSettings = RatingSettings()) -> SampleParts:
         def stored_timeline() -> DataFrame:
             timeline = ratings.rating_timeline(tables.read("ratings"), settings)
-            return materialize(timeline.drop("is_positive", "rating_centered"))
+            in_future = F.col("phase") == ratings.FUTURE
+            needed = timeline.where(in_future | profiles.rating_weight().isNotNull())
+            return materialize(needed.select(*samples.FUTURE_COLUMNS, "time_weight", "is_recent"))
 
-        timeline, movies = concurrently(tables.spark, [stored_timeline, lambda: movie_vectors(tables)])
-        tastes = profiles.user_profiles(ratings.history_events(timeline), movies)
-        return cls(ratings.future_events(timeline), profiles.fuse_profiles(tastes), movies)
+        rows, movies = concurrently(tables.spark, [stored_timeline, lambda: movie_vectors(tables)])
+        in_history = F.col("time_weight").isNotNull()
+        future = rows.where(~in_history).select(*samples.FUTURE_COLUMNS)
+        return cls(rows.where(in_history), future, movies)
+
+    def users(self) -> DataFrame:
+        return profiles.fuse_profiles(profiles.user_profiles(self.history, self.movies))
 
     def samples(self) -> DataFrame:
-        return samples.offline_samples(self.future, self.users, self.movies)
+        return samples.offline_samples(self.future, self.users(), self.movies)
+
+    def index(self) -> DataFrame:
+        """The samples without their vectors."""
+        users = profiles.users_with_taste(self.history, self.movies)
+        return samples.offline_sample_index(self.future, users, self.movies)
 
 
 def publish_samples(
@@ -60,6 +71,7 @@ def publish_samples(
     """Publish a version of offline samples straight from the input tables."""
     out.offline_samples.publish(
         SampleParts.of(tables, settings).samples(),
+        rows_per_file=SAMPLES_PER_FILE,
         inputs=tables.paths("ratings", "movie_embeddings"),
         parameters={"ratings": settings},
     )
@@ -144,15 +156,15 @@ def offline_dataset_split_per_user(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def offline_split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the samples, then a split on one timeline; returns each sample's place on it."""
-    index = split_jobs.split_offline_by_time(_with_samples(spark, data_dir)).read("index")
+    """Publish a split of the samples on one timeline; returns each sample's place on it."""
+    source = _unpublished_samples(Tables(spark, data_dir))
+    index = split_jobs.split_offline_by_time(new_workspace(spark), source=source).read("index")
     return index.select(*_SAMPLE_KEY, "rating_ts", "sample_position", "label", "dataset_split")
 
 
 def split_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three ways to split the offline samples side by side, worked out without the vectors."""
-    rows = SampleParts.of(Tables(spark, data_dir)).samples()
-    narrow = materialize(rows.select(*_SAMPLE_KEY, "rating_ts", "label"))
+    narrow = materialize(SampleParts.of(Tables(spark, data_dir)).index())
 
     def in_order(order: tuple[str, ...]) -> DataFrame:
         cuts = splits.GlobalCuts.of(narrow, order, carry=("movie_id", "label"))
@@ -172,8 +184,8 @@ def split_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_ranker_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a preference model on the offline train split; returns its held-out predictions."""
-    out = _with_samples(spark, data_dir)
-    scored = train_ranker(split_jobs.split_offline(out), out).read()
+    source, out = _unpublished_samples(Tables(spark, data_dir)), new_workspace(spark)
+    scored = train_ranker(split_jobs.split_offline(out, source=source), out).read()
     return scored.select(*_SAMPLE_KEY, "dataset_split", "label", "prediction")
 
 
@@ -201,5 +213,9 @@ def offline_run_all(
     )
 
 
+def _unpublished_samples(tables: Tables) -> split_jobs.Source:
+    return split_jobs.Source(SampleParts.of(tables).samples(), str(tables.folder))
+
+
 def _with_samples(spark: SparkSession, data_dir: str) -> Workspace:
     return publish_samples(Tables(spark, data_dir), new_workspace(spark))

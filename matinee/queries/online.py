@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.labels import capped_seconds, watch_label
 from matinee.functions.times import parse_export_name
 from matinee.operators import samples, snapshots
+from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.schedule import assign_exports, export_schedule
 from matinee.operators.watches import WATCH_COLUMNS
 from matinee.plans.events import export_events
@@ -143,14 +144,13 @@ def online_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_of(spark, schema, summaries)
 
 
-def sample_rows(tables: Tables) -> DataFrame:
+def all_samples(tables: Tables, movies: MovieVectors) -> DataFrame:
     """The online samples of all exports, without storing them."""
     inputs = [
         lambda: _scheduled_watches(tables)(None),
         lambda: materialize(snapshots.load_snapshots(tables.read("user_snapshots"))),
-        lambda: movie_vectors(tables),
     ]
-    return samples.online_samples(*concurrently(tables.spark, inputs))
+    return samples.online_samples(*concurrently(tables.spark, inputs), movies)
 
 
 def _scheduled_watches(tables: Tables, until: datetime | None = None) -> WatchesAfter:

@@ -62,9 +62,7 @@ def user_vectors_fuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_build_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every rating and user ends up in the profile build."""
     tables = Tables(spark, data_dir)
-    timeline, movies = concurrently(spark, [lambda: _timeline(tables), lambda: movie_vectors(tables)])
-    built = profiles.user_profiles(ratings.history_events(timeline), movies)
-    return profiles.profile_funnel(tables.read("ratings"), ratings.user_stats(timeline), built)
+    return profiles.profile_funnel(tables.read("ratings"), taste_profiles(tables))
 
 
 def profile_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:

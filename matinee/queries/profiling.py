@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators import profiling
 from matinee.plans.reports import profile_samples
 from matinee.queries import online
-from matinee.queries.common import new_workspace, stack
+from matinee.queries.common import movie_vectors, new_workspace, stack
 from matinee.queries.offline import SampleParts, publish_samples
 from matinee.session import concurrently
 from matinee.sources.tables import Tables
@@ -27,39 +27,42 @@ def offline_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, deviation and quantiles of the offline samples' ratings."""
-    return profiling.label_stats(_offline(spark, data_dir))
+    return profiling.label_stats(_offline_index(spark, data_dir))
 
 
 def sample_label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of offline samples with each rating."""
-    return profiling.label_histogram(_offline(spark, data_dir))
+    return profiling.label_histogram(_offline_index(spark, data_dir))
 
 
 def sample_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offline samples a user, and a movie, typically and at most has."""
-    return profiling.activity_stats(_offline(spark, data_dir))
+    return profiling.activity_stats(_offline_index(spark, data_dir))
 
 
 def sample_similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the user and movie vectors of the offline samples are."""
-    return profiling.similarity_stats(_offline(spark, data_dir))
+    parts = SampleParts.of(Tables(spark, data_dir))
+    return profiling.similarity_stats(parts.samples(), parts.movies.dimension)
 
 
 def sample_similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating by cosine: if it does not rise, the vectors carry no signal."""
-    return profiling.similarity_histogram(_offline(spark, data_dir))
+    parts = SampleParts.of(Tables(spark, data_dir))
+    return profiling.similarity_histogram(parts.samples(), parts.movies.dimension)
 
 
 def sample_time_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest and five latest rating times among the offline samples."""
-    return profiling.time_extremes(_offline(spark, data_dir))
+    return profiling.time_extremes(_offline_index(spark, data_dir))
 
 
 def sample_vector_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the vectors in both sample sets, which training needs to be uniform."""
+    tables = Tables(spark, data_dir)
     sets = {
-        "offline": lambda: _offline(spark, data_dir),
-        "online": lambda: online.sample_rows(Tables(spark, data_dir)),
+        "offline": lambda: SampleParts.of(tables).samples(),
+        "online": lambda: online.all_samples(tables, movie_vectors(tables)),
     }
     return stack(
         profiling.vector_shapes(rows).select(F.lit(name).alias("dataset_name"), "*")
@@ -69,8 +72,10 @@ def sample_vector_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online samples day by day, where drift would show."""
-    return profiling.daily_profile(online.sample_rows(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    movies = movie_vectors(tables)
+    return profiling.daily_profile(online.all_samples(tables, movies), movies.dimension)
 
 
-def _offline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SampleParts.of(Tables(spark, data_dir)).samples()
+def _offline_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SampleParts.of(Tables(spark, data_dir)).index()

@@ -15,17 +15,13 @@ HOT_KEY_ROWS = "spark.matinee.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
 SEARCH_BLOCK_BYTES = "spark.matinee.searchBlockBytes"
 
-_LIMIT_DEFAULTS = {
-    HOT_KEY_ROWS: 200_000,
-    MAX_BROADCAST_BYTES: 128 * 2**20,
-    SEARCH_BLOCK_BYTES: 64 * 2**20,
-}
-
 _SESSION_DEFAULTS = {
     # A JSON object that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the oversized partitions of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that go to a few folders, such as train, val and test, need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sessions and users never expire, so streaming state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +40,7 @@ def create_session(
             # Unlike the default INT96, this type has statistics, so time filters skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
@@ -59,19 +56,39 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_limit(spark: SparkSession, key: str) -> int:
-    """The session's value for one of the `spark.matinee.*` limits, or its default."""
-    return int(spark.conf.get(key, str(_LIMIT_DEFAULTS[key])))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is spread over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or 200_000)
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table is broadcast: a sixteenth of the smallest heap, or 512 MiB."""
+    if configured := spark.conf.get(MAX_BROADCAST_BYTES, None):
+        return int(configured)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not is_local(spark):
+        heap = min(heap, spark.sparkContext._jsc.sc().executorMemory() * 2**20)
+    return min(heap // 16, 512 * 2**20)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def search_block_bytes(spark: SparkSession) -> int:
+    """The size of the blocks of queries and of movies that one search task holds."""
+    return int(spark.conf.get(SEARCH_BLOCK_BYTES, None) or 64 * 2**20)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to divide a stage into where its input size says little about its cost."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

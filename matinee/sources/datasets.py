@@ -25,7 +25,7 @@ from matinee.errors import InputError, ResumeError
 from matinee.schemas import schema_text
 from matinee.sources.files import Location, utc_now
 from matinee.sources.scratch import observe
-from matinee.sources.tables import no_rows, read_parquet
+from matinee.sources.tables import no_rows, parquet_writer, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -100,11 +100,13 @@ class Dataset:
     def draft(self, name: str | None = None) -> Draft:
         return Draft(self, name or self.next_name())
 
-    def publish(self, df: DataFrame, name: str | None = None, **details: Any) -> Version:
+    def publish(
+        self, df: DataFrame, name: str | None = None, rows_per_file: int = 0, **details: Any
+    ) -> Version:
         """Write `df` as a version with one output; `details` are those of `Draft.commit`."""
         draft = self.draft(name)
-        draft.write(df)
-        return draft.commit(**details)
+        counts = draft.write(df, rows_per_file=rows_per_file)
+        return draft.commit(counts=counts, **details)
 
     def register(
         self, entries: list[dict[str, Any]], latest_manifest: dict[str, Any], **state: Any
@@ -137,7 +139,7 @@ class Draft:
     ) -> dict[str, Any]:
         """Write one Parquet output. Returns `rows` and the given aggregates over those rows."""
         observed, observation = observe(df, rows=F.count("*"), **metrics)
-        folder = self._save(_parquet_writer(observed, rows_per_file), output)
+        folder = self._save(parquet_writer(observed, rows_per_file), output)
         self._record(output, folder, df, observation.get["rows"])
         return observation.get
 
@@ -156,7 +158,7 @@ class Draft:
         """
         counts = {name: F.count_if(F.col(column) == value) for value, name in outputs.items()}
         observed, observation = observe(df, **counts)
-        parent = self._save(_parquet_writer(observed, rows_per_file).partitionBy(column), "data")
+        parent = self._save(parquet_writer(observed, rows_per_file).partitionBy(column), "data")
         for value, name in outputs.items():
             folder = f"{parent}/{column}={value}"
             if not observation.get[name]:
@@ -237,10 +239,6 @@ class Draft:
         }
 
 
-def _parquet_writer(df: DataFrame, rows_per_file: int) -> DataFrameWriter:
-    return df.write.format("parquet").options(compression="zstd", maxRecordsPerFile=rows_per_file)
-
-
 def _read_output(version_folder: Location, output: dict[str, Any]) -> DataFrame:
     reader = version_folder.spark.read.format(output["format"]).schema(output["schema"])
     return reader.load(str(version_folder / output["folder"]))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.functions.json import with_sorted_keys
 from matinee.functions.times import parse_export_name
-from matinee.session import concurrently, shuffle_partitions
+from matinee.operators.skew import in_even_ranges
+from matinee.session import concurrently
 from matinee.sources.datasets import Dataset
 from matinee.sources.files import Location, utc_now
 from matinee.sources.tables import conform, no_rows
@@ -167,13 +168,12 @@ def _stage(rows: DataFrame, log: str, folder: Location) -> list:
     """Write a log by version. Returns each version's name, row count and highest id."""
     serial_id = schemas.LOG_IDS[log]
     # Ranges keep a small export in one file and still divide a large one among many tasks.
-    ranged = rows.select("export_version", *schemas.TABLES[log]).repartitionByRange(
-        shuffle_partitions(folder.spark), "export_version", serial_id
+    ranged = in_even_ranges(
+        rows.select("export_version", *schemas.TABLES[log]), ["export_version", serial_id]
     )
     if "metadata_json" in ranged.columns:
         ranged = ranged.withColumn("metadata_json", with_sorted_keys(F.col("metadata_json")))
-    in_order = ranged.sortWithinPartitions("export_version", serial_id)
-    in_order.write.parquet(str(folder), partitionBy="export_version", compression="zstd")
+    ranged.write.parquet(str(folder), partitionBy="export_version", compression="zstd")
     return rows.groupBy("export_version").agg(F.count("*"), F.max(serial_id)).collect()
 
 

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matinee.session import is_local
 from matinee.sources.files import Location, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -47,7 +48,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now and return the stored copy."""
     path = str(scratch_folder(df.sparkSession, "table") / "rows")
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -68,7 +69,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
     return context.getCheckpointDir()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import schemas
@@ -72,6 +72,19 @@ def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -
     return df
 
 
+def parquet_writer(df: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
+    """A writer of compressed Parquet, in files of at most `rows_per_file` rows if that is not 0."""
+    # Looking every component up in a dictionary takes a third of the time to write a vector.
+    plain_vectors = {
+        f"parquet.enable.dictionary#{name}.list.element": False
+        for name, kind in df.dtypes
+        if kind in ("array<double>", "array<float>")
+    }
+    return df.write.format("parquet").options(
+        compression="zstd", maxRecordsPerFile=rows_per_file, **plain_vectors
+    )
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
