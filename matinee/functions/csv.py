@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 # A quote opens a quoted part only at the start of a cell. A lone carriage return ends nothing.
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -38,4 +40,4 @@ def unquote(cell: Column) -> Column:
 
 
 def _without_byte_order_mark(text: Column) -> Column:
-    return F.ltrim(text, F.lit("﻿"))
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))

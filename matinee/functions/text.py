@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F, as the inside of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
+WHITE_SPACE = (
+    r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
 
 _MARKUP_TAG = r"<[^>]++>"
 _PLAIN = "!-;=-~"

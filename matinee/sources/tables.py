@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.errors import InputError, require_columns
+from matinee.functions.csv import BYTE_ORDER_MARK
 from matinee.functions.numbers import parse_decimal, parse_whole_part
 from matinee.session import concurrently, configure
 from matinee.sources.files import Location
@@ -118,7 +119,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def _header_key(name: str) -> str:
-    return name.lstrip("﻿").strip().lower().replace("_", "")
+    return name.lstrip(BYTE_ORDER_MARK).strip().lower().replace("_", "")
 
 
 def _converted(name: str, kind: str, wanted: str) -> Column:

@@ -8,7 +8,8 @@ import pytest
 from matinee import session
 from matinee.plans.workspace import Workspace
 from matinee.sources.files import Location
-from tests.support import configured
+from tests.odd_tables import odd_tables
+from tests.support import configured, table
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("odd_tables")
+    for name, rows in odd_tables().items():
+        table(spark, name, rows).coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
+    return folder
+
+
 @pytest.fixture
 def out(spark, tmp_path) -> Workspace:
     return Workspace(Location(spark, tmp_path / "out"))
@@ -39,7 +48,7 @@ def tight_limits(spark):
     """Limits so low that small tables take the paths meant for hot keys and large tables."""
     limits = {
         session.HOT_KEY_ROWS: 20,
-        session.MAX_BROADCAST_BYTES: 2048,
+        session.MAX_BROADCAST_BYTES: 1024,
         session.SEARCH_BLOCK_BYTES: 2048,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

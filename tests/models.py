@@ -168,7 +168,9 @@ def _time(text: str) -> datetime | None:
 
 
 def _csv_lines(text: str) -> list[list[str]]:
-    return list(filter(None, csv.reader(io.StringIO(text.lstrip("﻿"), newline="")))) or [[]]
+    csv.field_size_limit(2**30)
+    lines = csv.reader(io.StringIO(text.lstrip("\N{BYTE ORDER MARK}"), newline=""))
+    return list(filter(None, lines)) or [[]]
 
 
 def _cell(line: list[str], header: list[str], name: str) -> str:

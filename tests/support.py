@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
 from matinee import schemas
 from matinee.operators.movie_vectors import load_movie_vectors
@@ -23,7 +26,8 @@ def at(minutes: float) -> datetime:
 
 
 def table(spark, name, rows):
-    return spark.createDataFrame(rows, schemas.ddl(name))
+    delivered = "row_no bigint, movie_id bigint, embedding array<double>"
+    return spark.createDataFrame(rows, schemas.ddl(name) if name in schemas.TABLES else delivered)
 
 
 def watch(event_id, user=1, movie=1, session="s", minute=0, seconds=60.0, arrival=None, kind="finish"):
@@ -40,6 +44,22 @@ def snapshot(snapshot_id, user, minute, vector="[1, 0]", upto=0):
     return (snapshot_id, user, at(minute).strftime("%Y-%m-%d-%H-%M"), upto, vector, at(minute))
 
 
+def sent(kind, user=1, session="s", **fields):
+    """An event as a client sends it; `kind` is 'login', 'logout' or 'watch'."""
+    own = {"movie_id": 1, "watch_duration_seconds": 60.5} if kind == "watch" else {"event_type": kind}
+    return {"user_id": user, "session_id": session, "event_time": START.isoformat(), **own, **fields}
+
+
+def body(*events) -> str:
+    watches = [event for event in events if "movie_id" in event]
+    logins = [event for event in events if "movie_id" not in event]
+    return json.dumps({"auth_events": logins, "user_events": watches})
+
+
+def requests(spark, bodies):
+    return table(spark, "ingest_requests", [(i, START, text) for i, text in bodies.items()])
+
+
 def export_runs(spark, *minutes):
     return table(spark, "export_runs", [(at(m).strftime("%Y%m%d%H%M%S"),) for m in minutes])
 
@@ -68,6 +88,22 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_once(owner, method, call=1):
+    """Make that call of a method fail, as if the process had stopped there; the block must fail."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_go(*arguments, **options):
+        if next(calls) == call:
+            raise OSError("stopped on purpose")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as raised:
+        patch.setattr(owner, method, stop_or_go)
+        yield
+    assert "stopped on purpose" in f"{raised.value} {raised.value.__cause__}"
+
+
 def records(df) -> list[dict]:
     return df.toArrow().to_pylist()
 
@@ -101,10 +137,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def _database(data_dir: Path):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in (*schemas.TABLES, "movie_embeddings"):
-        path = data_dir / f"{name}.parquet"
+    for path in data_dir.glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
