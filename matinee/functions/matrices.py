@@ -34,7 +34,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     """Slices of rows that keep a matrix of scores with that many columns small."""
-    step = max(32, _SCORES_PER_CHUNK // max(columns, 1))
+    step = max(128, _SCORES_PER_CHUNK // max(columns, 1))
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -49,16 +49,10 @@ def best_matches(
     queries, items = unit_rows(queries), unit_rows(items)
     eligible = _first_copies(items, np.argsort(item_ids), count)
     items, count = items[eligible], min(count, len(eligible))
-    rough_items = np.ascontiguousarray(items.T, dtype=np.float32)
-    margin = (items.shape[1] + 2) * np.finfo(np.float32).eps
     best = np.empty((len(queries), count), dtype=np.int64)
     scores = np.empty((len(queries), count))
-    for chunk in row_chunks(len(queries), len(items)):
+    for chunk, rows, columns in _contenders(queries, items, count):
         block = queries[chunk]
-        rough = block.astype(np.float32) @ rough_items
-        rough[~block.any(axis=1), count:] = -1
-        floor = _floor_of_best(rough, count) - margin
-        rows, columns = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(items))
         exact = np.concatenate(
             [
                 np.einsum("ij,ij->i", block[rows[pairs]], items[columns[pairs]])
@@ -71,12 +65,33 @@ def best_matches(
     return best, scores
 
 
-def _floor_of_best(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, a value that at least `count` scores reach, found without sorting the row."""
-    rows, columns = scores.shape
-    groups = min(columns, 32 * count)
-    maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.partition(maxima, groups - count, axis=1)[:, groups - count]
+def _contenders(
+    queries: np.ndarray, items: np.ndarray, count: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per chunk of queries, the pairs of query and item that may be among the `count` best.
+
+    Items are dealt into groups. At least `count` items reach the `count`-th highest of the groups'
+    maxima, so only the groups that reach it need a second look.
+    """
+    queries, items = queries.astype(np.float32), items.astype(np.float32)
+    margin = (items.shape[1] + 2) * np.finfo(np.float32).eps
+    groups = min(len(items), 64 * count)
+    padded_size = -(-len(items) // groups) * groups
+    buffer = None
+    for chunk in row_chunks(len(queries), len(items)):
+        block = queries[chunk]
+        if buffer is None:
+            buffer = np.full((len(block), padded_size), -np.inf, dtype=np.float32)
+        rough = buffer[: len(block)]
+        np.matmul(block, items.T, out=rough[:, : len(items)])
+        # A zero query ties with every item, so the first ones win.
+        rough[~block.any(axis=1), count:] = -np.inf
+        dealt = rough.reshape(len(block), -1, groups)
+        maxima = dealt.max(axis=1)
+        floor = np.partition(maxima, -count, axis=1)[:, [-count]] - margin
+        rows, group = np.nonzero(maxima >= floor)
+        pair, member = np.nonzero(dealt[rows, :, group] >= floor[rows])
+        yield chunk, rows[pair], member * groups + group[pair]
 
 
 def _first_copies(items: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:

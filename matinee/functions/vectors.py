@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from matinee.functions.binding import let
+from matinee.functions.binding import let, once
 from matinee.functions.numbers import is_finite
 from matinee.functions.text import if_matches
 
@@ -19,13 +19,14 @@ COMPILED_WIDTH = 32
 _ONE_FLAT_ARRAY = r"\s*+\[[^\]]++\]\s*+"
 
 
-def readable_vector(df: DataFrame, column: str) -> Column:
-    """A column of arrays or JSON text as doubles; null unless non-empty and all finite numbers."""
+def with_readable_vector(df: DataFrame, column: str) -> DataFrame:
+    """Make a column of arrays or JSON text an array of doubles; null where it is not sound."""
+    vector = F.col(column)
     if isinstance(df.schema[column].dataType, StringType):
-        numbers = F.from_json(if_matches(F.col(column), _ONE_FLAT_ARRAY), "array<double>")
+        numbers = once(F.from_json(if_matches(vector, _ONE_FLAT_ARRAY), "array<double>"))
     else:
-        numbers = F.col(column).cast("array<double>")
-    return let(numbers, lambda vector: F.when(is_sound(vector), vector))
+        numbers = vector.cast("array<double>")
+    return df.withColumn(column, numbers).withColumn(column, F.when(is_sound(vector), vector))
 
 
 def is_sound(vector: Column) -> Column:

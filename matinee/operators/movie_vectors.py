@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError, first_column
-from matinee.functions.binding import once
-from matinee.functions.vectors import readable_vector, unit_length
+from matinee.functions.vectors import unit_length, with_readable_vector
 from matinee.operators.skew import lookup
 
 # Names under which deliveries hold the id and the vector, in order of preference.
@@ -41,11 +40,12 @@ def load_movie_vectors(delivered: DataFrame, keep: str = "last") -> MovieVectors
     id_column = first_column(delivered, ID_COLUMNS, "the movie vector table")
     vector_column = first_column(delivered, VECTOR_COLUMNS, "the movie vector table")
     row_no = F.col("row_no") if "row_no" in delivered.columns else F.monotonically_increasing_id()
-    readable = delivered.select(
+    named = delivered.select(
         F.col(id_column).try_cast("bigint").alias("movie_id"),
         row_no.alias("row_no"),
-        once(readable_vector(delivered, vector_column)).alias("embedding"),
-    ).where(F.col("movie_id").isNotNull() & F.col("embedding").isNotNull())
+        F.col(vector_column).alias("embedding"),
+    )
+    readable = with_readable_vector(named, "embedding").dropna(subset=["movie_id", "embedding"])
 
     (found,) = readable.agg(F.min_by(F.size("embedding"), "row_no"), F.count("*")).collect()
     dimension, readable_rows = found

@@ -52,7 +52,7 @@ def lookup(
     """
     spark = facts.sparkSession
     if table_bytes is None:
-        table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
+        table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
         table_bytes = measured["size"] or 0
     if table_bytes <= session.max_broadcast_bytes(spark):
         laid_out = in_even_ranges(facts, layout) if layout else facts
@@ -70,6 +70,16 @@ def lookup(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_key_in(
+    facts: DataFrame, others: DataFrame, key: str, how: str = "left_semi"
+) -> DataFrame:
+    """The facts whose numeric `key` occurs in `others`, or with 'left_anti' does not.
+
+    Either side may repeat a key any number of times.
+    """
+    return lookup(facts, others.select(key).distinct(), [key], how, others.count() * 32)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of `df` before costly per-row work.
 
@@ -78,21 +88,20 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores = session.core_count(spark)
-    if not df.isStreaming:
-        sources = df._jdf.queryExecution().analyzed().collectLeaves()
-        size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-        if size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
-            return df
-    return df.repartition(cores)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = not df.isStreaming and _input_bytes(df) >= cores * split_bytes
+    return df if is_large else df.repartition(cores)
 
 
 def in_even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """`df` sorted into tasks with equally many rows, whatever their size in bytes."""
-    ranges = df.repartitionByRange(session.task_count(df.sparkSession), *order)
+    spark = df.sparkSession
+    worthwhile = max(session.core_count(spark), _input_bytes(df) // 2**20)
+    ranges = df.repartitionByRange(min(session.task_count(spark), worthwhile), *order)
     return ranges.sortWithinPartitions(*order)
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def row_bytes(df: DataFrame) -> Column:
     """An upper bound on the size of a row in memory."""
     size = F.lit(16 * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
@@ -104,3 +113,9 @@ def _row_bytes(df: DataFrame) -> Column:
         elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure the {kind.simpleString()} column {field.name}")
     return size
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that `df` is computed from."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

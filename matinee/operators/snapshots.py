@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.errors import first_column, require_columns
 from matinee.functions.binding import once
 from matinee.functions.times import parse_snapshot_name, utc_day
-from matinee.functions.vectors import cosine, readable_vector
+from matinee.functions.vectors import cosine, with_readable_vector
 from matinee.operators.ordering import OrderedGroups
 from matinee.operators.skew import lookup, spread
 from matinee.settings import OnlineSettings
@@ -170,7 +170,7 @@ def _canonical(stored: DataFrame) -> DataFrame:
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("embedding", once(readable_vector(rows, "embedding")))
+    return with_readable_vector(rows, "embedding")
 
 
 def _with_version_time(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from matinee import schemas
 from matinee.operators import activity, ingest, snapshots, watches
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.schedule import assign_exports, export_schedule
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, with_key_in
 from matinee.operators.transactions import request_outcomes
 from matinee.plans.workspace import Workspace
 from matinee.session import concurrently
@@ -113,7 +113,7 @@ def refresh_user_vectors(
     last_id = new.agg(F.max("event_id")).first()[0]
     if last_id is None:
         return
-    theirs = lookup(watch_log, watches.affected_users(new), ["user_id"], "left_semi")
+    theirs = with_key_in(watch_log, new, "user_id")
     history = watches.recent_history(theirs, as_of, settings)
     vectors = materialize(watches.online_user_vectors(history, movies, settings))
     out.user_vectors.publish(vectors, as_of, last_id)

@@ -50,7 +50,8 @@ def create_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the jobs. Settings that it already has are kept."""
-    for key, value in _SESSION_DEFAULTS.items():
+    one_machine = {"spark.sql.shuffle.partitions": core_count(spark)} if is_local(spark) else {}
+    for key, value in (_SESSION_DEFAULTS | one_machine).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -116,7 +116,7 @@ def tuples(df, *columns) -> list[tuple]:
 
 def select(data_dir: Path, text: str) -> list[dict]:
     """Run SQL over a folder's tables; it may read the results of the named statements."""
-    return _database(data_dir).sql(sql.self_contained(text)).to_arrow_table().to_pylist()
+    return database(data_dir).sql(sql.self_contained(text)).to_arrow_table().to_pylist()
 
 
 def cosine(left, right) -> float:
@@ -134,7 +134,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 @cache
-def _database(data_dir: Path):
+def database(data_dir: Path):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in data_dir.glob("*.parquet"):

@@ -146,7 +146,7 @@ def test_epoch_seconds_beyond_the_calendar_are_null(check):
 def test_readable_vectors(spark):
     unreadable = [None, "", "[]", "[1, null]", '["1"]', "[NaN]", "[1e999]", "[1, 2", "[1] x", "[[1]]"]
     texts = spark.createDataFrame([(t,) for t in [" [1, -2e-1]\n", *unreadable]], "v string")
-    parsed = [row[0] for row in texts.select(vectors.readable_vector(texts, "v")).collect()]
+    parsed = [row[0] for row in vectors.with_readable_vector(texts, "v").collect()]
     assert parsed == [[1.0, -0.2]] + [None] * len(unreadable)
 
 
