@@ -17,7 +17,7 @@ from matinee.operators.candidates import known_users
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.watches import popular_movies
 from matinee.plans import catalog, deliveries, events, models, reports, runs, splits
-from matinee.plans.recommendations import publish_candidates
+from matinee.plans.recommendations import publish_candidates, publish_similar_movies
 from matinee.plans.workspace import Workspace
 from matinee.schemas import LOG_IDS
 from matinee.session import create_session
@@ -25,6 +25,7 @@ from matinee.settings import Settings
 from matinee.sources.files import Location, utc_now
 from matinee.sources.tables import Tables
 from matinee.streaming import ingest, runner
+from matinee.streaming.conflicts import session_conflicts
 from matinee.streaming.service import online_service
 
 
@@ -37,6 +38,9 @@ class Call:
     out: Workspace
     settings: Settings
 
+    def now(self) -> datetime:
+        return self.options.as_of or utc_now()
+
     def encoder(self) -> Encoder:
         model, dimension = self.options.model, self.options.dimension
         return SentenceEncoder(model, dimension) if model else HashingEncoder(dimension)
@@ -81,6 +85,12 @@ def offline(call: Call) -> None:
     runs.run_offline(call.tables, call.out, call.encoder(), call.settings)
 
 
+def similar(call: Call) -> None:
+    """Index the movie vectors by cells, and publish each movie's most similar movies."""
+    catalog.build_cell_index(call.vectors_path(), call.out)
+    publish_similar_movies(call.out, call.settings.candidates.nearest)
+
+
 def split(call: Call) -> None:
     """Split offline samples in another way, or resume a split that was stopped."""
     arguments = call.out, call.settings, call.options.source
@@ -110,22 +120,27 @@ def receive(call: Call) -> None:
     runner.run([consumer], call.options.continuous)
 
 
+def transact(call: Call) -> None:
+    """Ingest a table of requests as transactions that enforce session ownership."""
+    events.ingest_transactions(call.tables.read("ingest_requests"), call.out)
+
+
 def consume(call: Call) -> None:
     """Keep users, sessions, health counts, popularity, user vectors and exports up to date."""
     logs = [
         ingest.log_stream(call.out, log) if call.options.received else call.tables.stream(log)
         for log in LOG_IDS
     ]
-    consumers = online_service(
-        *logs, call.movies(), call.out, call.settings.online, lambda: call.options.as_of or utc_now()
-    )
+    consumers = online_service(*logs, call.movies(), call.out, call.settings.online, call.now)
+    if call.options.conflicts:
+        consumers.append(session_conflicts(*logs, call.out))
     runner.run(consumers, call.options.continuous)
 
 
 def refresh(call: Call) -> None:
     """Publish new vectors for the users who have watched something since the last refresh."""
-    watch_log, as_of = call.tables.read("user_events"), call.options.as_of or utc_now()
-    events.refresh_user_vectors(watch_log, call.movies(), call.out, as_of, call.settings.online)
+    watch_log, settings = call.tables.read("user_events"), call.settings.online
+    events.refresh_user_vectors(watch_log, call.movies(), call.out, call.now(), settings)
 
 
 def export(call: Call) -> None:
@@ -166,7 +181,7 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--settings", help="TOML file with parameters")
         return sub.add_argument
 
-    for job in (load, dataset, export, online, recommend):
+    for job in (load, dataset, similar, transact, export, online, recommend):
         command(job)
     for option in (command(prepare), command(offline)):
         option("--model", help="sentence model to encode with; word hashing without it")
@@ -181,6 +196,7 @@ def parser() -> argparse.ArgumentParser:
     command(train)("--online", action="store_true", help="use the online training set")
     consume_option = command(consume)
     consume_option("--received", action="store_true", help="read the logs that `receive` writes")
+    consume_option("--conflicts", action="store_true", help="also flag use of others' sessions")
     for option in (command(receive), consume_option):
         option("--continuous", action="store_true", help="keep running and wait for more input")
     for option in (command(refresh), consume_option):

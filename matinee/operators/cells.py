@@ -15,10 +15,14 @@ from matinee import session
 from matinee.functions.matrices import row_chunks, to_lists, to_matrix
 from matinee.functions.vectors import unit_length
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.sampling import sample_rows
-from matinee.operators.vector_means import weighted_means
+from matinee.operators.sampling import sample_distinct
+from matinee.operators.vector_sums import sum_over_partitions
 from matinee.sources.scratch import materialize_measured
 
+# Tolerances for an index that is stored, and for one that serves a single search.
+SETTLED = 0.009
+ROUGH = 0.05
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -35,7 +39,8 @@ class CellIndex:
     def from_tables(cls, cells: DataFrame, members: DataFrame) -> CellIndex:
         """The index whose `cells()` and `members` were stored."""
         table = cells.toArrow().sort_by("cell_id")
-        return cls(np.array(table["centroid"].to_pylist()), table["size"].to_numpy(), members)
+        dimension = len(table["centroid"][0]) if len(table) else 1
+        return cls(to_matrix(table["centroid"], dimension), table["size"].to_numpy(), members)
 
     def cells(self) -> DataFrame:
         columns = {
@@ -46,7 +51,7 @@ class CellIndex:
         return self.members.sparkSession.createDataFrame(pa.table(columns))
 
 
-def build_cells(movies: MovieVectors, tolerance: float = 0.009) -> CellIndex:
+def build_cells(movies: MovieVectors, tolerance: float = SETTLED) -> CellIndex:
     """Group n movies by direction into about the square root of n cells.
 
     Refinement goes on until moving every centroid to its members' mean would lower the sum of
@@ -59,7 +64,7 @@ def build_cells(movies: MovieVectors, tolerance: float = 0.009) -> CellIndex:
     )
     room = session.max_broadcast_bytes(points.sparkSession)
     wanted = min(math.ceil(math.sqrt(measured["rows"])), max(room // (8 * movies.dimension), 1))
-    seeds = sample_rows(points.select("embedding").distinct(), ["embedding"], wanted).toArrow()
+    seeds = sample_distinct(points.select("embedding"), ["embedding"], wanted, measured["rows"])
     centroids = to_matrix(seeds["embedding"], movies.dimension)
     while True:
         means, sizes, cost = _cell_means(points, centroids)
@@ -83,35 +88,20 @@ def _assign(points: DataFrame, centroids: np.ndarray) -> DataFrame:
 
 def _cell_means(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """One pass: each cell's mean (its centroid, if empty) and size, and the total cost."""
-    dimension = centroids.shape[1]
+    count, dimension = centroids.shape
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(centroids)
-        sizes, costs = np.zeros(len(centroids), dtype=np.int64), np.zeros(len(centroids))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((count, dimension + 2))
         for batch in batches:
             vectors = to_matrix(batch["embedding"], dimension)
             cells, distances = _nearest(vectors, centroids)
-            np.add.at(sums, cells, vectors)
-            np.add.at(sizes, cells, 1)
-            np.add.at(costs, cells, distances)
-        used = np.flatnonzero(sizes)
-        mean = to_lists(sums[used] / sizes[used, None])
-        yield pa.record_batch({"cell": used, "mean": mean, "size": sizes[used], "cost": costs[used]})
-
-    partial = points.mapInArrow(summarise, "cell long, mean array<double>, size long, cost double")
-    totals = weighted_means(
-        partial,
-        "cell",
-        "mean",
-        dimension,
-        {"centroid": F.col("size")},
-        size=F.sum("size"),
-        cost=F.sum("cost"),
-    ).toArrow()
-    used = totals["cell"].to_numpy()
-    means, sizes = centroids.copy(), np.zeros(len(centroids), dtype=np.int64)
-    means[used], sizes[used] = to_matrix(totals["centroid"], dimension), totals["size"].to_numpy()
-    return means, sizes, totals["cost"].to_numpy().sum()
+            np.add.at(sums, cells, np.column_stack([vectors, np.ones(len(cells)), distances]))
+        return sums
+
+    totals = sum_over_partitions(points, summarise, (count, dimension + 2))
+    sums, sizes, costs = totals[:, :-2], totals[:, [-2]], totals[:, -1]
+    means = np.divide(sums, sizes, out=centroids.copy(), where=sizes > 0)
+    return means, sizes.ravel().astype(np.int64), costs.sum()
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError, first_column
-from matinee.functions.vectors import unit_length, with_readable_vector
+from matinee.functions.vectors import is_zero, unit_length, with_readable_vector
 from matinee.operators.skew import lookup
 
 # Names under which deliveries hold the id and the vector, in order of preference.
@@ -30,6 +30,10 @@ class MovieVectors:
         table_bytes = self.max_rows * (64 + 9 * self.dimension)
         return lookup(facts, table, ["movie_id"], how, table_bytes)
 
+    def without_zeros(self) -> MovieVectors:
+        """Only the vectors that have a direction."""
+        return replace(self, rows=self.rows.where(~is_zero(F.col("embedding"))))
+
 
 def load_movie_vectors(delivered: DataFrame, keep: str = "last") -> MovieVectors:
     """Keep one usable vector per movie; fails if there is none at all.

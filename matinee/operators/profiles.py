@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ratings import rating_verdict, verdict_counts
-from matinee.operators.vector_means import weighted_means
+from matinee.operators.vector_sums import weighted_means
 from matinee.settings import BlendWeights, ProfileSettings, RatingSettings
 from matinee.sources.tables import conform
 

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.matrices import to_lists, to_matrix, unit_rows
+from matinee.functions.matrices import to_matrix, unit_rows
 from matinee.operators.samples import VECTOR_COLUMNS
+from matinee.operators.vector_sums import sum_over_partitions
 
 _COSINE_POWERS = np.arange(4)
 
@@ -37,16 +38,14 @@ def fit_ranker(train: DataFrame, ridge: float = 1.0) -> Ranker:
     (dimension,) = first
     width = len(_COSINE_POWERS) + dimension + 1
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((width, width))
         for users, movies, labels in (batch.columns for batch in batches):
             rows = np.column_stack([_features(users, movies, dimension), labels])
             total += rows.T @ rows
-        yield pa.record_batch({"sums": to_lists(total.reshape(1, -1))})
+        return total
 
-    partial = usable.mapInArrow(moments, "sums array<double>").select(F.posexplode("sums"))
-    summed = partial.groupBy("pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos")
-    sums = summed["total"].to_numpy().reshape(width, width)
+    sums = sum_over_partitions(usable, moments, (width, width))
     penalty = np.diag([0.0] + [ridge] * (width - 2))
     weights = np.linalg.solve(sums[:-1, :-1] + penalty, sums[:-1, -1])
     return Ranker(float(sums[0, -1] / sums[0, 0]), dimension, tuple(weights.tolist()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matinee.functions.numbers import uniform
@@ -14,6 +15,23 @@ def sample_rows(df: DataFrame, keys: Sequence[str], count: int, seed: int = 42)
     return df.orderBy(uniform(seed, *keys), *keys).limit(count)
 
 
+def sample_distinct(
+    df: DataFrame, keys: Sequence[str], count: int, row_count: int, seed: int = 42
+) -> pa.Table:
+    """Fetch `count` rows with distinct keys (all, if fewer) from about `row_count` rows.
+
+    The draw is made among a small share of the rows, widened only if that proves too small, so
+    that not every partition sends `count` of its own.
+    """
+    share = 4 * count / max(row_count, 1)
+    while True:
+        distinct = sample_share(df, keys, share, seed).dropDuplicates(list(keys))
+        drawn = sample_rows(distinct, keys, count, seed).toArrow()
+        if len(drawn) == count or share >= 1:
+            return drawn
+        share *= 16
+
+
 def sample_share(df: DataFrame, keys: Sequence[str], share: float, seed: int = 42) -> DataFrame:
     """About `share` of the rows, drawn uniformly by the keys that identify them."""
     return df.where(uniform(seed, *keys) < share)

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee import session
@@ -21,7 +22,7 @@ from matinee.functions.vectors import is_sound, is_zero
 from matinee.operators.cells import CellIndex
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_per_key
-from matinee.operators.sampling import sample_rows
+from matinee.operators.sampling import sample_distinct
 from matinee.sources.scratch import materialize, materialize_measured
 
 # Queries that are also searched exactly, to learn how many cells the others have to probe.
@@ -41,13 +42,11 @@ def nearest_exact(
     Returns `key`, `rank_position`, `movie_id` and `score`. A zero vector scores 0. Queries that
     are null, not finite or of another dimension get no rows.
     """
-    usable, measured = materialize_measured(
-        _usable(queries, key, movies.dimension), rows=F.count("*")
-    )
+    usable, query_count = _usable(queries, key, movies.dimension)
     matches = _search_cells(
         usable.withColumn("cell_id", F.lit(0)),
         movies.rows.withColumn("cell_id", F.lit(0)),
-        np.array([measured["rows"]]),
+        np.array([query_count]),
         np.array([movies.max_rows]),
         movies.dimension,
         count,
@@ -68,23 +67,29 @@ def nearest_approximate(
 
     The number of cells is the least that finds the share `recall` of a sample's true neighbours.
     """
-    usable = materialize(_usable(queries, key, index.centroids.shape[1]))
-    matches = _search_index(usable, index, count, recall)
+    usable, query_count = _usable(queries, key, index.centroids.shape[1])
+    probes = _probes_needed(usable, query_count, index, count, recall)
+    matches = _search_index(usable, index, count, probes)
     return _best_of(matches, count).withColumnRenamed("query_id", key)
 
 
 def similar_movies(index: CellIndex, count: int = 10, recall: float = 0.97) -> DataFrame:
     """For every indexed movie, the `count` other movies that approximate search finds nearest."""
     queries = index.members.select(F.col("movie_id").alias("query_id"), "embedding")
-    matches = _search_index(queries, index, count + 1, recall)
+    probes = _probes_needed(queries, index.sizes.sum(), index, count + 1, recall)
+    matches = _search_index(queries, index, count + 1, probes)
     others = _best_of(matches.where(F.col("query_id") != F.col("movie_id")), count)
     return others.toDF("movie_id", "rank_position", "similar_movie_id", "score")
 
 
-def _usable(queries: DataFrame, key: str, dimension: int) -> DataFrame:
-    return queries.where((F.size("embedding") == dimension) & is_sound(F.col("embedding"))).select(
-        F.col(key).cast("bigint").alias("query_id"), F.col("embedding").cast("array<double>")
+def _usable(queries: DataFrame, key: str, dimension: int) -> tuple[DataFrame, int]:
+    """The queries that can be searched for, stored, and their number."""
+    vector = F.col("embedding").cast("array<double>")
+    usable = queries.where((F.size(vector) == dimension) & is_sound(vector)).select(
+        F.col(key).cast("bigint").alias("query_id"), vector
     )
+    stored, measured = materialize_measured(usable, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def _best_of(matches: DataFrame, count: int) -> DataFrame:
@@ -119,17 +124,25 @@ def _search_cells(
         F.lit(per_cell.astype(np.int32))[F.col("cell_id")]
         for per_cell in (shard_counts, block_counts, tile_counts.cumsum() - tile_counts)
     )
+    partitions = int(np.clip(tile_counts.sum(), 1, tasks))
+
+    def tiled(rows: DataFrame, id_column: str, block: Column, shard: Column) -> GroupedData:
+        placed = rows.where(blocks > 0).withColumn("block", block).withColumn("shard", shard)
+        tile = (first_tile + F.col("block") * shards + F.col("shard")).alias("tile")
+        narrow = placed.select(id_column, "embedding", tile)
+        return narrow.repartitionById(partitions, "tile").groupBy("tile")
+
+    def one_of(parts: Column, id_column: str) -> Column:
+        return F.pmod(F.hash(id_column), parts)
 
-    def tiled(rows: DataFrame, id_column: str, start: Column, step: Column, copies: Column):
-        tiles = F.sequence(first_tile + start, first_tile + start + step * (copies - 1), step)
-        placed = rows.where(blocks > 0).select(id_column, "embedding", F.explode(tiles).alias("tile"))
-        return placed.repartitionById(int(np.clip(tile_counts.sum(), 1, tasks)), "tile").groupBy("tile")
+    def all_of(parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts - 1))
 
     def score_tile(tile_queries: pa.Table, tile_movies: pa.Table) -> pa.Table:
         return _matches(tile_queries, tile_movies, dimension, count)
 
-    by_block = tiled(queries, "query_id", F.pmod(F.hash("query_id"), blocks) * shards, F.lit(1), shards)
-    by_shard = tiled(movies, "movie_id", F.pmod(F.hash("movie_id"), shards), shards, blocks)
+    by_block = tiled(queries, "query_id", one_of(blocks, "query_id"), all_of(shards))
+    by_shard = tiled(movies, "movie_id", all_of(blocks), one_of(shards, "movie_id"))
     return by_block.cogroup(by_shard).applyInArrow(score_tile, _MATCHES)
 
 
@@ -150,9 +163,9 @@ def _matches(queries: pa.Table, movies: pa.Table, dimension: int, count: int) ->
     )
 
 
-def _search_index(queries: DataFrame, index: CellIndex, count: int, recall: float) -> DataFrame:
+def _search_index(queries: DataFrame, index: CellIndex, count: int, probes: int) -> DataFrame:
+    """Each query's best movies in each of its `probes` nearest cells."""
     directions, sizes = unit_rows(index.centroids), index.sizes
-    probes = _probes_needed(queries, index, count, recall)
 
     def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,10 +186,12 @@ def _search_index(queries: DataFrame, index: CellIndex, count: int, recall: floa
     return _search_cells(probed, index.members, query_counts, sizes, directions.shape[1], count)
 
 
-def _probes_needed(queries: DataFrame, index: CellIndex, count: int, recall: float) -> int:
+def _probes_needed(
+    queries: DataFrame, query_count: int, index: CellIndex, count: int, recall: float
+) -> int:
     """Search a bounded sample exactly, and see how far down its cell order the answers lie."""
     directed = queries.where(~is_zero(F.col("embedding")))
-    sample = sample_rows(directed, ["query_id"], CALIBRATION_QUERIES).toArrow()
+    sample = sample_distinct(directed, ["query_id"], CALIBRATION_QUERIES, int(query_count))
     if not len(sample) or not index.sizes.any():
         return 1
     sample = sample.set_column(0, "query_id", pa.array(np.arange(len(sample))))
@@ -186,7 +201,7 @@ def _probes_needed(queries: DataFrame, index: CellIndex, count: int, recall: flo
         for batch in batches:
             members = pa.table(batch)
             found = _matches(sample, members, dimension, count)
-            rows = pa.compute.index_in(found["movie_id"], members["movie_id"])
+            rows = pc.index_in(found["movie_id"], members["movie_id"])
             yield from found.append_column("cell_id", members["cell_id"].take(rows)).to_batches()
 
     truth = _best_of(index.members.mapInArrow(search_batches, f"{_MATCHES}, cell_id int"), count)

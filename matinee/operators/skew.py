@@ -9,23 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from matinee import session
-from matinee.sources.scratch import materialize_measured
+from matinee.sources.scratch import materialize_measured, observe
 
 # Only this many keys are singled out. Any other key then has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
 
 def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the rows whose key is too frequent for one task; None if no key is."""
+    """A condition for the rows whose key is too frequent for one task; None if no key is.
+
+    A key is hot above the session's row limit. A tenth of that is enough if the key also has over
+    a fifth of all rows, since every other task would wait for it.
+    """
+    limit = session.hot_key_rows(df.sparkSession)
     # A lone key is compared as it is, so that the condition can skip row groups.
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    counts = df.groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") > session.hot_key_rows(df.sparkSession))
-    hottest = [row.key for row in hot.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
-    if not hottest:
+    counts, seen = observe(df.groupBy(key.alias("key")).count(), rows=F.sum("count"))
+    large = counts.where(F.col("count") > limit / 10).orderBy(F.desc("count"), "key")
+    hot = [
+        value
+        for value, rows in large.take(MAX_HOT_KEYS)
+        if rows > limit or rows > seen.get["rows"] / 5
+    ]
+    if not hot:
         return None
-    is_hot = key.isNotNull() & key.isin([value for value in hottest if value is not None])
-    return is_hot | key.isNull() if None in hottest else is_hot
+    is_hot = key.isNotNull() & key.isin([value for value in hot if value is not None])
+    return is_hot | key.isNull() if None in hot else is_hot
 
 
 def input_salt(buckets: int) -> Column:
@@ -51,10 +60,11 @@ def lookup(
     makes them much wider, `layout` names the order in which to divide them evenly first.
     """
     spark = facts.sparkSession
-    if table_bytes is None:
+    limit = session.max_broadcast_bytes(spark)
+    if table_bytes is None or table_bytes > limit:
         table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
         table_bytes = measured["size"] or 0
-    if table_bytes <= session.max_broadcast_bytes(spark):
+    if table_bytes <= limit:
         laid_out = in_even_ranges(facts, layout) if layout else facts
         return laid_out.join(F.broadcast(table), list(keys), how)
 

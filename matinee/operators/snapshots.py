@@ -12,7 +12,7 @@ from matinee.functions.vectors import cosine, with_readable_vector
 from matinee.operators.ordering import OrderedGroups
 from matinee.operators.skew import lookup, spread
 from matinee.settings import OnlineSettings
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_measured
 
 # Names under which snapshots hold the vector, in order of preference.
 VECTOR_COLUMNS = ("user_embedding", "embedding", "long_term_embedding")
@@ -77,7 +77,7 @@ def match_snapshots(
     A user takes their newest version at or before the export. But an export looks back only as
     far as it must to cover the share `coverage` of its watches, which keeps stale vectors out.
     """
-    newest = materialize(_newest_versions(exported, snapshots))
+    newest, counted = materialize_measured(_newest_versions(exported, snapshots), rows=F.count("*"))
     export = Window.partitionBy("export_time")
     covered = F.sum("rows").over(export.orderBy(F.desc_nulls_last("version_time")))
     stops = (
@@ -88,7 +88,7 @@ def match_snapshots(
         .agg(F.max(F.when(F.col("enough"), F.col("version_time"))).alias("stop_time"))
     )
     reached = F.col("stop_time").isNull() | (F.col("version_time") >= F.col("stop_time"))
-    return lookup(newest, stops, ["export_time"]).select(
+    return lookup(newest, stops, ["export_time"], table_bytes=48 * counted["rows"]).select(
         "export_time",
         "user_id",
         "watch_rows",

@@ -1,9 +1,11 @@
-"""Weighted means of vectors per key."""
+"""Aggregates over vectors and matrices, which Spark has no functions for."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,22 @@ def weighted_means(
         .groupBy(key)
         .agg(*map(whole_mean, weights), *[F.min_by(n, "_start").alias(n) for n in aggregates])
     )
+
+
+def sum_over_partitions(
+    df: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """Reduce each partition to a matrix of the given shape, and add those up in a shuffle."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = summarise(batches).ravel()
+        places = np.flatnonzero(values)
+        yield pa.record_batch({"place": places, "value": values[places]})
+
+    summed = df.mapInArrow(entries, "place bigint, value double").groupBy("place").sum("value")
+    places, values = (column.to_numpy() for column in summed.toArrow().columns)
+    total = np.zeros(shape)
+    total.flat[places] = values
+    return total

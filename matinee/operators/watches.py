@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_overall, top_per_key, with_position
 from matinee.operators.skew import hot_key_filter, lookup
-from matinee.operators.vector_means import weighted_means
+from matinee.operators.vector_sums import weighted_means
 from matinee.session import task_count
 from matinee.settings import OnlineSettings
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.encoders import Encoder
-from matinee.functions.vectors import is_zero
 from matinee.operators import catalog, encoding
 from matinee.operators.cells import CellIndex, build_cells
 from matinee.operators.movie_vectors import MovieVectors, load_movie_vectors, search_table
@@ -79,8 +76,7 @@ def build_search_table(
 
 def build_cell_index(vectors_path: str, out: Workspace) -> Version:
     """Publish the cells of the non-zero movie vectors: their centroids, and each movie's cell."""
-    movies = read_movie_vectors(out, vectors_path)
-    index = build_cells(replace(movies, rows=movies.rows.where(~is_zero(F.col("embedding")))))
+    index = build_cells(read_movie_vectors(out, vectors_path).without_zeros())
     draft = out.cell_index.draft()
     counts = draft.write(index.members, squared_distance=F.sum("squared_distance"))
     cells = draft.write(index.cells(), "cells")

@@ -1,4 +1,4 @@
-"""The job that makes candidate lists for a table of users."""
+"""Jobs that make lists of movies: for every user, and for every movie."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from matinee.operators import search
 from matinee.operators.candidates import recommend
-from matinee.operators.cells import build_cells
+from matinee.operators.cells import ROUGH, build_cells
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.snapshots import current_vectors
+from matinee.plans.catalog import read_cell_index
 from matinee.plans.workspace import Workspace
 from matinee.settings import CandidateSettings
 from matinee.sources.datasets import Version
@@ -25,7 +26,7 @@ def nearest_for(
     """The movies nearest to the current vector of each of the distinct `users` who has one."""
     vectors = current_vectors(stored_snapshots).join(users, "user_id", "left_semi")
     if settings.approximate:
-        return search.nearest_approximate(vectors, build_cells(movies), settings.nearest)
+        return search.nearest_approximate(vectors, build_cells(movies, ROUGH), settings.nearest)
     return search.nearest_exact(vectors, movies, settings.nearest)
 
 
@@ -47,3 +48,13 @@ def publish_candidates(
         users_without_vector=F.count_if(first & (F.col("category") == "popular")),
     )
     return draft.commit(parameters={"candidates": settings}, counts=counts)
+
+
+def publish_similar_movies(out: Workspace, count: int = CandidateSettings.nearest) -> Version:
+    """Publish every movie's nearest other movies, from the latest cell index."""
+    source = out.cell_index.version()
+    return out.similar_movies.publish(
+        search.similar_movies(read_cell_index(source), count),
+        inputs={"cell_index": source.folder},
+        source_version=source.name,
+    )

@@ -22,6 +22,7 @@ class Workspace:
         self.movie_vectors = Dataset(root / "movie_vectors")
         self.search_table = Dataset(root / "search_table")
         self.cell_index = Dataset(root / "cell_index")
+        self.similar_movies = Dataset(root / "similar_movies")
 
         self.profiles = Dataset(root / "profiles")
         self.preferred_profiles = Dataset(root / "preferred_profiles")

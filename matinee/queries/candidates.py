@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import candidates, search
-from matinee.operators.cells import build_cells
+from matinee.operators.cells import ROUGH, build_cells
 from matinee.operators.profiles import preferred_profiles
 from matinee.operators.snapshots import current_vectors
 from matinee.operators.watches import popular_movies
-from matinee.plans.catalog import build_cell_index, read_cell_index
 from matinee.plans.recommendations import nearest_for, publish_candidates
-from matinee.queries.common import movie_vectors, new_workspace, vectors_path
+from matinee.queries.common import movie_vectors, new_workspace
 from matinee.queries.offline import SampleParts
 from matinee.queries.profiles import taste_profiles
 from matinee.session import concurrently
@@ -29,13 +28,13 @@ def candidates_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near movies for each user, searching only the cells closest to their vector."""
     tables = Tables(spark, data_dir)
     users = current_vectors(tables.read("user_snapshots"))
-    return search.nearest_approximate(users, build_cells(movie_vectors(tables)))
+    return search.nearest_approximate(users, build_cells(movie_vectors(tables), ROUGH))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cell index, then use it to find ten movies like each movie."""
-    version = build_cell_index(vectors_path(Tables(spark, data_dir)), new_workspace(spark))
-    return search.similar_movies(read_cell_index(version))
+    """Ten movies like each movie, found by the same approximate search."""
+    movies = movie_vectors(Tables(spark, data_dir)).without_zeros()
+    return search.similar_movies(build_cells(movies, ROUGH))
 
 
 def candidates_popular(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ class Dataset:
 
     def read_all(self, schema: str, output: str = MAIN_OUTPUT) -> DataFrame:
         """One output of every version in a single scan, for datasets that grow by versions."""
-        folders = [v.folder / v.manifest["outputs"][output]["folder"] for v in self.versions()]
+        folders = [version.folder / version.entry["outputs"][output] for version in self.versions()]
         if not folders:
             return no_rows(self.root.spark, schema)
         return self.root.spark.read.schema(schema).parquet(*map(str, folders))
@@ -215,7 +215,8 @@ class Draft:
             "outputs": self.outputs,
         }
         manifest_file = self.folder / "manifest.json"
-        entry = {**summary, "manifest": str(manifest_file)}
+        folders = {name: output["folder"] for name, output in self.outputs.items()}
+        entry = {**summary, "manifest": str(manifest_file), "outputs": folders}
         if main:
             entry["data_parts_prefix"] = str(self.folder / main["folder"])
         manifest_file.write_json(manifest)

@@ -35,12 +35,16 @@ def test_batch_online_commands(run, out):
     for command in (["export"], ["online"], ["refresh", "--as-of", "2025-04-15"], ["recommend"]):
         run(*command)
     assert out.online_splits.version().entry["row_count"] > 0
+    run("similar")
+    run("transact")
+    assert out.similar_movies.version().entry["row_count"] > 0
+    assert out.transactions.version().manifest["counts"]["user_events"] > 0
     assert out.candidates.version().manifest["counts"]["users"] > 0
 
 
 def test_streaming_commands_lead_from_requests_to_a_training_set(run, out):
     run("receive")
-    run("consume", "--received", "--as-of", "2025-04-17")
+    run("consume", "--received", "--conflicts", "--as-of", "2025-04-17")
     run("online")
     assert out.online_splits.version().entry["row_count"] > 0
 
