@@ -34,7 +34,8 @@ def parse_event_time(text: Column) -> Column:
         sign = F.substring(valid, -6, 1)
         hours, minutes = (F.substring(valid, start, 2).try_cast("int") for start in (-5, -2))
         offset = F.make_dt_interval(F.lit(0), hours, minutes)
-        return F.when(sign == "+", local - offset).when(sign == "-", local + offset).otherwise(local)
+        signed = F.when(sign == "+", offset).when(sign == "-", -offset)
+        return local - signed.otherwise(F.make_dt_interval())
 
     return let(if_matches(strip(text), f"{_LOCAL_TIME}{_ZONE}?"), instant)
 

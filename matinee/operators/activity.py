@@ -158,7 +158,9 @@ def watch_window_stats(
 def session_claims(events: DataFrame) -> DataFrame:
     """The events that claim a session for their user: logins and watches that name one."""
     claims = events.where((_is(AUTH, LOGIN) | (F.col("log_name") == WATCH)) & _has_session())
-    return claims.select("log_name", "log_event_id", "session_id", "user_id", "event_time", "arrival")
+    return claims.select(
+        "log_name", "log_event_id", "session_id", "user_id", "event_time", "arrival"
+    )
 
 
 def first_claims(claims: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ def rerank(
 
     Where the user or the movie has no vector, the candidate keeps its score as `base_score`.
     """
-    user_vector, movie_vector = F.col("embedding"), F.col("movie_embedding")
+    comparable = F.col("embedding").isNotNull() & F.col("movie_embedding").isNotNull()
     similarity = F.coalesce(cosine("embedding", "movie_embedding", movies.dimension), F.lit(0.0))
-    base = F.when(user_vector.isNull() | movie_vector.isNull(), F.col("score")).otherwise(similarity)
+    base = F.when(comparable, similarity).otherwise(F.col("score"))
     jitter = (2 * uniform(seed, "user_id", "movie_id") - 1) * noise
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
     distinct = candidates.repartition("user_id").groupBy("user_id", "movie_id").max("score")
@@ -81,7 +81,9 @@ def rerank(
     )
 
 
-def liked_movies(future: DataFrame, min_rating: float = ProfileSettings.positive_rating) -> DataFrame:
+def liked_movies(
+    future: DataFrame, min_rating: float = ProfileSettings.positive_rating
+) -> DataFrame:
     """The distinct pairs of user and movie with a rating of at least `min_rating`."""
     return future.where(F.col("rating") >= min_rating).select("user_id", "movie_id").distinct()
 

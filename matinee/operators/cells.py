@@ -77,7 +77,8 @@ def build_cells(movies: MovieVectors, tolerance: float = SETTLED) -> CellIndex:
 def _assign(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, distances = _nearest(to_matrix(batch["embedding"], centroids.shape[1]), centroids)
+            vectors = to_matrix(batch["embedding"], centroids.shape[1])
+            cells, distances = _nearest(vectors, centroids)
             with_cells = batch.append_column("cell_id", pa.array(cells))
             yield with_cells.append_column("squared_distance", pa.array(distances))
 

@@ -147,9 +147,8 @@ def constraint_report(examined: DataFrame) -> DataFrame:
     opened = in_session.where(F.col("event_type").isin(LOGIN, FINISH)).select("session_id")
     logouts = in_session.where(F.col("event_type") == LOGOUT)
     orphans = lookup(logouts, opened.distinct(), ["session_id"], "left_anti")
-    violations = events.select("log_name", F.explode("broken").alias("rule_name"), "request_id").union(
-        orphans.select("log_name", F.lit(_KNOWN_SESSION), "request_id")
-    )
+    bad_fields = events.select("log_name", F.explode("broken").alias("rule_name"), "request_id")
+    violations = bad_fields.union(orphans.select("log_name", F.lit(_KNOWN_SESSION), "request_id"))
 
     rules = [(log, rule) for log, fields in REQUIRED_FIELDS.items() for rule in fields]
     checks = [
@@ -223,7 +222,8 @@ def _broken_fields(event: Column) -> Column:
     def lacking(log_name: str) -> Column:
         return F.array([F.when(event[name].isNull(), name) for name in REQUIRED_FIELDS[log_name]])
 
-    return F.array_compact(F.when(event["log_name"] == AUTH, lacking(AUTH)).otherwise(lacking(WATCH)))
+    is_auth = event["log_name"] == AUTH
+    return F.array_compact(F.when(is_auth, lacking(AUTH)).otherwise(lacking(WATCH)))
 
 
 def _fault(event: Column, index: Column) -> Column:

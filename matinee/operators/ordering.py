@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import hot_key_filter
+from matinee.operators.skew import hot_key_filter, in_even_ranges
 from matinee.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts rows in its low bits and has the partition above them.
@@ -166,12 +166,9 @@ def _sorted_ranges(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]
     are stored before they are counted. Sorting by input partition last lets a long run of
     identical rows span several ranges.
     """
-    stored = materialize(
-        df.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*order, "_input")
-        .sortWithinPartitions(*order)
-        .select(*df.columns, F.monotonically_increasing_id().alias("_id"))
-    ).withColumn("_range", F.shiftright("_id", _ROW_BITS).cast("int"))
+    ranged = in_even_ranges(df.withColumn("_input", F.spark_partition_id()), [*order, "_input"])
+    stored = materialize(ranged.select(*df.columns, F.monotonically_increasing_id().alias("_id")))
+    stored = stored.withColumn("_range", F.shiftright("_id", _ROW_BITS).cast("int"))
     sizes = dict(stored.groupBy("_range").count().collect())
     ranges = range(max(sizes, default=0) + 1)
     *starts, count = accumulate((sizes.get(index, 0) for index in ranges), initial=0)

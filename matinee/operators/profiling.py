@@ -59,7 +59,8 @@ def activity_stats(samples: DataFrame) -> DataFrame:
 def vector_shapes(samples: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
     """Per vector column: the range and exact median of its sizes, and the rows off the median."""
     sizes = samples.select([F.array_size(name).alias(name) for name in columns])
-    counted = sizes.unpivot([], None, "vector_column", "size").groupBy("vector_column", "size").count()
+    stacked = sizes.unpivot([], None, "vector_column", "size")
+    counted = stacked.groupBy("vector_column", "size").count()
     every_column = samples.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("vector_column"), F.lit(0).alias("count")
     )
@@ -162,4 +163,4 @@ def _distribution(column: str, prefix: str) -> list[Column]:
 
 def _percentiles(column: str, percents: Sequence[int], prefix: str = "") -> list[Column]:
     values = F.percentile_approx(column, [percent / 100 for percent in percents], 2000)
-    return [values[index].alias(f"{prefix}p{percent:02d}") for index, percent in enumerate(percents)]
+    return [values[i].alias(f"{prefix}p{percent:02d}") for i, percent in enumerate(percents)]

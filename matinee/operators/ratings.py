@@ -27,7 +27,8 @@ FEATURE_COLUMNS = ("is_positive", "rating_centered", "time_weight", "is_recent")
 
 def rating_verdict(settings: RatingSettings = RatingSettings()) -> Column:
     """'null_value' for an incomplete row, 'invalid' for a bad value or time, else 'kept'."""
-    return F.when(~_is_complete(), "null_value").when(_is_valid(settings), "kept").otherwise("invalid")
+    if_complete = F.when(_is_valid(settings), "kept").otherwise("invalid")
+    return F.when(_is_complete(), if_complete).otherwise("null_value")
 
 
 def verdict_counts(settings: RatingSettings = RatingSettings()) -> dict[str, Column]:

@@ -111,7 +111,9 @@ def with_rating_labels(
     labelled = samples.withColumns(
         {"rating_raw": rating, "rating_jittered": jittered_rating(rating, settings, digest)}
     ).withColumn("label", rating_label(F.col("rating_jittered"), settings))
-    return labelled if settings.keep_source_label else labelled.drop("rating_raw", "rating_jittered")
+    if settings.keep_source_label:
+        return labelled
+    return labelled.drop("rating_raw", "rating_jittered")
 
 
 def with_watch_labels(samples: DataFrame, settings: LabelSettings = LabelSettings()) -> DataFrame:

@@ -178,9 +178,9 @@ def _search_index(queries: DataFrame, index: CellIndex, count: int, probes: int)
                 cells = pa.ListArray.from_arrays(offsets, nearest[taken].astype(np.int32))
                 yield batch[chunk].append_column("cells", cells)
 
-    probed = materialize(
-        queries.mapInArrow(choose_cells, "query_id bigint, embedding array<double>, cells array<int>")
-    ).select("query_id", "embedding", F.explode("cells").alias("cell_id"))
+    schema = "query_id bigint, embedding array<double>, cells array<int>"
+    chosen = materialize(queries.mapInArrow(choose_cells, schema))
+    probed = chosen.withColumn("cell_id", F.explode("cells"))
     demand = probed.groupBy("cell_id").count().toArrow()
     query_counts = np.bincount(demand["cell_id"], demand["count"], len(sizes))
     return _search_cells(probed, index.members, query_counts, sizes, directions.shape[1], count)

@@ -18,6 +18,7 @@ from matinee.sources.scratch import materialize_measured
 VECTOR_COLUMNS = ("user_embedding", "embedding", "long_term_embedding")
 
 _SOURCE = "the snapshot table"
+_VERSION_KEY = ("version_time", "snapshot_id")
 
 
 def readable_snapshots(stored: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def match_snapshots(
         "export_time",
         "user_id",
         "watch_rows",
-        *[F.when(reached, F.col(name)).alias(name) for name in ("version_time", "snapshot_id")],
+        *[F.when(reached, F.col(name)).alias(name) for name in _VERSION_KEY],
     )
 
 
@@ -128,15 +129,13 @@ def snapshot_coverage(
 def _newest_versions(exported: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The as-of join, on counts: a user has at most a row per export and per minute in it."""
     demand = exported.groupBy("user_id", "export_time").agg(F.count("*").alias("watch_rows"))
-    supply = snapshots.select("user_id", "version_time", "snapshot_id")
+    supply = snapshots.select("user_id", *_VERSION_KEY)
     so_far = (
         Window.partitionBy("user_id")
         .orderBy(F.coalesce("version_time", "export_time"), F.asc_nulls_first("watch_rows"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    newest = {
-        name: F.last(name, ignorenulls=True).over(so_far) for name in ("version_time", "snapshot_id")
-    }
+    newest = {name: F.last(name, ignorenulls=True).over(so_far) for name in _VERSION_KEY}
     merged = demand.unionByName(supply, allowMissingColumns=True)
     return merged.withColumns(newest).where(F.col("export_time").isNotNull())
 

@@ -50,7 +50,8 @@ def weighted_means(
 
     # Rows without any weight matter only to the other aggregates, which the first block supplies.
     has_weight = F.coalesce(*[f"_{name}_weight" for name in weights]).isNotNull()
-    starts = F.when(has_weight, F.lit(list(range(0, dimension, COMPILED_WIDTH)))).otherwise(F.lit([0]))
+    all_blocks = F.lit(list(range(0, dimension, COMPILED_WIDTH)))
+    starts = F.when(has_weight, all_blocks).otherwise(F.lit([0]))
     return (
         weighted.withColumn("_start", F.explode(starts))
         .groupBy(key, "_start")

@@ -54,7 +54,8 @@ def recent_history(
     """
     recent = watches.select("user_id", *WATCH_COLUMNS)
     if settings.history_hours is not None:
-        recent = recent.where(F.col("event_time") >= as_of - timedelta(hours=settings.history_hours))
+        since = as_of - timedelta(hours=settings.history_hours)
+        recent = recent.where(F.col("event_time") >= since)
 
     def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
         order = [F.desc("event_time"), F.desc("event_id")]

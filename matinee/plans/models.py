@@ -18,7 +18,9 @@ def train_ranker(splits: Version, out: Workspace) -> Version:
     """Publish the model, its predictions for val and test, and its errors beside the baseline."""
     model = ranking.fit_ranker(splits.read(TRAIN))
     draft = out.models.draft()
-    (draft.folder / _MODEL_FILE).write_json({"dataset_version": splits.name, "model": asdict(model)})
+    (draft.folder / _MODEL_FILE).write_json(
+        {"dataset_version": splits.name, "model": asdict(model)}
+    )
     scored = ranking.with_predictions(read_splits(splits, (VAL, TEST)), model)
     draft.write(scored.drop(*VECTOR_COLUMNS))
     errors = ranking.prediction_errors(draft.read(), model.mean_label).collect()

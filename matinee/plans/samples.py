@@ -73,7 +73,7 @@ def build_online_samples(
     cursor = registry.get("cursor")
     exported = watches_after(datetime.fromisoformat(cursor) if cursor else None)
     require_columns(exported, ("export_time", "user_id", *WATCH_COLUMNS), "the exported watches")
-    ((last_second, watches),) = exported.agg(F.max(F.unix_seconds("export_time")), F.count("*")).collect()
+    last_second, watches = exported.agg(F.max(F.unix_seconds("export_time")), F.count("*")).first()
     if not watches:
         return None
     if snapshots.version_times(stored_snapshots).isEmpty():

@@ -21,7 +21,8 @@ from matinee.sources.tables import Tables
 def candidates_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies nearest to each user's current vector."""
     tables = Tables(spark, data_dir)
-    return search.nearest_exact(current_vectors(tables.read("user_snapshots")), movie_vectors(tables))
+    users = current_vectors(tables.read("user_snapshots"))
+    return search.nearest_exact(users, movie_vectors(tables))
 
 
 def candidates_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,9 @@ def candidates_offline_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame
     """How many of the movies each user went on to like their history's vector would have found."""
     parts = SampleParts.of(Tables(spark, data_dir))
     liked = candidates.liked_movies(parts.future)
-    users = parts.users().join(liked.select("user_id").distinct(), "user_id", "left_semi")
-    nearest = search.nearest_exact(users.withColumnRenamed("user_embedding", "embedding"), parts.movies)
-    return candidates.hit_rates(nearest, liked)
+    vectors = parts.users().withColumnRenamed("user_embedding", "embedding")
+    judged = vectors.join(liked.select("user_id").distinct(), "user_id", "left_semi")
+    return candidates.hit_rates(search.nearest_exact(judged, parts.movies), liked)
 
 
 def _users_and_popular(tables: Tables) -> tuple[DataFrame, DataFrame]:

@@ -44,7 +44,8 @@ def movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the metadata dump that links point to."""
-    return catalog.linked_metadata(*Tables(spark, data_dir).read_all("movie_metadata", "movie_links"))
+    metadata, links = Tables(spark, data_dir).read_all("movie_metadata", "movie_links")
+    return catalog.linked_metadata(metadata, links)
 
 
 def catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def movie_vectors_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movie vectors at unit length and in single precision."""
-    return jobs.build_search_table(vectors_path(Tables(spark, data_dir)), new_workspace(spark)).read()
+    delivered = vectors_path(Tables(spark, data_dir))
+    return jobs.build_search_table(delivered, new_workspace(spark)).read()
 
 
 def movie_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:

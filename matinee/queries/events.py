@@ -26,7 +26,7 @@ def event_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_ingest_transactional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each request whole or not at all, enforcing session ownership; returns the outcomes."""
+    """Ingest each request whole or not at all, enforcing session ownership; returns outcomes."""
     requests = Tables(spark, data_dir).read("ingest_requests")
     return jobs.ingest_transactions(requests, new_workspace(spark)).read()
 

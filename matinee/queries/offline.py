@@ -107,7 +107,8 @@ def sample_versions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the samples to a new catalog table in two loads; returns its state after each."""
     rows = SampleParts.of(Tables(spark, data_dir)).samples()
-    table, folder = f"matinee_{uuid.uuid4().hex}.offline_samples", scratch_folder(spark, "warehouse")
+    table = f"matinee_{uuid.uuid4().hex}.offline_samples"
+    folder = scratch_folder(spark, "warehouse")
     is_early = F.col("rating_ts") < int(SECOND_LOAD_START.timestamp())
     states, rows_before = [], 0
     for load_no, in_load in enumerate((is_early, ~is_early), start=1):
@@ -176,7 +177,9 @@ def split_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "by_time": lambda: in_order(split_jobs.TIME_ORDER),
     }
     labelled = stack(
-        split.select(F.lit(name).alias("split_strategy"), "dataset_split", "user_id", "movie_id", "label")
+        split.select(
+            F.lit(name).alias("split_strategy"), "dataset_split", "user_id", "movie_id", "label"
+        )
         for name, split in zip(strategies, concurrently(spark, strategies.values()))
     )
     return splits.split_counts(labelled, list(strategies))

@@ -91,7 +91,9 @@ def online_samples_point_in_time(spark: SparkSession, data_dir: str) -> DataFram
 def online_samples_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the watch log, then stream the exports into a dataset of labelled samples."""
     tables = Tables(spark, data_dir)
-    out, movies = concurrently(spark, [lambda: _with_exports(tables), lambda: movie_vectors(tables)])
+    out, movies = concurrently(
+        spark, [lambda: _with_exports(tables), lambda: movie_vectors(tables)]
+    )
     return labelled_samples(lambda: tables.read("user_snapshots"), movies, out).catch_up()
 
 
@@ -157,7 +159,9 @@ def _scheduled_watches(tables: Tables, until: datetime | None = None) -> Watches
     """The exports as a view of the watch log and the schedule, with no copy of the log."""
     watches, runs = tables.read_all("user_events", "export_runs")
     schedule = export_schedule(runs)
-    exported = assign_exports(watches, schedule.where(F.col("export_time") <= until) if until else schedule)
+    if until:
+        schedule = schedule.where(F.col("export_time") <= until)
+    exported = assign_exports(watches, schedule)
     # A cursor is the time of an export, so the later exports hold just the later arrivals.
     return lambda cursor: exported.where(F.col("created_at") > cursor) if cursor else exported
 

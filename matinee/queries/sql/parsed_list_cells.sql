@@ -5,7 +5,8 @@ WITH cells AS (
                AS cell
     FROM movie_metadata
 ), trimmed AS (
-    SELECT cell, regexp_replace(cell, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS text
+    SELECT cell,
+           regexp_replace(cell, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS text
     FROM cells
     WHERE cell IS NOT NULL
 ), respelled AS (

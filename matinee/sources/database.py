@@ -26,5 +26,7 @@ def read_log_after(
     serial_id, options = schemas.LOG_IDS[log], dict(properties or {})
     highest = f"(SELECT MAX({serial_id}) AS last_id FROM {log}) bounds"
     last_id = max(spark.read.jdbc(url, highest, properties=options).first()[0] or cursor, cursor)
-    rows = spark.read.jdbc(url, log, serial_id, cursor, last_id + 1, connections, properties=options)
+    rows = spark.read.jdbc(
+        url, log, serial_id, cursor, last_id + 1, connections, properties=options
+    )
     return conform(rows.where(F.col(serial_id).between(cursor + 1, last_id)), log)

@@ -41,7 +41,8 @@ class Version:
         self.spark = root.spark
         self.entry = entry
         self.name: str = entry["version"]
-        self.folder = Location(root.spark, entry.get("version_dir") or root / "versions" / self.name)
+        path = entry.get("version_dir") or root / "versions" / self.name
+        self.folder = Location(root.spark, path)
 
     @cached_property
     def manifest(self) -> dict[str, Any]:
@@ -177,7 +178,8 @@ class Draft:
         """
         stopped = None if restart else (self.folder / "progress.json").read_json()
         if stopped:
-            if changed := [key for key, now in _plain(run).items() if stopped["run"].get(key) != now]:
+            changed = [key for key, now in _plain(run).items() if stopped["run"].get(key) != now]
+            if changed:
                 raise ResumeError(f"cannot resume {self.folder}; changed: {', '.join(changed)}")
             self.outputs = stopped["outputs"]
         self.save_progress(run)

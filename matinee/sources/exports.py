@@ -41,8 +41,9 @@ def export_time(name: str) -> datetime | None:
     if not re.fullmatch("[0-9]{12}|[0-9]{14}", name):
         return None
     digits = name if len(name) == 14 else f"20{name}"
+    parts = [digits[:4], *re.findall("..", digits[4:])]
     try:
-        return datetime(int(digits[:4]), *map(int, re.findall("..", digits[4:])), tzinfo=timezone.utc)
+        return datetime(*map(int, parts), tzinfo=timezone.utc)
     except ValueError:
         return None
 
@@ -77,7 +78,8 @@ class Exports:
     def read(self, log: str, names: Iterable[str] | None = None) -> DataFrame:
         """One log's rows in the named versions, by default all, each with its `export_time`."""
         spark = self.root.spark
-        folders = [self._log_folder(name, log) for name in (self.names() if names is None else names)]
+        names = self.names() if names is None else names
+        folders = [self._log_folder(name, log) for name in names]
         if not any(folders):
             return no_rows(spark, f"{schemas.ddl(log)}, export_time timestamp")
         rows = conform(spark.read.parquet(*filter(None, folders)), log)

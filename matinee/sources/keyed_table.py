@@ -46,7 +46,7 @@ class KeyedTable:
         return self._newest_rows(state["folders"], state["schema"])
 
     def upsert(self, changes: DataFrame, position: int) -> bool:
-        """Insert or replace rows by key. Does nothing, and says so, at a position already reached."""
+        """Insert or replace rows by key. At a position already reached, only returns False."""
         if self.has_reached(position):
             return False
         folders = self._state()["folders"]
@@ -91,7 +91,8 @@ class KeyedTable:
         spark = self.root.spark
         if not folders:
             return no_rows(spark, schema)
-        oldest, *newer = (spark.read.schema(schema).parquet(str(self.root / f["name"])) for f in folders)
+        paths = [str(self.root / folder["name"]) for folder in folders]
+        oldest, *newer = (spark.read.schema(schema).parquet(path) for path in paths)
         if not newer:
             return oldest
         aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(newer))]

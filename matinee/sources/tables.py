@@ -57,7 +57,8 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source wants a folder or a pattern, so a lone file is given as a pattern.
-        return reader.parquet(str(table if table.is_folder() else self.folder / f"{{{table.name}}}"))
+        source = table if table.is_folder() else self.folder / f"{{{table.name}}}"
+        return reader.parquet(str(source))
 
     def _find(self, name: str) -> str | None:
         candidates = (self.folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))

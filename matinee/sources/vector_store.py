@@ -50,7 +50,7 @@ class UserVectorStore:
         self._write(current.withColumns(unknown), "adopted", cursor)
 
     def publish(self, vectors: DataFrame, time: datetime, cursor: int) -> None:
-        """Write a snapshot of `vectors`, then move their users' pointers and the cursor in one step.
+        """Write a snapshot of `vectors`, then move their users' pointers and the cursor at once.
 
         No vectors, no snapshot. Nothing happens if the cursor has already come this far.
         """

@@ -21,7 +21,10 @@ _LISTS = """
 
 
 def candidate_lists(
-    snapshots: DataFrame, movies: MovieVectors, out: Workspace, count: int = CandidateSettings.nearest
+    snapshots: DataFrame,
+    movies: MovieVectors,
+    out: Workspace,
+    count: int = CandidateSettings.nearest,
 ) -> Consumer:
     """Search again for just the users who have a newer snapshot than the one their list is from.
 
@@ -36,8 +39,10 @@ def candidate_lists(
         is_newer = F.col("used_id").isNull() | (F.col("snapshot_id") > F.col("used_id"))
         changed = materialize(current_vectors(batch).join(used, "user_id", "left").where(is_newer))
         entries = F.sort_array(F.collect_list(F.struct("rank_position", "movie_id", "score")))
-        lists = nearest_exact(changed, movies, count).groupBy("user_id").agg(entries.alias("candidates"))
-        table.upsert(changed.select("user_id", "snapshot_id").join(lists, "user_id", "left"), batch_id)
+        nearest = nearest_exact(changed, movies, count)
+        lists = nearest.groupBy("user_id").agg(entries.alias("candidates"))
+        pointers = changed.select("user_id", "snapshot_id")
+        table.upsert(pointers.join(lists, "user_id", "left"), batch_id)
 
     def read() -> DataFrame:
         return table.read().select("user_id", F.inline("candidates"), "snapshot_id")

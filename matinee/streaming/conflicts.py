@@ -28,7 +28,8 @@ def session_conflicts(auth: DataFrame, watch_log: DataFrame, out: Workspace) ->
     stream = activity.session_claims(activity.activity(auth, watch_log))
     event_keys = ["log_name", "log_event_id"]
     claims = KeyedTable(folder / "claims", event_keys, schema_text(stream))
-    owners = KeyedTable(folder / "owners", ["session_id"], schema_text(activity.first_claims(stream)))
+    owner_schema = schema_text(activity.first_claims(stream))
+    owners = KeyedTable(folder / "owners", ["session_id"], owner_schema)
     verdicts = KeyedTable(folder / "flagged", event_keys, _VERDICTS)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +55,8 @@ def _settle(new: DataFrame, stored: DataFrame) -> DataFrame:
     """For the sessions in `new`, the earlier of the new and the stored first claim."""
     claim = F.struct("arrival", "user_id")
     first = F.least(claim, "stored")
-    return new.join(stored.select("session_id", claim.alias("stored")), "session_id", "left").select(
+    known = stored.select("session_id", claim.alias("stored"))
+    return new.join(known, "session_id", "left").select(
         "session_id",
         first["user_id"].alias("user_id"),
         first["arrival"].alias("arrival"),

@@ -59,7 +59,8 @@ def labelled_samples(
     """Append the labelled samples of every new export to a dataset.
 
     An export can have many files, and its look back through the snapshots depends on all of its
-    watches. So the stream follows the manifests, one per export, and each batch reads whole exports.
+    watches. So the stream follows the manifests, one per export, and each batch reads whole
+    exports.
     """
     dataset = out.streamed_samples
     out.exports.versions.make_folder()
@@ -77,7 +78,9 @@ def labelled_samples(
         snapshots = materialize(load_snapshots(read_snapshots()))
         exported = out.exports.read("user_events", exports)
         samples = online_samples(exported, snapshots, movies, settings.online.snapshot_coverage)
-        dataset.publish(with_watch_labels(samples, settings.labels), name, inputs={"exports": exports})
+        dataset.publish(
+            with_watch_labels(samples, settings.labels), name, inputs={"exports": exports}
+        )
 
     folder = out.consumers / "labelled_samples"
     return Consumer(folder, each_batch(manifests, append), lambda: dataset.read_all(_SAMPLES), 100)

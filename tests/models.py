@@ -39,7 +39,12 @@ def rating_records(name: str, text: str) -> list[tuple]:
     rows = []
     for number, line in enumerate(lines if set(wanted) <= set(keys) else [], start=1):
         user, movie, rating, time = (_decimal(_cell(line, keys, key)) for key in wanted)
-        values = (_whole(user), _whole(movie), None if rating is None else float(rating), _whole(time))
+        values = (
+            _whole(user),
+            _whole(movie),
+            None if rating is None else float(rating),
+            _whole(time),
+        )
         if None in values:
             verdict = "null_value"
         else:

@@ -73,7 +73,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ]
         + [auth(999, "refresh", user=405)],
         "user_snapshots": [
-            snapshot(snapshot_id, often(7, USERS), minute(), snapshot_text(), often(None, [-5, 270]))
+            snapshot(
+                snapshot_id, often(7, USERS), minute(), snapshot_text(), often(None, [-5, 270])
+            )
             for snapshot_id in range(-10, 70)
         ],
         "export_runs": [(name,) for name in {*runs, "19990101000000", "soon"}],

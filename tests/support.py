@@ -30,7 +30,9 @@ def table(spark, name, rows):
     return spark.createDataFrame(rows, schemas.ddl(name) if name in schemas.TABLES else delivered)
 
 
-def watch(event_id, user=1, movie=1, session="s", minute=0, seconds=60.0, arrival=None, kind="finish"):
+def watch(
+    event_id, user=1, movie=1, session="s", minute=0, seconds=60.0, arrival=None, kind="finish"
+):
     arrived = at(minute if arrival is None else arrival)
     return (event_id, user, movie, session, kind, at(minute), float(seconds), arrived)
 
@@ -46,8 +48,10 @@ def snapshot(snapshot_id, user, minute, vector="[1, 0]", upto=0):
 
 def sent(kind, user=1, session="s", **fields):
     """An event as a client sends it; `kind` is 'login', 'logout' or 'watch'."""
-    own = {"movie_id": 1, "watch_duration_seconds": 60.5} if kind == "watch" else {"event_type": kind}
-    return {"user_id": user, "session_id": session, "event_time": START.isoformat(), **own, **fields}
+    event = {"user_id": user, "session_id": session, "event_time": START.isoformat()}
+    if kind == "watch":
+        return event | {"movie_id": 1, "watch_duration_seconds": 60.5} | fields
+    return event | {"event_type": kind} | fields
 
 
 def body(*events) -> str:
@@ -129,7 +133,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
     if actual and isinstance(actual[0], dict) and isinstance(expected[0], dict):
         assert list(actual[0]) == list(expected[0])
-    for got, wanted in zip(*(sorted(map(_values, rows), key=_sort_key) for rows in (actual, expected))):
+    in_order = (sorted(map(_values, rows), key=_sort_key) for rows in (actual, expected))
+    for got, wanted in zip(*in_order):
         assert _is_close(got, wanted, tolerance), f"\n     got {got}\nexpected {wanted}"
 
 

@@ -30,8 +30,10 @@ def csv_tables(spark, tmp_path):
     files = {
         "movies": 'movieId,title,genres\n1,"Heat, The (1995)",Crime\n2,Bare (2001),\n3,,\n',
         "movie_links": "movieId,imdbId,tmdbId\n1,0000042,\n2,7,20\n3,8,30.0\n",
-        "movie_metadata": 'id,title,overview,adult\n30,Twin,"Two\n<b>lines</b>", YES \n30,Twin,x,\n,,y,\n',
-        "movie_tags": "userId,movieId,tag,timestamp\n1,1,Slow,1\n2,1,b,1\n3,1, SLOW ,1\n4,,lost,1\n",
+        "movie_metadata": (
+            'id,title,overview,adult\n30,Twin,"Two\n<b>lines</b>", YES \n30,Twin,x,\n,,y,\n'
+        ),
+        "movie_tags": "userId,movieId,tag\n1,1,Slow\n2,1,b\n3,1, SLOW \n4,,lost\n",
     }
     for name, text in files.items():
         (tmp_path / f"{name}.csv").write_text(text)
@@ -76,7 +78,10 @@ def test_a_text_is_encoded_the_same_in_any_company_and_blanks_are_zero(spark):
 def test_list_columns_are_normalized(spark):
     rows = [(["Drama", " drama ", "", None, "War"], 7), (None, None)]
     df = spark.createDataFrame(rows, "names array<string>, lone int")
-    assert tuples(catalog.normalize_list_columns(df, df.columns)) == [([], []), (["Drama", "War"], ["7"])]
+    assert tuples(catalog.normalize_list_columns(df, df.columns)) == [
+        ([], []),
+        (["Drama", "War"], ["7"]),
+    ]
     with_repeats = catalog.normalize_list_columns(df, ["names"], dedupe=False)
     assert tuples(with_repeats, "names")[1] == (["Drama", "drama", "War"],)
 
@@ -106,7 +111,9 @@ def test_a_broken_delivery_does_not_displace_a_good_vector(spark):
 
 
 def test_vector_columns_have_several_names_and_may_be_text(spark):
-    delivered = spark.createDataFrame([("4", "[1, 2]"), ("4", "[3, 4]")], "movieID string, vector string")
+    delivered = spark.createDataFrame(
+        [("4", "[1, 2]"), ("4", "[3, 4]")], "movieID string, vector string"
+    )
     assert tuples(load_movie_vectors(delivered).rows, "movie_id", "embedding") == [(4, [3.0, 4.0])]
     with pytest.raises(InputError, match="movie_embedding, embedding, vector"):
         load_movie_vectors(delivered.drop("vector"))

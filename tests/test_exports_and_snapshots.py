@@ -54,7 +54,8 @@ def test_exports_take_only_new_rows_and_skip_empty_runs(spark, out):
     assert tuples(out.exports.read("auth_events"), "metadata_json") == [('{"a":2,"b":1}',)]
     registry = Dataset(out.exports.root)
     assert [version.manifest["row_count"] for version in registry.versions()] == [2, 1, 1]
-    assert (out.exports.root / "latest" / "manifest.json").read_json() == registry.version().manifest
+    latest = (out.exports.root / "latest" / "manifest.json").read_json()
+    assert latest == registry.version().manifest
 
 
 @pytest.mark.parametrize(
@@ -123,20 +124,29 @@ def test_online_runs_take_each_export_once(spark, out, tmp_path, monkeypatch):
     assert [version.entry["source_version"] for version in splits] == ["v0001", "v0002"]
     assert [tuples(read_splits(version), "event_id") for version in splits] == [[(2,)], [(3,)]]
     assert run(30) == []
-    assert [build["version"] for build in out.online_samples.registry()["history"]] == ["v0001", "v0002"]
+    history = out.online_samples.registry()["history"]
+    assert [build["version"] for build in history] == ["v0001", "v0002"]
 
 
 def test_a_refresh_publishes_only_affected_users_and_only_once(spark, out):
     store, movies = out.user_vectors, movie_vectors(spark, {1: [1, 0], 2: [0, 1]})
     stored = [snapshot(user, user, 0, "[9, 9]", upto=2) for user in (1, 2, 3)]
     jobs.adopt_snapshots(table(spark, "user_snapshots", stored), out)
-    rows = [watch(1, 1, 1, seconds=5), watch(2, 2), watch(3, 1, 2, seconds=90), watch(4, 3, movie=99)]
+    rows = [
+        watch(1, 1, 1, seconds=5),
+        watch(2, 2),
+        watch(3, 1, 2, seconds=90),
+        watch(4, 3, movie=99),
+    ]
     log = table(spark, "user_events", rows)
     with failing_once(KeyedTable, "upsert"):
         jobs.refresh_user_vectors(log, movies, out, at(60))
     for _ in range(2):
         jobs.refresh_user_vectors(log, movies, out, at(60))
-    assert [version.name for version in store.snapshots.versions()] == ["adopted", "2025-04-01-11-00"]
+    assert [version.name for version in store.snapshots.versions()] == [
+        "adopted",
+        "2025-04-01-11-00",
+    ]
     assert store.snapshots.registry()["previous"] == "2025-04-01-10-00"
     current = [(1, [0.25, 0.75]), (2, [9.0, 9.0]), (3, [9.0, 9.0])]
     assert tuples(store.current(), "user_id", "embedding") == current

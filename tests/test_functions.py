@@ -118,7 +118,12 @@ def test_numbers(check):
 
 
 def test_event_times(check):
-    impossible = ["2025-02-30T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "0000-01-01T00:00:00"]
+    impossible = [
+        "2025-02-30T00:00:00",
+        "2025-01-01T24:00:00",
+        "2025-01-01T00:00:60",
+        "0000-01-01T00:00:00",
+    ]
     malformed = [None, "2025-01-01", "2025-01-01T00:00", "2025-01-01T00:00:00+0100", "yesterday"]
     cases = {
         " 2025-04-15 08:30:00 ": utc(2025, 4, 15, 8, 30),
@@ -144,7 +149,18 @@ def test_epoch_seconds_beyond_the_calendar_are_null(check):
 
 
 def test_readable_vectors(spark):
-    unreadable = [None, "", "[]", "[1, null]", '["1"]', "[NaN]", "[1e999]", "[1, 2", "[1] x", "[[1]]"]
+    unreadable = [
+        None,
+        "",
+        "[]",
+        "[1, null]",
+        '["1"]',
+        "[NaN]",
+        "[1e999]",
+        "[1, 2",
+        "[1] x",
+        "[[1]]",
+    ]
     texts = spark.createDataFrame([(t,) for t in [" [1, -2e-1]\n", *unreadable]], "v string")
     parsed = [row[0] for row in vectors.with_readable_vector(texts, "v").collect()]
     assert parsed == [[1.0, -0.2]] + [None] * len(unreadable)

@@ -9,7 +9,17 @@ from matinee.operators import ingest, transactions
 from matinee.plans import events as jobs
 from matinee.sources.keyed_table import KeyedTable
 from tests import models
-from tests.support import assert_same_rows, at, auth, body, failing_once, requests, sent, table, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    auth,
+    body,
+    failing_once,
+    requests,
+    sent,
+    table,
+    tuples,
+)
 
 ODD_BODIES = [
     None,
@@ -38,7 +48,10 @@ ODD_BODIES = [
     *(body(sent("login", session=session)) for session in ("", 5, None, {})),
     *(body(sent("login", event_type=kind)) for kind in ("LOGIN", "finish", None, ["login"])),
     *(body(sent("watch", event_time=time)) for time in (1744675200, "2025-04-31 00:00:00", None)),
-    *(body(sent("watch", watch_duration_seconds=s)) for s in (0, "1e2", -0.1, "NaN", "1e999", True)),
+    *(
+        body(sent("watch", watch_duration_seconds=s))
+        for s in (0, "1e2", -0.1, "NaN", "1e999", True)
+    ),
     body(sent("watch"), sent("watch", movie_id=None), sent("watch", movie_id="x")),
 ]
 

@@ -42,7 +42,12 @@ def test_cleaning_accepts_other_headers_and_names_missing_ones(spark):
 
 def test_cleaning_reports_what_it_dropped(tables, out):
     counts = jobs.publish_clean_ratings(tables, out).manifest["counts"]
-    assert counts == {"rows_in": 15, "rows_dropped_null": 2, "rows_dropped_invalid": 2, "rows_out": 11}
+    assert counts == {
+        "rows_in": 15,
+        "rows_dropped_null": 2,
+        "rows_dropped_invalid": 2,
+        "rows_out": 11,
+    }
     lenient = jobs.publish_clean_ratings(tables, out, RatingSettings(drop_invalid=False))
     assert lenient.read().count() == 13
 
@@ -78,7 +83,13 @@ def test_the_profile_job_and_those_that_read_it(spark, tables, tmp_path, out):
         assert tuples(spark.table(f"{namespace}.{output}")) == tuples(version.read(output))
 
     counts = jobs.export_preferred_profiles(out).manifest["counts"]
-    assert counts == {"users_read": 2, "rows": 1, "long_term": 1, "short_term": 0, "users_dropped": 1}
+    assert counts == {
+        "users_read": 2,
+        "rows": 1,
+        "long_term": 1,
+        "short_term": 0,
+        "users_dropped": 1,
+    }
 
     build_offline_samples(vectors, out, append_to=f"{namespace}.samples")
     samples = tuples(spark.table(f"{namespace}.samples").drop("event_time"))

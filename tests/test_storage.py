@@ -34,7 +34,10 @@ def test_versions_are_numbered_and_never_change(spark, root):
     dataset = Dataset(root)
     for size in (3, 0):
         dataset.publish(spark.range(size), parameters={"size": size})
-    assert [(v.name, v.entry["row_count"]) for v in dataset.versions()] == [("v0001", 3), ("v0002", 0)]
+    assert [(v.name, v.entry["row_count"]) for v in dataset.versions()] == [
+        ("v0001", 3),
+        ("v0002", 0),
+    ]
     assert [version.read().count() for version in dataset.versions()] == [3, 0]
     assert (root / "latest" / "manifest.json").read_json()["parameters"] == {"size": 0}
 
@@ -52,7 +55,8 @@ def test_a_failed_write_leaves_the_latest_version(spark, root, failing):
     dataset.publish(spark.range(3))
     with pytest.raises(Exception, match="disk full"):
         dataset.publish(failing)
-    assert dataset.latest_name() == (root / "latest" / "manifest.json").read_json()["version"] == "v0001"
+    assert dataset.latest_name() == "v0001"
+    assert (root / "latest" / "manifest.json").read_json()["version"] == "v0001"
     retried = dataset.publish(spark.range(2))
     assert (retried.name, retried.read().count()) == ("v0002", 2)
 
@@ -60,7 +64,10 @@ def test_a_failed_write_leaves_the_latest_version(spark, root, failing):
 @pytest.mark.parametrize("key", ["data_parts_prefix", "data_parquet", "version_dir"])
 def test_registries_of_other_writers_are_followed(spark, root, tmp_path, key):
     spark.range(4).write.parquet(str(tmp_path / "old" / "parts" / "nested"))
-    entry = {"version": "v0003", key: str(tmp_path / ("old" if key == "version_dir" else "old/parts"))}
+    entry = {
+        "version": "v0003",
+        key: str(tmp_path / ("old" if key == "version_dir" else "old/parts")),
+    }
     (tmp_path / "registry").mkdir()
     registry = {"latest_version": "v0003", "versions": [entry]}
     (tmp_path / "registry" / "versions.json").write_text(json.dumps(registry))

@@ -97,17 +97,23 @@ def test_state_consumers(inbox, whole, out, consumer):
     assert_same_rows(tuples(result), tuples(in_batch(*whole.read_all(*names)), *result.columns))
 
 
-@pytest.mark.parametrize("stop", [(KeyedTable, "upsert", 2), (KeyedTable, "upsert", 3), AFTER_THE_WRITES])
+@pytest.mark.parametrize(
+    "stop", [(KeyedTable, "upsert", 2), (KeyedTable, "upsert", 3), AFTER_THE_WRITES]
+)
 def test_conflicts_are_revised_when_an_earlier_claim_arrives(inbox, whole, out, stop):
     result = replay(inbox, BOTH, lambda *logs: session_conflicts(*logs, out), stop)
-    assert tuples(result) == tuples(activity.session_conflicts(activity.activity(*whole.read_all(*BOTH))))
+    assert tuples(result) == tuples(
+        activity.session_conflicts(activity.activity(*whole.read_all(*BOTH)))
+    )
 
 
 @pytest.mark.parametrize("stop", [(KeyedTable, "upsert", 1), (KeyedTable, "upsert", 2)])
 def test_user_vectors(inbox, whole, out, stop):
     movies = load_movie_vectors(whole.read("movie_embeddings"))
     settings = OnlineSettings(history_watches=20)
-    result = replay(inbox, WATCH, lambda log: user_vectors(log, movies, out, settings, lambda: at(0)), stop)
+    result = replay(
+        inbox, WATCH, lambda log: user_vectors(log, movies, out, settings, lambda: at(0)), stop
+    )
     history = watches.recent_history(whole.read("user_events"), at(0), settings)
     expected = watches.online_user_vectors(history, movies)
     assert_same_rows(tuples(result, *expected.columns), tuples(expected))
@@ -116,11 +122,17 @@ def test_user_vectors(inbox, whole, out, stop):
 
 def test_a_snapshot_holds_only_the_users_who_got_a_new_vector(spark, inbox, out):
     movies, store = movie_vectors(spark, {1: [1, 0]}), out.streamed_user_vectors
-    batches = [[watch(1, user=1), watch(2, user=2)], [watch(3, user=3, movie=9)], [watch(4, user=2)]]
+    batches = [
+        [watch(1, user=1), watch(2, user=2)],
+        [watch(3, user=3, movie=9)],
+        [watch(4, user=2)],
+    ]
     for minute, rows in enumerate(batches):
         deliver(inbox, "user_events", rows)
         user_vectors(inbox.stream("user_events"), movies, out, clock=lambda: at(minute)).catch_up()
-    published = [tuples(v.read(), "user_id", "previous_version") for v in store.snapshots.versions()]
+    published = [
+        tuples(v.read(), "user_id", "previous_version") for v in store.snapshots.versions()
+    ]
     assert published == [[(1, None), (2, None)], [(2, "2025-04-01-10-00")]]
 
 
@@ -147,7 +159,9 @@ def test_samples_follow_the_exports(whole, out):
         labelled_samples(lambda: stored, movies, out).catch_up()
     export_events({"user_events": log}, runs, out)
     result = labelled_samples(lambda: stored, movies, out).catch_up()
-    raw = samples.online_samples(out.exports.watches_after(None), snapshots.load_snapshots(stored), movies)
+    raw = samples.online_samples(
+        out.exports.watches_after(None), snapshots.load_snapshots(stored), movies
+    )
     assert tuples(result) == tuples(samples.with_watch_labels(raw), *result.columns) != []
     assert len(out.streamed_samples.versions()) == 2
 
@@ -187,7 +201,9 @@ def test_a_login_reopens_a_session_and_a_watch_does_not(spark):
     log = table(spark, "user_events", [watch(1, minute=11)])
 
     def session(rows):
-        return tuples(activity.session_states(activity.activity(table(spark, "auth_events", rows), log)))
+        return tuples(
+            activity.session_states(activity.activity(table(spark, "auth_events", rows), log))
+        )
 
     assert session(logins) == [("s", 1, "closed", at(0), at(10), at(11), 1, 60.0)]
     reopened = session([*logins, auth(4, "login", user=2, minute=20)])
@@ -196,5 +212,7 @@ def test_a_login_reopens_a_session_and_a_watch_does_not(spark):
 
 def test_health_windows_start_again_at_every_hour(spark):
     rows = [watch(1, minute=58, seconds=9.9), watch(2, minute=60, seconds=10)]
-    stats = activity.watch_window_stats(table(spark, "user_events", rows), OnlineSettings(window_minutes=7))
+    stats = activity.watch_window_stats(
+        table(spark, "user_events", rows), OnlineSettings(window_minutes=7)
+    )
     assert tuples(stats) == [(at(56), at(63), 1, 1), (at(60), at(67), 1, 0)]
