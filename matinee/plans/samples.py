@@ -14,6 +14,7 @@ from matinee.operators.watches import WATCH_COLUMNS
 from matinee.plans.catalog import read_movie_vectors
 from matinee.plans.profiles import FUTURE_EVENTS, USER_PROFILES
 from matinee.plans.workspace import Workspace
+from matinee.session import concurrently
 from matinee.settings import BlendWeights, OnlineSettings
 from matinee.sources.datasets import Version
 from matinee.sources.files import utc_now
@@ -76,11 +77,17 @@ def build_online_samples(
     last_second, watches = exported.agg(F.max(F.unix_seconds("export_time")), F.count("*")).first()
     if not watches:
         return None
-    if snapshots.version_times(stored_snapshots).isEmpty():
+    has_no_version, movies, loaded = concurrently(
+        out.spark,
+        [
+            lambda: snapshots.version_times(stored_snapshots).isEmpty(),
+            lambda: read_movie_vectors(out, vectors_path),
+            lambda: materialize(snapshots.load_snapshots(stored_snapshots)),
+        ],
+    )
+    if has_no_version:
         raise InputError("the snapshot table has no valid version")
-    movies = read_movie_vectors(out, vectors_path)
 
-    loaded = materialize(snapshots.load_snapshots(stored_snapshots))
     draft = dataset.draft()
     rows = samples.online_samples(exported, loaded, movies, settings.snapshot_coverage)
     written = draft.write(rows, rows_per_file=SAMPLES_PER_FILE)

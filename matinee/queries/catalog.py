@@ -79,8 +79,9 @@ def field_texts_encode(
     spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()
 ) -> DataFrame:
     """The vector of every distinct snippet, and how often the catalog uses it."""
-    snippets = movie_field_texts(spark, data_dir).groupBy("snippet")
-    return encoding.encode_texts(snippets.agg(F.count("*").alias("use_count")), encoder)
+    snippets = movie_field_texts(spark, data_dir)
+    distinct = snippets.groupBy("snippet").agg(F.count("*").alias("use_count"))
+    return encoding.encode_texts(spread(distinct), encoder)
 
 
 def movie_embeddings_build(

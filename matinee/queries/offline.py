@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ _SAMPLE_KEY = ("user_id", "future_event_order", "movie_id")
 
 @dataclass(frozen=True)
 class SampleParts:
-    """What offline samples are made from, for queries that need no stored profiles."""
+    """What offline samples are made from, for queries that need no stored profiles.
+
+    `history` has only the ratings that carry weight in a taste vector.
+    """
 
     history: DataFrame
     future: DataFrame
@@ -65,16 +69,21 @@ class SampleParts:
         return samples.offline_sample_index(self.future, users, self.movies)
 
 
-def publish_samples(
-    tables: Tables, out: Workspace, settings: RatingSettings = RatingSettings()
-) -> Workspace:
-    """Publish a version of offline samples straight from the input tables."""
-    out.offline_samples.publish(
-        SampleParts.of(tables, settings).samples(),
-        rows_per_file=SAMPLES_PER_FILE,
-        inputs=tables.paths("ratings", "movie_embeddings"),
-        parameters={"ratings": settings},
-    )
+def publish_samples(tables: Tables, *builds: RatingSettings) -> Workspace:
+    """A new workspace with a version of offline samples per build, by default one."""
+
+    def samples_of(settings: RatingSettings) -> DataFrame:
+        return SampleParts.of(tables, settings).samples()
+
+    out, builds = new_workspace(tables.spark), builds or (RatingSettings(),)
+    prepared = concurrently(tables.spark, [partial(samples_of, settings) for settings in builds])
+    for settings, rows in zip(builds, prepared):
+        out.offline_samples.publish(
+            rows,
+            rows_per_file=SAMPLES_PER_FILE,
+            inputs=tables.paths("ratings", "movie_embeddings"),
+            parameters={"ratings": settings},
+        )
     return out
 
 
@@ -87,9 +96,8 @@ def offline_samples_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_versions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples with and without repeated ratings; returns what the registry leads to."""
-    tables, out = Tables(spark, data_dir), new_workspace(spark)
-    for keep_latest_only in (False, True):
-        publish_samples(tables, out, RatingSettings(keep_latest_only=keep_latest_only))
+    builds = RatingSettings(), RatingSettings(keep_latest_only=True)
+    out = publish_samples(Tables(spark, data_dir), *builds)
     latest = out.offline_samples.latest_name()
     return stack(
         version.read().agg(
@@ -136,14 +144,14 @@ def rating_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples, then their labelled 70/10/20 split in user order."""
-    version = split_jobs.split_offline(_with_samples(spark, data_dir))
+    version = split_jobs.split_offline(publish_samples(Tables(spark, data_dir)))
     columns = (*_SAMPLE_KEY, *samples.VECTOR_COLUMNS, "label", "dataset_split")
     return split_jobs.read_splits(version).select(*columns)
 
 
 def offline_dataset_split_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples, then a split in which each user's later ratings are held out."""
-    version = split_jobs.split_offline_per_user(_with_samples(spark, data_dir))
+    version = split_jobs.split_offline_per_user(publish_samples(Tables(spark, data_dir)))
     return split_jobs.read_splits(version).select(
         "user_id",
         "seq_order",
@@ -218,7 +226,3 @@ def offline_run_all(
 
 def _unpublished_samples(tables: Tables) -> split_jobs.Source:
     return split_jobs.Source(SampleParts.of(tables).samples(), str(tables.folder))
-
-
-def _with_samples(spark: SparkSession, data_dir: str) -> Workspace:
-    return publish_samples(Tables(spark, data_dir), new_workspace(spark))

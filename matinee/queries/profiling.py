@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators import profiling
 from matinee.plans.reports import profile_samples
 from matinee.queries import online
-from matinee.queries.common import movie_vectors, new_workspace, stack
+from matinee.queries.common import movie_vectors, stack
 from matinee.queries.offline import SampleParts, publish_samples
 from matinee.session import concurrently
 from matinee.sources.tables import Tables
@@ -21,7 +21,7 @@ _OVERVIEW = """
 
 def offline_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the offline samples and write a JSON report on them; returns its overview."""
-    report = profile_samples(publish_samples(Tables(spark, data_dir), new_workspace(spark)))
+    report = profile_samples(publish_samples(Tables(spark, data_dir)))
     return spark.read.json(str(report), _OVERVIEW, multiLine=True).select(F.inline("overview"))
 
 

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the oversized partitions of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sample holds two long vectors; Spark's 4096 rows per batch would take 150 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Rows that go to a few folders, such as train, val and test, need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sessions and users never expire, so streaming state has to live off the heap.

@@ -61,7 +61,9 @@ class Tables:
         return reader.parquet(str(source))
 
     def _find(self, name: str) -> str | None:
-        candidates = (self.folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
+        # The publishers call the tables of links and tags by those words alone.
+        files = (f"{name}.parquet", f"{name}.csv", f"{name.removeprefix('movie_')}.csv")
+        candidates = (self.folder / file for file in files)
         return next((str(path) for path in candidates if path.exists()), None)
 
 

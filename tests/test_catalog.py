@@ -29,7 +29,7 @@ class TitleEncoder:
 def csv_tables(spark, tmp_path):
     files = {
         "movies": 'movieId,title,genres\n1,"Heat, The (1995)",Crime\n2,Bare (2001),\n3,,\n',
-        "movie_links": "movieId,imdbId,tmdbId\n1,0000042,\n2,7,20\n3,8,30.0\n",
+        "links": "movieId,imdbId,tmdbId\n1,0000042,\n2,7,20\n3,8,30.0\n",
         "movie_metadata": (
             'id,title,overview,adult\n30,Twin,"Two\n<b>lines</b>", YES \n30,Twin,x,\n,,y,\n'
         ),

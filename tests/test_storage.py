@@ -5,17 +5,19 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError
 from matinee.sources import keyed_table
+from matinee.sources.database import read_log_after
 from matinee.sources.datasets import Dataset
 from matinee.sources.files import Location
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
 from matinee.sources.tables import read_parquet
 from matinee.sources.warehouse import append_to_table
-from tests.support import tuples
+from tests.support import table, tuples, watch
 
 
 @pytest.fixture
@@ -84,6 +86,20 @@ def test_reading_names_all_missing_columns(spark, tmp_path):
         read_parquet(spark, str(tmp_path / "absent"))
 
 
+def test_a_database_log_is_read_in_id_ranges_up_to_a_fixed_end(spark, monkeypatch):
+    ranges = []
+
+    def stand_in(_, url, name, *partitioning, properties):
+        if not partitioning:
+            return spark.createDataFrame([(8,)])
+        ranges.append(partitioning)
+        return table(spark, name, [watch(event_id) for event_id in (5, 6, 8, 9)])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in)
+    rows = read_log_after(spark, "jdbc:none", "user_events", cursor=5, connections=2)
+    assert tuples(rows, "event_id") == [(6,), (8,)] and ranges == [("event_id", 5, 9, 2)]
+
+
 def test_a_file_can_be_replaced_where_rename_does_not_overwrite(root):
     target, draft = root / "a.json", root / "b.json"
     target.write_json("old")
