@@ -116,7 +116,25 @@ class Exports:
                 (staging / manifest["version"]).move_to(self.versions / manifest["version"])
         finally:
             staging.remove()
-        self._register({manifest["version"]: manifest for manifest in manifests})
+        self.register(manifests)
+
+    def register(self, new_manifests: Iterable[dict[str, Any]] = ()) -> None:
+        """Enter every version that the registry lacks, those of a run that was stopped too."""
+        known = {manifest["version"]: manifest for manifest in new_manifests}
+        dataset = Dataset(self.root)
+        registered = {version.name for version in dataset.versions()}
+        missing = [name for name in self.names() if name not in registered]
+        manifests = [known.get(name) or self._manifest(name) for name in missing]
+        entries = [
+            {
+                "version": name,
+                "version_dir": str(self.versions / name),
+                **{key: manifest.get(key) for key in ("created_at", "row_count", "logs")},
+            }
+            for name, manifest in zip(missing, manifests)
+        ]
+        if entries:
+            dataset.register(entries, manifests[-1])
 
     def _manifests(self, staged: Mapping[str, list], details: Mapping) -> list[dict[str, Any]]:
         by_version = defaultdict(dict)
@@ -141,23 +159,6 @@ class Exports:
             )
         return manifests
 
-    def _register(self, known: Mapping[str, dict[str, Any]]) -> None:
-        """Enter every version that the registry lacks, those of a run that was stopped too."""
-        dataset = Dataset(self.root)
-        registered = {version.name for version in dataset.versions()}
-        missing = [name for name in self.names() if name not in registered]
-        manifests = [known.get(name) or self._manifest(name) for name in missing]
-        entries = [
-            {
-                "version": name,
-                "version_dir": str(self.versions / name),
-                **{key: manifest.get(key) for key in ("created_at", "row_count", "logs")},
-            }
-            for name, manifest in zip(missing, manifests)
-        ]
-        if entries:
-            dataset.register(entries, manifests[-1])
-
     def _manifest(self, name: str) -> dict[str, Any]:
         return (self.versions / name / "manifest.json").read_json({})
 

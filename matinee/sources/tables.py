@@ -12,7 +12,7 @@ from matinee import schemas
 from matinee.errors import InputError, require_columns
 from matinee.functions.csv import BYTE_ORDER_MARK
 from matinee.functions.numbers import parse_decimal, parse_whole_part
-from matinee.session import concurrently, configure
+from matinee.session import concurrently, configure, core_count
 from matinee.sources.files import Location
 
 # Tables whose cells can hold line breaks. Spark reads each such CSV file in a single task.
@@ -50,12 +50,14 @@ class Tables:
         """Several tables; fails before reading any if some are missing."""
         return concurrently(self.spark, [partial(self.read, name) for name in self.paths(*names)])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of the files that it has and that are added to it."""
+    def stream(self, name: str) -> DataFrame:
+        """A Parquet table as a stream of the files that it has and that are added to it.
+
+        A backlog is taken a gigabyte per core at a time, so that a stop loses little work.
+        """
         table = Location(self.spark, self.paths(name)[name])
         reader = self.spark.readStream.schema(schemas.ddl(name))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", core_count(self.spark) * 2**30)
         # The file source wants a folder or a pattern, so a lone file is given as a pattern.
         source = table if table.is_folder() else self.folder / f"{{{table.name}}}"
         return reader.parquet(str(source))

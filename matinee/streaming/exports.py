@@ -35,6 +35,7 @@ def exported_events(
     def export(batch: DataFrame, batch_id: int) -> None:
         last = out.exports.last_manifest()
         if last.get("batch_id") == batch_id:
+            out.exports.register()
             return
         time = clock().astimezone(timezone.utc)
         if last:

@@ -59,7 +59,7 @@ def test_exports_take_only_new_rows_and_skip_empty_runs(spark, out):
 
 
 @pytest.mark.parametrize(
-    "stop", [(Exports, "_manifests"), (Location, "move_to", 5), (Exports, "_register")]
+    "stop", [(Exports, "_manifests"), (Location, "move_to", 5), (Exports, "register")]
 )
 def test_a_stopped_export_loses_and_repeats_nothing(spark, out, stop):
     arguments = {"user_events": watch_log(spark, 1, 15, 25)}, export_runs(spark, 10, 20, 30), out
@@ -74,7 +74,8 @@ def test_a_reader_opens_only_later_versions_and_moves_its_cursor_on_success(spar
     versions, cursor = out.exports.versions, Location(spark, tmp_path / "cursor.json")
     for unreadable in ("250301000000", "latest", "20250499000000"):
         (versions / unreadable / "user_events" / "part.parquet").write_json("not Parquet")
-    watch_log(spark, 1).write.parquet(str(versions / "250401101000" / "user_event"))
+    other_layout = watch_log(spark, 1).selectExpr("0 AS extra", "*")
+    other_layout.write.parquet(str(versions / "250401101000" / "user_event"))
     watch_log(spark, 1, 2).write.parquet(str(versions / "20250401102000" / "user_events"))
     cursor.write_json({"version": "20250301000000"})
     with pytest.raises(ZeroDivisionError), out.exports.unread_watches(cursor):

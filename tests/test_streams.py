@@ -10,6 +10,7 @@ from matinee.operators.search import nearest_exact
 from matinee.plans.events import export_events
 from matinee.schemas import LOG_IDS
 from matinee.settings import OnlineSettings
+from matinee.sources.exports import Exports
 from matinee.sources.files import OwnFolder
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.tables import Tables
@@ -143,8 +144,9 @@ def test_candidate_lists(inbox, whole, out):
     assert tuples(result.drop("snapshot_id")) == tuples(expected) != []
 
 
-def test_every_event_is_exported_once(inbox, whole, out):
-    replay(inbox, BOTH, lambda *logs: exported_events(*logs, out, lambda: at(0)))
+@pytest.mark.parametrize("stop", [(Exports, "_manifests"), (Exports, "register")])
+def test_every_event_is_exported_once(inbox, whole, out, stop):
+    replay(inbox, BOTH, lambda *logs: exported_events(*logs, out, lambda: at(0)), stop)
     assert out.exports.contents().count() == len(out.exports.names()) == 3
     for log in LOG_IDS:
         assert_same_rows(tuples(out.exports.read(log).drop("export_time")), tuples(whole.read(log)))
