@@ -1,0 +1,54 @@
+"""Connected components of a table of links, by repeated contraction."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.skew import lookup
+from matinee.sources.scratch import materialize_measured
+
+_ENDS = ("left", "right")
+_PAIR_BYTES = 48
+
+
+def with_component(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace each id in `column` by the least id that `links` (`left`, `right`) connect it to.
+
+    In each pass every node takes the name of the first node around it, itself included, and nodes
+    of one name merge. The order is drawn anew for every pass, so the number of passes grows with
+    the logarithm of a component's size even if it is a chain (Łącki, Mirrokni and Włodarczyk,
+    2018). A node's choice is a partial aggregate, so no task sees all links of a hub.
+    """
+    is_link = F.col("left") != F.col("right")
+    sizes = {"links": F.count_if(is_link), "rows": F.count("*")}
+    # A link keeps the ids of its ends while their names change, and so records where they went.
+    graph, size = materialize_measured(links.select(*_ENDS, F.array(*_ENDS).alias("ids")), **sizes)
+    for number in count():
+        if not size["links"]:
+            break
+        names = _new_names(graph.where(is_link), number)
+        for end in _ENDS:
+            graph = _renamed(graph, end, names, 2 * size["links"])
+        graph, size = materialize_measured(graph, **sizes)
+
+    least = graph.groupBy("left").agg(F.min(F.array_min("ids")))
+    nodes = graph.select(F.explode("ids").alias("node"), "left")
+    components = _renamed(nodes, "left", least, size["rows"]).distinct()
+    return _renamed(rows, column, components, 2 * size["rows"])
+
+
+def _new_names(links: DataFrame, number: int) -> DataFrame:
+    around = links.select(F.explode(F.array(*_ENDS)).alias("node"), *_ENDS)
+    around = around.select("node", F.explode(F.array(*_ENDS)).alias("other"))
+    # Copies mostly link to their least id, so the first pass goes by id and settles them at once.
+    order = F.xxhash64("other", F.lit(number)) if number else F.col("other")
+    return around.groupBy("node").agg(F.min_by("other", order))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame, most_names: int) -> DataFrame:
+    """`column` mapped through a table of old and new names; other values stay."""
+    named = lookup(rows, names.toDF(column, "_name"), [column], "left", most_names * _PAIR_BYTES)
+    return named.withColumn(column, F.coalesce("_name", column)).select(rows.columns)
