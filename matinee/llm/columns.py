@@ -31,9 +31,10 @@ def packed(df: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(df: DataFrame, **results: Column) -> DataFrame:
     """The rows that were `packed`, with `results` added or put in place of their namesakes."""
-    columns = {name: F.col("row")[name] for name in df.schema["row"].dataType.names} | results
+    columns = {name: F.col("row")[name] for name in df.schema["row"].dataType.names}
+    columns |= {name: F.col("results")[name] for name in results}
     by_name = {name.lower(): column.alias(name) for name, column in columns.items()}
-    return df.select(*by_name.values())
+    return df.select("row", named_struct(**results).alias("results")).select(*by_name.values())
 
 
 def constant(value: Any, kind: str) -> Column:

@@ -10,7 +10,8 @@ from matinee.llm.corpus import read_table, tokenizer_file
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import records, tuples
 
-FRAGMENTS = [*" \n\t\r\xa0\x1f　'._!1²aé中、😀́", "  ", "'s", "'ll", "re", "the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r\xa0\x1f\u3000'._!1²aé中、😀\u0301"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "'ll", "re", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join) | st.text(max_size=60)
 
 

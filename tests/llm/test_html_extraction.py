@@ -70,7 +70,7 @@ def test_merged_wrappers_match_every_page_they_were_inferred_from(sources):
 def test_articles_are_found_on_sites_of_any_markup(spark, any_limits):
     layouts = [MARKED, UNMARKED, TABLE]
     made = {number: page(layouts[number % 3], number // 3 + 1) for number in range(24)}
-    rows = [(number, f"https://site{number % 3}.example/", one) for number, (one, _) in made.items()]
+    rows = [(n, f"https://site{n % 3}.example/", source) for n, (source, _) in made.items()]
     found = extract_articles(spark.createDataFrame(rows, PAGES))
     assert tuples(found, "page_id", "text") == [(n, article) for n, (_, article) in made.items()]
 
@@ -87,8 +87,9 @@ def test_stored_and_pruned_wrappers_read_new_pages_and_unknown_hosts(spark):
 
 
 def test_blocks_are_decoded_and_normalised():
-    source = """<ARTICLE><p title="a>b"> x &amp;lt; <b>y</b>z&nbsp;\n &#x1F600;<br>1 < 2<!-- <p>no -->
-    <ul><li>one<li>two <a href=/>link</a> three</ul><p> <p hidden>no</p>a<br> <br>b<style>p{}"""
+    source = """<ARTICLE><p title="a>b"> x &amp;lt; <b>y</b>z&nbsp;\n &#x1F600;<br>1 < 2
+    <!-- <p>no --><ul><li>one<li>two <a href=/>link</a> three</ul><p> <p hidden>no</p>
+    a<br> <br>b<style>p{}"""
     assert alone(source) == "x &lt; yz 😀 1 < 2\n\none\n\ntwo link three\n\na\n\nb"
 
 

@@ -30,7 +30,8 @@ def test_pruning_never_changes_the_best_coefficient(spark):
     for doc_id, (_, wording) in enumerate(default_templates() + list(FULL_TEXTS.items()) * 20):
         noise = draw.uniform(0, 0.2)
         words = re.findall(r"[^\W_]+", wording)
-        texts[doc_id] = " ".join(draw.choice(["", "x"]) if draw.random() < noise else w for w in words)
+        changed = (draw.choice(["", "x"]) if draw.random() < noise else word for word in words)
+        texts[doc_id] = " ".join(changed)
     known = [bigrams(wording) for _, wording in default_templates()]
     found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "dice")
     assert 50 < sum(dice is None for _, dice in found) < 250
@@ -42,7 +43,7 @@ def test_pruning_never_changes_the_best_coefficient(spark):
 
 def test_licences_are_found_inside_longer_texts(spark):
     def as_comment(text):
-        return "\n".join(f" * {line}" for line in text.replace("Software", "Library", 1).split("\n"))
+        return " * " + text.replace("Software", "Library", 1).replace("\n", "\n * ")
 
     cases = [(name, as_comment(text)) for name, text in FULL_TEXTS.items()]
     cases += [
@@ -58,7 +59,7 @@ def test_licences_are_found_inside_longer_texts(spark):
 def test_the_query_finds_each_notice_and_nothing_else(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
-    expected = {i: {name for notice, name in NOTICES.items() if notice in text} for i, text in texts}
+    expected = {i: {name for line, name in NOTICES.items() if line in text} for i, text in texts}
     found = tuples(queries.license_findings(spark, data_dir), "doc_id", "licenses.license")
     assert {doc_id: set(names) for doc_id, names in found} == expected
 

@@ -63,7 +63,8 @@ def test_reviewed_findings_teach_it_which_paths_are_harmless(spark):
     schema = "value string, before string, after string, path string, is_secret boolean"
     reviewed = [(HEX, "token=", None, "app.py", True), (HEX, "token=", None, "tests/a.py", False)]
     findings = spark.createDataFrame(reviewed * 20 + [(None,) * 5], schema)
-    files = spark.createDataFrame([(f"token={HEX}", p) for p in ("b.py", "tests/b.py")], ["text", "at"])
+    rows = [(f"token={HEX}", path) for path in ("b.py", "tests/b.py")]
+    files = spark.createDataFrame(rows, ["text", "at"])
     scanned = scan_secrets(files, fit_secret_forest(findings), "at")
     assert tuples(scanned, "at", "n_secrets") == [("b.py", 1), ("tests/b.py", 0)]
     with pytest.raises(InputError, match="both"):

@@ -69,7 +69,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
-    written = [page_record(i, f"http://a/{i}", prose(900, i).encode(), None, DATE) for i in range(40)]
+    payloads = enumerate(prose(900, seed).encode() for seed in range(40))
+    written = [page_record(i, f"http://a/{i}", payload, None, DATE) for i, payload in payloads]
     whole = gzip.compress(b"".join(written))
     # The last two files are damaged on purpose.
     files = {
