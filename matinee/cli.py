@@ -17,7 +17,11 @@ from matinee.operators.candidates import known_users
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.watches import popular_movies
 from matinee.plans import catalog, deliveries, events, models, reports, runs, splits
-from matinee.plans.recommendations import publish_candidates, publish_similar_movies
+from matinee.plans.recommendations import (
+    publish_candidates,
+    publish_similar_movies,
+    serve_candidates,
+)
 from matinee.plans.workspace import Workspace
 from matinee.schemas import LOG_IDS
 from matinee.session import create_session
@@ -55,7 +59,7 @@ class Call:
         return catalog.read_movie_vectors(self.out, self.vectors_path())
 
     def snapshots(self) -> DataFrame:
-        """The user vectors that `consume` or `refresh` published, or else the delivered ones."""
+        """The user vectors that the jobs have published, or else the delivered ones."""
         for store in (self.out.streamed_user_vectors, self.out.user_vectors):
             if store.snapshots.latest_name():
                 return store.all_snapshots()
@@ -64,17 +68,19 @@ class Call:
 
 def load(call: Call) -> None:
     """Verify and land the delivered files, then load their ratings and metadata."""
-    files = call.tables.read("delivered_files")
-    deliveries.land_files(files, call.out)
-    deliveries.load_ratings(files, call.out, call.settings.ratings)
-    deliveries.load_metadata(files, call.out)
+    runs.load(call.tables, call.out, call.settings)
 
 
 def prepare(call: Call) -> None:
-    """Build the catalog, movie vectors, search table and user profiles."""
+    """Build the catalog, movie vectors, search table and user profiles, loaded rows included."""
     runs.prepare(call.tables, call.out, call.encoder(), call.settings)
 
 
+def bootstrap(call: Call) -> None:
+    """Run `load`, then `prepare`."""
+    runs.bootstrap(call.tables, call.out, call.encoder(), call.settings)
+
+
 def dataset(call: Call) -> None:
     """Build offline samples and a training set from what `prepare` published."""
     runs.build_offline_dataset(call.out, call.settings)
@@ -115,22 +121,28 @@ def train(call: Call) -> None:
 
 
 def receive(call: Call) -> None:
-    """Stream client requests into the auth and watch logs."""
-    consumer = ingest.ingest_requests(call.tables.stream("ingest_requests"), call.out)
-    runner.run([consumer], call.options.continuous)
+    """Stream all well-formed client requests into the auth and watch logs."""
+    accepting = ingest.ingest_requests(call.tables.stream("ingest_requests"), call.out)
+    runner.run([accepting])
+    numbering = ingest.log_ingested(call.out)
+    runner.run([numbering])
+    print(ingest.report_rows_written(call.out))
+    if call.options.continuous:
+        runner.run([accepting, numbering], continuous=True)
 
 
 def transact(call: Call) -> None:
-    """Ingest a table of requests as transactions that enforce session ownership."""
-    events.ingest_transactions(call.tables.read("ingest_requests"), call.out)
+    """Stream client requests into those logs as transactions that enforce session ownership."""
+    call.out.logs.start(call.tables if call.options.continue_logs else None)
+    requests = call.tables.stream("ingest_requests", whole_backlog=True)
+    runner.run([ingest.commit_requests(requests, call.out)], call.options.continuous)
+    print(call.out.logs.rows_written())
 
 
 def consume(call: Call) -> None:
     """Keep users, sessions, health counts, popularity, user vectors and exports up to date."""
-    logs = [
-        ingest.log_stream(call.out, log) if call.options.received else call.tables.stream(log)
-        for log in LOG_IDS
-    ]
+    source = call.out.logs if call.options.received else call.tables
+    logs = [source.stream(log) for log in LOG_IDS]
     consumers = online_service(*logs, call.movies(), call.out, call.settings.online, call.now)
     if call.options.conflicts:
         consumers.append(session_conflicts(*logs, call.out))
@@ -143,6 +155,12 @@ def refresh(call: Call) -> None:
     events.refresh_user_vectors(watch_log, call.movies(), call.out, call.now(), settings)
 
 
+def backfill(call: Call) -> None:
+    """Recompute every past user vector from the watch log, after the movie vectors changed."""
+    watch_log = call.tables.read("user_events")
+    events.backfill_user_vectors(watch_log, call.movies(), call.out, call.settings.online)
+
+
 def export(call: Call) -> None:
     """Export the new rows of both logs on the schedule in the table `export_runs`."""
     *logs, schedule = call.tables.read_all(*LOG_IDS, "export_runs")
@@ -155,12 +173,28 @@ def online(call: Call) -> None:
     runs.run_online(watches_after, call.snapshots(), call.vectors_path(), call.out, call.settings)
 
 
+def index(call: Call) -> None:
+    """Publish the index that approximate recommendation searches."""
+    catalog.build_search_table(call.vectors_path(), call.out)
+    catalog.build_search_index(call.out)
+
+
 def recommend(call: Call) -> None:
     """Publish a candidate list for every user in the logs."""
     auth, watch_log = call.tables.read_all(*LOG_IDS)
     popular = popular_movies(watch_log, call.settings.online.popular_movies)
     users, settings = known_users(auth, watch_log), call.settings.candidates
-    publish_candidates(users, call.snapshots(), call.movies(), popular, call.out, settings)
+    if not settings.approximate:
+        publish_candidates(users, call.snapshots(), call.movies(), popular, call.out, settings)
+        return
+    if call.out.search_index.latest_name() is None:
+        index(call)
+    serve_candidates(users, call.snapshots(), popular, call.out, settings)
+
+
+def score(call: Call) -> None:
+    """Put the latest candidate lists in the order that the latest model predicts."""
+    models.score_candidates(call.snapshots(), call.movies(), call.out)
 
 
 def query(call: Call) -> None:
@@ -181,9 +215,9 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--settings", help="TOML file with parameters")
         return sub.add_argument
 
-    for job in (load, dataset, similar, transact, export, online, recommend):
+    for job in (load, dataset, similar, backfill, export, online, index, recommend, score):
         command(job)
-    for option in (command(prepare), command(offline)):
+    for option in (command(prepare), command(bootstrap), command(offline)):
         option("--model", help="sentence model to encode with; word hashing without it")
         option("--dimension", type=int, default=384)
     split_option, profile_option = command(split), command(profile)
@@ -194,10 +228,11 @@ def parser() -> argparse.ArgumentParser:
     profile_option("--extra", nargs="+", choices=reports.EXTRA_SECTIONS, default=())
     profile_option("--share", type=float, default=1.0, help="of the samples, for the histogram")
     command(train)("--online", action="store_true", help="use the online training set")
-    consume_option = command(consume)
-    consume_option("--received", action="store_true", help="read the logs that `receive` writes")
+    consume_option, transact_option = command(consume), command(transact)
+    transact_option("--continue-logs", action="store_true", help="follow the logs under --data")
+    consume_option("--received", action="store_true", help="read the logs that ingestion writes")
     consume_option("--conflicts", action="store_true", help="also flag use of others' sessions")
-    for option in (command(receive), consume_option):
+    for option in (command(receive), transact_option, consume_option):
         option("--continuous", action="store_true", help="keep running and wait for more input")
     for option in (command(refresh), consume_option):
         option("--as-of", type=_instant, help="fixed clock, for a replay of old events")

@@ -26,6 +26,18 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of_period(time: Column, seconds: int, ahead: int = 0) -> Column:
+    """The start of the UTC minute, hour or day that holds `time`, or of one so many `ahead`."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(time) / seconds) + ahead) * seconds)
+
+
+def snapshot_name(time: Column) -> Column:
+    """The UTC minute of `time` as YYYY-MM-DD-hh-mm."""
+    minutes = F.floor(F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)) / 60)
+    clock = F.format_string("-%02d-%02d", F.floor(minutes / 60), minutes % 60)
+    return F.concat(utc_day(time).cast("string"), clock)
+
+
 def parse_event_time(text: Column) -> Column:
     """An ISO 8601 date and time with an optional zone (UTC without one), else null."""
 

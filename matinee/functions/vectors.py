@@ -51,20 +51,21 @@ def norm(vector: Column) -> Column:
 def cosine(left: str, right: str, dimension: int | None = None) -> Column:
     """Cosine similarity of two columns; null if either is null or zero, or if their sizes differ.
 
-    With `dimension`, vectors of any other size give null too. Spark interprets lambdas, so for a
-    small dimension the sums are written out, which it compiles.
+    `dimension` is the size that most vectors have, and changes only the speed: Spark interprets
+    lambdas, so for a small dimension the sums are written out, which it compiles. Vectors whose
+    squares would overflow or vanish are scaled first.
     """
     x, y = F.col(left), F.col(right)
-    similarity = F.try_divide(dot(x, y), norm(x) * norm(y))
-    if not dimension:
-        return similarity
-    if dimension <= COMPILED_WIDTH:
+    if dimension and dimension <= COMPILED_WIDTH:
         xy, xx, yy = (
             F.expr(" + ".join(f"get({a}, {i}) * double(get({b}, {i}))" for i in range(dimension)))
             for a, b in ((left, right), (left, left), (right, right))
         )
-        similarity = F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))
-    return similarity * F.when((F.size(x) == dimension) & (F.size(y) == dimension), 1.0)
+        is_usual = (F.size(x) == dimension) & (F.size(y) == dimension)
+        plain = F.when(is_usual, _if_precise(xy, F.sqrt(xx), F.sqrt(yy)))
+    else:
+        plain = let(F.array(norm(x), norm(y)), lambda n: _if_precise(dot(x, y), n[0], n[1]))
+    return F.coalesce(plain, F.when(~is_zero(x) & ~is_zero(y), dot(unit_length(x), unit_length(y))))
 
 
 def unit_length(vector: Column) -> Column:
@@ -76,6 +77,12 @@ def unit_length(vector: Column) -> Column:
     return let(near_one, lambda v: _divided(v, norm(v)))
 
 
+def _if_precise(product: Column, left_norm: Column, right_norm: Column) -> Column:
+    """The product over both norms; null if either is 0 or too near the limits of a double."""
+    extreme = F.abs(F.log10(left_norm)) + F.abs(F.log10(right_norm))
+    return F.when(extreme < 140, F.try_divide(product, left_norm * right_norm))
+
+
 def _largest_magnitude(vector: Column) -> Column:
     return F.greatest(F.array_max(vector), -F.array_min(vector))
 

@@ -76,17 +76,24 @@ def login_states(events: DataFrame) -> DataFrame:
     )
 
 
+def session_events(events: DataFrame) -> DataFrame:
+    """The logins, logouts and finished watches, each with the `session_id` that it belongs to.
+
+    An auth event without an id gets a session of its own; such a watch belongs to none.
+    """
+    fallback = F.concat_ws("-", F.lit("fallback"), "user_id", "log_event_id")
+    session_id = F.when(_has_session(), F.col("session_id")).otherwise(fallback)
+    belongs = _is(AUTH, LOGIN) | _is(AUTH, LOGOUT) | (_is(WATCH, FINISH) & _has_session())
+    return events.where(belongs).withColumn("session_id", session_id)
+
+
 def session_states(events: DataFrame) -> DataFrame:
     """One row per session that had a login or a watch.
 
     A session is closed if its last logout came after both its first event and its last login: a
-    login reopens it, a watch does not. Sessions have explicit ids and never time out. An auth
-    event without an id gets a session of its own; such a watch belongs to none.
+    login reopens it, a watch does not. Sessions have explicit ids and never time out.
     """
     login, logout, watch = _is(AUTH, LOGIN), _is(AUTH, LOGOUT), _is(WATCH, FINISH)
-    fallback = F.concat_ws("-", F.lit("fallback"), "user_id", "log_event_id")
-    session_id = F.when(_has_session(), F.col("session_id")).otherwise(fallback)
-    relevant = events.where(login | logout | (watch & _has_session()))
 
     def arrival_of(kind: Column) -> Column:
         return F.when(kind, F.col("arrival"))
@@ -95,7 +102,7 @@ def session_states(events: DataFrame) -> DataFrame:
     closed = F.max(arrival_of(logout)) > opened
     first = F.min_by(F.struct("user_id", "event_time"), arrival_of(login | watch))
     seconds = F.when(watch, F.col("watch_duration_seconds")).otherwise(0.0)
-    sessions = relevant.groupBy(session_id.alias("session_id")).agg(
+    sessions = session_events(events).groupBy("session_id").agg(
         F.coalesce(_of_last("user_id", login), first["user_id"]).alias("user_id"),
         F.when(closed, "closed").otherwise("active").alias("status"),
         first["event_time"].alias("session_start_time"),

@@ -9,6 +9,7 @@ from matinee.functions.numbers import uniform
 from matinee.functions.vectors import cosine
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_per_key
+from matinee.operators.skew import LookupTable, lookup_all
 from matinee.settings import CandidateSettings, ProfileSettings
 
 CANDIDATE_COLUMNS = ("user_id", "rank_position", "category", "movie_id", "score")
@@ -41,6 +42,27 @@ def recommend(
     return embedding_candidates(nearest).unionByName(popular_candidates(others, popular, count))
 
 
+def with_vectors(candidates: DataFrame, users: DataFrame, movies: MovieVectors) -> DataFrame:
+    """Add the `user_embedding` and `movie_embedding` of each searched row; popular ones get nulls.
+
+    `users` has one `embedding` per `user_id`.
+    """
+    rows, is_searched = candidates.select(*CANDIDATE_COLUMNS), F.col("category") == "embedding"
+    own = users.select("user_id", F.col("embedding").alias("user_embedding"))
+    vectors = [LookupTable(own, ["user_id"]), movies.by_id()]
+    searched = lookup_all(rows.where(is_searched), vectors, "left")
+    both = searched.unionByName(rows.where(~is_searched), allowMissingColumns=True)
+    return both.select(*CANDIDATE_COLUMNS, "user_embedding", "movie_embedding")
+
+
+def in_predicted_order(scored: DataFrame) -> DataFrame:
+    """Rank each list by `prediction`. Ties, and lists without any, keep their `retrieval_rank`."""
+    order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "retrieval_rank")
+    retrieval_rank = F.col("rank_position").alias("retrieval_rank")
+    narrow = scored.select("user_id", "movie_id", "category", retrieval_rank, "prediction")
+    return narrow.withColumn("rank_position", F.row_number().over(order))
+
+
 def merge_candidates(primary: DataFrame, secondary: DataFrame, count: int) -> DataFrame:
     """Each user's primary list, filled up to `count` from the secondary, no movie twice.
 

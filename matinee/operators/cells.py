@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee import session
+from matinee.errors import InputError
 from matinee.functions.matrices import row_chunks, to_lists, to_matrix
 from matinee.functions.vectors import unit_length
 from matinee.operators.movie_vectors import MovieVectors
@@ -19,10 +19,13 @@ from matinee.operators.sampling import sample_distinct
 from matinee.operators.vector_sums import sum_over_partitions
 from matinee.sources.scratch import materialize_measured
 
-# Tolerances for an index that is stored, and for one that serves a single search.
+# Tolerances for cells that are a result in themselves, and for cells that only guide a search.
 SETTLED = 0.009
 ROUGH = 0.05
 
+# Every task holds all centroids. This much serves seven billion vectors of 384 components.
+MAX_CENTROID_BYTES = 2**28
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -56,14 +59,15 @@ def build_cells(movies: MovieVectors, tolerance: float = SETTLED) -> CellIndex:
 
     Refinement goes on until moving every centroid to its members' mean would lower the sum of
     squared distances by no more than the share `tolerance`. Only the centroids leave the
-    executors, and there are never more of them than fit the broadcast limit.
+    executors; it is an error if they would not fit `MAX_CENTROID_BYTES`.
     """
     points, measured = materialize_measured(
         movies.rows.select("movie_id", unit_length(F.col("embedding")).alias("embedding")),
         rows=F.count("*"),
     )
-    room = session.max_broadcast_bytes(points.sparkSession)
-    wanted = min(math.ceil(math.sqrt(measured["rows"])), max(room // (8 * movies.dimension), 1))
+    wanted = math.ceil(math.sqrt(measured["rows"]))
+    if 8 * wanted * movies.dimension > MAX_CENTROID_BYTES:
+        raise InputError(f"{wanted} centroids of {movies.dimension} components do not fit a task")
     seeds = sample_distinct(points.select("embedding"), ["embedding"], wanted, measured["rows"])
     centroids = to_matrix(seeds["embedding"], movies.dimension)
     while True:

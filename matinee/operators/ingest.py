@@ -11,6 +11,7 @@ from matinee.functions.json import is_absent, parse_json, text_of
 from matinee.functions.numbers import parse_decimal, parse_integer
 from matinee.functions.times import parse_event_time
 from matinee.operators.activity import AUTH, FINISH, LOGIN, LOGOUT, WATCH
+from matinee.operators.ordering import with_position
 from matinee.operators.skew import lookup, spread
 from matinee.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def examine_requests(requests: DataFrame) -> DataFrame:
     """Add each request's typed `events`, auth first, its `status` and why it was rejected.
 
     One bad event rejects the whole request. Everything is decided inside the request's own row, so
-    there is no shuffle and the input may be a stream.
+    the input may be a stream. A stream's batches and small tables are first dealt to all cores.
     """
     body = parse_json(F.col("request_body"))
     lists = F.col("_body").try_cast("struct<auth_events: variant, user_events: variant>")
@@ -113,21 +114,18 @@ def accepted_events(examined: DataFrame) -> DataFrame:
     return ingest_rows(accepted).select(*EVENT_COLUMNS, "received_at")
 
 
-def as_log(events: DataFrame, table: str, ids_per_request: int = 100_000) -> DataFrame:
-    """Accepted events in the form of the table 'auth_events' or 'user_events'.
+def as_log(events: DataFrame, table: str, last_id: int) -> tuple[DataFrame, int]:
+    """Accepted events as the next rows of 'auth_events' or 'user_events', and their last id.
 
-    Each request owns a block of serial ids, so an event has the same id on every replay. A request
-    that overruns its block, or an id beyond 64 bits, is an error.
+    Ids follow `last_id` without gaps, by request and then by place in it.
     """
-    position = F.col("event_position")
-    serial_id = F.when(
-        position < ids_per_request, F.col("request_id") * ids_per_request + position
-    ).otherwise(F.raise_error("a request has more events than ids_per_request"))
-    return (
-        events.where(F.col("log_name") == LOG_NAMES[table])
-        .withColumns({schemas.LOG_IDS[table]: serial_id, "created_at": F.col("received_at")})
-        .select(*schemas.TABLES[table])
-    )
+    own = events.where(F.col("log_name") == LOG_NAMES[table])
+    numbered, count = with_position(own, ["request_id", "event_position"], "place")
+    columns = {
+        schemas.LOG_IDS[table]: F.col("place") + (last_id + 1),
+        "created_at": F.col("received_at"),
+    }
+    return numbered.withColumns(columns).select(*schemas.TABLES[table]), last_id + count
 
 
 def constraint_report(examined: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.errors import InputError, first_column
 from matinee.functions.vectors import is_zero, unit_length, with_readable_vector
-from matinee.operators.skew import lookup
+from matinee.operators.skew import LookupTable, lookup, lookup_all
 
 # Names under which deliveries hold the id and the vector, in order of preference.
 ID_COLUMNS = ("movie_id", "movieId", "movieID")
@@ -26,9 +26,12 @@ class MovieVectors:
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add `movie_embedding` to rows that have a `movie_id`."""
-        table = self.rows.select("movie_id", F.col("embedding").alias("movie_embedding"))
-        table_bytes = self.max_rows * (64 + 9 * self.dimension)
-        return lookup(facts, table, ["movie_id"], how, table_bytes)
+        return lookup_all(facts, [self.by_id()], how)
+
+    def by_id(self) -> LookupTable:
+        rows = self.rows.select("movie_id", F.col("embedding").alias("movie_embedding"))
+        row_bytes = 64 + 9 * self.dimension
+        return LookupTable(rows, ["movie_id"], self.max_rows * row_bytes, row_bytes)
 
     def without_zeros(self) -> MovieVectors:
         """Only the vectors that have a direction."""

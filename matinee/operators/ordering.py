@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import hot_key_filter, in_even_ranges
+from matinee.operators.skew import HotKeys, in_even_ranges, lookup
 from matinee.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts rows in its low bits and has the partition above them.
@@ -47,8 +47,7 @@ class OrderedGroups:
 
     Groups of ordinary size go through plain windows, which share one shuffle. Hot groups are
     sorted into ranges over many tasks instead, and what one range needs to know about the others
-    comes from a summary with a row per hot key, or per range and hot key. Both are bounded by
-    settings rather than by the data, so they are broadcast.
+    is looked up in a summary with a row per hot key, or per range and hot key.
     """
 
     keys: list[str]
@@ -58,11 +57,17 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        is_hot = hot_key_filter(df, keys)
-        if is_hot is None:
+        return cls.around(HotKeys.of(df, keys), df, keys, order)
+
+    @classmethod
+    def around(
+        cls, hot_keys: HotKeys | None, df: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> OrderedGroups:
+        """The groups of rows whose hot keys are known already."""
+        if hot_keys is None:
             return cls(list(keys), list(order), df, None)
-        hot, _ = _sorted_ranges(df.where(is_hot), [*keys, *order])
-        return cls(list(keys), list(order), df.where(~is_hot), hot)
+        hot, ordinary = hot_keys.separate(df)
+        return cls(list(keys), list(order), ordinary, _sorted_ranges(hot, [*keys, *order])[0])
 
     def with_row_number(self, name: str, size_name: str) -> OrderedGroups:
         """Add each row's number within its group, from 1, and the size of that group."""
@@ -100,7 +105,7 @@ class OrderedGroups:
             over_ranges = last_before("_end", Window.partitionBy(*self.keys).orderBy("_range"))
             carried = ends.select(*piece, over_ranges.alias("_carried"))
             in_range = last_before(value, Window.partitionBy(*piece).orderBy("_position"))
-            joined = rows.withColumn(name, in_range).join(F.broadcast(carried), piece)
+            joined = lookup(rows.withColumn(name, in_range), carried, piece)
             return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
 
         previous = last_before(value, self._window)
@@ -127,7 +132,7 @@ class OrderedGroups:
 
     def _join_totals(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return rows.join(F.broadcast(rows.groupBy(self.keys).agg(*named)), self.keys, "left")
+        return lookup(rows, rows.groupBy(self.keys).agg(*named), self.keys, "left")
 
 
 def latest_before(

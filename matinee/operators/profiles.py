@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.ratings import rating_verdict, verdict_counts
+from matinee.operators.ratings import counts_per_user, verdict_counts
 from matinee.operators.vector_sums import weighted_means
 from matinee.settings import BlendWeights, ProfileSettings, RatingSettings
-from matinee.sources.tables import conform
 
 LONG_TERM = "long_term_embedding"
 SHORT_TERM = "short_term_embedding"
@@ -88,21 +87,15 @@ def profile_funnel(
     raw_ratings: DataFrame, profiles: DataFrame, settings: RatingSettings = RatingSettings()
 ) -> DataFrame:
     """One row that accounts for every rating and user that the profile build kept or dropped."""
-    verdicts = verdict_counts(settings)
-    is_kept = rating_verdict(settings) == "kept"
-    count = F.count_distinct if settings.keep_latest_only else F.count
-    per_user = (
-        conform(raw_ratings, "ratings")
-        .groupBy("user_id")
-        .agg(
-            *[total.alias(name) for name, total in verdicts.items()],
-            count(F.when(is_kept, F.col("movie_id"))).alias("events"),
-        )
-    )
+    return funnel_of_counts(counts_per_user(raw_ratings, settings), profiles)
+
+
+def funnel_of_counts(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The same row from the result of `counts_per_user`, without reading the ratings again."""
     history = F.col("activity_level").cast("bigint")
     seen, kept = F.count_if(F.col("rows_out") > 0), F.count(history)
     totals = {
-        **{name: F.sum(name) for name in verdicts},
+        **{name: F.sum(name) for name in verdict_counts()},
         "users_seen": seen,
         "users_kept": kept,
         "users_skipped": seen - kept,

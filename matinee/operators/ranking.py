@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.errors import InputError
 from matinee.functions.matrices import to_matrix, unit_rows
 from matinee.operators.samples import VECTOR_COLUMNS
 from matinee.operators.vector_sums import sum_over_partitions
@@ -30,12 +31,14 @@ class Ranker:
 
 
 def fit_ranker(train: DataFrame, ridge: float = 1.0) -> Ranker:
-    """Fit in one pass: every task sums its rows' normal equations, and Spark adds those up."""
+    """Fit on vectors of one size: every task sums its normal equations, and Spark adds those up."""
     usable = train.where(_same_size()).select(*VECTOR_COLUMNS, "label")
-    first = usable.select(F.size("movie_embedding")).first()
-    if first is None:
+    size = F.size("movie_embedding")
+    dimension, largest = usable.agg(F.min(size), F.max(size)).first()
+    if dimension is None:
         return Ranker()
-    (dimension,) = first
+    if dimension != largest:
+        raise InputError(f"the training vectors have from {dimension} to {largest} components")
     width = len(_COSINE_POWERS) + dimension + 1
 
     def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

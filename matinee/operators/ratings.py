@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import SECONDS_PER_DAY, from_epoch_seconds
 from matinee.operators.ordering import OrderedGroups
+from matinee.operators.skew import HotKeys
 from matinee.settings import ProfileSettings, RatingSettings
 from matinee.sources.tables import conform
 
@@ -42,6 +43,15 @@ def verdict_counts(settings: RatingSettings = RatingSettings()) -> dict[str, Col
     }
 
 
+def counts_per_user(raw: DataFrame, settings: RatingSettings = RatingSettings()) -> DataFrame:
+    """Each user's `verdict_counts`, and the `events` that their timeline has before it is cut."""
+    count = F.count_distinct if settings.keep_latest_only else F.count
+    events = count(F.when(rating_verdict(settings) == "kept", F.col("movie_id")))
+    totals = verdict_counts(settings) | {"events": events}
+    named = [total.alias(name) for name, total in totals.items()]
+    return conform(raw, "ratings").groupBy("user_id").agg(*named)
+
+
 def clean_ratings(raw: DataFrame, settings: RatingSettings = RatingSettings()) -> DataFrame:
     """The complete, valid ratings. Fails if one of the four columns is missing."""
     return conform(raw, "ratings").where(_is_complete() & _is_valid(settings))
@@ -61,20 +71,24 @@ def rating_timeline(
     raw: DataFrame,
     settings: RatingSettings = RatingSettings(),
     profiles: ProfileSettings = ProfileSettings(),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Clean ratings in time order, each in its user's history or future.
 
     Profiles are built from the history and training samples from the future, so no label is part
     of the vector it is predicted from. Users with too few ratings are dropped. History rows also
-    get the features that weight them in a profile; these are null in the future.
+    get the features that weight them in a profile; these are null in the future. Stored
+    `counts`, from `counts_per_user`, save the scan for hot users.
     """
     ratings = clean_ratings(raw, settings)
     if settings.keep_latest_only:
         ratings = keep_latest(ratings).drop("times_rated")
 
+    user = ["user_id"]
+    hot = HotKeys.of(ratings, user) if counts is None else HotKeys.of_counts(counts, user, "events")
     in_history = F.col("place") <= F.col("history_size")
     placed = (
-        OrderedGroups.of(ratings, ["user_id"], ["rating_ts", "movie_id", "rating"])
+        OrderedGroups.around(hot, ratings, user, ["rating_ts", "movie_id", "rating"])
         .with_row_number("place", "total")
         .transform(lambda rows: _with_history_size(rows, settings))
         .with_totals(

@@ -9,7 +9,7 @@ from matinee.functions.labels import jittered_rating, rating_label, watch_label
 from matinee.functions.times import from_epoch_seconds
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import latest_before
-from matinee.operators.skew import lookup
+from matinee.operators.skew import LookupTable, lookup, lookup_all
 from matinee.operators.snapshots import match_snapshots, readable_snapshots
 from matinee.settings import LabelSettings, OnlineSettings
 from matinee.sources.scratch import materialize
@@ -24,9 +24,8 @@ VECTOR_COLUMNS = ("user_embedding", "movie_embedding")
 
 def offline_samples(future: DataFrame, users: DataFrame, movies: MovieVectors) -> DataFrame:
     """Every future rating whose user and movie have a vector; `label` is the raw rating."""
-    vectors = users.select("user_id", "user_embedding")
-    with_user = lookup(future, vectors, ["user_id"], layout=["user_id", "event_order"])
-    return movies.attach(with_user).select(
+    vectors = [LookupTable(users.select("user_id", "user_embedding"), ["user_id"]), movies.by_id()]
+    return lookup_all(future, vectors, layout=["user_id", "event_order"]).select(
         "user_id",
         F.col("event_order").alias("future_event_order"),
         "movie_id",
@@ -63,8 +62,8 @@ def online_samples(
     users = chosen.join(vectors, ["user_id", "snapshot_id"]).drop("snapshot_id")
     keys = ["export_time", "user_id"]
     narrow = exported.select(*keys, "event_id", "movie_id", "watch_duration_seconds")
-    with_user = lookup(narrow, users, keys, layout=[*keys, "event_id"])
-    return movies.attach(with_user).select(
+    tables = [LookupTable(users, keys), movies.by_id()]
+    return lookup_all(narrow, tables, layout=[*keys, "event_id"]).select(
         "event_id",
         "export_time",
         "user_id",
@@ -80,14 +79,12 @@ def point_in_time_samples(
     """Watches with the user vector that was written before each one happened and arrived.
 
     A vector taken at export time can already contain the watch it is meant to predict; this one
-    cannot.
+    cannot. Snapshots are matched on their keys alone, and both vectors are joined on last.
     """
-    snapshots = materialize(readable_snapshots(stored_snapshots)).select(
-        "user_id",
-        "snapshot_id",
-        F.col("created_at").alias("written_at"),
-        F.col("embedding").alias("user_embedding"),
-    )
+    keys = ["user_id", "snapshot_id"]
+    readable = materialize(readable_snapshots(stored_snapshots))
+    snapshots = readable.select(*keys, F.col("created_at").alias("written_at"))
+    vectors = readable.select(*keys, F.col("embedding").alias("user_embedding"))
     probes = watches.select(
         "event_id",
         "user_id",
@@ -98,7 +95,7 @@ def point_in_time_samples(
     matched = latest_before(
         probes, snapshots, ["user_id"], F.col("known_at"), F.col("written_at"), F.col("snapshot_id")
     ).where(F.col("snapshot_id").isNotNull())
-    return movies.attach(matched).select(
+    return lookup_all(matched, [LookupTable(vectors, keys), movies.by_id()]).select(
         "event_id", "user_id", "movie_id", "snapshot_id", *VECTOR_COLUMNS, "label"
     )
 

@@ -3,38 +3,100 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
+from pyspark.sql import types as T
 
 from matinee import session
 from matinee.sources.scratch import materialize_measured, observe
 
-# Only this many keys are singled out. Any other key then has under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# Up to this many hot keys are named in a condition, which can skip row groups. More are joined.
+LISTED_KEYS = 1000
 
+# A task that writes a sorted range gets about this much, before compression.
+RANGE_BYTES = 2**30
 
-def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the rows whose key is too frequent for one task; None if no key is.
+# About what a row of ids and numbers takes in a Parquet file.
+_STORED_FACT_BYTES = 16
+_KEY_ROW_BYTES = 48
+# Spark's estimate for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """All the keys that are too frequent for one task, as a `condition` or a `table` of hashes.
 
     A key is hot above the session's row limit. A tenth of that is enough if the key also has over
     a fifth of all rows, since every other task would wait for it.
     """
-    limit = session.hot_key_rows(df.sparkSession)
-    # A lone key is compared as it is, so that the condition can skip row groups.
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    counts, seen = observe(df.groupBy(key.alias("key")).count(), rows=F.sum("count"))
-    large = counts.where(F.col("count") > limit / 10).orderBy(F.desc("count"), "key")
-    hot = [
-        value
-        for value, rows in large.take(MAX_HOT_KEYS)
-        if rows > limit or rows > seen.get["rows"] / 5
-    ]
-    if not hot:
-        return None
-    is_hot = key.isNotNull() & key.isin([value for value in hot if value is not None])
-    return is_hot | key.isNull() if None in hot else is_hot
+
+    keys: list[str]
+    count: int
+    condition: Column | None = None
+    table: DataFrame | None = None
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """None if no key is hot."""
+        return cls.of_counts(df.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys | None:
+        """The same from a table that has each key once, with its number of `rows`."""
+        limit = session.hot_key_rows(counts.sparkSession)
+        key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+        observed, seen = observe(counts, rows=F.sum(rows))
+        large = observed.where(F.col(rows) > limit / 10).select(key, rows)
+        largest = large.orderBy(F.desc(rows)).take(LISTED_KEYS + 1)
+        if largest:
+            limit = max(min(limit, seen.get["rows"] / 5), limit / 10)
+        hot = [value for value, size in largest if size > limit]
+        if not hot:
+            return None
+        if len(hot) > LISTED_KEYS:
+            hashes = counts.where(F.col(rows) > limit).select(F.xxhash64(*keys).alias("_key"))
+            table, measured = materialize_measured(hashes.distinct(), rows=F.count("*"))
+            return cls(list(keys), measured["rows"], table=table)
+        is_hot = key.isNotNull() & key.isin([value for value in hot if value is not None])
+        return cls(list(keys), len(hot), is_hot | key.isNull() if None in hot else is_hot)
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        """Add `_hot`, which is true for the rows of the hot keys and false for all others."""
+        if self.table is None:
+            return df.withColumn("_hot", self.condition)
+        rows = df.withColumn("_key", F.xxhash64(*self.keys))
+        listed = self.table.withColumn("_listed", F.lit(True))
+        if self.count * _KEY_ROW_BYTES <= session.max_broadcast_bytes(df.sparkSession):
+            joined = rows.join(F.broadcast(listed), "_key", "left")
+        else:
+            joined = _salted_join(rows, listed, ["_key"], "left", F.lit(True))
+        return joined.withColumn("_hot", F.col("_listed").isNotNull()).drop("_key", "_listed")
+
+    def separate(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all the others."""
+        flagged = self.flag(df)
+        return flagged.where("_hot").drop("_hot"), flagged.where("NOT _hot").drop("_hot")
+
+
+@dataclass(frozen=True)
+class LookupTable:
+    """`rows` has one row per value of its `keys`; `max_bytes` is a bound on its size, if known."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    max_bytes: int | None = None
+    row_bytes: float = 0
+
+    def sized(self, limit: int) -> LookupTable:
+        """The table stored and measured, unless it is already known to be within `limit`."""
+        if self.max_bytes is not None and self.max_bytes <= limit:
+            return self
+        size = row_bytes(self.rows)
+        rows, found = materialize_measured(self.rows, total=F.sum(size), mean=F.avg(size))
+        return replace(self, rows=rows, max_bytes=found["total"] or 0, row_bytes=found["mean"] or 0)
 
 
 def input_salt(buckets: int) -> Column:
@@ -48,36 +110,38 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
-    layout: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts` to a `table` that has one row per key. `how` is an inner or left join type.
 
     The table is broadcast if it is proven small: by `table_bytes`, an upper bound that the caller
     knows, or else by storing and measuring it. Otherwise both sides are shuffled, with the facts
     of each hot key dealt over all partitions and its table row copied to each of them.
+    """
+    return lookup_all(facts, [LookupTable(table, keys, table_bytes)], how)
+
 
-    A broadcast join keeps the tasks of `facts`, which were sized for narrow rows. Where the table
-    makes them much wider, `layout` names the order in which to divide them evenly first.
+def lookup_all(
+    facts: DataFrame, tables: Sequence[LookupTable], how: str = "inner", layout: Sequence[str] = ()
+) -> DataFrame:
+    """`lookup` in several tables, in the order that shuffles the least.
+
+    Hot keys are counted on the facts as they come, and the tables that can be broadcast are joined
+    last, so their columns go through no shuffle. Broadcast joins alone keep the tasks of `facts`,
+    which were sized for narrow rows; `layout` names the order in which to divide them anew.
     """
-    spark = facts.sparkSession
-    limit = session.max_broadcast_bytes(spark)
-    if table_bytes is None or table_bytes > limit:
-        table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
-        table_bytes = measured["size"] or 0
-    if table_bytes <= limit:
-        laid_out = in_even_ranges(facts, layout) if layout else facts
-        return laid_out.join(F.broadcast(table), list(keys), how)
-
-    is_hot = hot_key_filter(facts, keys)
-    if is_hot is None:
-        return facts.join(table, list(keys), how)
-    salts = session.task_count(spark)
-    dealt = facts.withColumn("_salt", F.when(is_hot, input_salt(salts)).otherwise(0))
-    # A hash depends on the type, so the table's keys take the types that the facts have.
-    copied = table.withColumns(
-        {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    limit = session.max_broadcast_bytes(facts.sparkSession)
+    tables = [table.sized(limit) for table in tables]
+    small = [table for table in tables if table.max_bytes <= limit]
+    joined = facts
+    for table in tables:
+        if table.max_bytes > limit:
+            joined = _shuffled_join(joined, table, how, HotKeys.of(facts, table.keys))
+    if layout and len(small) == len(tables):
+        growth = 1 + sum(table.row_bytes for table in tables) / _STORED_FACT_BYTES
+        joined = in_even_ranges(joined, layout, growth)
+    for table in small:
+        joined = joined.join(F.broadcast(table.rows), list(table.keys), how)
+    return joined
 
 
 def with_key_in(
@@ -103,26 +167,54 @@ def spread(df: DataFrame) -> DataFrame:
     return df if is_large else df.repartition(cores)
 
 
-def in_even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """`df` sorted into tasks with equally many rows, whatever their size in bytes."""
-    spark = df.sparkSession
-    worthwhile = max(session.core_count(spark), _input_bytes(df) // 2**20)
-    ranges = df.repartitionByRange(min(session.task_count(spark), worthwhile), *order)
-    return ranges.sortWithinPartitions(*order)
+def in_even_ranges(df: DataFrame, order: Sequence[str], growth: float = 1) -> DataFrame:
+    """`df` sorted into tasks with equally many rows, and more tasks the more data there is.
+
+    `growth` says how many times larger the tasks will make their rows.
+    """
+    spark, size = df.sparkSession, _input_bytes(df)
+    worthwhile = min(session.task_count(spark), max(session.core_count(spark), size // 2**20))
+    needed = 0 if size >= _UNKNOWN_BYTES else int(size * growth / RANGE_BYTES)
+    return df.repartitionByRange(max(worthwhile, needed), *order).sortWithinPartitions(*order)
 
 
 def row_bytes(df: DataFrame) -> Column:
     """An upper bound on the size of a row in memory."""
-    size = F.lit(16 * (len(df.columns) + 1)).cast("bigint")
-    for field in df.schema:
-        kind = field.dataType
-        if isinstance(kind, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            size += 8 + 9 * F.coalesce(F.array_size(field.name), F.lit(0))
-        elif not isinstance(kind, AtomicType):
-            raise TypeError(f"cannot measure the {kind.simpleString()} column {field.name}")
-    return size
+    sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema)
+    return sum(sizes, F.lit(16).cast("bigint"))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return 24 + 9 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return 24 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, T.AtomicType):
+        return 16
+    raise TypeError(f"cannot measure a column of the type {kind.simpleString()}")
+
+
+def _shuffled_join(
+    facts: DataFrame, table: LookupTable, how: str, hot: HotKeys | None
+) -> DataFrame:
+    keys = list(table.keys)
+    if hot is None:
+        return facts.join(table.rows, keys, how)
+    # A hash depends on the type, so the table's keys take the types that the facts have.
+    typed = table.rows.withColumns({k: F.col(k).try_cast(facts.schema[k].dataType) for k in keys})
+    return _salted_join(hot.flag(facts), hot.flag(typed), keys, how, F.col("_hot"))
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    salts = session.task_count(facts.sparkSession)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    dealt = facts.withColumn("_salt", F.when(is_hot, input_salt(salts)).otherwise(0)).drop("_hot")
+    copied = table.withColumn("_salt", F.explode(all_salts)).drop("_hot")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _input_bytes(df: DataFrame) -> int:

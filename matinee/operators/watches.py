@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.times import SECONDS_PER_DAY, start_of_period
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_overall, top_per_key, with_position
-from matinee.operators.skew import hot_key_filter, lookup
+from matinee.operators.skew import HotKeys, lookup
 from matinee.operators.vector_sums import weighted_means
 from matinee.session import task_count
 from matinee.settings import OnlineSettings
+from matinee.sources.scratch import materialize
 
 WATCH_COLUMNS = ("event_id", "movie_id", "event_time", "watch_duration_seconds")
 
@@ -57,19 +60,19 @@ def recent_history(
         since = as_of - timedelta(hours=settings.history_hours)
         recent = recent.where(F.col("event_time") >= since)
 
-    def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-        order = [F.desc("event_time"), F.desc("event_id")]
-        return top_per_key(rows, keys, order, settings.history_watches, "recency_rank")
-
-    if (is_hot := hot_key_filter(recent, ["user_id"])) is not None:
+    if hot_users := HotKeys.of(recent, ["user_id"]):
+        hot, ordinary = hot_users.separate(recent)
         salt = F.pmod(F.xxhash64("event_id"), F.lit(task_count(watches.sparkSession)))
-        narrowed = newest(recent.where(is_hot).withColumn("salt", salt), ["user_id", "salt"])
-        recent = recent.where(~is_hot).unionByName(narrowed.select(recent.columns))
-    return newest(recent, ["user_id"]).select("user_id", "recency_rank", *WATCH_COLUMNS)
+        narrowed = _newest(hot.withColumn("salt", salt), ["user_id", "salt"], settings)
+        recent = ordinary.unionByName(narrowed.select(recent.columns))
+    return _newest(recent, ["user_id"], settings).select("user_id", "recency_rank", *WATCH_COLUMNS)
 
 
 def online_user_vectors(
-    history: DataFrame, movies: MovieVectors, settings: OnlineSettings = OnlineSettings()
+    history: DataFrame,
+    movies: MovieVectors,
+    settings: OnlineSettings = OnlineSettings(),
+    key: str = "user_id",
 ) -> DataFrame:
     """Each user's mean of the movies they watched, by watch time; short watches get a floor.
 
@@ -78,7 +81,7 @@ def online_user_vectors(
     weight = F.greatest("watch_duration_seconds", F.lit(settings.min_watch_weight))
     return weighted_means(
         movies.attach(history, "left"),
-        "user_id",
+        key,
         "movie_embedding",
         movies.dimension,
         {"embedding": weight},
@@ -87,6 +90,41 @@ def online_user_vectors(
     ).where(F.col("embedding").isNotNull())
 
 
+def past_user_vectors(
+    watches: DataFrame, movies: MovieVectors, settings: OnlineSettings = OnlineSettings()
+) -> DataFrame:
+    """Every vector that a refresh at each whole minute would have made, from the log alone.
+
+    A user is refreshed at the first `refresh_time` after each arrival of a watch, over the watches
+    that had arrived by then. A refresh needs only the newest watches of the earlier days and of
+    each minute of its own, so every day of a user is worked out apart, from a bounded list.
+    """
+    refresh, day = F.col("refresh_time"), F.col("day")
+    next_minute = start_of_period(F.col("created_at"), 60, ahead=1)
+    timed = watches.select("user_id", *WATCH_COLUMNS, next_minute.alias("refresh_time"))
+    watch = F.struct("event_time", "event_id", "movie_id", "watch_duration_seconds", refresh)
+    of_minutes = materialize(_newest(timed, ["user_id", "refresh_time"], settings)).withColumns(
+        {"day": start_of_period(refresh, SECONDS_PER_DAY), "watch": watch}
+    )
+    of_days = _newest(of_minutes, ["user_id", "day"], settings)
+    carried = _newest_at(of_days, ["user_id"], "day", lambda w, at: w.refresh_time < at, settings)
+
+    def is_recent(known: Column, now: Column) -> Column:
+        age = F.unix_seconds(now) - F.unix_seconds(known.event_time)
+        in_span = settings.history_hours is None or age <= settings.history_hours * 3600
+        return (known.refresh_time <= now) & in_span
+
+    both = of_minutes.select("user_id", day, refresh, "watch").unionByName(carried, True)
+    histories = _newest_at(both, ["user_id", "day"], "refresh_time", is_recent, settings).select(
+        F.struct("user_id", refresh).alias("version"), *(f"watch.{c}" for c in WATCH_COLUMNS)
+    )
+    vectors = online_user_vectors(histories, movies, settings, "version")
+    previous = F.lag(refresh).over(Window.partitionBy("user_id").orderBy(refresh))
+    return vectors.select("version.*", *vectors.columns[1:]).select(
+        "user_id", refresh, previous.alias("previous_refresh_time"), *vectors.columns[1:]
+    )
+
+
 def most_watched(watches: DataFrame, count: int = OnlineSettings.popular_movies) -> DataFrame:
     """The movies with the most watch time, as `score`. The input may be a stream."""
     totals = watches.groupBy("movie_id").agg(
@@ -105,5 +143,31 @@ def popular_movies(watches: DataFrame, count: int = OnlineSettings.popular_movie
     return rank_popular(most_watched(watches, count), count)
 
 
+def _newest(watches: DataFrame, keys: list[str], settings: OnlineSettings) -> DataFrame:
+    order = [F.desc("event_time"), F.desc("event_id")]
+    return top_per_key(watches, keys, order, settings.history_watches, "recency_rank")
+
+
+def _newest_at(
+    rows: DataFrame,
+    keys: list[str],
+    time: str,
+    counts: Callable[[Column, Column], Column],
+    settings: OnlineSettings,
+) -> DataFrame:
+    """For each `time` that a key has, a row per newest `watch` of that key that `counts` then."""
+    gathered = rows.groupBy(keys).agg(
+        F.sort_array(F.collect_list("watch"), asc=False).alias("watches"),
+        F.collect_set(time).alias("times"),
+    )
+
+    def history(at: Column) -> Column:
+        counted = F.filter("watches", lambda watch: counts(watch, at))
+        return F.struct(at.alias(time), F.slice(counted, 1, settings.history_watches).alias("kept"))
+
+    histories = gathered.select("user_id", F.inline(F.transform("times", history)))
+    return histories.select("user_id", time, F.explode("kept").alias("watch"))
+
+
 def _popularity() -> list[Column]:
     return [F.desc("score"), F.desc("event_count"), F.asc("movie_id")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.encoders import Encoder
 from matinee.operators import catalog, encoding
-from matinee.operators.cells import CellIndex, build_cells
+from matinee.operators.cells import ROUGH, CellIndex, build_cells
 from matinee.operators.movie_vectors import MovieVectors, load_movie_vectors, search_table
 from matinee.operators.skew import spread
 from matinee.plans.workspace import Workspace
@@ -23,6 +23,8 @@ DESCRIPTIVE_COLUMNS = catalog.CATALOG_COLUMNS[:11]
 
 METRICS = ("inner_product", "l2")
 
+INDEXED_VECTORS = "vectors"
+
 
 def read_enriched(tables: Tables, settings: CatalogSettings = CatalogSettings()) -> DataFrame:
     """The four catalog inputs, joined and cleaned. Fails naming all that are missing."""
@@ -83,5 +85,23 @@ def build_cell_index(vectors_path: str, out: Workspace) -> Version:
     return draft.commit({"movie_vectors": vectors_path}, counts={**counts, "cells": cells["rows"]})
 
 
+def build_search_index(out: Workspace) -> Version:
+    """Publish all that a search loads: the latest search table's `vectors`, and their cells."""
+    source = out.search_table.version()
+    draft = out.search_index.draft()
+    counts = draft.write(source.read(), INDEXED_VECTORS)
+    parameters = source.manifest["parameters"]
+    precise = source.read().withColumn("embedding", F.col("embedding").cast("array<double>"))
+    index = build_cells(MovieVectors(precise, parameters["dimension"], counts["rows"]), ROUGH)
+    draft.write(index.members)
+    counts["cells"] = draft.write(index.cells(), "cells")["rows"]
+    return draft.commit({"search_table": source.data_path}, parameters, counts, source.name)
+
+
+def read_indexed_vectors(version: Version) -> MovieVectors:
+    dimension = version.manifest["parameters"]["dimension"]
+    return MovieVectors(version.read(INDEXED_VECTORS), dimension, version.entry["row_count"])
+
+
 def read_cell_index(version: Version) -> CellIndex:
     return CellIndex.from_tables(version.read("cells"), version.read())

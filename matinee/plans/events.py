@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -14,7 +15,7 @@ from matinee.operators import activity, ingest, snapshots, watches
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.schedule import assign_exports, export_schedule
 from matinee.operators.skew import lookup, with_key_in
-from matinee.operators.transactions import request_outcomes
+from matinee.operators.transactions import committed_events, quarantined, request_outcomes
 from matinee.plans.workspace import Workspace
 from matinee.session import concurrently
 from matinee.settings import OnlineSettings
@@ -22,16 +23,17 @@ from matinee.sources.datasets import MAIN_OUTPUT, Version
 from matinee.sources.exports import export_time
 from matinee.sources.scratch import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_transactions(requests: DataFrame, out: Workspace) -> Version:
     """Publish every request's outcome, the logs of the committed ones, and the failed ones."""
     judged = request_outcomes(materialize(ingest.examine_requests(requests)))
-    committed = ingest.accepted_events(judged.where(F.col("outcome") == "committed"))
-    failed = judged.where(~F.col("outcome").isin("committed", "empty"))
+    committed = committed_events(judged)
     verdict = ["request_id", "outcome", "failed_position"]
     outputs = {
         MAIN_OUTPUT: judged.select(*verdict, "auth_written", "watch_written"),
-        "quarantine": failed.select(*verdict, "reason", "received_at", "request_body"),
+        "quarantine": quarantined(judged),
         **{log: committed.where(F.col("log_name") == n) for log, n in ingest.LOG_NAMES.items()},
     }
     draft = out.transactions.draft()
@@ -45,27 +47,33 @@ def rebuild_users(auth: DataFrame, watch_log: DataFrame, out: Workspace) -> None
     out.users.replace(users.withColumn("change_kind", F.lit("unchanged")))
 
 
-def upsert_users(events: DataFrame, out: Workspace) -> None:
+def upsert_users(events: DataFrame, out: Workspace) -> int:
     """Merge ingested events into the users table; `change_kind` says how a user last changed.
 
     The table records the last request that it took in, with the change itself, and skips all up to
     that one. So requests must be applied in their order of arrival, and again is harmless.
+    Returns the number of events skipped, and warns of them.
     """
     applied = out.users.position()
-    new = events if applied is None else events.where(F.col("request_id") > applied)
+    is_new = F.lit(True) if applied is None else F.col("arrival.request_id") > applied
     ordered, measured = materialize_measured(
-        new.select(
+        events.select(
             "user_id",
             "log_name",
             "event_type",
             "event_time",
             F.struct("request_id", "event_position").alias("arrival"),
         ),
-        last_request=F.max("arrival.request_id"),
+        last_request=F.max(F.when(is_new, F.col("arrival.request_id"))),
+        skipped=F.count_if(~is_new),
     )
+    if measured["skipped"]:
+        logger.warning("skipped %d events of requests up to %d", measured["skipped"], applied)
     if measured["last_request"] is not None:
-        changes = activity.merge_user_states(out.users.read(), activity.user_states(ordered))
+        new = ordered.where(is_new)
+        changes = activity.merge_user_states(out.users.read_for(new), activity.user_states(new))
         out.users.upsert(changes, measured["last_request"])
+    return measured["skipped"]
 
 
 def export_events(logs: Mapping[str, DataFrame], runs: DataFrame, out: Workspace) -> None:
@@ -117,3 +125,17 @@ def refresh_user_vectors(
     history = watches.recent_history(theirs, as_of, settings)
     vectors = materialize(watches.online_user_vectors(history, movies, settings))
     out.user_vectors.publish(vectors, as_of, last_id)
+
+
+def backfill_user_vectors(
+    watch_log: DataFrame,
+    movies: MovieVectors,
+    out: Workspace,
+    settings: OnlineSettings = OnlineSettings(),
+) -> None:
+    """Replace all snapshots by the ones that `movies` would have given, minute by minute.
+
+    Run it after the movie vectors change. Later refreshes go on from the end of the log.
+    """
+    cursor = watch_log.agg(F.max("event_id")).first()[0] or 0
+    out.user_vectors.backfill(watches.past_user_vectors(watch_log, movies, settings), cursor)

@@ -1,15 +1,21 @@
-"""The job that trains a first model on a training set and scores its held-out samples."""
+"""Jobs that train a first model on a training set, and order candidate lists with it."""
 
 from __future__ import annotations
 
 from dataclasses import asdict
 
+from pyspark.sql import DataFrame
+
+from matinee.errors import InputError
 from matinee.operators import ranking
+from matinee.operators.candidates import in_predicted_order, with_vectors
+from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.samples import VECTOR_COLUMNS
+from matinee.operators.snapshots import current_vectors
 from matinee.operators.splits import TEST, TRAIN, VAL
 from matinee.plans.splits import read_splits
 from matinee.plans.workspace import Workspace
-from matinee.sources.datasets import Version
+from matinee.sources.datasets import Draft, Version
 
 _MODEL_FILE = "model.json"
 
@@ -17,10 +23,7 @@ _MODEL_FILE = "model.json"
 def train_ranker(splits: Version, out: Workspace) -> Version:
     """Publish the model, its predictions for val and test, and its errors beside the baseline."""
     model = ranking.fit_ranker(splits.read(TRAIN))
-    draft = out.models.draft()
-    (draft.folder / _MODEL_FILE).write_json(
-        {"dataset_version": splits.name, "model": asdict(model)}
-    )
+    draft = _saved(model, splits.name, out)
     scored = ranking.with_predictions(read_splits(splits, (VAL, TEST)), model)
     draft.write(scored.drop(*VECTOR_COLUMNS))
     errors = ranking.prediction_errors(draft.read(), model.mean_label).collect()
@@ -31,5 +34,36 @@ def train_ranker(splits: Version, out: Workspace) -> Version:
     )
 
 
+def publish_neutral_ranker(out: Workspace) -> Version:
+    """Publish a model that leaves every list in its order, for as long as there are no samples."""
+    return _saved(ranking.Ranker(), None, out).commit()
+
+
+def score_candidates(stored_snapshots: DataFrame, movies: MovieVectors, out: Workspace) -> Version:
+    """Publish the latest candidate lists in the order that the latest saved model predicts.
+
+    Fails if there is no model, or if it was trained on vectors of another size.
+    """
+    saved, lists = out.models.version(), out.candidates.version()
+    model = load_ranker(saved)
+    if model.weights and model.dimension != movies.dimension:
+        sizes = f"{model.dimension} components, not {movies.dimension}"
+        raise InputError(f"the model in {saved.folder} was trained on vectors of {sizes}")
+    paired = with_vectors(lists.read(), current_vectors(stored_snapshots), movies)
+    return out.ranked_candidates.publish(
+        in_predicted_order(ranking.with_predictions(paired, model)),
+        inputs={"candidates": lists.folder, "model": saved.folder},
+        parameters={"trained_on": saved.entry["source_version"]},
+        source_version=lists.name,
+    )
+
+
 def load_ranker(version: Version) -> ranking.Ranker:
     return ranking.Ranker(**(version.folder / _MODEL_FILE).read_json()["model"])
+
+
+def _saved(model: ranking.Ranker, dataset_version: str | None, out: Workspace) -> Draft:
+    draft = out.models.draft()
+    contents = {"dataset_version": dataset_version, "model": asdict(model)}
+    (draft.folder / _MODEL_FILE).write_json(contents)
+    return draft

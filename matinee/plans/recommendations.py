@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import search
-from matinee.operators.candidates import recommend
-from matinee.operators.cells import ROUGH, build_cells
+from matinee.operators.candidates import recommend, with_vectors
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.snapshots import current_vectors
-from matinee.plans.catalog import read_cell_index
+from matinee.plans import catalog
 from matinee.plans.workspace import Workspace
 from matinee.settings import CandidateSettings
 from matinee.sources.datasets import Version
@@ -25,8 +24,6 @@ def nearest_for(
 ) -> DataFrame:
     """The movies nearest to the current vector of each of the distinct `users` who has one."""
     vectors = current_vectors(stored_snapshots).join(users, "user_id", "left_semi")
-    if settings.approximate:
-        return search.nearest_approximate(vectors, build_cells(movies, ROUGH), settings.nearest)
     return search.nearest_exact(vectors, movies, settings.nearest)
 
 
@@ -38,23 +35,51 @@ def publish_candidates(
     out: Workspace,
     settings: CandidateSettings = CandidateSettings(),
 ) -> Version:
-    """Publish a list for every user: by their vector if it is usable, else by popularity."""
+    """Publish a list for every user: by exact search if their vector is usable, else popularity."""
     nearest = materialize(nearest_for(users, stored_snapshots, movies, settings))
-    first = F.col("rank_position") == 1
-    draft = out.candidates.draft()
-    counts = draft.write(
-        recommend(users, nearest, popular, settings.popular),
-        users=F.count_if(first),
-        users_without_vector=F.count_if(first & (F.col("category") == "popular")),
-    )
-    return draft.commit(parameters={"candidates": settings}, counts=counts)
+    return _publish(recommend(users, nearest, popular, settings.popular), out, settings)
+
+
+def serve_candidates(
+    users: DataFrame,
+    stored_snapshots: DataFrame,
+    popular: DataFrame,
+    out: Workspace,
+    settings: CandidateSettings = CandidateSettings(),
+) -> Version:
+    """Publish such lists from the stored search index, with both vectors of each movie found.
+
+    The index is built, from the latest search table, only if none has been published.
+    """
+    if out.search_index.latest_name() is None:
+        catalog.build_search_index(out)
+    index = out.search_index.version()
+    vectors = materialize(current_vectors(stored_snapshots).join(users, "user_id", "left_semi"))
+    nearest = search.nearest_approximate(vectors, catalog.read_cell_index(index), settings.nearest)
+    lists = recommend(users, materialize(nearest), popular, settings.popular)
+    served = with_vectors(lists, vectors, catalog.read_indexed_vectors(index))
+    return _publish(served, out, settings, index)
 
 
 def publish_similar_movies(out: Workspace, count: int = CandidateSettings.nearest) -> Version:
     """Publish every movie's nearest other movies, from the latest cell index."""
     source = out.cell_index.version()
     return out.similar_movies.publish(
-        search.similar_movies(read_cell_index(source), count),
+        search.similar_movies(catalog.read_cell_index(source), count),
         inputs={"cell_index": source.folder},
         source_version=source.name,
     )
+
+
+def _publish(
+    lists: DataFrame, out: Workspace, settings: CandidateSettings, index: Version | None = None
+) -> Version:
+    first = F.col("rank_position") == 1
+    draft = out.candidates.draft()
+    counts = draft.write(
+        lists,
+        users=F.count_if(first),
+        users_without_vector=F.count_if(first & (F.col("category") == "popular")),
+    )
+    inputs = index and {"search_index": index.folder}
+    return draft.commit(inputs, {"candidates": settings}, counts, index and index.name)

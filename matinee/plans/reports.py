@@ -41,10 +41,10 @@ def profile_samples(
     scored = found.rows
     if similarity_share < 1:
         scored = sample_share(scored, ["user_id", "movie_id"], similarity_share)
-    sizes = found.rows.select(F.size("movie_embedding")).first() or [None]
+    (usual_size,) = found.rows.select(F.size("movie_embedding")).first() or [None]
     sections = {
         "overview": profiling.overview(found.rows),
-        "similarity_histogram": profiling.similarity_histogram(scored, dimension=sizes[0]),
+        "similarity_histogram": profiling.similarity_histogram(scored, usual_size),
         **{name: EXTRA_SECTIONS[name](found.rows) for name in extra_sections},
     }
     results = concurrently(out.spark, [partial(_records, rows) for rows in sections.values()])

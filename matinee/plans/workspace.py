@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from matinee.sources.datasets import Dataset
+from matinee.sources.event_logs import EventLogs
 from matinee.sources.exports import Exports
 from matinee.sources.files import Location
 from matinee.sources.keyed_table import KeyedTable
@@ -21,9 +22,11 @@ class Workspace:
         self.catalog = Dataset(root / "catalog")
         self.movie_vectors = Dataset(root / "movie_vectors")
         self.search_table = Dataset(root / "search_table")
+        self.search_index = Dataset(root / "search_index")
         self.cell_index = Dataset(root / "cell_index")
         self.similar_movies = Dataset(root / "similar_movies")
 
+        self.clean_ratings = Dataset(root / "clean_ratings")
         self.profiles = Dataset(root / "profiles")
         self.preferred_profiles = Dataset(root / "preferred_profiles")
 
@@ -36,12 +39,14 @@ class Workspace:
         self.reports = root / "reports"
 
         self.ingested = root / "ingested"
+        self.logs = EventLogs(root / "logs")
         self.transactions = Dataset(root / "transactions")
         self.users = KeyedTable(root / "users", ["user_id"])
         self.user_vectors = UserVectorStore(root / "user_vectors")
         self.streamed_user_vectors = UserVectorStore(root / "streamed_user_vectors")
         self.exports = Exports(root / "exports")
         self.candidates = Dataset(root / "candidates")
+        self.ranked_candidates = Dataset(root / "ranked_candidates")
 
         # Each streaming consumer keeps its cursor and its tables in a folder of its own here.
         self.consumers = root / "consumers"

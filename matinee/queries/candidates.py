@@ -9,9 +9,11 @@ from matinee.operators.cells import ROUGH, build_cells
 from matinee.operators.profiles import preferred_profiles
 from matinee.operators.snapshots import current_vectors
 from matinee.operators.watches import popular_movies
-from matinee.plans.recommendations import nearest_for, publish_candidates
-from matinee.queries.common import movie_vectors, new_workspace
+from matinee.plans import catalog, models
+from matinee.plans.recommendations import nearest_for, publish_candidates, serve_candidates
+from matinee.queries.common import movie_vectors, new_workspace, vectors_path
 from matinee.queries.offline import SampleParts
+from matinee.queries.online import publish_training_sets
 from matinee.queries.profiles import taste_profiles
 from matinee.session import concurrently
 from matinee.settings import CandidateSettings
@@ -51,6 +53,31 @@ def recommend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_candidates(users, stored, movies, popular, new_workspace(spark)).read()
 
 
+def candidates_serve_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a search index, then answer every user from it, with the vectors a ranker needs."""
+    tables, out = Tables(spark, data_dir), new_workspace(spark)
+    catalog.build_search_table(vectors_path(tables), out)
+    catalog.build_search_index(out)
+    users, popular = _users_and_popular(tables)
+    return serve_candidates(users, tables.read("user_snapshots"), popular, out).read()
+
+
+def candidates_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the engagement model, then order every user's list by the saved copy."""
+    tables, out = Tables(spark, data_dir), new_workspace(spark)
+    users, popular = _users_and_popular(tables)
+    stored, movies = tables.read("user_snapshots"), movie_vectors(tables)
+
+    def train() -> None:
+        if training_sets := publish_training_sets(tables, out):
+            models.train_ranker(training_sets[-1], out)
+        else:
+            models.publish_neutral_ranker(out)
+
+    concurrently(spark, [train, lambda: publish_candidates(users, stored, movies, popular, out)])
+    return models.score_candidates(stored, movies, out).read()
+
+
 def candidates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's nearest movies, followed by popular ones up to a list of 20."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.times import parse_snapshot_name
 from matinee.operators import activity, ingest, snapshots, watches
 from matinee.operators.constraints import constraint_violations
 from matinee.plans import events as jobs
@@ -113,5 +114,19 @@ def user_vector_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def user_vector_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute and store every past version of each user's vector, for new movie vectors."""
+    tables, out = Tables(spark, data_dir), new_workspace(spark)
+    jobs.backfill_user_vectors(tables.read("user_events"), movie_vectors(tables), out)
+    return out.user_vectors.all_snapshots().select(
+        "user_id",
+        F.col("created_at").alias("refresh_time"),
+        parse_snapshot_name(F.col("previous_version")).alias("previous_refresh_time"),
+        "embedding",
+        "source_event_count",
+        "source_event_max_id",
+    )
+
+
 def _examined(tables: Tables) -> DataFrame:
     return ingest.examine_requests(tables.read("ingest_requests"))

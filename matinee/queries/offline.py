@@ -154,7 +154,7 @@ def offline_dataset_split_per_user(spark: SparkSession, data_dir: str) -> DataFr
     version = split_jobs.split_offline_per_user(publish_samples(Tables(spark, data_dir)))
     return split_jobs.read_splits(version).select(
         "user_id",
-        "seq_order",
+        F.col("seq_order").cast("int"),
         "movie_id",
         *samples.VECTOR_COLUMNS,
         "rating_raw",
@@ -164,6 +164,18 @@ def offline_dataset_split_per_user(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def split_features_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all future ratings per user and attach the samples' vectors; returns lost rows too."""
+    parts, out = SampleParts.of(Tables(spark, data_dir)), new_workspace(spark)
+    out.offline_samples.publish(parts.samples(), rows_per_file=SAMPLES_PER_FILE)
+    version = split_jobs.split_offline_per_user(out, ratings=parts.future)
+    attached = split_jobs.read_splits(version).withColumn("is_attached", F.lit(True))
+    lost = version.read(split_jobs.LOST).withColumn("is_attached", F.lit(False))
+    index = ("user_id", "seq_order", "movie_id", "rating_ts", "label", "dataset_split")
+    both = attached.unionByName(lost, allowMissingColumns=True)
+    return both.select(*index, "is_attached", *samples.VECTOR_COLUMNS)
+
+
 def offline_split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a split of the samples on one timeline; returns each sample's place on it."""
     source = _unpublished_samples(Tables(spark, data_dir))

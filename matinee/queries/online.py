@@ -111,7 +111,7 @@ def watch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the online samples, then their labelled 70/10/20 split in export order."""
-    versions = _run(Tables(spark, data_dir), new_workspace(spark))
+    versions = publish_training_sets(Tables(spark, data_dir), new_workspace(spark))
     schema = f"event_id bigint, {_IDS}, {_VECTORS}, label double, dataset_split string"
     return _rows_of(spark, schema, [read_splits(version) for version in versions])
 
@@ -119,7 +119,8 @@ def online_dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_ranker_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an engagement model on the online train split; returns its held-out predictions."""
     out = new_workspace(spark)
-    scored = [train_ranker(version, out).read() for version in _run(Tables(spark, data_dir), out)]
+    versions = publish_training_sets(Tables(spark, data_dir), out)
+    scored = [train_ranker(version, out).read() for version in versions]
     schema = f"event_id bigint, {_IDS}, dataset_split string, label double, prediction double"
     return _rows_of(spark, schema, scored)
 
@@ -137,7 +138,7 @@ def online_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("event_id").alias("last_event_id"),
         )
         for run_no, until in enumerate((EXPORT_CURSOR, None, None), start=1)
-        for version in _run(tables, out, until)
+        for version in publish_training_sets(tables, out, until)
     ]
     schema = """
         run_no int, dataset_split string, row_count bigint, avg_label double,
@@ -155,6 +156,14 @@ def all_samples(tables: Tables, movies: MovieVectors) -> DataFrame:
     return samples.online_samples(*concurrently(tables.spark, inputs), movies)
 
 
+def publish_training_sets(
+    tables: Tables, out: Workspace, until: datetime | None = None
+) -> list[Version]:
+    """One run of the online entry point, over the exports scheduled up to `until`."""
+    stored = tables.read("user_snapshots")
+    return run_online(_scheduled_watches(tables, until), stored, vectors_path(tables), out)
+
+
 def _scheduled_watches(tables: Tables, until: datetime | None = None) -> WatchesAfter:
     """The exports as a view of the watch log and the schedule, with no copy of the log."""
     watches, runs = tables.read_all("user_events", "export_runs")
@@ -173,11 +182,6 @@ def _with_exports(tables: Tables) -> Workspace:
     return out
 
 
-def _run(tables: Tables, out: Workspace, until: datetime | None = None) -> list[Version]:
-    stored = tables.read("user_snapshots")
-    return run_online(_scheduled_watches(tables, until), stored, vectors_path(tables), out)
-
-
 def _rows_of(spark: SparkSession, schema: str, parts: list[DataFrame]) -> DataFrame:
     """The columns of `schema` from all parts; there are none when nothing was published."""
     empty = no_rows(spark, schema)

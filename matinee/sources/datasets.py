@@ -3,7 +3,8 @@
     <root>/versions/<name>/<output>/    data
     <root>/versions/<name>/manifest.json
     <root>/latest/manifest.json
-    <root>/registry/version.json
+    <root>/registry/version.json        the latest entries
+    <root>/registry/pages/<n>.json      older entries, which are written once
 
 Data always goes to a new folder, and the registry is written last. So readers, who follow the
 registry, see a version whole or not at all. A dataset has one writer at a time.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, is_dataclass
 from functools import cached_property
 from typing import Any
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 MAIN_OUTPUT = "parts"
 
+# Entries move to a page in runs of this many, so that a commit rewrites a bounded file.
+PAGE_ENTRIES = 100
+
 _REGISTRY_FILES = ("version.json", "versions.json")
 
 
@@ -71,8 +75,20 @@ class Dataset:
         found = ((self.root / "registry" / name).read_json() for name in _REGISTRY_FILES)
         return next(filter(None, found), {})
 
+    def registry_files(self) -> list[Location]:
+        """The files that hold the entries, oldest first."""
+        pages = [self._page(number) for number in range(self.registry().get("pages", 0))]
+        files = (self.root / "registry" / name for name in _REGISTRY_FILES)
+        return pages + [file for file in files if file.exists()][:1]
+
     def versions(self) -> list[Version]:
-        return [Version(self.root, entry) for entry in self.registry().get("versions", [])]
+        entries = (entry for file in self.registry_files() for entry in _entries(file.read_json()))
+        by_name = {entry["version"]: entry for entry in entries}
+        return [Version(self.root, entry) for entry in by_name.values()]
+
+    def recent_versions(self) -> list[Version]:
+        """The versions that no page holds yet: the last `PAGE_ENTRIES` at least, or all."""
+        return [Version(self.root, entry) for entry in _entries(self.registry())]
 
     def latest_name(self) -> str | None:
         registry = self.registry()
@@ -81,22 +97,24 @@ class Dataset:
     def version(self, name: str | None = None) -> Version:
         """The version of that name, by default the latest."""
         name = name or self.latest_name()
-        for version in self.versions():
-            if version.name == name:
-                return version
+        for versions in (self.recent_versions, self.versions):
+            for version in versions():
+                if version.name == name:
+                    return version
         raise InputError(f"{self.root} has no published version {name or ''}".rstrip())
 
-    def read_all(self, schema: str, output: str = MAIN_OUTPUT) -> DataFrame:
-        """One output of every version in a single scan, for datasets that grow by versions."""
-        folders = [version.folder / version.entry["outputs"][output] for version in self.versions()]
+    def read_all(
+        self, schema: str, output: str = MAIN_OUTPUT, versions: Iterable[Version] | None = None
+    ) -> DataFrame:
+        """One output of all or the given versions in one scan, for datasets that grow by them."""
+        chosen = self.versions() if versions is None else versions
+        folders = [version.folder / version.entry["outputs"][output] for version in chosen]
         if not folders:
             return no_rows(self.root.spark, schema)
         return self.root.spark.read.schema(schema).parquet(*map(str, folders))
 
     def next_name(self) -> str:
-        names = [version.name for version in self.versions()]
-        numbers = [int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)]
-        return f"v{max(numbers, default=0) + 1:04d}"
+        return f"v{_highest_number(self.registry()) + 1:04d}"
 
     def draft(self, name: str | None = None) -> Draft:
         return Draft(self, name or self.next_name())
@@ -114,9 +132,15 @@ class Dataset:
     ) -> None:
         """Add entries, replacing any of the same name; the last one becomes the latest."""
         names = {entry["version"] for entry in entries}
-        kept = [version.entry for version in self.versions() if version.name not in names]
+        registry = self.registry()
+        recent = [entry for entry in _entries(registry) if entry["version"] not in names] + entries
+        state["highest_number"] = _highest_number(registry | {"versions": recent})
+        pages = registry.get("pages", 0)
+        while len(recent) >= 2 * PAGE_ENTRIES:
+            self._page(pages).write_json({"versions": recent[:PAGE_ENTRIES]})
+            pages, recent = pages + 1, recent[PAGE_ENTRIES:]
         (self.root / "latest" / "manifest.json").write_json(latest_manifest)
-        self.update_registry(latest=entries[-1]["version"], versions=kept + entries, **state)
+        self.update_registry(latest=entries[-1]["version"], versions=recent, pages=pages, **state)
 
     def update_registry(self, **changes: Any) -> None:
         """Set top-level keys of the registry, where a writer also keeps its cursor."""
@@ -125,6 +149,9 @@ class Dataset:
             registry["latest"] = registry.pop("latest_version")
         (self.root / "registry" / _REGISTRY_FILES[0]).write_json({**registry, **changes})
 
+    def _page(self, number: int) -> Location:
+        return self.root / "registry" / "pages" / f"{number:06d}.json"
+
 
 class Draft:
     """A version that is being written. Nobody can find it before `commit`."""
@@ -242,6 +269,16 @@ class Draft:
         }
 
 
+def _entries(registry: dict[str, Any]) -> list[dict[str, Any]]:
+    return registry.get("versions", [])
+
+
+def _highest_number(registry: dict[str, Any]) -> int:
+    names = (entry["version"] for entry in _entries(registry))
+    numbers = [int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)]
+    return max([registry.get("highest_number", 0), *numbers])
+
+
 def _read_output(version_folder: Location, output: dict[str, Any]) -> DataFrame:
     reader = version_folder.spark.read.format(output["format"]).schema(output["schema"])
     return reader.load(str(version_folder / output["folder"]))

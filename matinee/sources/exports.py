@@ -52,6 +52,8 @@ class Exports:
     def __init__(self, root: Location) -> None:
         self.root = root
         self.versions = root / "versions"
+        # The names that the last writer was about to move into place.
+        self._announced = root / "registry" / "announced.json"
 
     def names(self, after: datetime | None = None, until: datetime | None = None) -> list[str]:
         """The versions later than `after` and not later than `until`, oldest first."""
@@ -63,17 +65,17 @@ class Exports:
         ]
 
     def last_manifest(self) -> dict[str, Any]:
-        names = self.names()
-        return self._manifest(names[-1]) if names else {}
+        *_, last = Dataset(self.root).latest_name(), *self._unregistered()
+        return self._manifest(last) if last else {}
 
     def contents(self) -> DataFrame:
         """The registry as a table: each `version`, with `rows` and `last_id` of its `logs`."""
         entry = "version string, logs map<string, struct<rows: bigint, last_id: bigint>>"
-        registry = self.root / "registry" / "version.json"
-        if not registry.exists():
+        files = [str(file) for file in Dataset(self.root).registry_files()]
+        if not files:
             return no_rows(self.root.spark, entry)
         reader = self.root.spark.read.schema(f"versions array<struct<{entry}>>")
-        return reader.json(str(registry), multiLine=True).select(F.inline("versions"))
+        return reader.json(files, multiLine=True).select(F.inline("versions"))
 
     def read(self, log: str, names: Iterable[str] | None = None) -> DataFrame:
         """One log's rows in the named versions, by default all, each with its `export_time`."""
@@ -112,6 +114,7 @@ class Exports:
             manifests = self._manifests(staged, details)
             concurrently(self.root.spark, [partial(_assemble, staging, m) for m in manifests])
             self.versions.make_folder()
+            self._announced.write_json(self._unregistered() + [m["version"] for m in manifests])
             for manifest in manifests:
                 (staging / manifest["version"]).move_to(self.versions / manifest["version"])
         finally:
@@ -121,9 +124,7 @@ class Exports:
     def register(self, new_manifests: Iterable[dict[str, Any]] = ()) -> None:
         """Enter every version that the registry lacks, those of a run that was stopped too."""
         known = {manifest["version"]: manifest for manifest in new_manifests}
-        dataset = Dataset(self.root)
-        registered = {version.name for version in dataset.versions()}
-        missing = [name for name in self.names() if name not in registered]
+        missing = self._unregistered()
         manifests = [known.get(name) or self._manifest(name) for name in missing]
         entries = [
             {
@@ -134,7 +135,16 @@ class Exports:
             for name, manifest in zip(missing, manifests)
         ]
         if entries:
-            dataset.register(entries, manifests[-1])
+            Dataset(self.root).register(entries, manifests[-1])
+
+    def _unregistered(self) -> list[str]:
+        """The versions after the registry's latest, found without a listing if it can be helped."""
+        after = export_time(Dataset(self.root).latest_name() or "")
+        announced = self._announced.read_json()
+        if announced is None:
+            return self.names(after)
+        later = (name for name in announced if after is None or export_time(name) > after)
+        return [name for name in later if (self.versions / name).exists()]
 
     def _manifests(self, staged: Mapping[str, list], details: Mapping) -> list[dict[str, Any]]:
         by_version = defaultdict(dict)
@@ -177,7 +187,9 @@ def _stage(rows: DataFrame, log: str, folder: Location) -> list:
     if "metadata_json" in ranged.columns:
         ranged = ranged.withColumn("metadata_json", with_sorted_keys(F.col("metadata_json")))
     ranged.write.parquet(str(folder), partitionBy="export_version", compression="zstd")
-    return rows.groupBy("export_version").agg(F.count("*"), F.max(serial_id)).collect()
+    reader = folder.spark.read.schema(f"{serial_id} bigint, export_version string")
+    staged = reader.parquet(str(folder))
+    return staged.groupBy("export_version").agg(F.count("*"), F.max(serial_id)).collect()
 
 
 def _assemble(staging: Location, manifest: dict[str, Any]) -> None:

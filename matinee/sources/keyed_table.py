@@ -3,6 +3,9 @@
 Plain Parquet cannot be merged into. So an update writes only its changed rows, to a new folder, and
 then replaces `table.json`, the list of current folders; a reader takes each key's newest row. An
 update costs as much as it changes, and one that fails leaves the earlier table as it was.
+
+A writer removes the folders that it wrote itself once they are out of use. Those that an earlier
+run left are listed under `retired` in `table.json`, for whoever expires old data.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ordering import top_per_key
+from matinee.operators.skew import lookup
 from matinee.schemas import schema_text
 from matinee.sources.files import Location, OwnFolder
 from matinee.sources.scratch import observe
@@ -45,6 +49,19 @@ class KeyedTable:
         state = self._state()
         return self._newest_rows(state["folders"], state["schema"])
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in `rows`. The others are dropped before the merge."""
+        state = self._state()
+        if not state["folders"]:
+            return no_rows(self.root.spark, state["schema"])
+        parts = self._parts(state["folders"], state["schema"])
+        wanted = lookup(_aged(parts), rows.select(self.keys).distinct(), self.keys, "left_semi")
+        return top_per_key(wanted, self.keys, ["_age"], 1, "_rank").select(parts[0].columns)
+
+    def retired_folders(self) -> list[str]:
+        """The names of the folders that are no longer part of the table, and may still exist."""
+        return self._state().get("retired", [])
+
     def upsert(self, changes: DataFrame, position: int) -> bool:
         """Insert or replace rows by key. At a position already reached, only returns False."""
         if self.has_reached(position):
@@ -78,24 +95,36 @@ class KeyedTable:
         return [*kept, self._write(self._newest_rows(folders[len(kept) :], schema), name)]
 
     def _commit(self, folders: list[dict], like: DataFrame, position: int | None) -> None:
-        state = {"position": position, "schema": schema_text(like), "folders": folders}
-        (self.root / "table.json").write_json(state)
+        before, current = self._state(), {folder["name"] for folder in folders}
         # Folders that this writer made and no longer needs stay until the next ones are retired,
         # which gives readers time to finish.
-        if unused := self._written.keys() - {folder["name"] for folder in folders}:
-            for folder in self._retired:
-                folder.remove()
+        unused = self._written.keys() - current
+        expired = self._retired if unused else []
+        for folder in expired:
+            folder.remove()
+        known = {*before.get("retired", []), *(f["name"] for f in before["folders"]), *unused}
+        retired = sorted(known - current - {folder.name for folder in expired})
+        state = {"position": position, "schema": schema_text(like), "folders": folders}
+        (self.root / "table.json").write_json(state | {"retired": retired})
+        if unused:
             self._retired = [self._written.pop(name) for name in unused]
 
     def _newest_rows(self, folders: list[dict], schema: str) -> DataFrame:
-        spark = self.root.spark
         if not folders:
-            return no_rows(spark, schema)
-        paths = [str(self.root / folder["name"]) for folder in folders]
-        oldest, *newer = (spark.read.schema(schema).parquet(path) for path in paths)
+            return no_rows(self.root.spark, schema)
+        oldest, *newer = self._parts(folders, schema)
         if not newer:
             return oldest
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(newer))]
-        changes = reduce(DataFrame.unionByName, aged)
+        changes = _aged(newer)
         newest = top_per_key(changes, self.keys, ["_age"], 1, "_rank").select(oldest.columns)
         return newest.unionByName(oldest.join(changes, self.keys, "left_anti"))
+
+    def _parts(self, folders: list[dict], schema: str) -> list[DataFrame]:
+        paths = [str(self.root / folder["name"]) for folder in folders]
+        return [self.root.spark.read.schema(schema).parquet(path) for path in paths]
+
+
+def _aged(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all parts, with `_age` 0 for those of the last."""
+    aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(parts))]
+    return reduce(DataFrame.unionByName, aged)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from matinee import schemas
 from matinee.errors import InputError, require_columns
@@ -50,14 +51,10 @@ class Tables:
         """Several tables; fails before reading any if some are missing."""
         return concurrently(self.spark, [partial(self.read, name) for name in self.paths(*names)])
 
-    def stream(self, name: str) -> DataFrame:
-        """A Parquet table as a stream of the files that it has and that are added to it.
-
-        A backlog is taken a gigabyte per core at a time, so that a stop loses little work.
-        """
+    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
+        """A Parquet table as a stream of the files that it has and that are added to it."""
         table = Location(self.spark, self.paths(name)[name])
-        reader = self.spark.readStream.schema(schemas.ddl(name))
-        reader = reader.option("maxBytesPerTrigger", core_count(self.spark) * 2**30)
+        reader = stream_reader(self.spark, name, whole_backlog)
         # The file source wants a folder or a pattern, so a lone file is given as a pattern.
         source = table if table.is_folder() else self.folder / f"{{{table.name}}}"
         return reader.parquet(str(source))
@@ -69,6 +66,16 @@ class Tables:
         return next((str(path) for path in candidates if path.exists()), None)
 
 
+def stream_reader(spark: SparkSession, table: str, whole_backlog: bool = False) -> DataStreamReader:
+    """A reader that takes a backlog a gigabyte per core at a time, so that a stop loses little.
+
+    With `whole_backlog` it is one batch, for rows that must be put in order across files.
+    """
+    reader = spark.readStream.schema(schemas.ddl(table))
+    batch_bytes = core_count(spark) * 2**30
+    return reader if whole_backlog else reader.option("maxBytesPerTrigger", batch_bytes)
+
+
 def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """All Parquet files at or below `path`, which must have the `required` columns."""
     if not Location(spark, path).exists():

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.sources.datasets import Dataset
+from matinee.functions.times import snapshot_name
+from matinee.sources.datasets import Dataset, Draft, Version
 from matinee.sources.files import Location, utc_now
 from matinee.sources.keyed_table import KeyedTable
 
@@ -29,16 +31,21 @@ class UserVectorStore:
         return self.pointers.position()
 
     def all_snapshots(self) -> DataFrame:
-        """Every vector ever published, in the form that the snapshot operators read."""
-        return self.snapshots.read_all(_SNAPSHOT)
+        """Every vector since the last backfill, in the form that the snapshot operators read."""
+        return self.snapshots.read_all(_SNAPSHOT, versions=self._series())
 
     def lineage(self) -> DataFrame:
-        return self.snapshots.read_all(_LINEAGE, "lineage")
+        return self.snapshots.read_all(_LINEAGE, "lineage", self._series())
 
     def current(self) -> DataFrame:
-        """Each user's vector, from the snapshot that their pointer names."""
-        keys = ["user_id", "snapshot_id"]
-        return self.all_snapshots().join(self.pointers.read(), keys, "left_semi")
+        """Each user's vector, from the snapshot that their pointer names. No other is opened."""
+        pointers = self.pointers.read()
+        cursors = pointers.select(F.col("snapshot_id").cast("string")).distinct().collect()
+        # An entry that does not give its cursor may hold any.
+        named = {None, *(cursor for (cursor,) in cursors)}
+        live = [v for v in self._series() if v.entry["source_version"] in named]
+        rows = self.snapshots.read_all(_SNAPSHOT, versions=live)
+        return rows.join(pointers, ["user_id", "snapshot_id"], "left_semi")
 
     def adopt(self, current: DataFrame, cursor: int) -> None:
         """Start from the `embedding` and `embedding_version` per user that were kept elsewhere."""
@@ -56,33 +63,59 @@ class UserVectorStore:
         """
         if self.pointers.has_reached(cursor):
             return
-        pointers = self.pointers.read()
         if vectors.isEmpty():
-            self.pointers.upsert(pointers.limit(0), cursor)
+            self.pointers.upsert(self.pointers.read().limit(0), cursor)
             return
         minute = time.astimezone(timezone.utc).strftime(NAME_FORMAT)
+        pointers = self.pointers.read_for(vectors)
         previous = pointers.select("user_id", F.col("embedding_version").alias("previous_version"))
         versioned = vectors.withColumn("embedding_version", F.lit(minute))
         self._write(versioned.join(previous, "user_id", "left"), minute, cursor)
 
+    def backfill(self, history: DataFrame, cursor: int) -> None:
+        """Start anew from all past vectors, each with its `refresh_time` and the one before it.
+
+        A user's last vector gets `cursor` as its id, and the earlier ones count down from there.
+        """
+        newest_first = Window.partitionBy("user_id").orderBy(F.desc("refresh_time"))
+        columns = {
+            "snapshot_id": F.lit(cursor).cast("bigint") + 1 - F.row_number().over(newest_first),
+            "embedding_version": snapshot_name(F.col("refresh_time")),
+            "previous_version": snapshot_name(F.col("previous_refresh_time")),
+            "created_at": F.col("refresh_time"),
+        }
+        draft = self.snapshots.draft(f"backfill_{utc_now():%Y%m%d%H%M%S%f}")
+        pointers = self._commit(draft, history.withColumns(columns), cursor, first=draft.name)
+        self.pointers.replace(pointers.where(F.col("snapshot_id") == cursor), cursor)
+
     def _write(self, rows: DataFrame, name: str, cursor: int) -> None:
         draft = self.snapshots.draft(self._folder_name(name, cursor))
         stamped = rows.withColumns(
             {"snapshot_id": F.lit(cursor).cast("bigint"), "created_at": F.lit(utc_now())}
         )
-        written = draft.write(stamped.select(_names(_SNAPSHOT)), previous=F.max("previous_version"))
+        self.pointers.upsert(self._commit(draft, stamped, cursor), cursor)
+
+    def _commit(self, draft: Draft, rows: DataFrame, cursor: int, **state: str) -> DataFrame:
+        """Publish a snapshot with its lineage; returns a pointer to each of its rows."""
+        written = draft.write(rows.select(_names(_SNAPSHOT)), previous=F.max("previous_version"))
         draft.write(draft.read().select(_names(_LINEAGE)), "lineage")
-        state = {"previous": written["previous"], "cursor": cursor}
-        draft.commit(inputs=state, counts={"users": written["rows"]}, state=state)
-        self.pointers.upsert(draft.read().select(_names(_POINTER)), cursor)
+        state |= {"previous": written["previous"], "cursor": cursor}
+        counts = {"users": written["rows"]}
+        draft.commit(inputs=state, counts=counts, source_version=str(cursor), state=state)
+        return draft.read().select(_names(_POINTER))
+
+    def _series(self) -> list[Version]:
+        """The versions from the last backfill on; those before it came from other movie vectors."""
+        first = self.snapshots.registry().get("first")
+        return list(dropwhile(lambda v: first and v.name != first, self.snapshots.versions()))
 
     def _folder_name(self, name: str, cursor: int) -> str:
         """A repeated attempt replaces its own snapshot; another one in the same minute does not."""
         registry = self.snapshots.registry()
         if registry.get("cursor") == cursor:
             return registry["latest"]
-        taken = {version.name for version in self.snapshots.versions()}
-        return f"{name}_upto_{cursor}" if name in taken else name
+        is_taken = (self.snapshots.draft(name).folder / "manifest.json").exists()
+        return f"{name}_upto_{cursor}" if is_taken else name
 
 
 def _names(schema: str) -> list[str]:

@@ -35,7 +35,7 @@ def candidate_lists(
     table = KeyedTable(folder / "table", ["user_id"], _LISTS)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        used = table.read().select("user_id", F.col("snapshot_id").alias("used_id"))
+        used = table.read_for(batch).select("user_id", F.col("snapshot_id").alias("used_id"))
         is_newer = F.col("used_id").isNull() | (F.col("snapshot_id") > F.col("used_id"))
         changed = materialize(current_vectors(batch).join(used, "user_id", "left").where(is_newer))
         entries = F.sort_array(F.collect_list(F.struct("rank_position", "movie_id", "score")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators import activity
 from matinee.plans.workspace import Workspace
 from matinee.schemas import schema_text
+from matinee.sources.datasets import Dataset
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize_measured
 from matinee.streaming.runner import Consumer, each_batch
@@ -22,27 +23,30 @@ def session_conflicts(auth: DataFrame, watch_log: DataFrame, out: Workspace) ->
     """Keep a table of the logins and watches whose session another user claimed first.
 
     One log can lag behind the other, so a later batch may bring an earlier claim. The session then
-    changes hands, and its stored claims are judged again; that is why they are kept.
+    changes hands, and its stored claims are judged again; that is why they are kept. They
+    are only appended to, and not read otherwise.
     """
     folder = out.consumers / "session_conflicts"
     stream = activity.session_claims(activity.activity(auth, watch_log))
-    event_keys = ["log_name", "log_event_id"]
-    claims = KeyedTable(folder / "claims", event_keys, schema_text(stream))
+    claims = Dataset(folder / "claims")
     owner_schema = schema_text(activity.first_claims(stream))
     owners = KeyedTable(folder / "owners", ["session_id"], owner_schema)
-    verdicts = KeyedTable(folder / "flagged", event_keys, _VERDICTS)
+    verdicts = KeyedTable(folder / "flagged", ["log_name", "log_event_id"], _VERDICTS)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         settled, counts = materialize_measured(
-            _settle(activity.first_claims(batch), owners.read()), moved=F.count_if("changed_hands")
+            _settle(activity.first_claims(batch), owners.read_for(batch)),
+            moved=F.count_if("changed_hands"),
         )
         judged = activity.judge_claims(batch, settled).where("is_conflict")
         if counts["moved"]:
-            revised = activity.judge_claims(claims.read(), settled.where("changed_hands"))
+            stored = claims.read_all(schema_text(stream))
+            revised = activity.judge_claims(stored, settled.where("changed_hands"))
             judged = judged.unionByName(revised)
         # Each write depends only on tables written after it, so a batch can be resumed anywhere.
         verdicts.upsert(judged, batch_id)
-        claims.upsert(batch, batch_id)
+        if claims.latest_name() != (name := f"batch-{batch_id:08d}"):
+            claims.publish(batch, name)
         owners.upsert(settled.drop("changed_hands"), batch_id)
 
     def flagged() -> DataFrame:

@@ -40,7 +40,7 @@ def user_vectors(
         if histories.has_reached(batch_id):
             return
         now = clock()
-        known = histories.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        known = histories.read_for(batch)
         seen = batch.unionByName(known.select("user_id", F.inline("watches")))
         history = materialize(recent_history(seen, now, settings))
         store.publish(materialize(online_user_vectors(history, movies, settings)), now, batch_id)

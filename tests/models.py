@@ -102,8 +102,8 @@ def audit(requests: dict[int, str | None]) -> list[tuple]:
     return [(i, status, *_counts(events, status == "accepted")) for i, status, events in examined]
 
 
-def transactions(requests: dict[int, str | None]) -> list[tuple]:
-    owners, rows = {}, []
+def transactions(requests: dict[int, str | None], known_owners=()) -> list[tuple]:
+    owners, rows = dict(known_owners), []
     for request_id, body in sorted(requests.items()):
         (outcome, events), failed_at = examine(body), None
         if outcome == "accepted":

@@ -158,6 +158,20 @@ def test_a_refresh_publishes_only_affected_users_and_only_once(spark, out):
     assert len(store.snapshots.versions()) == 2 and store.cursor() == 5
 
 
+def test_a_backfill_supersedes_earlier_snapshots_and_refreshes_go_on_from_it(spark, out):
+    store, movies = out.user_vectors, movie_vectors(spark, {1: [0, 1]})
+    jobs.adopt_snapshots(table(spark, "user_snapshots", [snapshot(1, 7, 0)]), out)
+    jobs.backfill_user_vectors(watch_log(spark, 0, 5), movies, out)
+    loaded = snapshots.load_snapshots(store.all_snapshots())
+    assert tuples(loaded, "user_id", "version_time") == [(1, at(1)), (1, at(6))]
+    assert tuples(store.current(), "user_id", "source_event_count") == [(1, 2)]
+
+    jobs.refresh_user_vectors(watch_log(spark, 0, 5, 9), movies, out, at(10))
+    current = store.current()
+    assert tuples(current, "previous_version", "source_event_count") == [("2025-04-01-10-06", 3)]
+    assert not any("/backfill_" in file for file in current.inputFiles())
+
+
 def test_reading_past_a_cursor_and_recent_history(spark):
     log = watch_log(spark, -61, -60, 5, 5)
     assert tuples(watches.events_after(log, 1, limit=2), "event_id") == [(2,), (3,)]

@@ -181,6 +181,15 @@ def test_cosine(spark, size, dimension):
     assert found == [pytest.approx(size**-0.5), None, None, None]
 
 
+@pytest.mark.parametrize("dimension", [None, 2, 3])
+def test_cosine_at_extreme_magnitudes_and_unusual_sizes(spark, dimension):
+    scales = (1.0, 1e200, 1e-200, 1e-160, 1e308)
+    pairs = [([a, a], [b, 0.0]) for a in scales for b in scales]
+    df = spark.createDataFrame(pairs, "a array<double>, b array<double>")
+    found = [row[0] for row in df.select(vectors.cosine("a", "b", dimension)).collect()]
+    assert found == pytest.approx([0.5**0.5] * len(pairs), rel=1e-12)
+
+
 @pytest.mark.parametrize("digest, expected", [("blake2b", 0.809526607), ("md5", 0.786790607)])
 def test_rating_labels(spark, digest, expected):
     rows = [(1, 2, 4.0), (1, 2, None), (None, 2, 4.0)]

@@ -2,6 +2,7 @@
 
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -93,6 +94,24 @@ def test_a_long_chain_of_failures_is_settled(spark, out, monkeypatch):
     assert [row[1] for row in outcomes] == ["committed", "session_conflict"] * 150
 
 
+def test_many_chains_around_a_hot_session_need_no_more_passes_than_one(spark, out, monkeypatch):
+    monkeypatch.setattr(transactions, "PASSES_BEFORE_REPLAY", 1)
+    monkeypatch.setattr(transactions, "REPLAY_ROWS", 30)
+    judge = Mock(wraps=transactions._judge)
+    monkeypatch.setattr(transactions, "_judge", judge)
+
+    def passes(chains):
+        judge.reset_mock()
+        hot = sent("watch", 0, "hot")
+        ids = (100 * chain + link for chain in range(chains) for link in range(20))
+        bodies = {i: body(sent("login", i, f"{i}"), sent("watch", i, f"{i + 1}"), hot) for i in ids}
+        outcomes = jobs.ingest_transactions(requests(spark, bodies), out).read()
+        assert tuples(outcomes) == models.transactions(bodies)
+        return judge.call_count
+
+    assert passes(10) == passes(1)
+
+
 @pytest.mark.parametrize("passes_before_replay", [1, 100])
 def test_tangled_requests_match_a_sequential_replay(spark, out, monkeypatch, passes_before_replay):
     monkeypatch.setattr(transactions, "PASSES_BEFORE_REPLAY", passes_before_replay)
@@ -118,8 +137,8 @@ def test_upserting_users_is_repeatable_and_survives_a_failure(spark, out):
     with failing_once(KeyedTable, "_commit"):
         jobs.upsert_users(events, out)
     assert tuples(out.users.read()) == before
-    for applied in (events.where("request_id = 1"), events, events):
-        jobs.upsert_users(applied, out)
+    applied = (events.where("request_id = 1"), events, events)
+    assert [jobs.upsert_users(some, out) for some in applied] == [0, 1, 3]
     assert tuples(out.users.read().drop("status")) == [
         (1, 1, 1, at(50), at(50), at(0), "updated"),
         (2, 1, 0, at(0), at(0), at(0), "unchanged"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError
-from matinee.sources import keyed_table
+from matinee.sources import datasets, keyed_table
 from matinee.sources.database import read_log_after
 from matinee.sources.datasets import Dataset
 from matinee.sources.files import Location
@@ -52,6 +52,17 @@ def test_publishing_a_name_again_replaces_its_entry(spark, root):
     assert being_read.count() == 3 and dataset.next_name() == "v0008"
 
 
+def test_a_commit_rewrites_only_the_recent_entries(root, monkeypatch):
+    monkeypatch.setattr(datasets, "PAGE_ENTRIES", 2)
+    dataset, names = Dataset(root), ["v0007", *"abcdefgh"]
+    for name in names:
+        dataset.draft(name).commit(row_count=1)
+    dataset.draft("a").commit(row_count=2)
+    assert len(dataset.registry()["versions"]) < 4 and dataset.next_name() == "v0008"
+    assert [version.name for version in dataset.versions()] == names
+    assert [dataset.version(name).entry["row_count"] for name in "ab"] == [2, 1]
+
+
 def test_a_failed_write_leaves_the_latest_version(spark, root, failing):
     dataset = Dataset(root)
     dataset.publish(spark.range(3))
@@ -119,6 +130,16 @@ def test_keyed_table_through_replays_and_merges(spark, root, monkeypatch):
         expected.update(dict.fromkeys(keys, position))
         assert tuples(KeyedTable(root, ["key"]).read()) == sorted(expected.items())
     assert not (root / "changes-1").exists()
+    some = stored.read_for(spark.range(3).selectExpr("id * 50 AS key"))
+    assert tuples(some) == [(0, 6), (50, 5)]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_folders_of_earlier_writers_are_listed_once_they_are_out_of_use(spark, root):
+    for position in range(3):
+        KeyedTable(root, ["id"]).replace(spark.range(1), position)
+    assert KeyedTable(root, ["id"]).retired_folders() == ["all-0", "all-1"]
 
 
 def test_a_failed_upsert_leaves_the_table(spark, root, failing):

@@ -10,8 +10,10 @@ from matinee.operators.search import nearest_exact
 from matinee.plans.events import export_events
 from matinee.schemas import LOG_IDS
 from matinee.settings import OnlineSettings
+from matinee.sources.datasets import Dataset
+from matinee.sources.event_logs import QUARANTINE
 from matinee.sources.exports import Exports
-from matinee.sources.files import OwnFolder
+from matinee.sources.files import Location, OwnFolder
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.tables import Tables
 from matinee.streaming import ingest, state
@@ -99,7 +101,7 @@ def test_state_consumers(inbox, whole, out, consumer):
 
 
 @pytest.mark.parametrize(
-    "stop", [(KeyedTable, "upsert", 2), (KeyedTable, "upsert", 3), AFTER_THE_WRITES]
+    "stop", [(Dataset, "register"), (KeyedTable, "upsert", 2), AFTER_THE_WRITES]
 )
 def test_conflicts_are_revised_when_an_earlier_claim_arrives(inbox, whole, out, stop):
     result = replay(inbox, BOTH, lambda *logs: session_conflicts(*logs, out), stop)
@@ -170,18 +172,42 @@ def test_samples_follow_the_exports(whole, out):
 
 def test_ingested_requests_feed_the_consumers(spark, inbox, out):
     good = body(sent("login"), sent("watch"), sent("watch"))
-    for bodies in ({1: good, 2: body(sent("login"), sent("watch", user=None)), 3: None}, {4: good}):
-        deliver(inbox, "ingest_requests", requests(spark, bodies))
-        with Running([ingest.ingest_requests(inbox.stream("ingest_requests"), out)]) as running:
-            running.wait()
-        written = ingest.rows_written(running.queries["ingest"])
-        assert written == {"auth": 1, "watch": 2, "rejected": int(2 in bodies)}
-        users = state.users(*(ingest.log_stream(out, log) for log in LOG_IDS), out).catch_up()
+    bad = body(sent("login"), sent("watch", user=None))
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": 1}):
+        for runs, bodies in enumerate(({1: good, 2: bad, 3: None}, {2**63 - 1: good}), start=1):
+            deliver(inbox, "ingest_requests", requests(spark, bodies))
+            run([ingest.ingest_requests(inbox.stream("ingest_requests"), out)])
+            written = ingest.report_rows_written(out)
+            assert written == {"auth": runs, "watch": 2 * runs, "rejected": 1}
+            run([ingest.log_ingested(out)])
+            users = state.users(*map(out.logs.stream, LOG_IDS), out).catch_up()
     assert tuples(users, "login_count", "watch_count") == [(2, 4)]
+    assert tuples(out.logs.read("user_events"), "event_id") == [(1,), (2,), (3,), (4,)]
     quarantined = tuples(ingest.quarantined_requests(out), "request_id", "reason")
     assert quarantined == [(2, "event 2: missing or invalid user_id")]
 
 
+@pytest.mark.parametrize("stop", [(Location, "move_to"), (KeyedTable, "upsert")])
+def test_committed_requests_are_logged_once_and_own_their_sessions(spark, inbox, out, stop):
+    def commit():
+        run([ingest.commit_requests(inbox.stream("ingest_requests"), out)])
+
+    batches = [
+        {1: body(sent("login", 1, "a"), sent("watch", 1, "a")), 2: "[]"},
+        {3: body(sent("watch", 2, "a")), 4: body(sent("logout", 2, "a"), sent("watch", 2, "b"))},
+    ]
+    out.logs.start()
+    deliver(inbox, "ingest_requests", requests(spark, batches[0]))
+    with failing_once(*stop):
+        commit()
+    deliver(inbox, "ingest_requests", requests(spark, batches[1]))
+    commit()
+    assert out.logs.rows_written() == {"auth_events": 2, "user_events": 2, QUARANTINE: 2}
+    assert tuples(out.logs.read("user_events"), "event_id", "session_id") == [(1, "a"), (2, "b")]
+    failed = tuples(out.logs.appended(QUARANTINE), "request_id", "outcome")
+    assert failed == [(2, "rejected"), (3, "session_conflict")]
+
+
 def test_one_failure_stops_no_other_consumer(inbox, out):
     def fail(batch, batch_id):
         raise OSError("disk full")
