@@ -77,14 +77,14 @@ def _ingredients() -> list[Column]:
     digits = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.regexp_replace(F.base64(F.unhex(digits)), r"[\s=]", "")
     letters = F.regexp_replace(base64, "[+/]", "")
-    prose = F.concat_ws(" ", _several(_SYLLABLES, 3), _several(_WORDS, 2, " "))
+    prose = F.concat_ws(" ", _several(_SYLLABLES, "1|2|3"), _several(_WORDS, "1|2", " "))
     prose = F.concat(prose, _pick(" |. |\n"))
     issued = [
         F.concat(_pick(_ISSUERS), F.left(letters, _number("20|32|36|48"))),
         F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))),
         F.concat(F.lit("eyJ"), F.regexp_replace(letters, "(.{26})(?=.{12})", "$1.")),
     ]
-    named = _several(_WORDS, _number("2|3|4|5|6"), " ")
+    named = _several(_WORDS, "2|3|4|5|6", " ")
     identifiers = [
         F.replace(named, F.lit(" "), _pick("_|-|.|/")),
         F.replace(F.upper(named), F.lit(" "), F.lit("_")),
@@ -97,15 +97,15 @@ def _ingredients() -> list[Column]:
         "other": F.concat(prose, _pick(_OTHER_NAMES), _pick(_ASSIGNMENTS)),
         "anywhere": _pick(_PLAIN_PATHS),
         "hexadecimal": F.left(digits, _number("24|32|40|64")),
-        "opaque": F.left(_either(base64, letters, 1), _number("20|24|32|40|44|64")),
+        "opaque": F.left(_either(base64, letters, salt=1), _number("20|24|32|40|44|64")),
         "uuid": F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "password": F.concat(
-            _either(F.left(letters, _number("7|9|12|15")), F.initcap(_several(_SYLLABLES, 3))),
+            _either(F.left(letters, _number("7|9|12|15")), F.initcap(_several(_SYLLABLES, "3|4"))),
             _pick("1|42|2019|7!|#9|$5"),
         ),
-        "issued": F.array(issued)[_draw(len(issued), "issuer")],
-        "identifier": F.array(identifiers)[_draw(len(identifiers), "style")],
-        "word": _several(_SYLLABLES, _number("3|8|9|10|11|14")),
+        "issued": _either(*issued, salt=2),
+        "identifier": _either(*identifiers, salt=3),
+        "word": _several(_SYLLABLES, "3|8|9|10|11|14"),
         "number": F.left(F.regexp_replace(digits, "[a-f]+", _pick("||-|.")), _number("8|12|20")),
         "block": F.repeat(F.concat(base64, F.lit("\n")), _number("2|6|20")),
     }
@@ -117,23 +117,25 @@ def _key_block(titles: str) -> Column:
     return F.format_string(layout, _pick(titles), "block")
 
 
-def _draw(limit: int, *salt: Column | str | int) -> Column:
-    """A number below `limit` that is fixed by the row and the salt."""
-    return F.pmod(F.xxhash64("id", *map(F.lit, salt)), F.lit(limit)).cast("int")
-
-
-def _pick(choices: str, salt: Column | int = 0) -> Column:
-    return F.split(F.lit(choices), r"\|")[_draw(choices.count("|") + 1, choices, salt)]
+def _pick(choices: str, salt: int = 0) -> Column:
+    return F.expr(_pick_sql(choices, str(salt)))
 
 
 def _number(choices: str) -> Column:
     return _pick(choices).cast("int")
 
 
-def _either(first: Column, second: Column, salt: int = 0) -> Column:
-    return F.when(_draw(2, salt) == 0, first).otherwise(second)
+def _either(*options: Column, salt: int = 0) -> Column:
+    return F.array(*options)[F.expr(f"int(pmod(xxhash64(id, {salt}), {len(options)}))")]
+
+
+def _several(choices: str, counts: str, separator: str = "") -> Column:
+    count = f"int({_pick_sql(counts, '0')})"
+    picks = f"transform(sequence(1, {count}), salt -> {_pick_sql(choices, f'salt, {count}')})"
+    return F.array_join(F.expr(picks), separator)
 
 
-def _several(choices: str, count: Column | int, separator: str = "") -> Column:
-    salts = F.sequence(F.lit(count), 2 * F.lit(count) - 1)
-    return F.array_join(F.transform(salts, lambda salt: _pick(choices, salt)), separator)
+def _pick_sql(choices: str, salt: str) -> str:
+    """The choice that a row's id and the salt decide on."""
+    place = f"pmod(xxhash64(id, {choices!r}, {salt}), {choices.count('|') + 1})"
+    return f"split_part({choices!r}, '|', 1 + int({place}))"

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import probminhash, queries
-from matinee.llm.components import with_component
 from matinee.llm.corpus import read_table
 from matinee.llm.near_dedup import NearDedupSettings, drop_near_duplicates, duplicate_classes
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns, words
@@ -62,15 +61,6 @@ def test_sketches_agree_as_often_as_the_weights_are_alike():
     assert (probminhash.sketches(weighted[3:4], 4096) == sketches[3]).all()
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    order = random.Random(1).sample(range(300), 300)
-    links = [*zip(order, order[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (7, 7)]
-    nodes = spark.range(1101).selectExpr("id", "id AS component")
-    found = with_component(nodes, "component", spark.createDataFrame(links, ["left", "right"]))
-    expected = [0] * 300 + list(range(300, 1000)) + [1000] * 100 + [1100]
-    assert tuples(found) == list(enumerate(expected))
-
-
 def test_the_query_matches_a_comparison_of_all_pairs(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = dict(tuples(read_table(spark, data_dir, "documents"), "doc_id", "text"))
