@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError
+from matinee.llm.columns import packed, unpacked
 from matinee.operators.skew import lookup
 from matinee.session import configure
 
@@ -51,6 +52,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.count() == 0:
         return named
-    rivals = lookup(named, repeated, ["doc_id"], "left_semi")
-    chosen = rivals.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text()).alias("row"))
-    return lookup(named, repeated, ["doc_id"], "left_anti").unionByName(chosen.select("row.*"))
+    rivals = lookup(packed(named, doc_id=F.col("doc_id")), repeated, ["doc_id"], "left_semi")
+    chosen = rivals.groupBy("doc_id").agg(F.max_by("row", whole_text("row.text")).alias("row"))
+    return without_ids(named, repeated).union(unpacked(chosen))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among the distinct `ids`."""
+    return unpacked(lookup(packed(docs, doc_id=F.col("doc_id")), ids, ["doc_id"], "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import probminhash
-from matinee.llm.corpus import one_row_per_id, whole_text
+from matinee.llm.corpus import one_row_per_id, whole_text, without_ids
 from matinee.llm.words import text_slices
 from matinee.operators.components import with_component
 from matinee.operators.skew import lookup, spread
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     """The document with the least id of each of the `duplicate_classes`, with all its columns."""
     docs = one_row_per_id(docs)
     copies = _classes(docs, settings).where(~F.col("is_kept")).select("doc_id")
-    return lookup(docs, copies, ["doc_id"], "left_anti")
+    return without_ids(docs, copies)
 
 
 def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
