@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.binding import let
-from matinee.llm.columns import constant, named_struct, packed, unpacked, with_fields
+from matinee.functions.binding import let, once
+from matinee.llm.columns import constant, named_struct, packed, unpacked
 from matinee.llm.corpus import whole_text
 from matinee.llm.license_templates import default_templates
 from matinee.operators.skew import spread
@@ -28,8 +28,8 @@ def scan_licenses(
     is mostly a small part of a text. So each line, sentence and paragraph is compared, as are the
     whole text and each run of lines that read like some template. A passage takes the template with
     the highest coefficient, if that is at least `min_dice`. Two exact tests save most comparisons:
-    a text must have one of the bigrams without which no template can be matched, and a template
-    must be within the sizes at which the coefficient is still reachable.
+    a text or passage must have one of the bigrams without which no template can be matched, and a
+    template must be within the sizes at which the coefficient is still reachable.
 
     `licenses` has each licence's best passage, with its `dice`, the count of `shared` bigrams and
     its `first_line` and `last_line`, from 0. The greatest `shared` comes first; ties go by `dice`,
@@ -40,21 +40,25 @@ def scan_licenses(
     vocabulary = {bigram for template in known for bigram in template["bigrams"]}
     telling = {bigram for template in known for bigram in _telling(template["bigrams"], min_dice)}
 
-    rows = packed(spread(docs), text=whole_text())
-    rows = with_fields(rows, named_struct(bigrams=let(_words(F.col("text")), _bigrams)))
-    may_match = F.expr(f"exists(bigrams, bigram -> {_is_one_of('bigram', telling)})")
-    lines = F.transform(F.split("text", "\n"), _line)
-    lines = F.filter(lines, lambda line: F.size(line["words"]) > 0)
-    rows = with_fields(rows, named_struct(lines=F.when(may_match, lines))).drop("bigrams")
+    def may_match(bigrams: str) -> str:
+        return f"exists({bigrams}, bigram -> {_is_one_of('bigram', telling)})"
 
+    lines = F.transform(F.split("text", "\n"), _line)
+    worded = F.filter(lines, lambda line: F.size(line["words"]) > 0)
     familiar = f"filter(line.bigrams, bigram -> {_is_one_of('bigram', vocabulary)})"
     flags = F.expr(f"transform(lines, line -> 2 * size({familiar}) >= size(line.bigrams))")
-    passages = let(flags, lambda flags: _passages(F.col("lines"), flags))
+    promising = F.expr(f"filter(passages, passage -> {may_match('passage.bigrams')})")
     table = constant(known, _TEMPLATES)
-    matches = F.transform(passages, lambda passage: _best_match(passage, table, min_dice))
-    found = _best_per_license(F.array_compact(matches))
-    rows = with_fields(rows, named_struct(found=F.coalesce(found, F.array())))
-
+    matches = F.transform(promising, lambda passage: _best_match(passage, table, min_dice))
+    steps = {
+        "bigrams": let(_words(F.col("text")), _bigrams),
+        "lines": F.when(F.expr(may_match("bigrams")), worded),
+        "passages": let(flags, lambda is_familiar: _passages(F.col("lines"), is_familiar)),
+        "found": F.coalesce(_best_per_license(F.array_compact(matches)), F.array()),
+    }
+    rows = packed(spread(docs), text=whole_text())
+    for name, value in steps.items():
+        rows = rows.withColumn(name, once(value))
     best = F.get("found", 0)
     return unpacked(rows, license=best["license"], dice=best["dice"], licenses=F.col("found"))
 

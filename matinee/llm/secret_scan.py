@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError
-from matinee.functions.binding import let
+from matinee.functions.binding import let, once
 from matinee.llm.columns import named_struct, packed, unpacked, with_fields
 from matinee.llm.corpus import whole_text
 from matinee.llm.secret_features import features
@@ -109,7 +109,7 @@ def scan_secrets(
         found = named_struct(value=value, before=before, after=gaps[at + 1], path=F.col("path"))
         return let(found, features)
 
-    rows = with_fields(rows, named_struct(features=F.transform(values, describe)))
+    rows = rows.withColumn("features", once(F.transform(values, describe)))
     steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
     scored = named_struct(scores=forest.scores("features"), stops=let(steps, _running_sums))
     rows = with_fields(rows, scored)
