@@ -16,7 +16,7 @@ from matinee.errors import InputError, ResumeError
 from matinee.operators.candidates import known_users
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.watches import popular_movies
-from matinee.plans import catalog, deliveries, events, models, reports, runs, splits
+from matinee.plans import catalog, events, models, reports, runs, splits
 from matinee.plans.recommendations import (
     publish_candidates,
     publish_similar_movies,
