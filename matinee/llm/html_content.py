@@ -9,7 +9,7 @@ from typing import NamedTuple
 from matinee.llm.html_tokens import FURNITURE
 from matinee.llm.wrappers import REMEMBERED_TEXTS, TEXT, Node, counterparts
 
-# A slot is template if it has shown its few texts this many times each, on a site of as many pages.
+# A slot is template if it has shown its few texts on this many pages each.
 _TEMPLATE_REPEATS = 3
 # Pages that vary in less of their text than this are copies, and say nothing about the template.
 _MIN_VARYING_SHARE = 0.1
@@ -86,8 +86,9 @@ class ArticleReader:
         return not (has_title and 2 * _chars(slot) > self._chars)
 
     def _slots(self, node: Node) -> Iterator[Node]:
+        """The slots that may hold the body of an article."""
         for child in node.children:
-            if not self._is_furniture(child):
+            if not child.label.startswith("h1") and not self._is_furniture(child):
                 yield from [child] if child.label == TEXT else self._slots(child)
 
 
@@ -128,7 +129,7 @@ def _is_prose(part: _Part) -> bool:
 
 def _is_constant(slot: Node) -> bool:
     distinct = len(slot.hashes)
-    return distinct < REMEMBERED_TEXTS and slot.count >= _TEMPLATE_REPEATS * distinct
+    return distinct < REMEMBERED_TEXTS and slot.sightings >= _TEMPLATE_REPEATS * distinct
 
 
 def _chars(slot: Node) -> int:

@@ -33,6 +33,8 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     hashes: Sequence[int] = ()
+    # The places whose text had not occurred earlier on the same page.
+    sightings: int = 0
     text: str = ""
     optional: bool = False
     repeated: bool = False
@@ -58,6 +60,7 @@ def align(samples: Sequence[Node]) -> Node:
     if wrapper.label == TEXT:
         wrapper.chars = sum(sample.chars for sample in samples)
         wrapper.link_chars = sum(sample.link_chars for sample in samples)
+        wrapper.sightings = sum(sample.sightings for sample in samples)
         hashes = {value for sample in samples for value in sample.hashes}
         wrapper.hashes = sorted(hashes)[:REMEMBERED_TEXTS]
         return wrapper

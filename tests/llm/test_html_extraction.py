@@ -25,7 +25,7 @@ MARKED = """<html><head><title>{title}</title><script>if (a<b) x="</p>"</script>
 UNMARKED = """<div class="k1">{menu}</div><div class="zq"><p>{legal}</p><p>{legal}!</p></div>
 <div class="w"><div class="t"><h1>{title}</h1></div><div class="b">{body}
 <div class="u">Sign up for our letter</div></div><div class="x">{noise}</div></div>
-<div class="c">{comments}</div><div class="f">{legal}</div>"""
+<div class="c">{comments}</div><div class="f">(c) {legal}</div>"""
 TABLE = """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}</table><div>{legal}</div>"""
 
 
@@ -86,6 +86,18 @@ def test_stored_and_pruned_wrappers_read_new_pages_and_unknown_hosts(spark):
     assert tuples(extract_articles(later, stored), "page_id", "text") == [(1, first), (2, second)]
 
 
+def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template():
+    copies = [(f"title {number}", "same", "text") for number in range(9)]
+    refrains = [(f"title {number}", *[f"line {number}"] * 9) for number in range(3)]
+    for articles, extra in ((copies, ""), (refrains, "<ul><li>item {}")):
+        pages = [
+            parse_page(f"<h1>{title}</h1><p>{'<p>'.join(body)}{extra.format(title)}")
+            for title, *body in articles
+        ]
+        text = ArticleReader(wrappers.align(pages)).text(pages[0])
+        assert text.startswith("\n\n".join(articles[0]))
+
+
 def test_blocks_are_decoded_and_normalised():
     source = """<ARTICLE><p title="a>b"> x &amp;lt; <b>y</b>z&nbsp;\n &#x1F600;<br>1 < 2
     <!-- <p>no --><ul><li>one<li>two <a href=/>link</a> three</ul><p> <p hidden>no</p>
