@@ -63,6 +63,8 @@ class SplitSettings:
     val: float = 0.1
     test: float = 0.2
     rows_per_file: int = 50_000
+    # A stopped split loses at most about this many rows of its work.
+    rows_per_step: int = 200_000_000
 
     def __post_init__(self) -> None:
         ratios = (self.train, self.val, self.test)

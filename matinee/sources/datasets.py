@@ -183,22 +183,26 @@ class Draft:
         """Write several Parquet outputs in one pass, and return their row counts.
 
         `outputs` maps each value of `column` to the name of the output that takes those rows.
+        Another call adds to the same outputs, and the counts are those of all calls so far.
         """
         counts = {name: F.count_if(F.col(column) == value) for value, name in outputs.items()}
         observed, observation = observe(df, **counts)
         parent = self._save(parquet_writer(observed, rows_per_file).partitionBy(column), "data")
         for value, name in outputs.items():
-            folder = f"{parent}/{column}={value}"
-            if not observation.get[name]:
+            folder, rows = f"{parent}/{column}={value}", observation.get[name]
+            if not rows:
                 (self.folder / folder).make_folder()
-            self._record(name, folder, df.drop(column), observation.get[name])
-        return observation.get
+            if earlier := self.outputs.get(name):
+                parents = earlier["folder"].rpartition("/")[0].strip("{}")
+                folder, rows = f"{{{parents},{parent}}}/{column}={value}", rows + earlier["rows"]
+            self._record(name, folder, df.drop(column), rows)
+        return {name: self.outputs[name]["rows"] for name in outputs.values()}
 
     def read(self, output: str = MAIN_OUTPUT) -> DataFrame:
         return _read_output(self.folder, self.outputs[output])
 
-    def resume(self, run: Mapping[str, Any], restart: bool = False) -> None:
-        """Take over the outputs that a stopped run saved with `save_progress`.
+    def resume(self, run: Mapping[str, Any], restart: bool = False) -> int:
+        """Take over the outputs that a stopped run saved with `save_progress`; returns its steps.
 
         `run` describes all that the outputs depend on. If the stopped run's differs, this fails,
         unless `restart` says to give that run up.
@@ -209,10 +213,13 @@ class Draft:
             if changed:
                 raise ResumeError(f"cannot resume {self.folder}; changed: {', '.join(changed)}")
             self.outputs = stopped["outputs"]
-        self.save_progress(run)
+            return stopped["steps"]
+        self.save_progress(run, 0)
+        return 0
 
-    def save_progress(self, run: Mapping[str, Any]) -> None:
-        (self.folder / "progress.json").write_json({"run": _plain(run), "outputs": self.outputs})
+    def save_progress(self, run: Mapping[str, Any], steps: int) -> None:
+        progress = {"run": _plain(run), "steps": steps, "outputs": self.outputs}
+        (self.folder / "progress.json").write_json(progress)
 
     def commit(
         self,
