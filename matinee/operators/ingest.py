@@ -117,15 +117,16 @@ def accepted_events(examined: DataFrame) -> DataFrame:
 def as_log(events: DataFrame, table: str, last_id: int) -> tuple[DataFrame, int]:
     """Accepted events as the next rows of 'auth_events' or 'user_events', and their last id.
 
-    Ids follow `last_id` without gaps, by request and then by place in it.
+    Ids follow `last_id` without gaps, by `request_id` and `event_position`, which the rows keep.
     """
+    origin = ["request_id", "event_position"]
     own = events.where(F.col("log_name") == LOG_NAMES[table])
-    numbered, count = with_position(own, ["request_id", "event_position"], "place")
+    numbered, count = with_position(own, origin, "place")
     columns = {
         schemas.LOG_IDS[table]: F.col("place") + (last_id + 1),
         "created_at": F.col("received_at"),
     }
-    return numbered.withColumns(columns).select(*schemas.TABLES[table]), last_id + count
+    return numbered.withColumns(columns).select(*schemas.TABLES[table], *origin), last_id + count
 
 
 def constraint_report(examined: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee import schemas
 from matinee.operators import activity, ingest, snapshots, watches
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.schedule import assign_exports, export_schedule
 from matinee.operators.skew import lookup, with_key_in
 from matinee.operators.transactions import committed_events, quarantined, request_outcomes
 from matinee.plans.workspace import Workspace
+from matinee.schemas import LOG_IDS
 from matinee.session import concurrently
 from matinee.settings import OnlineSettings
 from matinee.sources.datasets import MAIN_OUTPUT, Version
@@ -27,14 +27,18 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_transactions(requests: DataFrame, out: Workspace) -> Version:
-    """Publish every request's outcome, the logs of the committed ones, and the failed ones."""
+    """Publish every request's outcome, the logs of the committed ones, and the failed ones.
+
+    This replays a table of requests from no sessions on, and its logs start at id 1.
+    """
     judged = request_outcomes(materialize(ingest.examine_requests(requests)))
-    committed = committed_events(judged)
+    committed = materialize(committed_events(judged))
+    logs = concurrently(out.spark, [partial(ingest.as_log, committed, log, 0) for log in LOG_IDS])
     verdict = ["request_id", "outcome", "failed_position"]
     outputs = {
         MAIN_OUTPUT: judged.select(*verdict, "auth_written", "watch_written"),
         "quarantine": quarantined(judged),
-        **{log: committed.where(F.col("log_name") == n) for log, n in ingest.LOG_NAMES.items()},
+        **{log: rows for log, (rows, _) in zip(LOG_IDS, logs)},
     }
     draft = out.transactions.draft()
     concurrently(out.spark, [partial(draft.write, rows, name) for name, rows in outputs.items()])
@@ -90,7 +94,7 @@ def export_events(logs: Mapping[str, DataFrame], runs: DataFrame, out: Workspace
     def due(log: str, rows: DataFrame) -> DataFrame:
         if cursor := last.get("cursors", {}).get(log):
             is_later = F.col("created_at") > export_time(cursor["version"])
-            rows = rows.where(is_later | (F.col(schemas.LOG_IDS[log]) > cursor["last_id"]))
+            rows = rows.where(is_later | (F.col(LOG_IDS[log]) > cursor["last_id"]))
         return lookup(assign_exports(rows, schedule), schedule, ["export_time"])
 
     placed = concurrently(out.spark, [partial(due, log, rows) for log, rows in logs.items()])

@@ -38,10 +38,23 @@ def test_batch_online_commands(run, out):
     run("similar")
     run("transact")
     assert out.similar_movies.version().entry["row_count"] > 0
-    assert out.transactions.version().manifest["counts"]["user_events"] > 0
+    assert out.logs.rows_written()["user_events"] > 0
     assert out.candidates.version().manifest["counts"]["users"] > 0
 
 
+def test_backfilled_vectors_are_served_from_the_index_and_scored(run, out, tmp_path):
+    (tmp_path / "indexed.toml").write_text("[candidates]\napproximate = true\n")
+    for command in ("backfill", "export", "online"):
+        run(command)
+    run("train", "--online")
+    run("recommend", "--settings", str(tmp_path / "indexed.toml"))
+    run("score")
+    served, ranked = out.candidates.version(), out.ranked_candidates.version()
+    assert served.entry["source_version"] == out.search_index.latest_name() == "v0001"
+    assert ranked.entry["row_count"] == served.entry["row_count"] > 0
+    assert ranked.manifest["parameters"] == {"trained_on": "v0001"}
+
+
 def test_streaming_commands_lead_from_requests_to_a_training_set(run, out):
     run("receive")
     run("consume", "--received", "--conflicts", "--as-of", "2025-04-17")

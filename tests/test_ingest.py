@@ -83,7 +83,8 @@ def test_a_failed_request_leaves_no_session_and_no_event(spark, out):
         (5, "rejected", None),
     ]
     assert tuples(version.read("auth_events"), "user_id") == [(2,), (5,), (6,)]
-    assert tuples(version.read("user_events"), "request_id", "event_position") == [(2, 2)]
+    logged = ("event_id", "created_at", "request_id", "event_position")
+    assert tuples(version.read("user_events"), *logged) == [(1, at(0), 2, 2)]
 
 
 def test_a_long_chain_of_failures_is_settled(spark, out, monkeypatch):
