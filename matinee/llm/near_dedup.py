@@ -31,6 +31,8 @@ class NearDedupSettings:
     band_slots: int = 6
     # One comparison task holds two blocks of texts of about this size.
     block_bytes: int = 2**21
+    # Beyond this many blocks of texts to compare with a group, counting its shingles is cheaper.
+    crowd_blocks: int = 8
 
 
 def duplicate_classes(
@@ -47,6 +49,8 @@ def duplicate_classes(
     3. Where a bucket still holds several classes, the texts outside its largest class are compared
        with all others. Buckets with the same largest class are taken together, so a text is sent
        once and not per band. Tasks compare bounded blocks and return only links that merge classes.
+       A common passage can bring a crowd of unlike texts together; so from a crowd, those texts go
+       first that share too little even with all its other classes taken together.
 
     Words are separated by ASCII white space and keep their case. A text shorter than a shingle
     matches only the same words, and all null, empty and blank texts form one class. Null and
@@ -95,9 +99,9 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     around_firsts = members.select(
         F.col("first").alias("group"), "doc_id", "size", own_class, is_first.alias("is_probe")
     )
-    classes = merged(candidates.select("doc_id", own_class), around_firsts)
+    classes = merged(candidates.select("doc_id", own_class), materialize(around_firsts.distinct()))
     others = lookup(members.where(~is_first), classes, ["doc_id"], "inner", bound)
-    classes = merged(classes, _unsettled(others, bound))
+    classes = merged(classes, _thinned(_unsettled(others, bound), candidates, settings, bound))
 
     originals = distinct.where("is_copied").select("digest", F.col("doc_id").alias("original"))
     rows = lookup(sketched, originals, ["digest"], "left", counted["copied"] * _ROW_BYTES)
@@ -138,21 +142,63 @@ def _unsettled(members: DataFrame, bound: int) -> DataFrame:
     buckets = sizes.groupBy("bucket").agg(largest.alias("group"), F.count("*").alias("n"))
     mixed = buckets.where(F.col("n") > 1).drop("n")
     grouped = lookup(members, mixed, ["bucket"], "inner", bound).drop("bucket", "first")
-    return grouped.withColumn("is_probe", F.col("class_id") != F.col("group"))
+    is_probe = F.col("class_id") != F.col("group")
+    return materialize(grouped.distinct()).withColumn("is_probe", is_probe)
 
 
-def _tiles(groups: DataFrame, settings: NearDedupSettings, bound: int) -> DataFrame:
+def _thinned(
+    groups: DataFrame, texts: DataFrame, settings: NearDedupSettings, bound: int
+) -> DataFrame:
+    """The groups without those texts of a crowd that provably have no link to another class.
+
+    A similarity is at most the part of either text's weight that lies in shared shingles.
+    """
+    loads = groups.where("is_probe").groupBy("group").agg(F.sum(_load()).alias("load"))
+    crowds = loads.where(F.col("load") > settings.crowd_blocks * settings.block_bytes).drop("load")
+    if crowds.count() == 0:
+        return groups
+    crowded, others = (lookup(groups, crowds, ["group"], how, bound) for how in ("semi", "anti"))
+    parts = F.inline(_shingle_parts(F.col("text"), settings))
+    member, key = ["group", "doc_id"], ["group", "shingle"]
+    shingles = materialize(crowded.join(texts, "doc_id").select(*member, "class_id", parts))
+    holders = shingles.groupBy(key).agg((F.min("class_id") < F.max("class_id")).alias("is_shared"))
+    shared = lookup(shingles, holders.where("is_shared"), key).groupBy(member).sum("part")
+    linkable = shared.where(F.col("sum(part)") > settings.threshold - 1e-9)
+    return materialize(crowded.join(linkable, member, "semi").unionByName(others))
+
+
+def _shingle_parts(text: Column, settings: NearDedupSettings) -> Column:
+    def described(shingles: probminhash.Shingles) -> pa.StructArray:
+        columns = [shingles.hashes.view(np.int64), shingles.weights / shingles.weights.sum()]
+        return pa.StructArray.from_arrays(columns, ["shingle", "part"])
+
+    @F.arrow_udf("array<struct<shingle: bigint, part: double>>")
+    def parts(texts: pa.Array) -> pa.Array:
+        rows = list(map(described, _shingles(texts, settings)))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), pa.concat_arrays(rows))
+
+    return parts(text)
+
+
+def _shingles(texts: pa.Array, settings: NearDedupSettings) -> list[probminhash.Shingles]:
+    size = settings.shingle_words
+    return [one for part in text_slices(texts) for one in probminhash.weighted_shingles(part, size)]
+
+
+def _load() -> Column:
+    return F.col("size").cast("bigint") + _TEXT_OVERHEAD
+
+
+def _tiles(rows: DataFrame, settings: NearDedupSettings, bound: int) -> DataFrame:
     """Deal each group into pairs of blocks, so that every two texts to be compared meet in one.
 
     The probes of a group fill its first blocks and the other texts the rest. Each block of probes
     is paired with itself and with every later block. A small group is a single block.
     """
-    rows = materialize(groups.distinct())
     is_probe = F.col("is_probe")
 
     def blocks(chosen: Column) -> Column:
-        load = F.sum(F.when(chosen, F.col("size").cast("bigint") + _TEXT_OVERHEAD).otherwise(0))
-        return F.ceil(load / settings.block_bytes)
+        return F.ceil(F.sum(F.when(chosen, _load()).otherwise(0)) / settings.block_bytes)
 
     counts = rows.groupBy("group").agg(
         blocks(is_probe).alias("probe_blocks"),
@@ -179,11 +225,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, settings: NearDedupSetti
     """Pairs of class ids that hold similar texts; a tile gives fewer pairs than it has texts."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        shingles = [
-            text
-            for part in text_slices(tile["text"])
-            for text in probminhash.weighted_shingles(part, settings.shingle_words)
-        ]
+        shingles = _shingles(tile["text"], settings)
         classes, left, right = (tile[c].to_numpy() for c in ("class_id", "is_left", "is_right"))
         links = _merging_links(shingles, classes.copy(), left, right, settings.threshold)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left", "right"])

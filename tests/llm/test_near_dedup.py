@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm import probminhash, queries
+from matinee.llm import near_dedup, probminhash, queries
 from matinee.llm.corpus import read_table
 from matinee.llm.near_dedup import NearDedupSettings, drop_near_duplicates, duplicate_classes
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns, words
@@ -76,10 +77,21 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, any_limits):
         texts[doc_id] = " ".join(changed)
     expected = classes_of_all_pairs(texts)
     assert 10 < sum(is_kept for *_, is_kept in expected) < 110
-    small_blocks = NearDedupSettings(block_bytes=2**16)
+    small_blocks = NearDedupSettings(block_bytes=2**16, crowd_blocks=2)
     assert tuples(duplicate_classes(documents(spark, texts), small_blocks)) == expected
 
 
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    texts = {doc_id: f"{prose(140, 0)}\n{prose(45, doc_id)}" for doc_id in range(1, 150)}
+    texts |= {200: texts[90] + " more", 201: texts[90] + " more still"}
+    tiles = Mock(wraps=near_dedup._tiles)
+    monkeypatch.setattr(near_dedup, "_tiles", tiles)
+    classes = duplicate_classes(documents(spark, texts), NearDedupSettings(crowd_blocks=0))
+    assert tuples(classes) == classes_of_all_pairs(texts)
+    around_firsts, among_the_rest = (call.args[0].count() for call in tiles.call_args_list)
+    assert around_firsts > len(texts) and among_the_rest == 0
+
+
 def test_odd_rows_have_defined_classes(spark):
     long, twelve = prose(200_000, 1), " ".join("abcdefghijkl")
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "a\nb"), (6, "a b c"), (None, "x")]
