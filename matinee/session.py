@@ -52,8 +52,12 @@ def create_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the jobs. Settings that it already has are kept."""
-    one_machine = {"spark.sql.shuffle.partitions": core_count(spark)} if is_local(spark) else {}
-    for key, value in (_SESSION_DEFAULTS | one_machine).items():
+    one_machine = {
+        "spark.sql.shuffle.partitions": core_count(spark),
+        # A task per folder takes far longer than listing it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
+    }
+    for key, value in (_SESSION_DEFAULTS | (one_machine if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
