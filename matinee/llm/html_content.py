@@ -60,7 +60,9 @@ class ArticleReader:
         in_article = in_article or tag in _ARTICLE_TAGS
         children, weights = [], {}
         for child, known in zip(page.children, counterparts(page, slot)):
-            if not self._is_furniture(known):
+            # Other pages may fill a slot with links where this one has prose.
+            is_prose = child.label == TEXT and not self._is_furniture(child)
+            if is_prose or not self._is_furniture(known):
                 children.append(self._part(child, known, in_article))
             elif in_article and "header" in child.label:
                 children += _titles(self._part(child, known, in_article))

@@ -98,6 +98,12 @@ def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template():
         assert text.startswith("\n\n".join(articles[0]))
 
 
+def test_prose_stays_in_a_slot_that_other_pages_fill_with_links():
+    listings = [f"<p><a href=/>{sentence(40, seed)}</a>" for seed in range(5)]
+    pages = list(map(parse_page, ["<p>an article", *listings]))
+    assert list(map(ArticleReader(wrappers.align(pages)).text, pages[:2])) == ["an article", ""]
+
+
 def test_blocks_are_decoded_and_normalised():
     source = """<ARTICLE><p title="a>b"> x &amp;lt; <b>y</b>z&nbsp;\n &#x1F600;<br>1 < 2
     <!-- <p>no --><ul><li>one<li>two <a href=/>link</a> three</ul><p> <p hidden>no</p>
