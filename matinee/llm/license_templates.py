@@ -117,9 +117,24 @@ License, or (at your option) any later version.
 """
 _GNU_KINDS = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
 
+# The titles above the full texts of the long licences.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 
 def default_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one of its wordings: full texts, file headers, notices and tags."""
+    """Pairs of a licence and one of its wordings: texts, file headers, titles, notices and tags."""
     names = _NAMES | {
         f"CC-{code}-4.0": [f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"]
         for code, name in _CC_TERMS.items()
@@ -133,6 +148,7 @@ def default_templates() -> list[tuple[str, str]]:
         ("MPL-2.0", _MPL_HEADER),
         ("Unlicense", "This is free and unencumbered software released into the public domain."),
         ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        *_TITLES.items(),
     ]
     for license_id, spellings in names.items():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))

@@ -48,6 +48,7 @@ def test_licences_are_found_inside_longer_texts(spark):
     cases = [(name, as_comment(text)) for name, text in FULL_TEXTS.items()]
     cases += [
         ("GPL-2.0", "A tool. RELEASED UNDER THE GNU GENERAL PUBLIC LICENCE (VERSION 2). Have fun!"),
+        ("LGPL-3.0", "\n  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n"),
         (None, "He was released under the bridge and lost his license."),
     ]
     texts = [f"{prose(600, 1)}\n{text}\n{prose(600, 2)}" for _, text in cases]
