@@ -58,10 +58,11 @@ class ArticleReader:
             return self._text(page, slot)
         tag = page.label.removesuffix(FURNITURE).partition(".")[0]
         in_article = in_article or tag in _ARTICLE_TAGS
+        is_heading = in_article and tag in _HEADING_TAGS
         children, weights = [], {}
         for child, known in zip(page.children, counterparts(page, slot)):
             # Other pages may fill a slot with links where this one has prose.
-            is_prose = child.label == TEXT and not self._is_furniture(child)
+            is_prose = child.label == TEXT and (is_heading or not self._is_furniture(child))
             if is_prose or not self._is_furniture(known):
                 children.append(self._part(child, known, in_article))
             elif in_article and "header" in child.label:
@@ -75,7 +76,7 @@ class ArticleReader:
 
     def _text(self, page: Node, slot: Node) -> _Part:
         is_template = self._knows_template and _is_constant(slot)
-        weight = 0 if is_template else (slot.chars - slot.link_chars) / slot.count
+        weight = 0 if is_template else max((slot.chars - slot.link_chars) / slot.count, 1)
         return _Part(TEXT, TEXT, [], weight, frozenset(), page.text, is_template)
 
     def _is_furniture(self, slot: Node) -> bool:

@@ -45,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related replies search
     share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Names that start like this describe an element's content or surroundings, not its role.
+_MODIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"""\shidden(?=\s|=|$)(?![^="]*")|display\s*:\s*none""", re.IGNORECASE)
@@ -116,7 +118,8 @@ def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return tag + FURNITURE if tag in _FURNITURE_TAGS else tag
     names = " ".join(map("".join, _NAMES.findall(attributes))).split()
-    words = {word.lower() for name in names for word in _WORD.findall(name)}
+    roles = (name for name in names if not name.startswith(_MODIFIERS))
+    words = {word.lower() for name in roles for word in _WORD.findall(name)}
     is_marked = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _INVISIBLE.search(attributes)
     name = "-".join(_WORD.findall(names[0]))[:40] if names else ""
     return (f"{tag}.{name}" if name else tag) + (FURNITURE if is_marked else "")

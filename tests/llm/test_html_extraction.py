@@ -104,6 +104,11 @@ def test_prose_stays_in_a_slot_that_other_pages_fill_with_links():
     assert list(map(ArticleReader(wrappers.align(pages)).text, pages[:2])) == ["an article", ""]
 
 
+def test_topic_classes_and_a_linked_title_do_not_hide_an_article():
+    source = '<article class="tag-social has-comments"><header><h1><a href=/>Title</a></header>'
+    assert alone(source + "<p>Text") == "Title\n\nText"
+
+
 def test_blocks_are_decoded_and_normalised():
     source = """<ARTICLE><p title="a>b"> x &amp;lt; <b>y</b>z&nbsp;\n &#x1F600;<br>1 < 2
     <!-- <p>no --><ul><li>one<li>two <a href=/>link</a> three</ul><p> <p hidden>no</p>
