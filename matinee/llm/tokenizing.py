@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,8 +46,9 @@ class WordEncoder:
     letters followed by signs, and those letters go straight to its model.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes]) -> None:
-        self._tokenizer, self._model, self._cache = tokenizer, tokenizer.model, cache
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._cache: dict[bytes, bytes] = {}
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._model_letters = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
 
@@ -57,7 +59,7 @@ class WordEncoder:
             return False
         words = [f"A{letter}b" for letter in _LETTERS] + [f"It{sign}." for sign in _SIGNS]
         probe = "".join(space.join(words) + 2 * space for space in string.whitespace).encode()
-        return cls(tokenizer, {}).encode(probe) == _encode_whole(tokenizer, probe)
+        return cls(tokenizer).encode(probe) == _encode_whole(tokenizer, probe)
 
     def encode(self, text: bytes) -> bytes:
         known = self._cache.get
@@ -89,22 +91,17 @@ def token_pieces(
     empty text is the end id alone, and the name of a special token in a text is ordinary text. Null
     and repeated ids follow `one_row_per_id`.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = WordEncoder.suits(tokenizer)
-    # A worker keeps a broadcast value from task to task, and with it the words it has cached.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # A worker keeps a broadcast value from task to task, and with it the encoder and its cache.
+    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_path).read_bytes()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cache = shared.value
-        tokenizer.encode_special_tokens = True
-        words = WordEncoder(tokenizer, cache) if by_word else None
+        kept = shared.value
+        if "encode" not in kept:
+            kept["encode"] = _encoder(kept["file"])
         for batch in batches:
             rows = []
             for doc_id, text in zip(*batch.to_pydict().values()):
-                ids = words.encode(text) if words else _encode_whole(tokenizer, text)
-                ids += _packed([end_id])
+                ids = kept["encode"](text) + _packed([end_id])
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_length)):
                     part = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
                     rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
@@ -115,6 +112,16 @@ def token_pieces(
     return spread(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
+def _encoder(tokenizer_file: bytes) -> Callable[[bytes], bytes]:
+    tokenizer = Tokenizer.from_buffer(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+    if WordEncoder.suits(tokenizer):
+        return WordEncoder(tokenizer).encode
+    return partial(_encode_whole, tokenizer)
+
+
 def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 

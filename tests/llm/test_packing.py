@@ -56,7 +56,7 @@ def assert_tightly_packed(placed, capacity):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(max_size=30))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(text):
-    assert WordEncoder(tokenizer(), {}).encode(text.encode()) == ids_of(text)
+    assert WordEncoder(tokenizer()).encode(text.encode()) == ids_of(text)
 
 
 def test_the_query_cuts_and_places_every_token(spark, data_root):
