@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.functions.binding import let
 
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+# A variant holds a number with an exponent, or of over 38 digits, only as the nearest double.
+_INEXACT_NUMBER = r"-?(?=[\d.]{39}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
 
@@ -53,4 +57,22 @@ def text_of(value: Column, *types: str) -> Column:
 
 def with_sorted_keys(text: Column) -> Column:
     """JSON text with the keys of every object in order; other text is left as it is."""
-    return F.coalesce(F.to_json(parse_json(text)), text)
+    return F.coalesce(F.get(exact_texts(text, F.array), 0), F.to_json(parse_json(text)), text)
+
+
+def exact_texts(text: Column, pick: Callable[[Column], Column]) -> Column:
+    """The array of values that `pick` takes from parsed `text`, as JSON with no number rounded.
+
+    It is null where `parse_json` would round nothing, so that ordinary text is parsed only once.
+    Numbers go through the parser as strings, marked with the hash of the text.
+    """
+    mark = F.xxhash64(text).cast("string")
+    skipped = rf"""(?:{_QUOTED}|(?!{_INEXACT_NUMBER})[^"'])*+"""
+    up_to_number = rf"\G({skipped})({_INEXACT_NUMBER})(?=\s*+(?:[,\]}}]|\z))"
+    marked = F.regexp_replace(text, F.lit(up_to_number), F.format_string('$1"%s $2"', mark))
+
+    def unmarked(value: Column) -> Column:
+        return F.regexp_replace(F.to_json(value), F.format_string('"%s ([^"]*)"', mark), "$1")
+
+    has_inexact = text.rlike(rf"(?:\A|[:,\[])\s*+{_INEXACT_NUMBER}")
+    return F.when(has_inexact, F.transform(pick(parse_json(marked)), unmarked))

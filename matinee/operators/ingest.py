@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.functions.binding import let, once
-from matinee.functions.json import is_absent, parse_json, text_of
+from matinee.functions.json import exact_texts, is_absent, parse_json, text_of
 from matinee.functions.numbers import parse_decimal, parse_integer
 from matinee.functions.times import parse_event_time
 from matinee.operators.activity import AUTH, FINISH, LOGIN, LOGOUT, WATCH
@@ -53,6 +53,7 @@ def examine_requests(requests: DataFrame) -> DataFrame:
         spread(requests)
         .withColumn("_body", once(body))
         .withColumn("_lists", once(lists))
+        .withColumn("_exact", once(exact_texts(F.col("request_body"), _sent_metadata)))
         .withColumn("events", once(F.concat(_events(auth, AUTH), _events(watches, WATCH))))
     )
     faults = F.array_compact(F.transform("events", _fault))
@@ -68,7 +69,7 @@ def examine_requests(requests: DataFrame) -> DataFrame:
         .otherwise("empty")
     )
     judged = examined.withColumn("reason", once(reason)).withColumn("status", status)
-    return judged.drop("_body", "_lists")
+    return judged.drop("_body", "_lists", "_exact")
 
 
 def request_audit(examined: DataFrame) -> DataFrame:
@@ -178,14 +179,14 @@ def _is_list(member: Column) -> Column:
 def _events(member: Column, log_name: str) -> Column:
     """The items of one of a body's lists, typed. A field that is missing or bad is null."""
 
-    def typed(sent: Column) -> Column:
+    def typed(sent: Column, index: Column) -> Column:
         fields = {
             "is_object": sent.isNotNull(),
             "log_name": F.lit(log_name),
             "user_id": _identifier(sent["user_id"]),
             "session_id": text_of(sent["session_id"], "STRING"),
             "event_time": parse_event_time(text_of(sent["event_time"])),
-            **(_auth_fields(sent) if log_name == AUTH else _watch_fields(sent)),
+            **(_auth_fields(sent, index) if log_name == AUTH else _watch_fields(sent)),
         }
         return F.struct([value.alias(name) for name, value in fields.items()])
 
@@ -193,13 +194,19 @@ def _events(member: Column, log_name: str) -> Column:
     return F.transform(items, typed)
 
 
-def _auth_fields(sent: Column) -> dict[str, Column]:
+def _sent_metadata(body: Column) -> Column:
+    events = F.try_variant_get(body, "$.auth_events", "array<struct<metadata_json: variant>>")
+    return events["metadata_json"]
+
+
+def _auth_fields(sent: Column, index: Column) -> dict[str, Column]:
     event_type, metadata = text_of(sent["event_type"]), sent["metadata_json"]
+    metadata_text = F.coalesce(F.get("_exact", index), F.to_json(metadata))
     return {
         "event_type": F.when(event_type.isin(LOGIN, LOGOUT), event_type),
         "movie_id": F.lit(None).cast("bigint"),
         "watch_duration_seconds": F.lit(None).cast("double"),
-        "metadata_json": F.when(is_absent(metadata), "{}").otherwise(F.to_json(metadata)),
+        "metadata_json": F.when(is_absent(metadata), "{}").otherwise(metadata_text),
     }
 
 

@@ -202,3 +202,12 @@ def test_watch_labels(evaluate):
     seconds = [-5.0, 0.0, math.nan, 600.0, math.inf, None, 60.0]
     expected = [0, 0, 0, 1, 1, None, pytest.approx(math.log(61) / math.log(601))]
     assert evaluate(labels.watch_label, seconds, "double") == expected
+
+
+def test_sorting_keys_rounds_no_number_and_mends_no_broken_text(spark):
+    long = "9" * 41
+    broken = ['{"b": 1e999, 1e5: 2}', '{"b": 01e9, "a": 1}', '{"b": 1e999', "[1e5 1e5]"]
+    cases = {f'{{"b": 1e999, "a": [{long}, ",1e5"]}}': f'{{"a":[{long},",1e5"],"b":1e999}}'}
+    cases |= {text: text for text in ["-1e999", *broken]}
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert dict(texts.select("text", with_sorted_keys(texts["text"])).collect()) == cases

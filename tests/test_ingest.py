@@ -145,3 +145,13 @@ def test_upserting_users_is_repeatable_and_survives_a_failure(spark, out):
         (2, 1, 0, at(0), at(0), at(0), "unchanged"),
         (3, 1, 1, at(0), at(0), at(0), "inserted"),
     ]
+
+
+def test_metadata_keeps_numbers_that_no_double_holds(spark):
+    values = ["1" * 41, "-1e999", "2E-999", "0." + "3" * 50, '"a\\":1e999"', "[1.5,1e400]", "7"]
+    texts = [f'{{"n":{value}}}' for value in values]
+    template = body(sent("login"), sent("login", metadata_json="?"), sent("watch"))
+    bodies = {number: template.replace('"?"', text) for number, text in enumerate(texts)}
+    events = ingest.accepted_events(ingest.examine_requests(requests(spark, bodies)))
+    stored = [row[2] for row in tuples(events, "request_id", "event_position", "metadata_json")]
+    assert stored == [metadata for text in texts for metadata in ("{}", text, None)]
