@@ -7,17 +7,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from matinee.llm.html_tokens import FURNITURE
-from matinee.llm.wrappers import REMEMBERED_TEXTS, TEXT, Node, counterparts
+from matinee.llm.wrappers import TEXT, Node, counterparts
 
-# A slot is template if it has shown its few texts on this many pages each.
-_TEMPLATE_REPEATS = 3
-# Pages that vary in less of their text than this are copies, and say nothing about the template.
-_MIN_VARYING_SHARE = 0.1
-
-_ARTICLE_TAGS = frozenset(["article", "main"])
+ARTICLE_TAGS = frozenset(["article", "main"])
 _HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Parts of an article that are never the whole of it.
-_PROSE_TAGS = _HEADING_TAGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+PROSE_TAGS = _HEADING_TAGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 
 
 class _Part(NamedTuple):
@@ -29,26 +24,25 @@ class _Part(NamedTuple):
     weight: float
     tags: frozenset[str]
     text: str = ""
-    is_template: bool = False
+    slot: int | None = None
 
 
 class ArticleReader:
-    """Reads the articles of the pages of one site."""
+    """Reads a site's pages by the verdicts on their nodes, and by `wrapper` where there is none."""
 
     def __init__(self, wrapper: Node) -> None:
         self._wrapper = wrapper
         self._chars = _chars(wrapper)
-        slots = list(self._slots(wrapper))
-        varying = sum(slot.chars for slot in slots if not _is_constant(slot))
-        pages_differ = varying >= _MIN_VARYING_SHARE * sum(slot.chars for slot in slots)
-        self._knows_template = wrapper.count >= _TEMPLATE_REPEATS and pages_differ
 
     def text(self, page: Node) -> str:
         """The article's blocks in page order, each on one line, with an empty line between them."""
+        texts = list(_texts(_article(self._part(page, self._wrapper, False))))
+        # A recurring paragraph among the page's own is a part of its article.
+        own_slots = {part.slot for _, part in texts if part.weight}
         blocks, next_is_kept = [], False
-        for tag, part in reversed(list(_texts(_article(self._part(page, self._wrapper, False))))):
+        for tag, part in reversed(texts):
             # A heading that every page has still belongs to the article text below it.
-            next_is_kept = not part.is_template or (next_is_kept and tag in _HEADING_TAGS)
+            next_is_kept = part.slot in own_slots or (next_is_kept and tag in _HEADING_TAGS)
             if next_is_kept:
                 blocks.append(" ".join(html.unescape(part.text).split()))
         return "\n\n".join(filter(None, reversed(blocks)))
@@ -56,14 +50,15 @@ class ArticleReader:
     def _part(self, page: Node, slot: Node, in_article: bool) -> _Part:
         if page.label == TEXT:
             return self._text(page, slot)
-        tag = page.label.removesuffix(FURNITURE).partition(".")[0]
-        in_article = in_article or tag in _ARTICLE_TAGS
+        tag = tag_of(page.label)
+        in_article = in_article or tag in ARTICLE_TAGS
         is_heading = in_article and tag in _HEADING_TAGS
         children, weights = [], {}
         for child, known in zip(page.children, counterparts(page, slot)):
             # Other pages may fill a slot with links where this one has prose.
             is_prose = child.label == TEXT and (is_heading or not self._is_furniture(child))
-            if is_prose or not self._is_furniture(known):
+            verdict = child.verdict
+            if is_prose or not (verdict.is_furniture if verdict else self._is_furniture(known)):
                 children.append(self._part(child, known, in_article))
             elif in_article and "header" in child.label:
                 children += _titles(self._part(child, known, in_article))
@@ -75,9 +70,11 @@ class ArticleReader:
         return _Part(page.label, tag, children, sum(weights.values()), tags)
 
     def _text(self, page: Node, slot: Node) -> _Part:
-        is_template = self._knows_template and _is_constant(slot)
-        weight = 0 if is_template else max((slot.chars - slot.link_chars) / slot.count, 1)
-        return _Part(TEXT, TEXT, [], weight, frozenset(), page.text, is_template)
+        if page.verdict:
+            weight, slot_id = page.verdict.weight, page.verdict.slot
+        else:
+            weight, slot_id = max((slot.chars - slot.link_chars) / slot.count, 1), None
+        return _Part(TEXT, TEXT, [], weight, frozenset(), page.text, slot_id)
 
     def _is_furniture(self, slot: Node) -> bool:
         """Mostly links, or marked as furniture; but not a frame around the title and most text."""
@@ -88,18 +85,16 @@ class ArticleReader:
         has_title = any(node.label.startswith("h1") for node in slot.walk())
         return not (has_title and 2 * _chars(slot) > self._chars)
 
-    def _slots(self, node: Node) -> Iterator[Node]:
-        """The slots that may hold the body of an article."""
-        for child in node.children:
-            if not child.label.startswith("h1") and not self._is_furniture(child):
-                yield from [child] if child.label == TEXT else self._slots(child)
+
+def tag_of(label: str) -> str:
+    return label.removesuffix(FURNITURE).partition(".")[0]
 
 
 def _article(part: _Part) -> list[_Part]:
     """Go down to the smallest container that holds most of the weight, taking its title along."""
     title = []
     while part.children and part.tag != "article":
-        marked = [child for child in part.children if child.tags & _ARTICLE_TAGS]
+        marked = [child for child in part.children if child.tags & ARTICLE_TAGS]
         best = max(marked or part.children, key=_standing)
         rivals = [child for child in part.children if child is not best and child.weight]
         if not marked and (_is_prose(best) or _is_one_of_several(best, rivals)):
@@ -127,12 +122,7 @@ def _standing(part: _Part) -> float:
 
 
 def _is_prose(part: _Part) -> bool:
-    return part.tag in _PROSE_TAGS or (len(part.children) == 1 and part.children[0].tag == TEXT)
-
-
-def _is_constant(slot: Node) -> bool:
-    distinct = len(slot.hashes)
-    return distinct < REMEMBERED_TEXTS and slot.sightings >= _TEMPLATE_REPEATS * distinct
+    return part.tag in PROSE_TAGS or (len(part.children) == 1 and part.children[0].tag == TEXT)
 
 
 def _chars(slot: Node) -> int:

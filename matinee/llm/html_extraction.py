@@ -2,75 +2,45 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from matinee.functions.binding import once
-from matinee.llm import wrappers
+from matinee.llm import html_outline, wrappers
 from matinee.llm.columns import packed, unpacked
 from matinee.llm.corpus import whole_text
 from matinee.llm.html_content import ArticleReader
-from matinee.llm.html_tokens import parse_page
-from matinee.operators.skew import input_salt, lookup, spread
+from matinee.llm.html_outline import OUTLINE, Entry
+from matinee.llm.html_tokens import FURNITURE, parse_page
+from matinee.operators.skew import lookup, spread
+from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_WRAPPERS = "host string, wrapper string"
-# A host's partial wrappers are merged in this many parts first, and as many are held at a time.
-_FAN_IN = 64
+# A text may be template once it has been in its slot this often.
+_TEMPLATE_REPEATS = 3
+# Pages that vary in less of their text than this are copies, and say nothing about the template.
+_MIN_VARYING_SHARE = 0.1
 
 
-def infer_wrappers(pages: DataFrame, max_nodes: int = 2000) -> DataFrame:
-    """One `wrapper` per `host` of the pages' `url`, aligned from the whole `html` of all of them.
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """The wrapper of each `host` of the pages' `url`, aligned from the whole `html` of all of them.
 
-    Pages are aligned where they are read. Only the partial wrappers are shuffled, and those of one
-    host are merged in two levels, so that a large host takes no longer than many small ones. A
-    wrapper keeps its `max_nodes` commonest parts; `extract_articles` judges any other part by its
-    own page. `wrappers.loads` reads the stored form, and `wrappers.pattern` shows it.
+    A wrapper is a row per `slot`, with its `parent`, `label` and exact totals, and a row with the
+    `digest` of each of a slot's template texts. The slots are those of `wrappers.align`. They are
+    counted by partial aggregates, so no task holds a host's wrapper and none is cut to a size.
     """
-
-    def aligned(samples: list[wrappers.Node]) -> wrappers.Node:
-        return wrappers.without_rare_parts(wrappers.align(samples), max_nodes)
-
-    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_host = defaultdict(list)
-            for host, html in zip(*batch.to_pydict().values()):
-                by_host[host].append(html)
-            yield from _batches(
-                (host, aligned(list(map(parse_page, texts)))) for host, texts in by_host.items()
-            )
-
-    def fold(rows: Iterator[tuple[str, str]]) -> wrappers.Node:
-        merged = []
-        while more := [wrappers.loads(text) for _, text in islice(rows, _FAN_IN)]:
-            merged = [aligned(merged + more)]
-        return merged[0]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        return _batches((host, fold(group)) for host, group in groupby(rows, itemgetter(0)))
-
-    hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
-    partial = spread(hosted).mapInArrow(align_pages, _WRAPPERS)
-    for salts in (_FAN_IN, 1):
-        dealt = partial.withColumn("salt", input_salt(salts)).repartition("host", "salt")
-        partial = dealt.drop("salt").sortWithinPartitions("host").mapInArrow(merge, _WRAPPERS)
-    return partial
+    return _wrappers(_aligned(_outlines(pages)))
 
 
 def extract_articles(pages: DataFrame, site_wrappers: DataFrame | None = None) -> DataFrame:
     """Add `text`, each page's article, and `n_chars`, its length in code points.
 
-    `site_wrappers` may come from an earlier crawl; by default they are inferred from `pages`. Slots
-    that hold the same few texts or mostly links across the host are template, and so are elements
-    marked as menus, headers, footers, sidebars, notices, adverts, forms or comments. The article is
-    the container with most of the remaining text. Its blocks are joined by an empty line, with
-    character references decoded and white space turned into single spaces.
+    `site_wrappers` may come from an earlier crawl; by default they are inferred from `pages`. Texts
+    that recur in their slot across the host are template, and so are slots of mostly links and
+    elements marked as menus, headers, footers, sidebars, notices, adverts, forms or comments. The
+    article is the container with most of the remaining text. Its blocks are joined by an empty
+    line, with character references decoded and white space turned into single spaces.
 
     Every row is returned, whatever its id. A null `html` gives an empty text. Pages without a host
     share one wrapper, and a page of an unknown host is its own. A host with under three pages, or
@@ -78,26 +48,170 @@ def extract_articles(pages: DataFrame, site_wrappers: DataFrame | None = None) -
     """
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, stored: pa.Array) -> pa.Array:
-        stored = stored.to_pylist()
-        readers = {text: ArticleReader(wrappers.loads(text)) for text in set(stored) if text}
-        texts = [
-            (readers.get(text) or ArticleReader(wrappers.align([page]))).text(page)
-            for page, text in zip(map(parse_page, htmls.to_pylist()), stored)
-        ]
-        return pa.array(texts, pa.string())
-
-    if site_wrappers is None:
-        site_wrappers = infer_wrappers(pages)
-    rows = lookup(packed(spread(pages), host=_host()), site_wrappers, ["host"], "left")
-    rows = rows.select("row", once(extract(whole_text("row.html"), "wrapper")).alias("text"))
+    def extract(htmls: pa.Array, verdicts: pa.Array) -> pa.Array:
+        return pa.array(list(map(_read, htmls.to_pylist(), verdicts.to_pylist())), pa.string())
+
+    spark = pages.sparkSession
+    path = str(scratch_folder(spark, "verdicts") / "rows")
+    # The outlines and counts are gone before the pages themselves may have to be shuffled.
+    with scratch_scope(spark):
+        outlines = _aligned(_outlines(pages), site_wrappers)
+        if site_wrappers is None:
+            site_wrappers = _wrappers(outlines)
+        verdicts = _verdicts(outlines, site_wrappers)
+        verdicts.write.parquet(path)
+    verdicts = spark.read.schema(verdicts.schema).parquet(path)
+    rows = lookup(packed(spread(pages), page=_page()), verdicts, ["page"], "left")
+    known = F.struct("positions", "slots", "weights", "furniture")
+    rows = rows.select("row", once(extract(whole_text("row.html"), known)).alias("text"))
     return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract(whole_text("url"), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
+def _read(html: str, known: dict) -> str:
+    page = parse_page(html)
+    positions, slots, weights, furniture = (values or [] for values in known.values())
+    nodes, furniture = list(page.walk()), set(furniture)
+    for at, slot, weight in zip(positions, slots, weights):
+        nodes[at].verdict = wrappers.Verdict(slot, weight, at in furniture)
+    judged = (node for node in nodes if node.label.endswith((wrappers.TEXT, FURNITURE)))
+    own = page if all(node.verdict for node in judged) else wrappers.align([page])
+    return ArticleReader(own).text(page)
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The `nodes` of every page, stored without their texts."""
 
+    @F.arrow_udf(from_arrow_type(OUTLINE))
+    def outline(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        parsed = map(parse_page, htmls.to_pylist())
+        return pa.array(list(map(html_outline.outline, hosts.to_pylist(), parsed)), OUTLINE)
 
-def _batches(rows: Iterator[tuple[str, wrappers.Node]]) -> Iterator[pa.RecordBatch]:
-    while some := [(host, wrappers.dumps(wrapper)) for host, wrapper in islice(rows, _FAN_IN)]:
-        yield pa.record_batch(list(zip(*some)), ["host", "wrapper"])
+    nodes = outline(_host(), whole_text("html")).alias("nodes")
+    sources = spread(pages.select("url", "html"))
+    return materialize(sources.select(_host().alias("host"), _page().alias("page"), nodes))
+
+
+def _aligned(outlines: DataFrame, site_wrappers: DataFrame | None = None) -> DataFrame:
+    """Let anonymous siblings share a slot unless they are always equally many on their host.
+
+    That lays their children against each other, so it takes a pass per level of such siblings.
+    """
+
+    @F.arrow_udf(from_arrow_type(OUTLINE))
+    def share(nodes: pa.Array, uneven: pa.Array) -> pa.Array:
+        pages = ([Entry(**node) for node in page.as_py()] for page in nodes)
+        slots = (set(some or ()) for some in uneven.to_pylist())
+        return pa.array(list(map(html_outline.with_shared_slots, pages, slots)), OUTLINE)
+
+    while True:
+        siblings = _nodes(outlines).where("alike > 0").withColumn("slot", F.expr("slot - place"))
+        if site_wrappers is None:
+            is_due = F.expr("min(alike) < max(alike) AND max(place) > 0").alias("is_uneven")
+            slots = siblings.groupBy("slot").agg(is_due)
+        else:
+            slots = site_wrappers
+        uneven = materialize(slots.where("is_uneven").select("slot"))
+        if uneven.isEmpty():
+            return outlines
+        due = lookup(siblings.where("place = 1").select("page", "slot"), uneven, ["slot"])
+        due = materialize(due.groupBy("page").agg(F.collect_set("slot").alias("uneven")))
+        if due.isEmpty():
+            return outlines
+        rows = lookup(outlines, due, ["page"], "left")
+        outlines = materialize(rows.select("host", "page", share("nodes", "uneven").alias("nodes")))
+
+
+def _wrappers(outlines: DataFrame) -> DataFrame:
+    slots, texts = _judged_texts(outlines)
+    varying = texts.groupBy("slot").agg(
+        F.expr("sum(chars) FILTER (WHERE NOT is_template)").alias("varying_chars"),
+        F.expr("sum(link_chars) FILTER (WHERE NOT is_template)").alias("varying_link_chars"),
+        F.expr("sum(count) FILTER (WHERE NOT is_template)").alias("varying_count"),
+    )
+    slots = materialize(slots.join(varying, "slot", "left"))
+
+    is_text, is_links = F.col("label") == wrappers.TEXT, F.expr("2 * link_chars > chars")
+    is_body = is_text & ~is_links & (F.col("role") >= html_outline.UNMARKED)
+    varied, whole = (F.sum(F.when(is_body, F.col(name))) for name in ("varying_chars", "chars"))
+    hosts = slots.groupBy("host").agg(
+        F.max("chars").alias("host_chars"),
+        (F.zeroifnull(varied) >= _MIN_VARYING_SHARE * F.zeroifnull(whole)).alias("pages_differ"),
+    )
+
+    usual = F.when(
+        F.col("pages_differ"), F.expr("(varying_chars - varying_link_chars) / varying_count")
+    ).otherwise(F.expr("(chars - link_chars) / count"))
+    is_frame = F.expr("has_title AND 2 * chars > host_chars")
+    is_marked = F.col("label").endswith(FURNITURE) & ~is_frame
+    judged = lookup(slots, hosts, ["host"]).select(
+        *"host slot parent label place is_uneven count chars link_chars pages_differ".split(),
+        F.greatest(usual, F.lit(1.0)).alias("weight"),
+        F.when(is_text, is_links).otherwise(is_marked).alias("is_furniture"),
+    )
+    telling = judged.where(is_text & F.col("pages_differ")).select("host", "slot")
+    template = lookup(texts.where("is_template").select("slot", "digest"), telling, ["slot"])
+    return materialize(judged.drop("pages_differ").unionByName(template, allowMissingColumns=True))
+
+
+def _judged_texts(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals of every slot, and of each of its distinct texts, with whether it `is_template`."""
+    nodes = _nodes(outlines)
+    slots = _slot_totals(nodes)
+    texts = _text_totals(nodes, F.count_distinct("page").alias("pages"))
+    mixes = texts.groupBy("slot").agg(F.avg("pages").alias("usual"), F.count("*").alias("kinds"))
+    is_template = (F.col("kinds") < 16) & (F.col("usual") >= _TEMPLATE_REPEATS)
+    return slots, lookup(texts, mixes, ["slot"]).withColumn("is_template", is_template)
+
+
+def _slot_totals(nodes: DataFrame, *more: Column) -> DataFrame:
+    described = (F.max(n).alias(n) for n in "parent container place role has_title".split())
+    is_uneven = (F.min("alike") < F.max("alike")).alias("is_uneven")
+    slots = nodes.groupBy("host", "slot", "label")
+    return materialize(slots.agg(*described, is_uneven, *_sizes(), *more))
+
+
+def _text_totals(nodes: DataFrame, *more: Column) -> DataFrame:
+    texts = nodes.where("digest IS NOT NULL").groupBy("slot", "digest")
+    return materialize(texts.agg(*_sizes(), *more))
+
+
+def _sizes() -> list[Column]:
+    return [F.count("*").alias("count"), *(F.sum(n).alias(n) for n in ("chars", "link_chars"))]
+
+
+def _verdicts(outlines: DataFrame, site_wrappers: DataFrame) -> DataFrame:
+    """Per distinct page, what the wrapper says of its texts and of its elements with a mark."""
+    is_judged = F.col("digest").isNotNull() | F.col("label").endswith(FURNITURE)
+    nodes = _nodes(outlines).where(is_judged).select("page", "at", "slot", "digest")
+    slots = site_wrappers.where("digest IS NULL").select("slot", "weight", "is_furniture")
+    template = site_wrappers.where("digest IS NOT NULL").selectExpr("slot", "digest", "0D AS fixed")
+    nodes = lookup(lookup(nodes, slots, ["slot"]), template, ["slot", "digest"], "left")
+    verdict = F.struct("at", "slot", F.coalesce("fixed", "weight").alias("weight"), "is_furniture")
+    by_page = nodes.groupBy("page").agg(F.sort_array(F.collect_set(verdict)).alias("known"))
+    return by_page.selectExpr(
+        "page",
+        "known.at AS positions",
+        "known.slot AS slots",
+        "known.weight AS weights",
+        "filter(known, node -> node.is_furniture).at AS furniture",
+    )
+
+
+def _nodes(outlines: DataFrame) -> DataFrame:
+    """A row per node, with its position `at` and the slots of its `parent` and `container`."""
+
+    def linked(node: Column) -> Column:
+        parent, container = (F.get("nodes", node[name])["slot"] for name in ("parent", "container"))
+        return node.withField("parent", parent).withField("container", container)
+
+    others = outlines.drop("nodes").columns
+    rows = outlines.select(*others, F.posexplode(F.transform("nodes", linked)).alias("at", "node"))
+    return rows.select(*others, "at", "node.*")
+
+
+def _page() -> Column:
+    return F.unhex(F.sha2(F.concat_ws("/", _host(), whole_text("html")), 256))
+
+
+def _host() -> Column:
+    return F.lower(F.regexp_extract(whole_text("url"), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import zlib
 
 from matinee.llm.wrappers import TEXT, Node
 
@@ -61,7 +60,7 @@ def parse_page(html: str) -> Node:
     Inline tags belong to the text around them, and one `br` is a space while two end a block.
     """
     root = Node("body", [])
-    nodes, tags, seen = [root], [""], set()
+    nodes, tags = [root], [""]
     run, link_chars, in_link, after_break, muted_by = [], 0, False, False, None
     for text, _, is_end, tag, attributes, bracket in _TOKEN.findall(html):
         if text or bracket:
@@ -86,7 +85,7 @@ def parse_page(html: str) -> Node:
             continue
 
         if run:
-            _add_text(nodes[-1], run, link_chars, seen)
+            _add_text(nodes[-1], run, link_chars)
             run, link_chars, after_break = [], 0, False
         muted_by = None
         if is_end:
@@ -101,16 +100,13 @@ def parse_page(html: str) -> Node:
                 nodes[-1].children.append(node := Node(_label(tag, attributes), []))
                 nodes.append(node)
                 tags.append(tag)
-    _add_text(nodes[-1], run, link_chars, seen)
+    _add_text(nodes[-1], run, link_chars)
     return root
 
 
-def _add_text(parent: Node, run: list[str], link_chars: int, seen: set[int]) -> None:
+def _add_text(parent: Node, run: list[str], link_chars: int) -> None:
     if text := "".join(run).strip():
-        digest = zlib.crc32(text.encode())
-        is_new = digest not in seen
-        parent.children.append(Node(TEXT, [], 1, len(text), link_chars, [digest], is_new, text))
-        seen.add(digest)
+        parent.children.append(Node(TEXT, [], 1, len(text), link_chars, text))
 
 
 def _label(tag: str, attributes: str) -> str:

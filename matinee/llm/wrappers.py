@@ -11,18 +11,24 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from itertools import pairwise
+from typing import NamedTuple
 
 TEXT = "#"
 
-# A slot remembers the least hashes of this many of its texts, to tell whether it has fewer.
-REMEMBERED_TEXTS = 16
-
 # Without a class, these tell their role only by their place among their siblings.
-_ANONYMOUS = frozenset([TEXT, "div", "section", "table", "tr", "td"])
+ANONYMOUS = frozenset([TEXT, "div", "section", "table", "tr", "td"])
 
 Key = tuple[str, int]
 
 
+class Verdict(NamedTuple):
+    """What all the pages of a host say about a node of one of them. Template weighs nothing."""
+
+    slot: int
+    weight: float
+    is_furniture: bool
+
+
 @dataclass(slots=True)
 class Node:
     """An element or a text of a wrapper, with totals over the `count` places it has matched."""
@@ -32,14 +38,12 @@ class Node:
     count: int = 1
     chars: int = 0
     link_chars: int = 0
-    hashes: Sequence[int] = ()
-    # The places whose text had not occurred earlier on the same page.
-    sightings: int = 0
     text: str = ""
     optional: bool = False
     repeated: bool = False
     # The node is in one repeated group with the sibling before it.
     joined: bool = False
+    verdict: Verdict | None = None
 
     def walk(self) -> Iterator[Node]:
         yield self
@@ -60,9 +64,6 @@ def align(samples: Sequence[Node]) -> Node:
     if wrapper.label == TEXT:
         wrapper.chars = sum(sample.chars for sample in samples)
         wrapper.link_chars = sum(sample.link_chars for sample in samples)
-        wrapper.sightings = sum(sample.sightings for sample in samples)
-        hashes = {value for sample in samples for value in sample.hashes}
-        wrapper.hashes = sorted(hashes)[:REMEMBERED_TEXTS]
         return wrapper
 
     shapes: dict[tuple, list[list[Node]]] = {}
@@ -107,16 +108,6 @@ def counterparts(page: Node, wrapper: Node) -> list[Node]:
     return found
 
 
-def without_rare_parts(wrapper: Node, max_nodes: int) -> Node:
-    """Forget the rarest parts of a wrapper until it has at most `max_nodes`."""
-    counts = sorted((node.count for node in wrapper.walk()), reverse=True)
-    if len(counts) > max_nodes:
-        too_rare = counts[max_nodes - 1]
-        for node in wrapper.walk():
-            node.children = [child for child in node.children if child.count > too_rare]
-    return wrapper
-
-
 def pattern(node: Node) -> str:
     """The wrapper as a regular expression over `<label>`, `</>` and `#` for a text."""
     if node.label == TEXT:
@@ -155,7 +146,7 @@ def _keys(sequences: list[list[str]]) -> list[list[Key]]:
         seen, path = Counter(), []
         for label in labels:
             path.append((label, seen[label]))
-            seen[label] += label in _ANONYMOUS and ways[label] == 1
+            seen[label] += label in ANONYMOUS and ways[label] == 1
         paths.append(path)
     return paths
 

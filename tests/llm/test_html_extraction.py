@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 from hypothesis import given, settings
@@ -53,6 +54,22 @@ def alone(source):
     return ArticleReader(wrappers.align([parsed])).text(parsed)
 
 
+def hosted(spark, sites):
+    """A pages table with a host for each list of pages and their articles."""
+    rows = [(f"//site{n}.example", source) for n, site in enumerate(sites) for source, _ in site]
+    return spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], PAGES)
+
+
+def misread(spark, *sites):
+    found = tuples(extract_articles(hosted(spark, sites)), "page_id", "text")
+    articles = [article for site in sites for _, article in site]
+    return [at for (at, text), article in zip(found, articles, strict=True) if text != article]
+
+
+def letters(number):
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     samples = ["<h1>a</h1><dl><dt>b<dd>c<dt>d<dd>e</dl><p>f", "<dl><dt>g<dd>h</dl><p>i<p>j"]
     wrapper = wrappers.loads(wrappers.dumps(wrappers.align(list(map(parse_page, samples)))))
@@ -75,27 +92,46 @@ def test_articles_are_found_on_sites_of_any_markup(spark, any_limits):
     assert tuples(found, "page_id", "text") == [(n, article) for n, (_, article) in made.items()]
 
 
-def test_stored_and_pruned_wrappers_read_new_pages_and_unknown_hosts(spark):
+def test_stored_wrappers_read_new_pages_and_unknown_hosts(spark):
     earlier = [(n, "http://a.example/", page(UNMARKED, n)[0]) for n in range(1, 6)]
     (known, first), (unknown, second) = page(UNMARKED, 9), page(MARKED, 9)
     later = spark.createDataFrame([(1, "http://A.example:80", known), (2, "//b", unknown)], PAGES)
-    for max_nodes in (2000, 20):
-        stored = infer_wrappers(spark.createDataFrame(earlier, PAGES), max_nodes)
-        assert len(list(wrappers.loads(stored.first()["wrapper"]).walk())) <= max_nodes
     stored = infer_wrappers(spark.createDataFrame(earlier, PAGES))
     assert tuples(extract_articles(later, stored), "page_id", "text") == [(1, first), (2, second)]
 
 
-def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template():
+def test_wrappers_of_thousands_of_nodes_still_know_their_template(spark):
+    padding = "".join(f'<div class="{letters(n)}"></div>' for n in range(2100))
+    one_large = [page(padding + UNMARKED, n) for n in range(1, 6)]
+    many = [page(f'<div class="{letters(n // 3)}">{UNMARKED}</div>', n) for n in range(3, 453)]
+    assert misread(spark, one_large, many) == []
+
+
+def test_stored_slots_are_those_of_aligning_all_pages_at_once(spark):
+    draw = random.Random(1)
+    sites = [[("".join(draw.choices(SOUP, k=30)), None) for _ in range(5)] for _ in range(40)]
+    expected = [
+        (f"site{n}.example", node.label, node.count, sum(part.chars for part in node.walk()))
+        for n, site in enumerate(sites)
+        for node in wrappers.align([parse_page(source) for source, _ in site]).walk()
+    ]
+    slots = infer_wrappers(hosted(spark, sites)).where("digest IS NULL")
+    assert tuples(slots, "host", "label", "count", "chars") == sorted(expected)
+
+
+def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template(spark):
     copies = [(f"title {number}", "same", "text") for number in range(9)]
     refrains = [(f"title {number}", *[f"line {number}"] * 9) for number in range(3)]
     for articles, extra in ((copies, ""), (refrains, "<ul><li>item {}")):
-        pages = [
-            parse_page(f"<h1>{title}</h1><p>{'<p>'.join(body)}{extra.format(title)}")
+        sources = [
+            f"<h1>{title}</h1><p>{'<p>'.join(body)}{extra.format(title)}"
             for title, *body in articles
         ]
+        pages = list(map(parse_page, sources))
         text = ArticleReader(wrappers.align(pages)).text(pages[0])
         assert text.startswith("\n\n".join(articles[0]))
+        found = extract_articles(hosted(spark, [zip(sources, articles)]))
+        assert tuples(found, "page_id", "text")[0] == (0, text)
 
 
 def test_prose_stays_in_a_slot_that_other_pages_fill_with_links():
