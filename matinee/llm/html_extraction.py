@@ -158,8 +158,8 @@ def _judged_texts(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = _nodes(outlines)
     slots = _slot_totals(nodes)
     texts = _text_totals(nodes, F.count_distinct("page").alias("pages"))
-    mixes = texts.groupBy("slot").agg(F.avg("pages").alias("usual"), F.count("*").alias("kinds"))
-    is_template = (F.col("kinds") < 16) & (F.col("usual") >= _TEMPLATE_REPEATS)
+    mixes = texts.groupBy("slot").agg(F.avg("pages").alias("usual"))
+    is_template = F.least("pages", "usual") >= _TEMPLATE_REPEATS
     return slots, lookup(texts, mixes, ["slot"]).withColumn("is_template", is_template)
 
 

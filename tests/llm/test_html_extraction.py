@@ -119,6 +119,20 @@ def test_stored_slots_are_those_of_aligning_all_pages_at_once(spark):
     assert tuples(slots, "host", "label", "count", "chars") == sorted(expected)
 
 
+def test_a_notice_is_template_however_many_wordings_its_slot_has(spark):
+    def worded(wording, number):
+        layout = UNMARKED.replace("{legal}", sentence(300, 10_000 + wording))
+        return page(layout.replace("our letter", f"letter {wording}"), number)
+
+    def odd(number):
+        source, article = page(UNMARKED.replace("our letter", f"day {number}"), number)
+        return source, f"{article}\n\nSign up for day {number}"
+
+    rotating = [[worded(n % kinds, n + 1) for n in range(3 * kinds)] for kinds in (20, 70)]
+    mostly_one = [odd(n) if n <= 15 else page(UNMARKED, n) for n in range(1, 61)]
+    assert misread(spark, *rotating, mostly_one) == []
+
+
 def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template(spark):
     copies = [(f"title {number}", "same", "text") for number in range(9)]
     refrains = [(f"title {number}", *[f"line {number}"] * 9) for number in range(3)]
