@@ -19,6 +19,8 @@ from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A text may be template once it has been in its slot this often.
 _TEMPLATE_REPEATS = 3
+# Template is on at least this share of the articles that reach its container.
+_TEMPLATE_SHARE = 1 / 3
 # Pages that vary in less of their text than this are copies, and say nothing about the template.
 _MIN_VARYING_SHARE = 0.1
 
@@ -154,13 +156,50 @@ def _wrappers(outlines: DataFrame) -> DataFrame:
 
 
 def _judged_texts(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The totals of every slot, and of each of its distinct texts, with whether it `is_template`."""
-    nodes = _nodes(outlines)
-    slots = _slot_totals(nodes)
-    texts = _text_totals(nodes, F.count_distinct("page").alias("pages"))
-    mixes = texts.groupBy("slot").agg(F.avg("pages").alias("usual"))
-    is_template = F.least("pages", "usual") >= _TEMPLATE_REPEATS
-    return slots, lookup(texts, mixes, ["slot"]).withColumn("is_template", is_template)
+    """The totals of every slot, and of each of its distinct texts, with whether it `is_template`.
+
+    A template text is in three distinct articles, and on a real share of those that reach its
+    container. The wordings that take turns in one slot reach that share together.
+    """
+    nodes = _nodes(_with_article_names(outlines))
+    articles = F.least(F.count_distinct("title"), F.count_distinct("body")).alias("articles")
+    slots, texts = _slot_totals(nodes, articles), _text_totals(nodes, articles)
+
+    recurs = F.col("articles") >= _TEMPLATE_REPEATS
+    recurring = F.sum(F.when(recurs, F.col("articles"))) / F.sum("articles")
+    mixes = texts.groupBy("slot").agg(recurring.alias("recurring")).where("recurring > 0")
+    # An article element's own paragraphs are its text, unless none of them ever varies.
+    suspects = slots.join(mixes, "slot").where(f"role != {html_outline.PARAGRAPH} OR recurring = 1")
+    reached = slots.selectExpr("slot AS container", "articles AS reached")
+    suspects = lookup(suspects, reached, ["container"])
+    suspects = suspects.selectExpr("slot", "reached", "recurring * articles AS together")
+    is_usual = F.greatest("articles", "together") >= _TEMPLATE_SHARE * F.col("reached")
+    is_template = F.coalesce(recurs & is_usual, F.lit(False))
+    return slots, lookup(texts, suspects, ["slot"], "left").withColumn("is_template", is_template)
+
+
+def _with_article_names(outlines: DataFrame) -> DataFrame:
+    """Add hashes of each page's `title` and `body`; copies of an article share at least one.
+
+    The body is the text of the article element, or else all that is not marked as furniture. It
+    also stands in for a title that is missing or hardly varies, such as the name of the site.
+    """
+
+    def texts(condition: str, field: str = "digest") -> Column:
+        return F.expr(f"filter(nodes, n -> n.digest IS NOT NULL AND n.role {condition}).{field}")
+
+    marked, is_title = texts(f">= {html_outline.IN_ARTICLE}"), f"= {html_outline.TITLE}"
+    body = F.when(F.size(marked) > 0, marked).otherwise(texts(f"= {html_outline.UNMARKED}"))
+    named = outlines.withColumns(
+        {
+            "body": F.xxhash64(body),
+            "title": F.xxhash64(texts(is_title)),
+            "title_slot": F.xxhash64("host", F.array_distinct(texts(is_title, "slot"))),
+        }
+    )
+    kinds = named.groupBy("title_slot").agg(F.count_distinct("title").alias("titles"))
+    title = F.when(F.col("titles") >= _TEMPLATE_REPEATS, F.col("title")).otherwise(F.col("body"))
+    return lookup(named, kinds, ["title_slot"]).withColumn("title", title)
 
 
 def _slot_totals(nodes: DataFrame, *more: Column) -> DataFrame:

@@ -133,6 +133,22 @@ def test_a_notice_is_template_however_many_wordings_its_slot_has(spark):
     assert misread(spark, *rotating, mostly_one) == []
 
 
+def test_copied_and_much_quoted_articles_keep_their_lists_and_quotes(spark):
+    def quoting(layout, number, noise):
+        extra = "<ul><li>one<li>two</ul><blockquote>a quote</blockquote>"
+        layout = layout.replace("{body}", "{body}" + extra).replace("{noise}", sentence(9, noise))
+        source, article = page(layout, number)
+        return source, article + "\n\none\n\ntwo\n\na quote"
+
+    sites = []
+    for layout in (MARKED, UNMARKED):
+        varied = [page(layout, n) for n in range(1, 21)]
+        sites.append(varied + [quoting(layout, 30, 0)] * 3)
+        sites.append(varied + [quoting(layout, 30, noise) for noise in range(45)])
+        sites.append(varied + [quoting(layout, n, n) for n in range(30, 33)])
+    assert misread(spark, *sites) == []
+
+
 def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template(spark):
     copies = [(f"title {number}", "same", "text") for number in range(9)]
     refrains = [(f"title {number}", *[f"line {number}"] * 9) for number in range(3)]
