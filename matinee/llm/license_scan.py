@@ -14,7 +14,10 @@ from matinee.llm.corpus import whole_text
 from matinee.llm.license_templates import default_templates
 from matinee.operators.skew import spread
 
-_TEMPLATES = "array<struct<license: string, bigrams: array<bigint>>>"
+_TEMPLATES = (
+    "array<struct<license: string, bigrams: array<bigint>, length: int, "
+    "opening: array<bigint>, ending: array<bigint>>>"
+)
 _SENTENCE_END = r"(?<=[.!?;])\s"
 
 
@@ -31,6 +34,11 @@ def scan_licenses(
     a text or passage must have one of the bigrams without which no template can be matched, and a
     template must be within the sizes at which the coefficient is still reachable.
 
+    A licence may also start and end anywhere within a line or sentence, so every window of as many
+    words as a template is compared with it too. A title names its licence first and a notice last;
+    a window must therefore have a bigram from both the first and the last fifth of its template. Of
+    overlapping windows the best counts, unless a passage shares as many bigrams with its licence.
+
     `licenses` has each licence's best passage, with its `dice`, the count of `shared` bigrams and
     its `first_line` and `last_line`, from 0. The greatest `shared` comes first; ties go by `dice`,
     then name. A null or empty text has none, and then `license` and `dice` are null. Each row is
@@ -50,11 +58,17 @@ def scan_licenses(
     promising = F.expr(f"filter(passages, passage -> {may_match('passage.bigrams')})")
     table = constant(known, _TEMPLATES)
     matches = F.transform(promising, lambda passage: _best_match(passage, table, min_dice))
+    hits = "transform(bigrams, (bigram, at) -> struct(at, bigram))"
+    hits = F.expr(f"filter({hits}, hit -> {_is_one_of('hit.bigram', vocabulary)})")
+    windows = let(hits, lambda hits: _best_windows(hits, F.size("bigrams"), table, min_dice))
+    both = _with_windows(F.col("matches"), F.col("windows"), F.col("lines"))
     steps = {
         "bigrams": let(_words(F.col("text")), _bigrams),
         "lines": F.when(F.expr(may_match("bigrams")), worded),
         "passages": let(flags, lambda is_familiar: _passages(F.col("lines"), is_familiar)),
-        "found": F.coalesce(_best_per_license(F.array_compact(matches)), F.array()),
+        "matches": F.array_compact(matches),
+        "windows": F.when(F.col("lines").isNotNull(), windows),
+        "found": F.coalesce(_best_per_license(both), F.array()),
     }
     rows = packed(spread(docs), text=whole_text())
     for name, value in steps.items():
@@ -73,8 +87,19 @@ def _compiled(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
 
         return F.array_distinct(F.sort_array(F.transform(_bigrams(words), sized), False)["bigram"])
 
-    rows = pairs.select(F.col("col")[0], let(_words(F.col("col")[1]), longest_first)).collect()
-    return [{"license": name, "bigrams": bigrams} for name, bigrams in rows if bigrams]
+    words = _words(F.col("col")[1])
+    rows = pairs.select(F.col("col")[0], let(words, longest_first), let(words, _bigrams)).collect()
+    return [
+        {
+            "license": name,
+            "bigrams": bigrams,
+            "length": len(in_order),
+            "opening": in_order[: max(len(in_order) // 5, 1)],
+            "ending": in_order[-max(len(in_order) // 5, 1) :],
+        }
+        for name, bigrams, in_order in rows
+        if bigrams
+    ]
 
 
 def _telling(bigrams: list[int], min_dice: float) -> list[int]:
@@ -166,6 +191,97 @@ def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
     return let(best, lambda match: F.when(match["dice"] >= min_dice, match))
 
 
+def _best_windows(hits: Column, n_bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The matching windows that overlap no better one. `hits` are the text's familiar bigrams."""
+
+    def reachable(present: Column) -> Column:
+        def is_reachable(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template["bigrams"], present))
+            is_enough = shared >= _least_shared(template, min_dice)
+            return (template["length"] <= n_bigrams) & is_enough
+
+        return F.filter(templates, is_reachable)
+
+    def keep(kept: Column, window: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= window["last"]) & (window["first"] <= other["last"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.concat(F.array(window), kept))
+
+    candidates = let(F.array_distinct(hits["bigram"]), reachable)
+    windows = F.transform(candidates, lambda one: _windows(hits, n_bigrams, one, min_dice))
+    ranked = F.sort_array(F.flatten(windows), False)
+    return let(ranked, lambda best_first: F.aggregate(best_first, F.slice(best_first, 1, 0), keep))
+
+
+def _least_shared(template: Column, min_dice: float) -> Column:
+    needed = F.ceil(F.size(template["bigrams"]) * min_dice / (2 - min_dice) - 1e-9)
+    return F.greatest(needed.cast("int"), F.lit(1))
+
+
+def _windows(hits: Column, n_bigrams: Column, template: Column, min_dice: float) -> Column:
+    """The windows of `bigrams` that match a template, with their `first` and `last` shared one."""
+    length, least = template["length"], _least_shared(template, min_dice)
+
+    def starts(places: Column) -> Column:
+        """The start of every window that covers enough of the `places` to match."""
+
+        def leading_to(place: Column, index: Column) -> Column:
+            enough_at = F.get(places, index + least - 1)
+            low = F.greatest(enough_at - length + 1, F.get(places, index - 1) + 1, F.lit(0))
+            high = F.least(place, n_bigrams - length)
+            return F.when(enough_at.isNotNull() & (low <= high), F.sequence(low, high))
+
+        return F.flatten(F.array_compact(F.transform(places, leading_to)))
+
+    def compare(start: Column) -> Column:
+        def match(window: Column, common: Column) -> Column:
+            sizes = F.size(F.array_distinct(window)) + F.size(template["bigrams"])
+            first, last = (F.array_position(window, F.element_at(common, end)) for end in (1, -1))
+            found = named_struct(
+                dice=2 * F.size(common) / sizes,
+                shared=F.size(common),
+                license=template["license"],
+                first=(start + first - 1).cast("int"),
+                last=(start + last - 1).cast("int"),
+            )
+            opens, ends = (F.arrays_overlap(common, template[end]) for end in ("opening", "ending"))
+            return F.when(opens & ends, found)
+
+        def intersect(window: Column) -> Column:
+            common = F.array_intersect(window, template["bigrams"])
+            return let(common, lambda bound: match(window, bound))
+
+        return let(F.slice("bigrams", start + 1, length), intersect)
+
+    own = F.filter(hits, lambda hit: F.array_contains(template["bigrams"], hit["bigram"]))
+    compared = F.transform(let(own["at"], starts), compare)
+    return F.filter(compared, lambda window: window["dice"] >= min_dice)
+
+
+def _with_windows(matches: Column, windows: Column, lines: Column) -> Column:
+    """The passages' matches, and the windows that find more of a licence than they do."""
+
+    def is_new(window: Column) -> Column:
+        def covers(match: Column) -> Column:
+            return (match["license"] == window["license"]) & (match["shared"] >= window["shared"])
+
+        return ~F.exists(matches, covers)
+
+    def located(line_of_word: Column) -> Column:
+        def as_match(window: Column) -> Column:
+            return named_struct(
+                **{name: window[name] for name in ("dice", "shared", "license")},
+                first_line=line_of_word[window["first"]],
+                last_line=line_of_word[window["last"] + 1],
+            )
+
+        return F.transform(F.filter(windows, is_new), as_match)
+
+    numbers = F.transform(lines, lambda line: F.array_repeat(line["number"], F.size(line["words"])))
+    return F.concat(matches, let(F.flatten(numbers), located))
+
+
 def _best_per_license(matches: Column) -> Column:
     def first_of_each(ordered: Column) -> Column:
         names = ordered["license"]

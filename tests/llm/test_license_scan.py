@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -25,6 +26,20 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def best_window(text):
+    """The best coefficient of any template-sized window that has both of its template's ends."""
+    words, found = re.findall(r"[^\W_]+", text.lower()), [0]
+    pairs = list(pairwise(words))
+    for _, wording in default_templates():
+        template = list(pairwise(re.findall(r"[^\W_]+", wording.lower())))
+        other, fifth = set(template), max(len(template) // 5, 1)
+        for start in range(len(pairs) - len(template) + 1):
+            own = set(pairs[start : start + len(template)])
+            if own & set(template[:fifth]) and own & set(template[-fifth:]):
+                found.append(2 * len(own & other) / (len(own) + len(other)))
+    return max(found)
+
+
 def test_pruning_never_changes_the_best_coefficient(spark):
     draw, texts = random.Random(1), {}
     for doc_id, (_, wording) in enumerate(default_templates() + list(FULL_TEXTS.items()) * 20):
@@ -38,6 +53,8 @@ def test_pruning_never_changes_the_best_coefficient(spark):
     for doc_id, dice in found:
         own = bigrams(texts[doc_id])
         best = max(2 * len(own & other) / (len(own) + len(other)) for other in known)
+        if best < 0.8:
+            best = best_window(texts[doc_id])
         assert dice == (pytest.approx(best) if best >= 0.8 else None)
 
 
@@ -57,6 +74,23 @@ def test_licences_are_found_inside_longer_texts(spark):
     assert [rows[0]["licenses"][0][end] for end in ("first_line", "last_line")] == [51, 64]
 
 
+def test_licences_are_found_within_a_line_or_sentence(spark):
+    cases = [([name], " ".join(text.split())) for name, text in FULL_TEXTS.items()]
+    cases += [([name], line.rstrip(".")) for line, name in NOTICES.items()]
+    edited = " ".join(FULL_TEXTS["MIT"].replace("free of charge,", "").split())
+    cases += [
+        (["LicenseRef-All-Rights-Reserved"], "Copyright 2020 Acme Inc, all rights reserved"),
+        (["MIT", "ISC"], f"{edited} and released under the ISC License"),
+        ([], "this work is licensed under the terms of our contract"),
+        ([], "as in the Eclipse Public License version 2.0"),
+    ]
+    texts = [f"{prose(120, 1)}\n{prose(300, 2, 300)} {t} {prose(300, 3, 300)}" for _, t in cases]
+    rows = records(scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    for row, (names, _) in zip(rows, cases, strict=True):
+        found = [(one["license"], one["first_line"], one["last_line"]) for one in row["licenses"]]
+        assert found == [(name, 10, 10) for name in names]
+
+
 def test_the_query_finds_each_notice_and_nothing_else(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
