@@ -99,6 +99,12 @@ class LookupTable:
         return replace(self, rows=rows, max_bytes=found["total"] or 0, row_bytes=found["mean"] or 0)
 
 
+def stored_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """`df` stored, and a bound on its size that `lookup` can use for it or for any part of it."""
+    stored, found = materialize_measured(df, size=F.sum(row_bytes(df)))
+    return stored, found["size"] or 0
+
+
 def input_salt(buckets: int) -> Column:
     """A salt that also separates identical rows and, unlike `rand`, is the same on a retry."""
     return F.pmod(F.spark_partition_id(), F.lit(buckets))
@@ -189,6 +195,9 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return 24 + 9 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        sizes = F.transform(value, lambda element: F.lit(_value_bytes(element, kind.elementType)))
+        return 24 + F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b))
     if isinstance(kind, T.StructType):
         return 24 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, T.AtomicType):
