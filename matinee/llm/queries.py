@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import byte_bpe, warc
+from matinee.llm.collocations import mine_collocations
 from matinee.llm.corpus import read_table, tokenizer_file
+from matinee.llm.decontamination import find_contamination
 from matinee.llm.html_extraction import extract_articles
 from matinee.llm.license_scan import scan_licenses
 from matinee.llm.line_dedup import remove_repeated_lines
@@ -76,5 +78,23 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, data_dir)).drop("text")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in windows of benchmark items, and of which items."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 SYLLABLES = "an ber ción de eau en er heit in ka la mé on ou que re sch st th ün".split()
@@ -11,7 +12,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "row order version lines spans count size rank position sequence_id class_id digest score "
-    "trusted values gaps features found bigrams host wrapper payload path _salt _hot _name a.b"
+    "trusted values gaps features found bigrams host wrapper payload path _salt _hot _name a.b "
+    "window shingle wording key part said phrase kind"
 ).split()
 
 
@@ -25,6 +27,10 @@ def prose(count: int, seed: int, line_words: int = 12) -> str:
     return "\n".join(" ".join(drawn[at : at + line_words]) for at in range(0, count, line_words))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def documents(spark, texts):
     """A documents table of a dict of texts by id, or of a list of such pairs."""
     pairs = texts.items() if isinstance(texts, dict) else texts
