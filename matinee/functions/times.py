@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.binding import let
 from matinee.functions.text import if_matches, strip
 
+SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 
 _LAST_SECOND_OF_9999 = 253_402_300_799

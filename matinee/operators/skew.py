@@ -15,6 +15,9 @@ from matinee.sources.scratch import materialize_measured, observe
 # Up to this many hot keys are named in a condition, which can skip row groups. More are joined.
 LISTED_KEYS = 1000
 
+# Up to this many wanted keys go to a scan. More would lie in most of its pages anyway.
+FETCHED_KEYS = 200
+
 # A task that writes a sorted range gets about this much, before compression.
 RANGE_BYTES = 2**30
 
@@ -160,6 +163,21 @@ def with_key_in(
     return lookup(facts, others.select(key).distinct(), [key], how, others.count() * 32)
 
 
+def fetch(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose `keys` occur in `wanted`; either side may repeat them.
+
+    A few values of the first key become a condition of the scan. Files that are sorted by that key
+    are then read only in the pages that can hold them.
+    """
+    distinct = wanted.select(*keys).dropna().distinct()
+    values = [row[0] for row in distinct.limit(FETCHED_KEYS + 1).collect()]
+    if len(values) <= FETCHED_KEYS:
+        stored = stored.where(F.col(keys[0]).isin(values))
+        if len(keys) == 1:
+            return stored
+    return lookup(stored, distinct, keys, "left_semi").select(stored.columns)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of `df` before costly per-row work.
 

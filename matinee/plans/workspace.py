@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from matinee.schemas import ddl
 from matinee.sources.datasets import Dataset
 from matinee.sources.event_logs import EventLogs
 from matinee.sources.exports import Exports
@@ -15,6 +16,7 @@ class Workspace:
         self.spark = root.spark
 
         self.raw_files = root / "raw"
+        self.raw_tables = Dataset(root / "raw_tables")
         self.landings = Dataset(root / "landings")
         self.ratings = Dataset(root / "ratings")
         self.metadata = Dataset(root / "metadata")
@@ -24,6 +26,8 @@ class Workspace:
         self.search_table = Dataset(root / "search_table")
         self.search_index = Dataset(root / "search_index")
         self.cell_index = Dataset(root / "cell_index")
+        self.metric_index = Dataset(root / "metric_index")
+        self.nearest_movies = Dataset(root / "nearest_movies")
         self.similar_movies = Dataset(root / "similar_movies")
 
         self.clean_ratings = Dataset(root / "clean_ratings")
@@ -44,6 +48,9 @@ class Workspace:
         self.users = KeyedTable(root / "users", ["user_id"])
         self.user_vectors = UserVectorStore(root / "user_vectors")
         self.streamed_user_vectors = UserVectorStore(root / "streamed_user_vectors")
+        self.file_pointers = KeyedTable(root / "file_pointers", ["user_id"], ddl("user_pointers"))
+        self.compacted_vectors = Dataset(root / "compacted_vectors")
+        self.user_tables = Dataset(root / "user_tables")
         self.exports = Exports(root / "exports")
         self.candidates = Dataset(root / "candidates")
         self.ranked_candidates = Dataset(root / "ranked_candidates")

@@ -68,13 +68,20 @@ TABLES: dict[str, dict[str, str]] = {
         "embedding": "string",
         "created_at": "timestamp",
     },
+    "user_pointers": {"user_id": "bigint", "uri": "string"},
     "export_runs": {"export_version": "string"},
 }
 
+# The publishers' files. That of the tags has more columns than any job reads.
+RAW_FILES = {name: TABLES[name] for name in ("ratings", "movies", "movie_links", "movie_metadata")}
+RAW_FILES["movie_tags"] = {"user_id": "bigint", **TABLES["movie_tags"], "tag_ts": "bigint"}
+
 # Headers that the publishers' CSV files use, where more than case and underscores differ.
 HEADER_ALIASES: dict[str, dict[str, str]] = {
     "ratings": {"rating_ts": "timestamp"},
+    "movie_tags": {"tag_ts": "timestamp"},
     "movie_metadata": {"tmdb_id": "id"},
+    "user_pointers": {"uri": "embeddinguri"},
 }
 
 # Columns that a delivery may leave out; they are then null.

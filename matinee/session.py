@@ -14,6 +14,7 @@ T = TypeVar("T")
 HOT_KEY_ROWS = "spark.matinee.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
 SEARCH_BLOCK_BYTES = "spark.matinee.searchBlockBytes"
+STREAM_BATCH_BYTES = "spark.matinee.streamBatchBytes"
 
 _SESSION_DEFAULTS = {
     # A JSON object that repeats a key is still JSON; its last value counts.
@@ -29,6 +30,8 @@ _SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No consumer's output waits for a watermark, and old state can go with the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -83,6 +86,11 @@ def search_block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SEARCH_BLOCK_BYTES, None) or 64 * 2**20)
 
 
+def stream_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes at a time: a gigabyte per core."""
+    return int(spark.conf.get(STREAM_BATCH_BYTES, None) or core_count(spark) * 2**30)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

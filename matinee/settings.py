@@ -98,8 +98,14 @@ class OnlineSettings:
     min_watch_weight: float = 30.0
     snapshot_coverage: float = 0.8
     window_minutes: int = 5
+    # Windows this far behind the newest watch leave the stream's state. Late watches still count.
+    window_state_minutes: int | None = 1440
     short_watch_seconds: float = 10.0
     popular_movies: int = 50
+    # A backfill stores an hour or a day of versions together if less would have fewer watches.
+    partition_watches: int = 10_000
+    # A stop while a backlog is committed repeats at most this many requests' work.
+    requests_per_commit: int = 5_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.snapshot_coverage <= 1:

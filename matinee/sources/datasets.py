@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass
 from functools import cached_property
 from typing import Any
@@ -111,7 +111,9 @@ class Dataset:
         folders = [version.folder / version.entry["outputs"][output] for version in chosen]
         if not folders:
             return no_rows(self.root.spark, schema)
-        return self.root.spark.read.schema(schema).parquet(*map(str, folders))
+        # The partitions of several folders together are one table.
+        reader = self.root.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*map(str, folders))
 
     def next_name(self) -> str:
         return f"v{_highest_number(self.registry()) + 1:04d}"
@@ -163,11 +165,17 @@ class Draft:
         self.outputs: dict[str, dict[str, Any]] = {}
 
     def write(
-        self, df: DataFrame, output: str = MAIN_OUTPUT, rows_per_file: int = 0, **metrics: Column
+        self,
+        df: DataFrame,
+        output: str = MAIN_OUTPUT,
+        rows_per_file: int = 0,
+        partition_by: Sequence[str] = (),
+        **metrics: Column,
     ) -> dict[str, Any]:
         """Write one Parquet output. Returns `rows` and the given aggregates over those rows."""
         observed, observation = observe(df, rows=F.count("*"), **metrics)
-        folder = self._save(parquet_writer(observed, rows_per_file), output)
+        writer = parquet_writer(observed, rows_per_file)
+        folder = self._save(writer.partitionBy(*partition_by) if partition_by else writer, output)
         self._record(output, folder, df, observation.get["rows"])
         return observation.get
 
@@ -178,7 +186,12 @@ class Draft:
         self._record(output, folder, df, observation.get["rows"], "json")
 
     def write_by(
-        self, df: DataFrame, column: str, outputs: Mapping[str, str], rows_per_file: int = 0
+        self,
+        df: DataFrame,
+        column: str,
+        outputs: Mapping[str, str],
+        rows_per_file: int = 0,
+        under: str = "data",
     ) -> dict[str, int]:
         """Write several Parquet outputs in one pass, and return their row counts.
 
@@ -187,7 +200,7 @@ class Draft:
         """
         counts = {name: F.count_if(F.col(column) == value) for value, name in outputs.items()}
         observed, observation = observe(df, **counts)
-        parent = self._save(parquet_writer(observed, rows_per_file).partitionBy(column), "data")
+        parent = self._save(parquet_writer(observed, rows_per_file).partitionBy(column), under)
         for value, name in outputs.items():
             folder, rows = f"{parent}/{column}={value}", observation.get[name]
             if not rows:

@@ -2,7 +2,8 @@
 
 Plain Parquet cannot be merged into. So an update writes only its changed rows, to a new folder, and
 then replaces `table.json`, the list of current folders; a reader takes each key's newest row. An
-update costs as much as it changes, and one that fails leaves the earlier table as it was.
+update costs as much as it changes, and one that fails leaves the earlier table as it was. Files
+are sorted by key, so that looking up a few keys reads a few pages.
 
 A writer removes the folders that it wrote itself once they are out of use. Those that an earlier
 run left are listed under `retired` in `table.json`, for whoever expires old data.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ordering import top_per_key
-from matinee.operators.skew import lookup
+from matinee.operators.skew import fetch, in_even_ranges
 from matinee.schemas import schema_text
 from matinee.sources.files import Location, OwnFolder
 from matinee.sources.scratch import observe
@@ -49,13 +50,13 @@ class KeyedTable:
         state = self._state()
         return self._newest_rows(state["folders"], state["schema"])
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in `rows`. The others are dropped before the merge."""
+    def read_for(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The stored rows whose keys, or only the leading ones `by`, occur in `rows`."""
         state = self._state()
         if not state["folders"]:
             return no_rows(self.root.spark, state["schema"])
         parts = self._parts(state["folders"], state["schema"])
-        wanted = lookup(_aged(parts), rows.select(self.keys).distinct(), self.keys, "left_semi")
+        wanted = fetch(_aged(parts), rows, by or self.keys)
         return top_per_key(wanted, self.keys, ["_age"], 1, "_rank").select(parts[0].columns)
 
     def retired_folders(self) -> list[str]:
@@ -82,7 +83,7 @@ class KeyedTable:
         return (self.root / "table.json").read_json(self._empty)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, Any]:
-        observed, observation = observe(rows, rows=F.count("*"))
+        observed, observation = observe(rows.sortWithinPartitions(self.keys), rows=F.count("*"))
         with self.root.new_child(name).removed_on_failure() as folder:
             observed.write.parquet(str(folder), compression="zstd")
         self._written[folder.name] = folder
@@ -92,7 +93,8 @@ class KeyedTable:
         """Merge the newer folders; the oldest joins in only once they have grown to match it."""
         oldest, *newer = folders
         kept = [oldest] if oldest["rows"] > 4 * sum(folder["rows"] for folder in newer) else []
-        return [*kept, self._write(self._newest_rows(folders[len(kept) :], schema), name)]
+        rows = self._newest_rows(folders[len(kept) :], schema)
+        return [*kept, self._write(in_even_ranges(rows, self.keys), name)]
 
     def _commit(self, folders: list[dict], like: DataFrame, position: int | None) -> None:
         before, current = self._state(), {folder["name"] for folder in folders}

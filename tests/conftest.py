@@ -7,7 +7,9 @@ import pytest
 
 from matinee import session
 from matinee.plans.workspace import Workspace
+from matinee.schemas import LOG_IDS
 from matinee.sources.files import Location
+from matinee.sources.tables import Tables
 from tests.odd_tables import odd_tables
 from tests.support import configured, table
 
@@ -63,3 +65,21 @@ def tight_limits(spark):
 def any_limits(request):
     if request.param == "tight_limits":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture
+def few_partitions(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    for name in (*LOG_IDS, "user_snapshots", "ingest_requests"):
+        (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True)
+    return Tables(spark, tmp_path / "in")
+
+
+@pytest.fixture
+def whole(spark, odd_dir):
+    return Tables(spark, odd_dir)

@@ -108,6 +108,12 @@ def failing_once(owner, method, call=1):
     assert "stopped on purpose" in f"{raised.value} {raised.value.__cause__}"
 
 
+def ruin(files) -> int:
+    """Overwrite files on purpose, so that any job that still opens one fails."""
+    ruined = [file.write_bytes(b"x" * file.stat().st_size) for file in files]
+    return len(ruined)
+
+
 def records(df) -> list[dict]:
     return df.toArrow().to_pylist()
 
