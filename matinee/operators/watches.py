@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.times import SECONDS_PER_DAY, start_of_period
+from matinee.operators.histories import histories_by_minute
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.ordering import top_overall, top_per_key, with_position
+from matinee.operators.ordering import OrderedGroups, top_overall, top_per_key, with_position
 from matinee.operators.skew import HotKeys, lookup
 from matinee.operators.vector_sums import weighted_means
 from matinee.session import task_count
@@ -47,6 +46,14 @@ def in_read_order(new_events: DataFrame) -> DataFrame:
     )
 
 
+def is_recent(now: Column, settings: OnlineSettings = OnlineSettings()) -> Column:
+    """Whether a watch is young enough at the time `now` to be part of a history."""
+    if settings.history_hours is None:
+        return F.lit(True)
+    span = timedelta(hours=settings.history_hours) // timedelta(microseconds=1)
+    return F.col("event_time") >= F.timestamp_micros(F.unix_micros(now) - span)
+
+
 def recent_history(
     watches: DataFrame, as_of: datetime, settings: OnlineSettings = OnlineSettings()
 ) -> DataFrame:
@@ -55,11 +62,7 @@ def recent_history(
     Watches after `as_of` count too, as client clocks can run ahead. A hot user's watches are first
     narrowed down in salted groups.
     """
-    recent = watches.select("user_id", *WATCH_COLUMNS)
-    if settings.history_hours is not None:
-        since = as_of - timedelta(hours=settings.history_hours)
-        recent = recent.where(F.col("event_time") >= since)
-
+    recent = watches.select("user_id", *WATCH_COLUMNS).where(is_recent(F.lit(as_of), settings))
     if hot_users := HotKeys.of(recent, ["user_id"]):
         hot, ordinary = hot_users.separate(recent)
         salt = F.pmod(F.xxhash64("event_id"), F.lit(task_count(watches.sparkSession)))
@@ -96,32 +99,22 @@ def past_user_vectors(
     """Every vector that a refresh at each whole minute would have made, from the log alone.
 
     A user is refreshed at the first `refresh_time` after each arrival of a watch, over the watches
-    that had arrived by then. A refresh needs only the newest watches of the earlier days and of
-    each minute of its own, so every day of a user is worked out apart, from a bounded list.
+    that had arrived by then. Each row also has the user's `previous_refresh_time` and their number
+    of `later_refreshes`, of those that gave a vector.
     """
-    refresh, day = F.col("refresh_time"), F.col("day")
-    next_minute = start_of_period(F.col("created_at"), 60, ahead=1)
-    timed = watches.select("user_id", *WATCH_COLUMNS, next_minute.alias("refresh_time"))
-    watch = F.struct("event_time", "event_id", "movie_id", "watch_duration_seconds", refresh)
-    of_minutes = materialize(_newest(timed, ["user_id", "refresh_time"], settings)).withColumns(
-        {"day": start_of_period(refresh, SECONDS_PER_DAY), "watch": watch}
-    )
-    of_days = _newest(of_minutes, ["user_id", "day"], settings)
-    carried = _newest_at(of_days, ["user_id"], "day", lambda w, at: w.refresh_time < at, settings)
-
-    def is_recent(known: Column, now: Column) -> Column:
-        age = F.unix_seconds(now) - F.unix_seconds(known.event_time)
-        in_span = settings.history_hours is None or age <= settings.history_hours * 3600
-        return (known.refresh_time <= now) & in_span
-
-    both = of_minutes.select("user_id", day, refresh, "watch").unionByName(carried, True)
-    histories = _newest_at(both, ["user_id", "day"], "refresh_time", is_recent, settings).select(
-        F.struct("user_id", refresh).alias("version"), *(f"watch.{c}" for c in WATCH_COLUMNS)
-    )
-    vectors = online_user_vectors(histories, movies, settings, "version")
-    previous = F.lag(refresh).over(Window.partitionBy("user_id").orderBy(refresh))
-    return vectors.select("version.*", *vectors.columns[1:]).select(
-        "user_id", refresh, previous.alias("previous_refresh_time"), *vectors.columns[1:]
+    refresh = F.col("refresh_time")
+    known = histories_by_minute(watches, settings.history_watches)
+    history = known.where(is_recent(refresh, settings))
+    by_version = history.withColumn("version", F.struct("user_id", refresh))
+    vectors = online_user_vectors(by_version, movies, settings, "version")
+    stored = materialize(vectors.select("version.*", *vectors.columns[1:]))
+    return (
+        OrderedGroups.of(stored, ["user_id"], ["refresh_time"])
+        .with_row_number("number", "refreshes")
+        .with_previous("previous_refresh_time", refresh)
+        .rows()
+        .withColumn("later_refreshes", F.col("refreshes") - F.col("number"))
+        .drop("number", "refreshes")
     )
 
 
@@ -148,26 +141,5 @@ def _newest(watches: DataFrame, keys: list[str], settings: OnlineSettings) -> Da
     return top_per_key(watches, keys, order, settings.history_watches, "recency_rank")
 
 
-def _newest_at(
-    rows: DataFrame,
-    keys: list[str],
-    time: str,
-    counts: Callable[[Column, Column], Column],
-    settings: OnlineSettings,
-) -> DataFrame:
-    """For each `time` that a key has, a row per newest `watch` of that key that `counts` then."""
-    gathered = rows.groupBy(keys).agg(
-        F.sort_array(F.collect_list("watch"), asc=False).alias("watches"),
-        F.collect_set(time).alias("times"),
-    )
-
-    def history(at: Column) -> Column:
-        counted = F.filter("watches", lambda watch: counts(watch, at))
-        return F.struct(at.alias(time), F.slice(counted, 1, settings.history_watches).alias("kept"))
-
-    histories = gathered.select("user_id", F.inline(F.transform("times", history)))
-    return histories.select("user_id", time, F.explode("kept").alias("watch"))
-
-
 def _popularity() -> list[Column]:
     return [F.desc("score"), F.desc("event_count"), F.asc("movie_id")]

@@ -22,6 +22,7 @@ from matinee.settings import OnlineSettings
 from matinee.sources.datasets import MAIN_OUTPUT, Version
 from matinee.sources.exports import export_time
 from matinee.sources.scratch import materialize, materialize_measured
+from matinee.sources.vector_store import PARTITION_SPANS
 
 logger = logging.getLogger(__name__)
 
@@ -141,5 +142,9 @@ def backfill_user_vectors(
 
     Run it after the movie vectors change. Later refreshes go on from the end of the log.
     """
-    cursor = watch_log.agg(F.max("event_id")).first()[0] or 0
-    out.user_vectors.backfill(watches.past_user_vectors(watch_log, movies, settings), cursor)
+    arrived = F.unix_seconds("created_at")
+    totals = F.max("event_id"), F.count("*") / (F.max(arrived) - F.min(arrived) + 60)
+    cursor, per_second = watch_log.agg(*map(F.zeroifnull, totals)).first()
+    filled = (span for span in PARTITION_SPANS if span * per_second >= settings.partition_watches)
+    history = watches.past_user_vectors(watch_log, movies, settings)
+    out.user_vectors.backfill(history, cursor, min(filled, default=max(PARTITION_SPANS)))

@@ -1,22 +1,38 @@
-"""Online user vectors: snapshots of the users who changed, and a pointer per user."""
+"""Online user vectors: snapshots of the users who changed, and a pointer per user.
+
+The snapshots form one table that is partitioned by `stored_in`, the name of a version or of a run
+of versions. A pointer names that partition, so Spark prunes the others when it follows pointers.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.times import snapshot_name
-from matinee.sources.datasets import Dataset, Draft, Version
+from matinee.operators.skew import lookup, stored_with_size
+from matinee.sources.datasets import Dataset, Version
 from matinee.sources.files import Location, utc_now
 from matinee.sources.keyed_table import KeyedTable
+from matinee.sources.scratch import materialize_measured
+from matinee.sources.tables import no_rows
 
 NAME_FORMAT = "%Y-%m-%d-%H-%M"
 
-_POINTER = "user_id bigint, snapshot_id bigint, embedding_version string, previous_version string"
-_LINEAGE = f"{_POINTER}, source_event_count int, source_event_max_id bigint, created_at timestamp"
+# The seconds that a partition of a backfill can cover, and how much of a version's name it keeps.
+PARTITION_SPANS = {60: "YYYY-MM-DD-hh-mm", 3600: "YYYY-MM-DD-hh", 86_400: "YYYY-MM-DD"}
+
+ADOPTED = "adopted"
+
+_NAME = """
+    user_id bigint, snapshot_id bigint, embedding_version string, previous_version string,
+    stored_in string
+"""
+_POINTER = f"{_NAME}, adopted_id bigint, adopted_version string"
+_LINEAGE = f"{_NAME}, source_event_count int, source_event_max_id bigint, created_at timestamp"
 _SNAPSHOT = f"{_LINEAGE}, embedding array<double>"
 
 
@@ -37,72 +53,80 @@ class UserVectorStore:
     def lineage(self) -> DataFrame:
         return self.snapshots.read_all(_LINEAGE, "lineage", self._series())
 
-    def current(self) -> DataFrame:
-        """Each user's vector, from the snapshot that their pointer names. No other is opened."""
-        pointers = self.pointers.read()
-        cursors = pointers.select(F.col("snapshot_id").cast("string")).distinct().collect()
-        # An entry that does not give its cursor may hold any.
-        named = {None, *(cursor for (cursor,) in cursors)}
-        live = [v for v in self._series() if v.entry["source_version"] in named]
-        rows = self.snapshots.read_all(_SNAPSHOT, versions=live)
-        return rows.join(pointers, ["user_id", "snapshot_id"], "left_semi")
+    def current(self, users: DataFrame | None = None) -> DataFrame:
+        """The vector of each of `users`, or of everyone. Only the partitions named are opened."""
+        pointers = self.pointers.read() if users is None else self.pointers.read_for(users)
+        named, size = stored_with_size(pointers.groupBy("stored_in").count())
+        # Spark prunes partitions only by a table that has a condition of its own.
+        live = lookup(self.all_snapshots(), named.where("count > 0"), ["stored_in"], "semi", size)
+        return live.join(pointers, ["user_id", "snapshot_id"], "left_semi")
 
     def adopt(self, current: DataFrame, cursor: int) -> None:
         """Start from the `embedding` and `embedding_version` per user that were kept elsewhere."""
-        unknown = {
-            "previous_version": F.lit(None).cast("string"),
-            "source_event_count": F.lit(None).cast("int"),
-            "source_event_max_id": F.lit(None).cast("bigint"),
-        }
-        self._write(current.withColumns(unknown), "adopted", cursor)
+        written = self._commit(_stamped(current, ADOPTED, cursor), ADOPTED, cursor)
+        origin = {"adopted_id": F.col("snapshot_id"), "adopted_version": F.col("embedding_version")}
+        self.pointers.upsert(_as(written.withColumns(origin), _POINTER), cursor)
 
-    def publish(self, vectors: DataFrame, time: datetime, cursor: int) -> None:
+    def publish(
+        self, vectors: DataFrame, time: datetime, cursor: int, recomputed: DataFrame | None = None
+    ) -> None:
         """Write a snapshot of `vectors`, then move their users' pointers and the cursor at once.
 
-        No vectors, no snapshot. Nothing happens if the cursor has already come this far.
+        Users in `recomputed` who got no vector go back to their adopted one, if any. No vectors,
+        no snapshot. Nothing happens if the cursor has already come this far.
         """
         if self.pointers.has_reached(cursor):
             return
-        if vectors.isEmpty():
-            self.pointers.upsert(self.pointers.read().limit(0), cursor)
-            return
+        before = self.pointers.read_for(vectors if recomputed is None else recomputed).selectExpr(
+            "user_id", "embedding_version AS previous_version", "adopted_id", "adopted_version"
+        )
+        rows, found = materialize_measured(
+            vectors.join(before, "user_id", "full"), vectors=F.count("embedding")
+        )
         minute = time.astimezone(timezone.utc).strftime(NAME_FORMAT)
-        pointers = self.pointers.read_for(vectors)
-        previous = pointers.select("user_id", F.col("embedding_version").alias("previous_version"))
-        versioned = vectors.withColumn("embedding_version", F.lit(minute))
-        self._write(versioned.join(previous, "user_id", "left"), minute, cursor)
+        name = self._folder_name(minute, cursor)
+        fresh = _stamped(rows.where("embedding IS NOT NULL"), name, cursor)
+        fresh = fresh.withColumn("embedding_version", F.lit(minute))
+        lapsed = rows.where("embedding IS NULL").withColumns(
+            {
+                "snapshot_id": F.col("adopted_id"),
+                "embedding_version": F.col("adopted_version"),
+                "stored_in": F.when(F.col("adopted_id").isNotNull(), ADOPTED),
+            }
+        )
+        if found["vectors"]:
+            self._commit(fresh, name, cursor)
+        self.pointers.upsert(_as(fresh.unionByName(lapsed, True), _POINTER), cursor)
 
-    def backfill(self, history: DataFrame, cursor: int) -> None:
-        """Start anew from all past vectors, each with its `refresh_time` and the one before it.
+    def backfill(self, history: DataFrame, cursor: int, partition_seconds: int = 60) -> None:
+        """Start anew from all past vectors, as `past_user_vectors` gives them.
 
         A user's last vector gets `cursor` as its id, and the earlier ones count down from there.
+        A partition holds the versions of a minute, an hour or a day.
         """
-        newest_first = Window.partitionBy("user_id").orderBy(F.desc("refresh_time"))
+        version = snapshot_name(F.col("refresh_time"))
         columns = {
-            "snapshot_id": F.lit(cursor).cast("bigint") + 1 - F.row_number().over(newest_first),
-            "embedding_version": snapshot_name(F.col("refresh_time")),
+            "snapshot_id": F.lit(cursor).cast("bigint") - F.col("later_refreshes"),
+            "embedding_version": version,
             "previous_version": snapshot_name(F.col("previous_refresh_time")),
+            "stored_in": F.substring(version, 1, len(PARTITION_SPANS[partition_seconds])),
             "created_at": F.col("refresh_time"),
         }
-        draft = self.snapshots.draft(f"backfill_{utc_now():%Y%m%d%H%M%S%f}")
-        pointers = self._commit(draft, history.withColumns(columns), cursor, first=draft.name)
-        self.pointers.replace(pointers.where(F.col("snapshot_id") == cursor), cursor)
-
-    def _write(self, rows: DataFrame, name: str, cursor: int) -> None:
-        draft = self.snapshots.draft(self._folder_name(name, cursor))
-        stamped = rows.withColumns(
-            {"snapshot_id": F.lit(cursor).cast("bigint"), "created_at": F.lit(utc_now())}
-        )
-        self.pointers.upsert(self._commit(draft, stamped, cursor), cursor)
-
-    def _commit(self, draft: Draft, rows: DataFrame, cursor: int, **state: str) -> DataFrame:
-        """Publish a snapshot with its lineage; returns a pointer to each of its rows."""
-        written = draft.write(rows.select(_names(_SNAPSHOT)), previous=F.max("previous_version"))
-        draft.write(draft.read().select(_names(_LINEAGE)), "lineage")
+        rows = history.withColumns(columns).hint("rebalance", "stored_in")
+        name = f"backfill_{utc_now():%Y%m%d%H%M%S%f}"
+        in_order = rows.sortWithinPartitions("stored_in", "embedding_version", "user_id")
+        last = self._commit(in_order, name, cursor, first=name).where(f"snapshot_id = {cursor}")
+        self.pointers.replace(_as(last, _POINTER).repartitionByRange("user_id"), cursor)
+
+    def _commit(self, rows: DataFrame, name: str, cursor: int, **state: str) -> DataFrame:
+        """Publish a snapshot with its lineage, and return the latter."""
+        draft, previous = self.snapshots.draft(name), F.max("previous_version")
+        written = draft.write(_as(rows, _SNAPSHOT), partition_by=["stored_in"], previous=previous)
+        draft.write(_as(draft.read(), _LINEAGE), "lineage")
         state |= {"previous": written["previous"], "cursor": cursor}
         counts = {"users": written["rows"]}
         draft.commit(inputs=state, counts=counts, source_version=str(cursor), state=state)
-        return draft.read().select(_names(_POINTER))
+        return draft.read("lineage")
 
     def _series(self) -> list[Version]:
         """The versions from the last backfill on; those before it came from other movie vectors."""
@@ -118,5 +142,14 @@ class UserVectorStore:
         return f"{name}_upto_{cursor}" if is_taken else name
 
 
-def _names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(",")]
+def _stamped(rows: DataFrame, name: str, cursor: int) -> DataFrame:
+    snapshot_id = F.lit(cursor).cast("bigint")
+    return rows.withColumns(
+        {"snapshot_id": snapshot_id, "stored_in": F.lit(name), "created_at": F.lit(utc_now())}
+    )
+
+
+def _as(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema`; those that `rows` lacks are null."""
+    empty = no_rows(rows.sparkSession, schema)
+    return rows.unionByName(empty, allowMissingColumns=True).select(empty.columns)

@@ -19,6 +19,7 @@ from tests.support import (
     export_runs,
     failing_once,
     movie_vectors,
+    ruin,
     snapshot,
     table,
     tuples,
@@ -158,7 +159,7 @@ def test_a_refresh_publishes_only_affected_users_and_only_once(spark, out):
     assert len(store.snapshots.versions()) == 2 and store.cursor() == 5
 
 
-def test_a_backfill_supersedes_earlier_snapshots_and_refreshes_go_on_from_it(spark, out):
+def test_a_backfill_supersedes_earlier_snapshots_and_refreshes_go_on_from_it(spark, out, tmp_path):
     store, movies = out.user_vectors, movie_vectors(spark, {1: [0, 1]})
     jobs.adopt_snapshots(table(spark, "user_snapshots", [snapshot(1, 7, 0)]), out)
     jobs.backfill_user_vectors(watch_log(spark, 0, 5), movies, out)
@@ -167,9 +168,9 @@ def test_a_backfill_supersedes_earlier_snapshots_and_refreshes_go_on_from_it(spa
     assert tuples(store.current(), "user_id", "source_event_count") == [(1, 2)]
 
     jobs.refresh_user_vectors(watch_log(spark, 0, 5, 9), movies, out, at(10))
+    assert ruin(tmp_path.glob("**/backfill_*/**/*.parquet"))
     current = store.current()
     assert tuples(current, "previous_version", "source_event_count") == [("2025-04-01-10-06", 3)]
-    assert not any("/backfill_" in file for file in current.inputFiles())
 
 
 def test_reading_past_a_cursor_and_recent_history(spark):
