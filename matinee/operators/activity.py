@@ -76,12 +76,17 @@ def login_states(events: DataFrame) -> DataFrame:
     )
 
 
+def own_session(auth_event_id: Column) -> Column:
+    """The session of an auth event that names none."""
+    return F.concat_ws("-", F.lit("fallback"), "user_id", auth_event_id)
+
+
 def session_events(events: DataFrame) -> DataFrame:
     """The logins, logouts and finished watches, each with the `session_id` that it belongs to.
 
     An auth event without an id gets a session of its own; such a watch belongs to none.
     """
-    fallback = F.concat_ws("-", F.lit("fallback"), "user_id", "log_event_id")
+    fallback = own_session(F.col("log_event_id"))
     session_id = F.when(_has_session(), F.col("session_id")).otherwise(fallback)
     belongs = _is(AUTH, LOGIN) | _is(AUTH, LOGOUT) | (_is(WATCH, FINISH) & _has_session())
     return events.where(belongs).withColumn("session_id", session_id)
@@ -143,22 +148,25 @@ def last_watch_times(watches: DataFrame) -> DataFrame:
 def watch_window_stats(
     watches: DataFrame, settings: OnlineSettings = OnlineSettings()
 ) -> DataFrame:
-    """Finished watches, and abnormally short ones, per interval of event time.
+    """Finished watches, and abnormally short ones, per interval of event time."""
+    return window_counts(watch_windows(watches, settings))
 
-    Intervals start again at every UTC hour. There is no watermark, so no event is too late; the
-    state has one row per interval.
-    """
+
+def watch_windows(watches: DataFrame, settings: OnlineSettings = OnlineSettings()) -> DataFrame:
+    """Each finished watch's interval, and if it `is_short`. Intervals restart every UTC hour."""
     width = settings.window_minutes * 60_000_000
     micros = F.unix_micros("event_time")
     start = micros - F.pmod(micros, F.lit(3_600_000_000)) % width
-    short = F.col("watch_duration_seconds") < settings.short_watch_seconds
-    return (
-        watches.where(F.col("event_type") == FINISH)
-        .groupBy(
-            F.timestamp_micros(start).alias("window_start_time"),
-            F.timestamp_micros(start + width).alias("window_end_time"),
-        )
-        .agg(F.count("*").alias("total_count"), F.count_if(short).alias("abnormal_count"))
+    return watches.where(F.col("event_type") == FINISH).select(
+        F.timestamp_micros(start).alias("window_start_time"),
+        F.timestamp_micros(start + width).alias("window_end_time"),
+        (F.col("watch_duration_seconds") < settings.short_watch_seconds).alias("is_short"),
+    )
+
+
+def window_counts(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start_time", "window_end_time").agg(
+        F.count("*").alias("total_count"), F.count_if("is_short").alias("abnormal_count")
     )
 
 

@@ -26,18 +26,19 @@ def candidate_lists(
     out: Workspace,
     count: int = CandidateSettings.nearest,
 ) -> Consumer:
-    """Search again for just the users who have a newer snapshot than the one their list is from.
+    """Search again for just the users whose last snapshot is in the batch.
 
-    A list is one stored row, so it is replaced whole. An unusable vector leaves an empty list,
-    which still keeps an older snapshot from bringing candidates back.
+    The id of that snapshot is the stream's state, so an older one never brings candidates back. A
+    list is one stored row and is replaced whole; an unusable vector leaves an empty one.
     """
     folder = out.consumers / "candidate_lists"
     table = KeyedTable(folder / "table", ["user_id"], _LISTS)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        used = table.read_for(batch).select("user_id", F.col("snapshot_id").alias("used_id"))
-        is_newer = F.col("used_id").isNull() | (F.col("snapshot_id") > F.col("used_id"))
-        changed = materialize(current_vectors(batch).join(used, "user_id", "left").where(is_newer))
+        rows, is_latest = materialize(batch), F.col("latest_id").isNotNull()
+        latest_ids = rows.where(is_latest).selectExpr("user_id", "latest_id AS snapshot_id")
+        last = current_vectors(rows.where(~is_latest))
+        changed = materialize(last.join(latest_ids, ["user_id", "snapshot_id"], "left_semi"))
         entries = F.sort_array(F.collect_list(F.struct("rank_position", "movie_id", "score")))
         nearest = nearest_exact(changed, movies, count)
         lists = nearest.groupBy("user_id").agg(entries.alias("candidates"))
@@ -47,4 +48,6 @@ def candidate_lists(
     def read() -> DataFrame:
         return table.read().select("user_id", F.inline("candidates"), "snapshot_id")
 
-    return Consumer(folder, each_batch(snapshots, refresh), read, interval_seconds=60)
+    latest = snapshots.groupBy("user_id").agg(F.max("snapshot_id").alias("latest_id"))
+    stream = snapshots.unionByName(latest, allowMissingColumns=True)
+    return Consumer(folder, each_batch(stream, refresh, "update"), read, interval_seconds=60)

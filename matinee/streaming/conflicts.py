@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import activity
+from matinee.operators.skew import fetch
 from matinee.plans.workspace import Workspace
 from matinee.schemas import schema_text
 from matinee.sources.datasets import Dataset
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize_measured
-from matinee.streaming.runner import Consumer, each_batch
+from matinee.streaming.keyed_state import contested_sessions
+from matinee.streaming.runner import Consumer, batch_time, each_batch
 
 _VERDICTS = """
     log_name string, log_event_id bigint, session_id string, user_id bigint, owner_user_id bigint,
@@ -22,47 +24,37 @@ _VERDICTS = """
 def session_conflicts(auth: DataFrame, watch_log: DataFrame, out: Workspace) -> Consumer:
     """Keep a table of the logins and watches whose session another user claimed first.
 
-    One log can lag behind the other, so a later batch may bring an earlier claim. The session then
-    changes hands, and its stored claims are judged again; that is why they are kept. They
-    are only appended to, and not read otherwise.
+    The owners are the stream's state, so a batch reads no stored table. But one log can lag behind
+    the other, and a later batch may bring an earlier claim. The session then changes hands, and its
+    claims are fetched from the batches that had any and judged again; that is why they are kept.
     """
     folder = out.consumers / "session_conflicts"
-    stream = activity.session_claims(activity.activity(auth, watch_log))
-    claims = Dataset(folder / "claims")
-    owner_schema = schema_text(activity.first_claims(stream))
-    owners = KeyedTable(folder / "owners", ["session_id"], owner_schema)
+    claims = activity.session_claims(activity.activity(auth, watch_log))
+    timed = claims.withColumn("batch_ms", batch_time())
+    stream = timed.unionByName(contested_sessions(claims), allowMissingColumns=True)
+    kept = Dataset(folder / "claims")
     verdicts = KeyedTable(folder / "flagged", ["log_name", "log_event_id"], _VERDICTS)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        settled, counts = materialize_measured(
-            _settle(activity.first_claims(batch), owners.read_for(batch)),
-            moved=F.count_if("changed_hands"),
+        rows, times = materialize_measured(
+            batch, now=F.max("batch_ms"), first=F.min("revise_from_ms"), last=F.max("revise_to_ms")
         )
-        judged = activity.judge_claims(batch, settled).where("is_conflict")
-        if counts["moved"]:
-            stored = claims.read_all(schema_text(stream))
-            revised = activity.judge_claims(stored, settled.where("changed_hands"))
-            judged = judged.unionByName(revised)
-        # Each write depends only on tables written after it, so a batch can be resumed anywhere.
+        new = rows.where(F.col("batch_ms").isNotNull()).select(claims.columns)
+        owners = rows.where(F.col("batch_ms").isNull())
+        judged = activity.judge_claims(new, owners).where("is_conflict")
+        if times["first"] is not None:
+            span = range(times["first"], times["last"] + 1)
+            batches = [v for v in kept.versions() if int(v.entry["source_version"]) in span]
+            moved = owners.where(F.col("revise_from_ms").isNotNull())
+            earlier = kept.read_all(schema_text(claims), versions=batches)
+            theirs = fetch(earlier, moved, ["session_id"])
+            judged = judged.unionByName(activity.judge_claims(theirs, moved))
         verdicts.upsert(judged, batch_id)
-        if claims.latest_name() != (name := f"batch-{batch_id:08d}"):
-            claims.publish(batch, name)
-        owners.upsert(settled.drop("changed_hands"), batch_id)
+        if times["now"] is not None and kept.latest_name() != (name := f"batch-{batch_id:08d}"):
+            by_session = new.sortWithinPartitions("session_id")
+            kept.publish(by_session, name, source_version=str(times["now"]))
 
     def flagged() -> DataFrame:
         return verdicts.read().where("is_conflict").drop("is_conflict")
 
     return Consumer(folder, each_batch(stream, judge), flagged)
-
-
-def _settle(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """For the sessions in `new`, the earlier of the new and the stored first claim."""
-    claim = F.struct("arrival", "user_id")
-    first = F.least(claim, "stored")
-    known = stored.select("session_id", claim.alias("stored"))
-    return new.join(known, "session_id", "left").select(
-        "session_id",
-        first["user_id"].alias("user_id"),
-        first["arrival"].alias("arrival"),
-        (first["user_id"] != F.col("stored.user_id")).alias("changed_hands"),
-    )

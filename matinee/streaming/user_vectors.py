@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.watches import WATCH_COLUMNS, online_user_vectors, recent_history
+from matinee.operators.watches import is_recent, online_user_vectors
 from matinee.plans.workspace import Workspace
-from matinee.schemas import schema_text
 from matinee.settings import OnlineSettings
 from matinee.sources.files import utc_now
-from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize
+from matinee.streaming.keyed_state import watch_histories
 from matinee.streaming.runner import Consumer, each_batch
 
 
@@ -25,29 +24,21 @@ def user_vectors(
     out: Workspace,
     settings: OnlineSettings = OnlineSettings(),
     clock: Callable[[], datetime] = utc_now,
+    after_id: int | None = None,
 ) -> Consumer:
     """Publish a snapshot per batch, holding only that batch's users.
 
     A watch that has dropped out of a user's recent history can never return to it. So that bounded
-    history is all that is stored, and the log is never read twice.
+    history is the stream's whole state, and the log is never read twice. Watches up to `after_id`
+    count as history but cause no refresh. A user whose history no longer gives a vector is left as
+    before their first refresh, so the result does not depend on where batches end.
     """
-    folder = out.consumers / "user_vectors"
-    stream = watch_log.select("user_id", *WATCH_COLUMNS)
-    histories = KeyedTable(folder / "histories", ["user_id"], schema_text(_per_user(stream)))
     store = out.streamed_user_vectors
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if histories.has_reached(batch_id):
-            return
-        now = clock()
-        known = histories.read_for(batch)
-        seen = batch.unionByName(known.select("user_id", F.inline("watches")))
-        history = materialize(recent_history(seen, now, settings))
-        store.publish(materialize(online_user_vectors(history, movies, settings)), now, batch_id)
-        histories.upsert(_per_user(history), batch_id)
+        known, now = materialize(batch), clock()
+        history = known.where(is_recent(F.lit(now), settings))
+        store.publish(online_user_vectors(history, movies, settings), now, batch_id, known)
 
-    return Consumer(folder, each_batch(stream, refresh), store.current, interval_seconds=60)
-
-
-def _per_user(history: DataFrame) -> DataFrame:
-    return history.groupBy("user_id").agg(F.collect_list(F.struct(*WATCH_COLUMNS)).alias("watches"))
+    writer = each_batch(watch_histories(watch_log, settings.history_watches, after_id), refresh)
+    return Consumer(out.consumers / "user_vectors", writer, store.current, interval_seconds=60)
