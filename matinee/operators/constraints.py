@@ -73,10 +73,14 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, reports)
 
 
-def _row_rules(table: DataFrame, rules: Constraints) -> DataFrame:
+def broken_row_rules(rules: Constraints) -> dict[str, Column]:
+    """For each rule that a row can break on its own, by name, whether it does."""
     broken = {f"not_null:{name}": F.isnull(name) for name in (rules.key, *rules.not_null)}
-    broken |= {f"check:{name}": ~F.expr(condition) for name, condition in rules.checks.items()}
-    return _report(table, {name: F.count_if(condition) for name, condition in broken.items()})
+    return broken | {f"check:{name}": ~F.expr(holds) for name, holds in rules.checks.items()}
+
+
+def _row_rules(table: DataFrame, rules: Constraints) -> DataFrame:
+    return _report(table, {name: F.count_if(c) for name, c in broken_row_rules(rules).items()})
 
 
 def _unique_rule(table: DataFrame, key: str) -> DataFrame:
