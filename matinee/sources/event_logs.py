@@ -75,6 +75,10 @@ class EventLogs:
         cursors = last["cursors"] | {writer: position}
         self._add(parts, last | {"batch": last["batch"] + 1, "cursors": cursors})
 
+    def earlier_last_ids(self) -> dict[str, int]:
+        """Each log's last id before anything was appended."""
+        return (self._batch(0) / "manifest.json").read_json()["last_ids"]
+
     def rows_written(self) -> dict[str, int]:
         """The events appended to each log, and the requests quarantined, by all runs together."""
         return dict.fromkeys(_SCHEMAS, 0) | self.manifest()["totals"]
@@ -92,7 +96,7 @@ class EventLogs:
     def stream(self, log: str) -> DataFrame:
         self.start()
         earlier = self._earlier()
-        appended = stream_reader(self.spark, log).parquet(self._pattern(log))
+        appended = stream_reader(self.spark).schema(_SCHEMAS[log]).parquet(self._pattern(log))
         return earlier.stream(log).unionByName(appended) if earlier else appended
 
     def _add(self, parts: dict[str, DataFrame], manifest: dict[str, Any]) -> None:

@@ -13,7 +13,7 @@ from matinee import schemas
 from matinee.errors import InputError, require_columns
 from matinee.functions.csv import BYTE_ORDER_MARK
 from matinee.functions.numbers import parse_decimal, parse_whole_part
-from matinee.session import concurrently, configure, core_count
+from matinee.session import concurrently, configure, stream_batch_bytes
 from matinee.sources.files import Location
 
 # Tables whose cells can hold line breaks. Spark reads each such CSV file in a single task.
@@ -22,7 +22,7 @@ _FREE_TEXT_TABLES = {"movies", "movie_metadata", "movie_tags", "ingest_requests"
 # Vector tables name and type their columns in several ways, which their loaders resolve.
 _VECTOR_TABLES = {"movie_embeddings", "user_snapshots"}
 
-_NUMBER_PARSERS = {"bigint": parse_whole_part, "double": parse_decimal}
+NUMBER_PARSERS = {"bigint": parse_whole_part, "double": parse_decimal}
 
 
 class Tables:
@@ -51,29 +51,31 @@ class Tables:
         """Several tables; fails before reading any if some are missing."""
         return concurrently(self.spark, [partial(self.read, name) for name in self.paths(*names)])
 
-    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of the files that it has and that are added to it."""
         table = Location(self.spark, self.paths(name)[name])
-        reader = stream_reader(self.spark, name, whole_backlog)
+        reader = stream_reader(self.spark).schema(schemas.ddl(name))
         # The file source wants a folder or a pattern, so a lone file is given as a pattern.
         source = table if table.is_folder() else self.folder / f"{{{table.name}}}"
         return reader.parquet(str(source))
 
     def _find(self, name: str) -> str | None:
-        # The publishers call the tables of links and tags by those words alone.
-        files = (f"{name}.parquet", f"{name}.csv", f"{name.removeprefix('movie_')}.csv")
-        candidates = (self.folder / file for file in files)
+        candidates = (self.folder / file for file in (f"{name}.parquet", *csv_names(name)))
         return next((str(path) for path in candidates if path.exists()), None)
 
 
-def stream_reader(spark: SparkSession, table: str, whole_backlog: bool = False) -> DataStreamReader:
-    """A reader that takes a backlog a gigabyte per core at a time, so that a stop loses little.
+def csv_names(table: str) -> tuple[str, str]:
+    """The publishers call the tables of links and tags by those words alone."""
+    return f"{table}.csv", f"{table.removeprefix('movie_')}.csv"
 
-    With `whole_backlog` it is one batch, for rows that must be put in order across files.
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a backlog of files in bounded batches, so that a stop loses little.
+
+    By default Spark would skip a file that is a week older than the newest, such as a moved one.
     """
-    reader = spark.readStream.schema(schemas.ddl(table))
-    batch_bytes = core_count(spark) * 2**30
-    return reader if whole_backlog else reader.option("maxBytesPerTrigger", batch_bytes)
+    batch_bytes = stream_batch_bytes(spark)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
@@ -114,14 +116,14 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     Names match whatever their case, padding and underscores, so `movieId` serves as `movie_id`.
     A value that cannot be converted becomes null. Fails naming all missing columns.
     """
-    present = {_header_key(name): (name, kind) for name, kind in reversed(df.dtypes)}
+    present = {header_key(name): (name, kind) for name, kind in reversed(df.dtypes)}
     aliases = schemas.HEADER_ALIASES.get(table, {})
     declared = schemas.TABLES[table]
     if df.dtypes == list(declared.items()):
         return df
     columns = []
     for name, kind in declared.items():
-        if source := present.get(_header_key(name)) or present.get(aliases.get(name)):
+        if source := present.get(header_key(name)) or present.get(aliases.get(name)):
             columns.append(_converted(*source, kind).alias(name))
         elif name in schemas.OPTIONAL_COLUMNS.get(table, ()):
             columns.append(F.lit(None).cast(kind).alias(name))
@@ -130,7 +132,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return conformed
 
 
-def _header_key(name: str) -> str:
+def header_key(name: str) -> str:
     return name.lstrip(BYTE_ORDER_MARK).strip().lower().replace("_", "")
 
 
@@ -138,6 +140,6 @@ def _converted(name: str, kind: str, wanted: str) -> Column:
     column = F.col(f"`{name}`")
     if kind == wanted:
         return column
-    if kind == "string" and wanted in _NUMBER_PARSERS:
-        return _NUMBER_PARSERS[wanted](column)
+    if kind == "string" and wanted in NUMBER_PARSERS:
+        return NUMBER_PARSERS[wanted](column)
     return column.try_cast(wanted)

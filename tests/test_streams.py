@@ -1,7 +1,5 @@
 """Consumers give the batch result, however the streams are cut and wherever they are stopped."""
 
-import random
-
 import pytest
 
 from matinee.operators import activity, samples, snapshots, watches
@@ -13,16 +11,16 @@ from matinee.settings import OnlineSettings
 from matinee.sources.datasets import Dataset
 from matinee.sources.event_logs import QUARANTINE
 from matinee.sources.exports import Exports
-from matinee.sources.files import Location, OwnFolder
+from matinee.sources.files import Location
 from matinee.sources.keyed_table import KeyedTable
-from matinee.sources.tables import Tables
+from matinee.sources.request_queue import RequestSource
 from matinee.streaming import ingest, state
 from matinee.streaming.candidates import candidate_lists
 from matinee.streaming.conflicts import session_conflicts
 from matinee.streaming.exports import exported_events, labelled_samples
 from matinee.streaming.runner import Consumer, ConsumerError, Running, each_batch, run
 from matinee.streaming.user_vectors import user_vectors
-from tests.odd_tables import odd_tables
+from tests.streaming import AFTER_THE_WRITES, deliver, replay
 from tests.support import (
     assert_same_rows,
     at,
@@ -38,47 +36,7 @@ from tests.support import (
     watch,
 )
 
-# The last step of a batch: everything is stored, but Spark has not yet recorded the batch as done.
-AFTER_THE_WRITES = (OwnFolder, "remove")
-
-
-@pytest.fixture(autouse=True)
-def few_partitions(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    for name in (*LOG_IDS, "user_snapshots", "ingest_requests"):
-        (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True)
-    return Tables(spark, tmp_path / "in")
-
-
-@pytest.fixture
-def whole(spark, odd_dir):
-    return Tables(spark, odd_dir)
-
-
-def deliver(inbox, name, rows):
-    df = table(inbox.spark, name, rows) if isinstance(rows, list) else rows
-    df.coalesce(1).write.mode("append").parquet(str(inbox.folder / f"{name}.parquet"))
-
-
-def replay(inbox, names, make_consumer, stop=AFTER_THE_WRITES):
-    """Deliver the odd tables in three shuffled parts, with a crash during the second."""
-    rows = odd_tables()
-    for name in names:
-        random.Random(5).shuffle(rows[name])
-    for part in range(3):
-        for name in names:
-            deliver(inbox, name, rows[name][part::3])
-        if part == 1:
-            with failing_once(*stop):
-                make_consumer(*map(inbox.stream, names)).catch_up()
-        result = make_consumer(*map(inbox.stream, names)).catch_up()
-    return result
-
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 BOTH, AUTH, WATCH = tuple(LOG_IDS), ("auth_events",), ("user_events",)
 AGGREGATES = {
@@ -100,9 +58,7 @@ def test_state_consumers(inbox, whole, out, consumer):
     assert_same_rows(tuples(result), tuples(in_batch(*whole.read_all(*names)), *result.columns))
 
 
-@pytest.mark.parametrize(
-    "stop", [(Dataset, "register"), (KeyedTable, "upsert", 2), AFTER_THE_WRITES]
-)
+@pytest.mark.parametrize("stop", [(KeyedTable, "upsert"), (Dataset, "register"), AFTER_THE_WRITES])
 def test_conflicts_are_revised_when_an_earlier_claim_arrives(inbox, whole, out, stop):
     result = replay(inbox, BOTH, lambda *logs: session_conflicts(*logs, out), stop)
     assert tuples(result) == tuples(
@@ -110,7 +66,7 @@ def test_conflicts_are_revised_when_an_earlier_claim_arrives(inbox, whole, out,
     )
 
 
-@pytest.mark.parametrize("stop", [(KeyedTable, "upsert", 1), (KeyedTable, "upsert", 2)])
+@pytest.mark.parametrize("stop", [(KeyedTable, "upsert"), AFTER_THE_WRITES])
 def test_user_vectors(inbox, whole, out, stop):
     movies = load_movie_vectors(whole.read("movie_embeddings"))
     settings = OnlineSettings(history_watches=20)
@@ -190,7 +146,7 @@ def test_ingested_requests_feed_the_consumers(spark, inbox, out):
 @pytest.mark.parametrize("stop", [(Location, "move_to"), (KeyedTable, "upsert")])
 def test_committed_requests_are_logged_once_and_own_their_sessions(spark, inbox, out, stop):
     def commit():
-        run([ingest.commit_requests(inbox.stream("ingest_requests"), out)])
+        run([ingest.commit_requests(RequestSource.of_table(inbox), out)])
 
     batches = [
         {1: body(sent("login", 1, "a"), sent("watch", 1, "a")), 2: "[]"},
