@@ -15,6 +15,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"?'
 # A quote opens a quoted part only at the start of a cell. A lone carriage return ends nothing.
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:[ \t]*+\r?\n)*+(?![ \t\r]*+\z)({_CELL}(?:,{_CELL})*+)"
+_OPEN_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def records(text: Column) -> Column:
@@ -28,6 +29,11 @@ def header(text: Column) -> Column:
     return F.transform(raw_cells(first), unquote)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves its last cell open."""
+    return line.rlike(_OPEN_LINE)
+
+
 def raw_cells(record: Column) -> Column:
     """The cells of a record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
