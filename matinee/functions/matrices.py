@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 _SCORES_PER_CHUNK = 2**20
 
 # Cosines are rounded, so that two vectors of the same direction tie whatever their lengths.
-_SCORE_DECIMALS = 12
+SCORE_DECIMALS = 12
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -47,7 +47,7 @@ def best_matches(
     wider than its error, and the rest are scored in double precision.
     """
     queries, items = unit_rows(queries), unit_rows(items)
-    eligible = _first_copies(items, np.argsort(item_ids), count)
+    eligible = first_copies(items, np.argsort(item_ids), count)
     items, count = items[eligible], min(count, len(eligible))
     best = np.empty((len(queries), count), dtype=np.int64)
     scores = np.empty((len(queries), count))
@@ -58,7 +58,7 @@ def best_matches(
                 np.einsum("ij,ij->i", block[rows[pairs]], items[columns[pairs]])
                 for pairs in row_chunks(len(rows), items.shape[1])
             ]
-        ).round(_SCORE_DECIMALS)
+        ).round(SCORE_DECIMALS)
         starts = np.searchsorted(rows, np.arange(len(block)))
         picks = np.lexsort((columns, -exact, rows))[starts[:, None] + np.arange(count)]
         best[chunk], scores[chunk] = eligible[columns[picks]], exact[picks] + 0.0
@@ -94,7 +94,7 @@ def _contenders(
         yield chunk, rows[pair], member * groups + group[pair]
 
 
-def _first_copies(items: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
+def first_copies(items: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
     """`order` without the rows that repeat a vector more than `count` times; none can win."""
     as_bytes = items[order].view(f"V{items.shape[1] * items.itemsize}").ravel()
     by_vector = np.argsort(as_bytes, kind="stable")

@@ -2,8 +2,9 @@
 
 Queries and movies are cut into tiles of bounded size, and a task scores a tile with one matrix
 product and emits only each query's best few. No row per pair ever exists, and neither side is
-collected or broadcast. Exact search tiles all movies; approximate search (an inverted file, after
-Jegou et al., 2011) sends a query only to the tiles of its nearest cells.
+collected or broadcast. A small exact search tiles all movies and a large one goes through
+`metric_search`. Approximate search (an inverted file, after Jegou et al., 2011) sends a query only
+to the tiles of its nearest cells.
 """
 
 from __future__ import annotations
@@ -13,23 +14,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee import session
+from matinee.functions.bounded_search import COSINE
 from matinee.functions.matrices import best_matches, row_chunks, to_matrix, unit_rows
-from matinee.functions.vectors import is_sound, is_zero
+from matinee.functions.vectors import is_zero
 from matinee.operators.cells import CellIndex
+from matinee.operators.metric_search import MetricIndex, nearest_by_metric
 from matinee.operators.movie_vectors import MovieVectors
-from matinee.operators.ordering import top_per_key
 from matinee.operators.sampling import sample_distinct
-from matinee.sources.scratch import materialize, materialize_measured
+from matinee.operators.tiles import best_of, cogrouped_tiles, rows_per_block, usable_queries
+from matinee.sources.scratch import materialize
 
 # Queries that are also searched exactly, to learn how many cells the others have to probe.
 CALIBRATION_QUERIES = 400
 
-# Less work than this is not worth a task of its own.
-_MIN_SCORES_PER_TILE = 2**23
+# From this many pairs on, exact search first groups the movies, in order to skip most of them.
+PRUNED_FROM_PAIRS = 2**36
 
 _MATCHES = "query_id bigint, rank_position int, movie_id bigint, score double"
 
@@ -42,7 +44,12 @@ def nearest_exact(
     Returns `key`, `rank_position`, `movie_id` and `score`. A zero vector scores 0. Queries that
     are null, not finite or of another dimension get no rows.
     """
-    usable, query_count = _usable(queries, key, movies.dimension)
+    usable, query_count = usable_queries(queries, key, movies.dimension)
+    # Grouping n movies costs about as much as a few times the square root of n queries.
+    pays_off = query_count**2 > 100 * movies.max_rows
+    if pays_off and query_count * movies.max_rows >= PRUNED_FROM_PAIRS:
+        found = nearest_by_metric(usable, MetricIndex.of(movies, COSINE), count, "query_id")
+        return found.matches.withColumnRenamed("query_id", key)
     matches = _search_cells(
         usable.withColumn("cell_id", F.lit(0)),
         movies.rows.withColumn("cell_id", F.lit(0)),
@@ -51,8 +58,8 @@ def nearest_exact(
         movies.dimension,
         count,
     )
-    if movies.max_rows > _rows_per_block(queries, movies.dimension):
-        matches = _best_of(matches, count)
+    if movies.max_rows > rows_per_block(queries, movies.dimension):
+        matches = best_of(matches, count)
     return matches.withColumnRenamed("query_id", key)
 
 
@@ -67,10 +74,10 @@ def nearest_approximate(
 
     The number of cells is the least that finds the share `recall` of a sample's true neighbours.
     """
-    usable, query_count = _usable(queries, key, index.centroids.shape[1])
+    usable, query_count = usable_queries(queries, key, index.centroids.shape[1])
     probes = _probes_needed(usable, query_count, index, count, recall)
     matches = _search_index(usable, index, count, probes)
-    return _best_of(matches, count).withColumnRenamed("query_id", key)
+    return best_of(matches, count).withColumnRenamed("query_id", key)
 
 
 def similar_movies(index: CellIndex, count: int = 10, recall: float = 0.97) -> DataFrame:
@@ -78,28 +85,10 @@ def similar_movies(index: CellIndex, count: int = 10, recall: float = 0.97) -> D
     queries = index.members.select(F.col("movie_id").alias("query_id"), "embedding")
     probes = _probes_needed(queries, index.sizes.sum(), index, count + 1, recall)
     matches = _search_index(queries, index, count + 1, probes)
-    others = _best_of(matches.where(F.col("query_id") != F.col("movie_id")), count)
+    others = best_of(matches.where(F.col("query_id") != F.col("movie_id")), count)
     return others.toDF("movie_id", "rank_position", "similar_movie_id", "score")
 
 
-def _usable(queries: DataFrame, key: str, dimension: int) -> tuple[DataFrame, int]:
-    """The queries that can be searched for, stored, and their number."""
-    vector = F.col("embedding").cast("array<double>")
-    usable = queries.where((F.size(vector) == dimension) & is_sound(vector)).select(
-        F.col(key).cast("bigint").alias("query_id"), vector
-    )
-    stored, measured = materialize_measured(usable, rows=F.count("*"))
-    return stored, measured["rows"]
-
-
-def _best_of(matches: DataFrame, count: int) -> DataFrame:
-    return top_per_key(matches, ["query_id"], [F.desc("score"), "movie_id"], count, "rank_position")
-
-
-def _rows_per_block(df: DataFrame, dimension: int) -> int:
-    return max(session.search_block_bytes(df.sparkSession) // (8 * dimension), 1)
-
-
 def _search_cells(
     queries: DataFrame,
     movies: DataFrame,
@@ -108,42 +97,15 @@ def _search_cells(
     dimension: int,
     count: int,
 ) -> DataFrame:
-    """Each query's best movies within every tile of its `cell_id`; the counts are per cell.
-
-    A cell's movies are cut into shards and its queries into blocks, as many as bound the memory of
-    a tile and its share of the work. So a cell that is large or much asked for becomes many tasks.
-    """
-    tasks = session.task_count(queries.sparkSession)
-    block_rows = _rows_per_block(queries, dimension)
-    work = query_counts * movie_counts.astype(float)
-    tile_work = max(work.sum() / tasks, _MIN_SCORES_PER_TILE)
-    shard_counts = np.maximum(np.ceil(movie_counts / block_rows), 1)
-    block_counts = np.ceil(np.maximum(query_counts / block_rows, work / shard_counts / tile_work))
-    tile_counts = shard_counts * block_counts
-    shards, blocks, first_tile = (
-        F.lit(per_cell.astype(np.int32))[F.col("cell_id")]
-        for per_cell in (shard_counts, block_counts, tile_counts.cumsum() - tile_counts)
-    )
-    partitions = int(np.clip(tile_counts.sum(), 1, tasks))
-
-    def tiled(rows: DataFrame, id_column: str, block: Column, shard: Column) -> GroupedData:
-        placed = rows.where(blocks > 0).withColumn("block", block).withColumn("shard", shard)
-        tile = (first_tile + F.col("block") * shards + F.col("shard")).alias("tile")
-        narrow = placed.select(id_column, "embedding", tile)
-        return narrow.repartitionById(partitions, "tile").groupBy("tile")
-
-    def one_of(parts: Column, id_column: str) -> Column:
-        return F.pmod(F.hash(id_column), parts)
-
-    def all_of(parts: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), parts - 1))
+    """Each query's best movies within every tile of its `cell_id`; the counts are per cell."""
 
     def score_tile(tile_queries: pa.Table, tile_movies: pa.Table) -> pa.Table:
         return _matches(tile_queries, tile_movies, dimension, count)
 
-    by_block = tiled(queries, "query_id", one_of(blocks, "query_id"), all_of(shards))
-    by_shard = tiled(movies, "movie_id", all_of(blocks), one_of(shards, "movie_id"))
-    return by_block.cogroup(by_shard).applyInArrow(score_tile, _MATCHES)
+    queries = queries.select("query_id", "embedding", "cell_id")
+    movies = movies.select("movie_id", "embedding", "cell_id")
+    tiles = cogrouped_tiles(queries, movies, query_counts, movie_counts, dimension)
+    return tiles.applyInArrow(score_tile, _MATCHES)
 
 
 def _matches(queries: pa.Table, movies: pa.Table, dimension: int, count: int) -> pa.Table:
@@ -204,7 +166,7 @@ def _probes_needed(
             rows = pc.index_in(found["movie_id"], members["movie_id"])
             yield from found.append_column("cell_id", members["cell_id"].take(rows)).to_batches()
 
-    truth = _best_of(index.members.mapInArrow(search_batches, f"{_MATCHES}, cell_id int"), count)
+    truth = best_of(index.members.mapInArrow(search_batches, f"{_MATCHES}, cell_id int"), count)
     found = truth.select("query_id", "cell_id").toArrow()
     order = _cell_order(sample, unit_rows(index.centroids), index.sizes, len(index.sizes))
     depths = order.argsort(axis=1)[found["query_id"].to_numpy(), found["cell_id"].to_numpy()]

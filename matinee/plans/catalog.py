@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.encoders import Encoder
+from matinee.functions.bounded_search import INNER_PRODUCT
 from matinee.operators import catalog, encoding
 from matinee.operators.cells import ROUGH, CellIndex, build_cells
+from matinee.operators.metric_search import check_metric
 from matinee.operators.movie_vectors import MovieVectors, load_movie_vectors, search_table
 from matinee.operators.skew import spread
 from matinee.plans.workspace import Workspace
@@ -21,8 +23,6 @@ CATALOG_INPUTS = ("movies", "movie_links", "movie_metadata", "movie_tags")
 # Catalog columns that are stored beside each vector.
 DESCRIPTIVE_COLUMNS = catalog.CATALOG_COLUMNS[:11]
 
-METRICS = ("inner_product", "l2")
-
 INDEXED_VECTORS = "vectors"
 
 
@@ -63,11 +63,10 @@ def read_movie_vectors(out: Workspace, path: str) -> MovieVectors:
 
 
 def build_search_table(
-    vectors_path: str, out: Workspace, normalize: bool = True, metric: str = METRICS[0]
+    vectors_path: str, out: Workspace, normalize: bool = True, metric: str = INNER_PRODUCT
 ) -> Version:
     """Publish the movie vectors in the form that a nearest-neighbour search loads."""
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {', '.join(METRICS)}")
+    check_metric(metric)
     movies = read_movie_vectors(out, vectors_path)
     return out.search_table.publish(
         search_table(movies, normalize),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.functions.bounded_search import INNER_PRODUCT, L2
 from matinee.operators import candidates, search
 from matinee.operators.cells import ROUGH, build_cells
 from matinee.operators.profiles import preferred_profiles
@@ -11,12 +13,14 @@ from matinee.operators.snapshots import current_vectors
 from matinee.operators.watches import popular_movies
 from matinee.plans import catalog, models
 from matinee.plans.recommendations import nearest_for, publish_candidates, serve_candidates
-from matinee.queries.common import movie_vectors, new_workspace, vectors_path
+from matinee.plans.search import publish_metric_indexes, search_metric_index
+from matinee.queries.common import movie_vectors, new_workspace, stack, vectors_path
 from matinee.queries.offline import SampleParts
 from matinee.queries.online import publish_training_sets
 from matinee.queries.profiles import taste_profiles
 from matinee.session import concurrently
 from matinee.settings import CandidateSettings
+from matinee.sources.scratch import materialize
 from matinee.sources.tables import Tables
 
 
@@ -27,6 +31,18 @@ def candidates_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.nearest_exact(users, movie_vectors(tables))
 
 
+def metric_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish an inner-product and a Euclidean index, and answer every user exactly from each."""
+    tables, out = Tables(spark, data_dir), new_workspace(spark)
+    users = materialize(current_vectors(tables.read("user_snapshots")))
+    indexes = publish_metric_indexes(vectors_path(tables), out, [INNER_PRODUCT, L2])
+    answers = [search_metric_index(users, index, out) for index in indexes]
+    return stack(
+        answer.read().select(F.lit(answer.manifest["parameters"]["metric"]).alias("metric"), "*")
+        for answer in answers
+    )
+
+
 def candidates_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near movies for each user, searching only the cells closest to their vector."""
     tables = Tables(spark, data_dir)
