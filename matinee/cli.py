@@ -13,24 +13,31 @@ from pyspark.sql import DataFrame
 from matinee import queries
 from matinee.encoders import Encoder, HashingEncoder, SentenceEncoder
 from matinee.errors import InputError, ResumeError
+from matinee.functions.bounded_search import METRICS
 from matinee.operators.candidates import known_users
 from matinee.operators.movie_vectors import MovieVectors
+from matinee.operators.snapshots import current_vectors
 from matinee.operators.watches import popular_movies
-from matinee.plans import catalog, events, models, reports, runs, splits
+from matinee.plans import catalog, compaction, events, models, reports, retention, runs, splits
+from matinee.plans.raw_tables import LoadedTables, load_raw_folder
 from matinee.plans.recommendations import (
     publish_candidates,
     publish_similar_movies,
     serve_candidates,
 )
+from matinee.plans.search import publish_metric_indexes, search_metric_index
 from matinee.plans.workspace import Workspace
 from matinee.schemas import LOG_IDS
 from matinee.session import create_session
 from matinee.settings import Settings
 from matinee.sources.files import Location, utc_now
+from matinee.sources.request_queue import RequestSource
 from matinee.sources.tables import Tables
 from matinee.streaming import ingest, runner
 from matinee.streaming.conflicts import session_conflicts
+from matinee.streaming.loop import start_from, turn
 from matinee.streaming.service import online_service
+from matinee.streaming.violations import log_violations
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,16 @@ class Call:
         model, dimension = self.options.model, self.options.dimension
         return SentenceEncoder(model, dimension) if model else HashingEncoder(dimension)
 
+    def inputs(self) -> Tables:
+        """The catalog and rating tables that `raw` loaded, or else the given ones."""
+        loaded = self.out.raw_tables
+        return LoadedTables(loaded.version()) if loaded.latest_name() else self.tables
+
+    def requests(self) -> RequestSource:
+        if self.options.lines:
+            return RequestSource.of_lines(Location(self.tables.spark, self.options.lines))
+        return RequestSource.of_table(self.tables)
+
     def vectors_path(self) -> str:
         """The movie vectors that `prepare` published, or else the delivered ones."""
         if self.out.movie_vectors.latest_name():
@@ -66,6 +83,11 @@ class Call:
         return self.tables.read("user_snapshots")
 
 
+def raw(call: Call) -> None:
+    """Verify and load the publishers' five CSV files, of any size, as typed tables."""
+    load_raw_folder(call.tables.folder, call.out, call.settings.ratings)
+
+
 def load(call: Call) -> None:
     """Verify and land the delivered files, then load their ratings and metadata."""
     runs.load(call.tables, call.out, call.settings)
@@ -73,12 +95,13 @@ def load(call: Call) -> None:
 
 def prepare(call: Call) -> None:
     """Build the catalog, movie vectors, search table and user profiles, loaded rows included."""
-    runs.prepare(call.tables, call.out, call.encoder(), call.settings)
+    runs.prepare(call.inputs(), call.out, call.encoder(), call.settings)
 
 
 def bootstrap(call: Call) -> None:
     """Run `load`, then `prepare`."""
-    runs.bootstrap(call.tables, call.out, call.encoder(), call.settings)
+    load(call)
+    prepare(call)
 
 
 def dataset(call: Call) -> None:
@@ -88,7 +111,7 @@ def dataset(call: Call) -> None:
 
 def offline(call: Call) -> None:
     """Run `prepare`, then `dataset`."""
-    runs.run_offline(call.tables, call.out, call.encoder(), call.settings)
+    runs.run_offline(call.inputs(), call.out, call.encoder(), call.settings)
 
 
 def similar(call: Call) -> None:
@@ -134,8 +157,8 @@ def receive(call: Call) -> None:
 def transact(call: Call) -> None:
     """Stream client requests into those logs as transactions that enforce session ownership."""
     call.out.logs.start(call.tables if call.options.continue_logs else None)
-    requests = call.tables.stream("ingest_requests", whole_backlog=True)
-    runner.run([ingest.commit_requests(requests, call.out)], call.options.continuous)
+    committing = ingest.commit_requests(call.requests(), call.out, call.settings.online)
+    runner.run([committing], call.options.continuous)
     print(call.out.logs.rows_written())
 
 
@@ -146,9 +169,17 @@ def consume(call: Call) -> None:
     consumers = online_service(*logs, call.movies(), call.out, call.settings.online, call.now)
     if call.options.conflicts:
         consumers.append(session_conflicts(*logs, call.out))
+    if call.options.violations:
+        consumers.append(log_violations(*logs, call.out))
     runner.run(consumers, call.options.continuous)
 
 
+def loop(call: Call) -> None:
+    """Commit new requests, refresh popularity and their users' vectors, and recommend."""
+    start_from(call.tables, call.out)
+    turn(call.requests(), call.movies(), call.out, call.settings, call.now)
+
+
 def refresh(call: Call) -> None:
     """Publish new vectors for the users who have watched something since the last refresh."""
     watch_log, settings = call.tables.read("user_events"), call.settings.online
@@ -161,6 +192,20 @@ def backfill(call: Call) -> None:
     events.backfill_user_vectors(watch_log, call.movies(), call.out, call.settings.online)
 
 
+def compact(call: Call) -> None:
+    """Gather the vectors in the files that `user_pointers` names into one snapshot."""
+    if call.options.adopt or call.out.file_pointers.position() is None:
+        compaction.adopt_pointers(call.tables.read("user_pointers"), call.out)
+    compaction.compact_snapshots(call.out)
+
+
+def purge(call: Call) -> None:
+    """Remove the users last seen before a time, with their sessions, events and vectors."""
+    if call.options.adopt or call.out.user_tables.latest_name() is None:
+        retention.store_user_tables(call.tables, call.out)
+    retention.purge_inactive_users(call.out, call.options.before)
+
+
 def export(call: Call) -> None:
     """Export the new rows of both logs on the schedule in the table `export_runs`."""
     *logs, schedule = call.tables.read_all(*LOG_IDS, "export_runs")
@@ -174,11 +219,20 @@ def online(call: Call) -> None:
 
 
 def index(call: Call) -> None:
-    """Publish the index that approximate recommendation searches."""
+    """Publish the index for approximate recommendation, or with a metric one for `search`."""
+    if metric := getattr(call.options, "metric", None):
+        publish_metric_indexes(call.vectors_path(), call.out, [metric])
+        return
     catalog.build_search_table(call.vectors_path(), call.out)
     catalog.build_search_index(call.out)
 
 
+def search(call: Call) -> None:
+    """Find every user's best movies exactly, by the metric of the latest metric index."""
+    users, source = current_vectors(call.snapshots()), call.out.metric_index.version()
+    search_metric_index(users, source, call.out, call.settings.candidates.nearest)
+
+
 def recommend(call: Call) -> None:
     """Publish a candidate list for every user in the logs."""
     auth, watch_log = call.tables.read_all(*LOG_IDS)
@@ -215,8 +269,13 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--settings", help="TOML file with parameters")
         return sub.add_argument
 
-    for job in (load, dataset, similar, backfill, export, online, index, recommend, score):
+    for job in (raw, load, dataset, similar, backfill, export, online, search, recommend, score):
         command(job)
+    command(index)("--metric", choices=METRICS, help="keep the vectors' lengths, for exact search")
+    purge_option = command(purge)
+    purge_option("--before", type=_instant, required=True, help="the cut-off")
+    for option in (command(compact), purge_option):
+        option("--adopt", action="store_true", help="start again from the tables under --data")
     for option in (command(prepare), command(bootstrap), command(offline)):
         option("--model", help="sentence model to encode with; word hashing without it")
         option("--dimension", type=int, default=384)
@@ -232,9 +291,13 @@ def parser() -> argparse.ArgumentParser:
     transact_option("--continue-logs", action="store_true", help="follow the logs under --data")
     consume_option("--received", action="store_true", help="read the logs that ingestion writes")
     consume_option("--conflicts", action="store_true", help="also flag use of others' sessions")
+    consume_option("--violations", action="store_true", help="also keep a ledger of broken rules")
+    loop_option = command(loop)
+    for option in (transact_option, loop_option):
+        option("--lines", help="folder of text files with a request on each line")
     for option in (command(receive), transact_option, consume_option):
         option("--continuous", action="store_true", help="keep running and wait for more input")
-    for option in (command(refresh), consume_option):
+    for option in (command(refresh), consume_option, loop_option):
         option("--as-of", type=_instant, help="fixed clock, for a replay of old events")
     command(query)("name", choices=queries.by_name(), metavar="name")
     return root

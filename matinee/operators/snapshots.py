@@ -164,8 +164,13 @@ def _with_versions_so_far(marks: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _canonical(stored: DataFrame) -> DataFrame:
+    """With each row's first non-null vector as `embedding`; as text, if any column holds text."""
     require_columns(stored, ("snapshot_id", "user_id", "embedding_version"), _SOURCE)
-    return stored.withColumn("embedding", F.col(first_column(stored, VECTOR_COLUMNS, _SOURCE)))
+    first_column(stored, VECTOR_COLUMNS, _SOURCE)
+    kinds = {name: dict(stored.dtypes)[name] for name in VECTOR_COLUMNS if name in stored.columns}
+    has_text = "string" in kinds.values()
+    forms = (F.to_json(n) if has_text and k.startswith("array") else n for n, k in kinds.items())
+    return stored.withColumn("embedding", F.coalesce(*forms))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

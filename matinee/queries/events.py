@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from matinee.functions.times import parse_snapshot_name
 from matinee.operators import activity, ingest, snapshots, watches
 from matinee.operators.constraints import constraint_violations
 from matinee.plans import events as jobs
+from matinee.plans import retention
 from matinee.queries.common import AS_OF, movie_vectors, new_workspace
 from matinee.schemas import LOG_IDS
 from matinee.session import concurrently
@@ -128,5 +131,12 @@ def user_vector_history_backfill(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def inactive_users_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users' tables and purge those unseen for 30 days; returns the rows changed."""
+    out = new_workspace(spark)
+    retention.store_user_tables(Tables(spark, data_dir), out)
+    return retention.purge_inactive_users(out, AS_OF - timedelta(days=30)).read(retention.CHANGES)
+
+
 def _examined(tables: Tables) -> DataFrame:
     return ingest.examine_requests(tables.read("ingest_requests"))
