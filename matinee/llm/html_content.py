@@ -1,141 +1,151 @@
-"""Pick a page's article by what its site's wrapper knows about each slot."""
+"""Pick a page's article by matching it against its site's wrapper."""
 
 from __future__ import annotations
 
 import html
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 
-from matinee.llm.html_tokens import FURNITURE
-from matinee.llm.wrappers import TEXT, Node, counterparts
+from matinee.llm import wrappers
+from matinee.llm.html_tokens import ARTICLE_TAGS, HEADING_TAGS, tag_of
+from matinee.llm.wrappers import TEXT, Node
 
-ARTICLE_TAGS = frozenset(["article", "main"])
-_HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Parts of an article that are never the whole of it.
-PROSE_TAGS = _HEADING_TAGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+PROSE_TAGS = HEADING_TAGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
 
+# How much more a container counts if it has the title, and how much less if pages can lack it.
+_TITLED, _OPTIONAL = 3, 0.5
 
-class _Part(NamedTuple):
+
+@dataclass(slots=True, eq=False, repr=False)
+class _Part:
     """A part of a page that may be article. Its weight is the varying text that is usual there."""
 
-    label: str
+    slot: Node
     tag: str
+    text: str
     children: list[_Part]
-    weight: float
-    tags: frozenset[str]
-    text: str = ""
-    slot: int | None = None
-
-
-class ArticleReader:
-    """Reads a site's pages by the verdicts on their nodes, and by `wrapper` where there is none."""
-
-    def __init__(self, wrapper: Node) -> None:
-        self._wrapper = wrapper
-        self._chars = _chars(wrapper)
-
-    def text(self, page: Node) -> str:
-        """The article's blocks in page order, each on one line, with an empty line between them."""
-        texts = list(_texts(_article(self._part(page, self._wrapper, False))))
-        # A recurring paragraph among the page's own is a part of its article.
-        own_slots = {part.slot for _, part in texts if part.weight}
-        blocks, next_is_kept = [], False
-        for tag, part in reversed(texts):
-            # A heading that every page has still belongs to the article text below it.
-            next_is_kept = part.slot in own_slots or (next_is_kept and tag in _HEADING_TAGS)
-            if next_is_kept:
-                blocks.append(" ".join(html.unescape(part.text).split()))
-        return "\n\n".join(filter(None, reversed(blocks)))
-
-    def _part(self, page: Node, slot: Node, in_article: bool) -> _Part:
-        if page.label == TEXT:
-            return self._text(page, slot)
-        tag = tag_of(page.label)
-        in_article = in_article or tag in ARTICLE_TAGS
-        is_heading = in_article and tag in _HEADING_TAGS
-        children, weights = [], {}
-        for child, known in zip(page.children, counterparts(page, slot)):
-            # Other pages may fill a slot with links where this one has prose.
-            is_prose = child.label == TEXT and (is_heading or not self._is_furniture(child))
-            verdict = child.verdict
-            if is_prose or not (verdict.is_furniture if verdict else self._is_furniture(known)):
-                children.append(self._part(child, known, in_article))
-            elif in_article and "header" in child.label:
-                children += _titles(self._part(child, known, in_article))
-        for child in children:
-            # Paragraphs add up, while like records, such as comments or teasers, count once.
-            combine = sum if _is_prose(child) else max
-            weights[child.label] = combine([weights.get(child.label, 0), child.weight])
-        tags = frozenset([tag]).union(*[child.tags for child in children])
-        return _Part(page.label, tag, children, sum(weights.values()), tags)
-
-    def _text(self, page: Node, slot: Node) -> _Part:
-        if page.verdict:
-            weight, slot_id = page.verdict.weight, page.verdict.slot
+    weight: float = 0
+    has_title: bool = False
+    has_article: bool = False
+
+
+def article_text(page: Node, wrapper: Node | None, template: Container[Node] = ()) -> str:
+    """The article's blocks in page order, each on one line, with an empty line between them.
+
+    `template` holds the page's texts that recur across its site. A page that does not match the
+    wrapper is read by the wrapper of itself alone.
+    """
+    if wrapper is None or not wrappers.match(page, wrapper):
+        wrappers.match(page, wrappers.infer([page]))
+    texts = list(_texts(_article(_weighed(page, template))))
+    # A recurring paragraph among the page's own is a part of its article.
+    own_slots = {part.slot for _, part in texts if part.weight}
+    blocks, next_is_kept = [], False
+    for tag, part in reversed(texts):
+        # A heading that every page has still belongs to the article text below it.
+        next_is_kept = part.slot in own_slots or (next_is_kept and tag in HEADING_TAGS)
+        if next_is_kept:
+            blocks.append(" ".join(html.unescape(part.text).split()))
+    return "\n\n".join(filter(None, reversed(blocks)))
+
+
+def _weighed(page: Node, template: Container[Node]) -> _Part:
+    """The page without its furniture. Of an article's own header only the title stays."""
+    root = _Part(page.slot, tag_of(page.label), "", [])
+    elements = [(page, root, False, False)]
+    for node, part, in_article, titles_only in elements:
+        in_article = in_article or part.tag in ARTICLE_TAGS
+        for child in node.children:
+            kept = _Part(child.slot, tag_of(child.label), child.text, [])
+            if titles_only and kept.tag != "h1":
+                elements.append((child, part, in_article, True))
+            elif kept.tag == TEXT:
+                # Other pages may fill a slot with links where this one has prose.
+                is_links = child.slot.is_furniture and 2 * child.link_chars > child.chars
+                if not is_links or (in_article and part.tag in HEADING_TAGS):
+                    kept.weight = 0 if child in template else child.slot.weight
+                    part.children.append(kept)
+            elif not child.slot.is_furniture or (in_article and "header" in child.label):
+                part.children.append(kept)
+                elements.append((child, kept, in_article, child.slot.is_furniture))
+    for part in reversed(dict.fromkeys(part for _, part, *_ in elements)):
+        _add_up(part)
+    return root
+
+
+def _add_up(part: _Part) -> None:
+    """Paragraphs add up, while the records of a repeated group, such as comments, count once."""
+    records = {}
+    part.has_title, part.has_article = part.tag == "h1", part.tag in ARTICLE_TAGS
+    for child in part.children:
+        if child.slot.term.repeat is None or _is_prose(child):
+            part.weight += child.weight
         else:
-            weight, slot_id = max((slot.chars - slot.link_chars) / slot.count, 1), None
-        return _Part(TEXT, TEXT, [], weight, frozenset(), page.text, slot_id)
-
-    def _is_furniture(self, slot: Node) -> bool:
-        """Mostly links, or marked as furniture; but not a frame around the title and most text."""
-        if slot.label == TEXT:
-            return 2 * slot.link_chars > slot.chars
-        if not slot.label.endswith(FURNITURE):
-            return False
-        has_title = any(node.label.startswith("h1") for node in slot.walk())
-        return not (has_title and 2 * _chars(slot) > self._chars)
-
-
-def tag_of(label: str) -> str:
-    return label.removesuffix(FURNITURE).partition(".")[0]
+            records[child.slot] = max(records.get(child.slot, 0), child.weight)
+        part.has_title |= child.has_title
+        part.has_article |= child.has_article
+    part.weight += sum(records.values())
 
 
 def _article(part: _Part) -> list[_Part]:
     """Go down to the smallest container that holds most of the weight, taking its title along."""
     title = []
     while part.children and part.tag != "article":
-        marked = [child for child in part.children if child.tags & ARTICLE_TAGS]
+        marked = [child for child in part.children if child.has_article]
         best = max(marked or part.children, key=_standing)
         rivals = [child for child in part.children if child is not best and child.weight]
         if not marked and (_is_prose(best) or _is_one_of_several(best, rivals)):
             break
-        if "h1" not in best.tags and sum(child.label == best.label for child in marked) > 1:
+        if not best.has_title and sum(one.slot.label == best.slot.label for one in marked) > 1:
             return [*title, *marked]
         before = part.children[: part.children.index(best)]
-        title = [*title, *(heading for child in before for heading in _titles(child))][-1:]
+        title = [*title, *_titles(before)][-1:]
         part = best
-    return [part] if "h1" in part.tags else [*title, part]
+    return [part] if part.has_title else [*title, part]
 
 
 def _is_one_of_several(best: _Part, rivals: list[_Part]) -> bool:
     """Whether the heaviest container has paragraphs or like sections of the article beside it."""
-    if _standing(best) < sum(rival.weight for rival in rivals):
+    if _standing(best) < sum(rival.weight * _reliability(rival) for rival in rivals):
         return True
-    if "h1" in best.tags and best.tag != "section":
+    if best.has_title and best.tag != "section":
         return False
-    is_named = best.tag == "section" or "." in best.label
-    return any(rival.tag == "p" or (is_named and rival.label == best.label) for rival in rivals)
+
+    def is_alike(rival: _Part) -> bool:
+        return rival.tag == best.tag == "section" or (rival.slot is best.slot and is_named)
+
+    is_named = "." in best.slot.label
+    return any(rival.tag == "p" or is_alike(rival) for rival in rivals)
 
 
 def _standing(part: _Part) -> float:
-    return part.weight * (3 if "h1" in part.tags and not _is_prose(part) else 1)
+    is_titled = part.has_title and not _is_prose(part)
+    return part.weight * _reliability(part) * (_TITLED if is_titled else 1)
 
 
-def _is_prose(part: _Part) -> bool:
-    return part.tag in PROSE_TAGS or (len(part.children) == 1 and part.children[0].tag == TEXT)
+def _reliability(part: _Part) -> float:
+    return _OPTIONAL if part.slot.term.optional and not _is_prose(part) else 1
 
 
-def _chars(slot: Node) -> int:
-    return sum(node.chars for node in slot.walk())
+def _is_prose(part: _Part) -> bool:
+    return part.tag in PROSE_TAGS or (len(part.children) == 1 and part.children[0].tag == TEXT)
 
 
-def _titles(part: _Part) -> list[_Part]:
-    if part.tag == "h1":
-        return [part] if part.weight else []
-    return [title for child in part.children if "h1" in child.tags for title in _titles(child)]
+def _titles(parts: list[_Part]) -> Iterator[_Part]:
+    waiting = parts[::-1]
+    while waiting:
+        if (part := waiting.pop()).tag != "h1":
+            waiting += (child for child in reversed(part.children) if child.has_title)
+        elif part.weight:
+            yield part
 
 
-def _texts(parts: list[_Part], tag: str = "") -> Iterator[tuple[str, _Part]]:
+def _texts(parts: list[_Part]) -> Iterator[tuple[str, _Part]]:
     """Each text below `parts`, with the tag that holds it."""
-    for part in parts:
-        yield from [(tag, part)] if part.tag == TEXT else _texts(part.children, part.tag)
+    waiting = [("", part) for part in reversed(parts)]
+    while waiting:
+        tag, part = waiting.pop()
+        if part.tag == TEXT:
+            yield tag, part
+        waiting += ((part.tag, child) for child in reversed(part.children))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,14 @@ from matinee.functions.binding import once
 from matinee.llm import html_outline, wrappers
 from matinee.llm.columns import packed, unpacked
 from matinee.llm.corpus import whole_text
-from matinee.llm.html_content import ArticleReader
+from matinee.llm.html_alignment import aligned_terms
+from matinee.llm.html_content import article_text
 from matinee.llm.html_outline import OUTLINE, Entry
-from matinee.llm.html_tokens import FURNITURE, parse_page
-from matinee.operators.skew import lookup, spread
-from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
+from matinee.llm.html_tokens import parse_page
+from matinee.llm.wrappers import FURNITURE, HINT, Node, Term
+from matinee.operators.skew import LookupTable, lookup, lookup_all, row_bytes, spread
+from matinee.sources.files import Location
+from matinee.sources.scratch import materialize, observe, scratch_folder, scratch_scope
 
 # A text may be template once it has been in its slot this often.
 _TEMPLATE_REPEATS = 3
@@ -24,13 +30,16 @@ _TEMPLATE_SHARE = 1 / 3
 # Pages that vary in less of their text than this are copies, and say nothing about the template.
 _MIN_VARYING_SHARE = 0.1
 
+_JUDGED = ("required", "weight", "is_furniture")
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The wrapper of each `host` of the pages' `url`, aligned from the whole `html` of all of them.
 
-    A wrapper is a row per `slot`, with its `parent`, `label` and exact totals, and a row with the
-    `digest` of each of a slot's template texts. The slots are those of `wrappers.align`. They are
-    counted by partial aggregates, so no task holds a host's wrapper and none is cut to a size.
+    A wrapper is a row per `slot`, with its `parent`, `label`, exact totals, and its `position`,
+    `optional` and `repeat` in the parent's expression; and a row with the `digest` of each of a
+    slot's template texts. It equals `wrappers.infer` on all the host's pages, but is aligned slot
+    by slot and counted by partial aggregates, so no task holds a host and none is cut to a size.
     """
     return _wrappers(_aligned(_outlines(pages)))
 
@@ -38,46 +47,64 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, site_wrappers: DataFrame | None = None) -> DataFrame:
     """Add `text`, each page's article, and `n_chars`, its length in code points.
 
-    `site_wrappers` may come from an earlier crawl; by default they are inferred from `pages`. Texts
-    that recur in their slot across the host are template, and so are slots of mostly links and
-    elements marked as menus, headers, footers, sidebars, notices, adverts, forms or comments. The
-    article is the container with most of the remaining text. Its blocks are joined by an empty
-    line, with character references decoded and white space turned into single spaces.
-
-    Every row is returned, whatever its id. A null `html` gives an empty text. Pages without a host
-    share one wrapper, and a page of an unknown host is its own. A host with under three pages, or
-    with only copies of one, is judged by markup and weight alone.
+    `site_wrappers` may come from an earlier crawl; by default they are inferred from `pages`. Each
+    page is matched against its host's expression, which puts its texts into slots. Texts that recur
+    in their slot across the host are template, and so are slots of mostly links and elements marked
+    as menus, headers, footers, sidebars, notices, adverts, forms or comments. A name that only
+    hints at those counts where the host has it on a real share of its articles. The article is the
+    container with most of the remaining text, where a repeated group counts once and an optional
+    container half; of equal ones the first. Its blocks are joined by an empty line, with character
+    references decoded and white space turned into single spaces.
+
+    Every row is returned, whatever its id, and no rows give none. A null `html` gives an empty
+    text. Pages without a host share one wrapper, and a page that matches none is its own. A host
+    with under three pages, or with only copies of one, is judged by markup and weight alone.
     """
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, verdicts: pa.Array) -> pa.Array:
-        return pa.array(list(map(_read, htmls.to_pylist(), verdicts.to_pylist())), pa.string())
+    def extract(htmls: pa.Array, layouts: pa.Array, templates: pa.Array) -> pa.Array:
+        def read(html: str, layout: str | None, template: list[int] | None) -> str:
+            page = parse_page(html)
+            nodes = list(page.walk()) if template else []
+            return article_text(page, wrapper_of(layout), {nodes[at] for at in template or ()})
+
+        wrapper_of = lru_cache(256)(_wrapper_of)
+        columns = (column.to_pylist() for column in (htmls, layouts, templates))
+        return pa.array(list(map(read, *columns)), pa.string())
 
-    spark = pages.sparkSession
-    path = str(scratch_folder(spark, "verdicts") / "rows")
+    folder = scratch_folder(pages.sparkSession, "layouts")
     # The outlines and counts are gone before the pages themselves may have to be shuffled.
-    with scratch_scope(spark):
+    with scratch_scope(pages.sparkSession):
         outlines = _aligned(_outlines(pages), site_wrappers)
         if site_wrappers is None:
             site_wrappers = _wrappers(outlines)
-        verdicts = _verdicts(outlines, site_wrappers)
-        verdicts.write.parquet(path)
-    verdicts = spark.read.schema(verdicts.schema).parquet(path)
-    rows = lookup(packed(spread(pages), page=_page()), verdicts, ["page"], "left")
-    known = F.struct("positions", "slots", "weights", "furniture")
-    rows = rows.select("row", once(extract(whole_text("row.html"), known)).alias("text"))
+        shaped = outlines.withColumn("slots", once(F.sort_array(F.array_distinct("nodes.slot"))))
+        shaped = shaped.withColumn("layout", F.xxhash64("slots"))
+        by_page = _kept(_templates(shaped, site_wrappers), "page", folder)
+        by_layout = _kept(_layouts(shaped, site_wrappers), "layout", folder)
+    rows = lookup_all(packed(spread(pages), page=_page()), [by_page], "left")
+    text = extract(whole_text("row.html"), "wrapper", "template")
+    rows = lookup_all(rows, [by_layout], "left").select("row", once(text).alias("text"))
     return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
-def _read(html: str, known: dict) -> str:
-    page = parse_page(html)
-    positions, slots, weights, furniture = (values or [] for values in known.values())
-    nodes, furniture = list(page.walk()), set(furniture)
-    for at, slot, weight in zip(positions, slots, weights):
-        nodes[at].verdict = wrappers.Verdict(slot, weight, at in furniture)
-    judged = (node for node in nodes if node.label.endswith((wrappers.TEXT, FURNITURE)))
-    own = page if all(node.verdict for node in judged) else wrappers.align([page])
-    return ArticleReader(own).text(page)
+def _kept(rows: DataFrame, key: str, folder: Location) -> LookupTable:
+    observed, seen = observe(rows, size=F.sum(row_bytes(rows)))
+    observed.write.parquet(str(folder / key))
+    stored = folder.spark.read.schema(rows.schema).parquet(str(folder / key))
+    return LookupTable(stored, [key], seen.get["size"] or 0)
+
+
+def _wrapper_of(layout: str | None) -> Node | None:
+    """The part of a stored wrapper that `_layouts` has written out."""
+    rows = json.loads(layout or "[]")
+    nodes = {None: Node("", [])} | {row["slot"]: Node(row["label"], []) for row in rows}
+    for row in rows:
+        node = nodes[row["slot"]]
+        node.term = Term(*map(row.get, Term._fields))
+        node.required, node.weight, node.is_furniture = (row[name] for name in _JUDGED)
+        nodes[row.get("parent")].children.append(node)
+    return next(iter(nodes[None].children), None)
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -130,23 +157,30 @@ def _wrappers(outlines: DataFrame) -> DataFrame:
         F.expr("sum(link_chars) FILTER (WHERE NOT is_template)").alias("varying_link_chars"),
         F.expr("sum(count) FILTER (WHERE NOT is_template)").alias("varying_count"),
     )
-    slots = materialize(slots.join(varying, "slot", "left"))
+    terms = materialize(aligned_terms(outlines))
+    required = terms.where("NOT optional").groupBy(F.col("parent").alias("slot")).count()
+    for more in (varying, terms.drop("parent"), required.toDF("slot", "required")):
+        slots = slots.join(more, "slot", "left")
+    slots = materialize(slots.fillna({"required": 0}))
 
     is_text, is_links = F.col("label") == wrappers.TEXT, F.expr("2 * link_chars > chars")
     is_body = is_text & ~is_links & (F.col("role") >= html_outline.UNMARKED)
     varied, whole = (F.sum(F.when(is_body, F.col(name))) for name in ("varying_chars", "chars"))
     hosts = slots.groupBy("host").agg(
-        F.max("chars").alias("host_chars"),
+        F.max("articles").alias("host_articles"),
         (F.zeroifnull(varied) >= _MIN_VARYING_SHARE * F.zeroifnull(whole)).alias("pages_differ"),
     )
 
     usual = F.when(
         F.col("pages_differ"), F.expr("(varying_chars - varying_link_chars) / varying_count")
     ).otherwise(F.expr("(chars - link_chars) / count"))
-    is_frame = F.expr("has_title AND 2 * chars > host_chars")
-    is_marked = F.col("label").endswith(FURNITURE) & ~is_frame
+    usual_from = F.greatest(_TEMPLATE_SHARE * F.col("host_articles"), F.lit(_TEMPLATE_REPEATS))
+    is_confirmed = F.col("label").endswith(HINT) & (F.col("articles") >= usual_from)
+    is_marked = F.col("label").endswith(FURNITURE) | (is_confirmed & ~F.col("label").rlike(r"^h\d"))
     judged = lookup(slots, hosts, ["host"]).select(
         *"host slot parent label place is_uneven count chars link_chars pages_differ".split(),
+        *Term._fields,
+        "required",
         F.greatest(usual, F.lit(1.0)).alias("weight"),
         F.when(is_text, is_links).otherwise(is_marked).alias("is_furniture"),
     )
@@ -203,7 +237,7 @@ def _with_article_names(outlines: DataFrame) -> DataFrame:
 
 
 def _slot_totals(nodes: DataFrame, *more: Column) -> DataFrame:
-    described = (F.max(n).alias(n) for n in "parent container place role has_title".split())
+    described = (F.max(n).alias(n) for n in "parent container place role".split())
     is_uneven = (F.min("alike") < F.max("alike")).alias("is_uneven")
     slots = nodes.groupBy("host", "slot", "label")
     return materialize(slots.agg(*described, is_uneven, *_sizes(), *more))
@@ -218,22 +252,25 @@ def _sizes() -> list[Column]:
     return [F.count("*").alias("count"), *(F.sum(n).alias(n) for n in ("chars", "link_chars"))]
 
 
-def _verdicts(outlines: DataFrame, site_wrappers: DataFrame) -> DataFrame:
-    """Per distinct page, what the wrapper says of its texts and of its elements with a mark."""
-    is_judged = F.col("digest").isNotNull() | F.col("label").endswith(FURNITURE)
-    nodes = _nodes(outlines).where(is_judged).select("page", "at", "slot", "digest")
-    slots = site_wrappers.where("digest IS NULL").select("slot", "weight", "is_furniture")
-    template = site_wrappers.where("digest IS NOT NULL").selectExpr("slot", "digest", "0D AS fixed")
-    nodes = lookup(lookup(nodes, slots, ["slot"]), template, ["slot", "digest"], "left")
-    verdict = F.struct("at", "slot", F.coalesce("fixed", "weight").alias("weight"), "is_furniture")
-    by_page = nodes.groupBy("page").agg(F.sort_array(F.collect_set(verdict)).alias("known"))
-    return by_page.selectExpr(
-        "page",
-        "known.at AS positions",
-        "known.slot AS slots",
-        "known.weight AS weights",
-        "filter(known, node -> node.is_furniture).at AS furniture",
-    )
+def _layouts(outlines: DataFrame, site_wrappers: DataFrame) -> DataFrame:
+    """For each set of slots that pages fill, those rows of their `wrapper` in order, as JSON."""
+    filled = outlines.select("layout", "slots").distinct().withColumn("slot", F.explode("slots"))
+    fields = (*Term._fields, "slot", "parent", "label", *_JUDGED)
+    slots = site_wrappers.where("digest IS NULL").select(*fields)
+    rows = lookup(filled.drop("slots"), slots, ["slot"])
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return rows.groupBy("layout").agg(F.to_json(in_order).alias("wrapper"))
+
+
+def _templates(outlines: DataFrame, site_wrappers: DataFrame) -> DataFrame:
+    """Per distinct page, its `layout` and the positions of its `template` texts."""
+    key = ["slot", "digest"]
+    nodes = F.posexplode(F.arrays_zip("nodes.slot", "nodes.digest")).alias("at", "node")
+    texts = outlines.select("page", nodes).select("page", "at", "node.*").dropna()
+    found = lookup(texts, site_wrappers.where("digest IS NOT NULL").select(key), key, "left_semi")
+    both = outlines.select("page", "layout").unionByName(found.select("page", "at"), True)
+    template = F.collect_set("at").alias("template")
+    return both.groupBy("page").agg(F.max("layout").alias("layout"), template)
 
 
 def _nodes(outlines: DataFrame) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from matinee.llm.html_content import ARTICLE_TAGS, PROSE_TAGS, tag_of
-from matinee.llm.html_tokens import FURNITURE
-from matinee.llm.wrappers import ANONYMOUS, TEXT, Node
+from matinee.llm.html_content import PROSE_TAGS
+from matinee.llm.html_tokens import ARTICLE_TAGS, tag_of
+from matinee.llm.wrappers import ANONYMOUS, FURNITURE, TEXT, Node
 
 # What markup tells of a text: furniture or links, a title, nothing, that it is somewhere in an
 # article element, or that it is one of that element's own paragraphs.
@@ -37,50 +36,46 @@ class Entry(NamedTuple):
     digest: int | None
     chars: int
     link_chars: int
-    has_title: bool
 
 
-_KINDS = "string int32 int32 int64 int32 int32 int32 int64 int32 int32 bool".split()
+_KINDS = "string int32 int32 int64 int32 int32 int32 int64 int32 int32".split()
 OUTLINE = pa.list_(pa.struct(list(zip(Entry._fields, _KINDS))))
 
 
 def outline(host: str, page: Node) -> list[Entry]:
     """The nodes in the order of `page.walk()`, each anonymous sibling in a slot of its own."""
-    entries = []
-
-    def add(node: Node, parent: int, container: int, slot: int, place: int, alike: int, role: int):
-        at, tag = len(entries), tag_of(node.label)
-        if tag == TEXT:
+    entries, waiting = [], [(page, -1, 0, _hash(host, 0), 0, 0, UNMARKED)]
+    while waiting:
+        node, parent, container, slot, place, alike, role = waiting.pop()
+        at, digest = len(entries), None
+        if node.label == TEXT:
             role = AROUND if role != TITLE and 2 * node.link_chars > node.chars else role
-            own = _hash(node.text, 0), node.chars, node.link_chars, False
-            entries.append(Entry(TEXT, parent, container, slot, place, alike, role, *own))
-            return entries[at]
-        entries.append(None)
-        if tag not in _BLOCK_TAGS or ("." in node.label and role < IN_ARTICLE):
-            container = at
-        amounts, seen = Counter([child.label for child in node.children]), {}
-        chars, has_title = 0, tag == "h1"
-        for child in node.children:
-            label = child.label
-            seen[label] = seen.get(label, -1) + 1
-            rank, among = (seen[label], amounts[label]) if label in ANONYMOUS else (0, 0)
-            below = _role(child, tag, role)
-            entry = add(child, at, container, _hash(label, slot) + rank, rank, among, below)
-            chars, has_title = chars + entry.chars, has_title or entry.has_title
-        own = None, chars, 0, has_title
-        entries[at] = Entry(node.label, parent, container, slot, place, alike, role, *own)
-        return entries[at]
-
-    add(page, -1, 0, _hash(host, 0), 0, 0, UNMARKED)
+            digest = _hash(node.text, 0)
+        else:
+            tag, amounts, ranks = tag_of(node.label), {}, []
+            if tag not in _BLOCK_TAGS or ("." in node.label and role < IN_ARTICLE):
+                container = at
+            for child in node.children:
+                ranks.append(amounts.get(child.label, 0))
+                amounts[child.label] = ranks[-1] + (child.label in ANONYMOUS)
+            for child, rank in zip(reversed(node.children), reversed(ranks)):
+                own = child_slot(slot, child.label, rank), rank, amounts[child.label]
+                waiting.append((child, at, container, *own, _role(child, tag, role)))
+        sizes = digest, node.chars, node.link_chars
+        entries.append(Entry(node.label, parent, container, slot, place, alike, role, *sizes))
     return entries
 
 
+def child_slot(parent: int, label: str, place: int) -> int:
+    return _hash(label, parent) + place
+
+
 def with_shared_slots(entries: Sequence[Entry], uneven: Container[int]) -> list[Entry]:
     """The outline with the like siblings of each `uneven` slot moved into that slot."""
     moved = [entries[0]]
     for entry in entries[1:]:
         place = 0 if entry.slot - entry.place in uneven else entry.place
-        slot = _hash(entry.label, moved[entry.parent].slot) + place
+        slot = child_slot(moved[entry.parent].slot, entry.label, place)
         moved.append(entry._replace(slot=slot, place=place))
     return moved
 
@@ -91,7 +86,7 @@ def _role(node: Node, parent_tag: str, outer: int) -> int:
     tag = tag_of(node.label)
     if tag == "h1":
         return TITLE
-    if node.label.endswith(FURNITURE) and all(tag_of(part.label) != "h1" for part in node.walk()):
+    if node.label.endswith(FURNITURE) and not node.has_title:
         return AROUND
     if node.label == "p" and parent_tag == "article":
         return PARAGRAPH

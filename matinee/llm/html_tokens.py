@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
-from matinee.llm.wrappers import TEXT, Node
+from matinee.llm.wrappers import FURNITURE, HINT, TEXT, Node
 
-# Ends the label of an element whose markup says that it surrounds the article.
-FURNITURE = "!"
+ARTICLE_TAGS = frozenset(["article", "main"])
+HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
-_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|=)*+"""
+# A tag runs to its first bracket outside quotes or to the end, so matching it never backtracks.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _HIDDEN_TAGS = "script|style|title|textarea|noscript|template|svg|iframe|select|button"
 
 # A text, a comment, an element whose content is not shown, a tag, a declaration, a lone bracket.
@@ -44,24 +46,37 @@ _FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related replies search
     share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that only say where or in what shape, so that a name with them is still wholly furniture.
+_LAYOUT_WORDS = _FURNITURE_WORDS | frozenset(
+    """area bar block body bottom box buttons container form global icons inner item left link links
+    list main page panel post posts primary reader right secondary section site slot top wrap
+    wrapper""".split()
+)
 # Names that start like this describe an element's content or surroundings, not its role.
 _MODIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"""\shidden(?=\s|=|$)(?![^="]*")|display\s*:\s*none""", re.IGNORECASE)
-
-# Elements nested deeper still end a block, but their text goes to the deepest one that is kept.
-_MAX_DEPTH = 100
+_INVISIBLE = re.compile(r""""[^"]*+"|'[^']*+'|\s(hidden)(?=\s|=|$)""", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
 
 
 def parse_page(html: str) -> Node:
-    """The page as a wrapper that matches only itself. Any text is accepted, however broken.
+    """Any text, however broken, as a tree in which each node has the `chars` below it.
 
     Inline tags belong to the text around them, and one `br` is a space while two end a block.
     """
     root = Node("body", [])
-    nodes, tags = [root], [""]
+    nodes, tags, open_tags = [root], [""], Counter()
     run, link_chars, in_link, after_break, muted_by = [], 0, False, False, None
+
+    def close() -> str:
+        node, tag = nodes.pop(), tags.pop()
+        open_tags[tag] -= 1
+        nodes[-1].chars += node.chars
+        if node.has_title:
+            nodes[-1].has_title, node.label = True, node.label.removesuffix(HINT)
+        return tag
+
     for text, _, is_end, tag, attributes, bracket in _TOKEN.findall(html):
         if text or bracket:
             if not muted_by:
@@ -78,10 +93,13 @@ def parse_page(html: str) -> Node:
         elif tag in _INLINE_TAGS or not tag:
             if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
-            if is_end and tag == muted_by:
+            elif tag == "code":
+                open_tags[tag] = int(not is_end)
+            elif is_end and tag == muted_by:
                 muted_by = None
-            elif tag == "span" and _label(tag, attributes).endswith(FURNITURE):
-                muted_by = tag
+            # In code, a class names a kind of token.
+            elif tag == "span" and not (open_tags["pre"] or open_tags["code"] or muted_by):
+                muted_by = tag if _label(tag, attributes).endswith(FURNITURE) else None
             continue
 
         if run:
@@ -90,32 +108,72 @@ def parse_page(html: str) -> Node:
         muted_by = None
         if is_end:
             in_link = False
-            if tag in tags:
-                depth = len(tags) - 1 - tags[::-1].index(tag)
-                del nodes[depth:], tags[depth:]
+            closed = None
+            while open_tags[tag] and closed != tag:
+                closed = close()
         elif tag not in ("br", "hr"):
             while tags[-1] in _IMPLIED_ENDS.get(tag, ("p",)):
-                del nodes[-1], tags[-1]
-            if len(tags) < _MAX_DEPTH:
-                nodes[-1].children.append(node := Node(_label(tag, attributes), []))
-                nodes.append(node)
-                tags.append(tag)
+                close()
+            nodes[-1].children.append(node := Node(_label(tag, attributes), []))
+            node.has_title = tag == "h1"
+            nodes.append(node)
+            tags.append(tag)
+            open_tags[tag] += 1
     _add_text(nodes[-1], run, link_chars)
+    while tags[-1]:
+        close()
+    _unmark_frames(root)
     return root
 
 
+def tag_of(label: str) -> str:
+    return label.rstrip(FURNITURE + HINT).partition(".")[0]
+
+
+def _unmark_frames(page: Node) -> None:
+    """An element around most of the text and the article's start is never furniture.
+
+    The start is a main title or the first article element, or failing both the first heading.
+    """
+    frames, node = [], page
+    while node := next((child for child in node.children if 2 * child.chars > page.chars), None):
+        frames.append(node)
+    if not any(frame.label.endswith((FURNITURE, HINT)) for frame in frames):
+        return
+    nodes = list(page.walk())
+    kinds = (ARTICLE_TAGS, () if page.has_title else HEADING_TAGS)
+    start = next((node for tags in kinds for node in nodes if tag_of(node.label) in tags), None)
+    parents, around = {child: node for node in nodes for child in node.children}, set()
+    while start:
+        around.add(start)
+        start = parents.get(start)
+    for frame in frames:
+        if frame.has_title or frame in around:
+            frame.label = frame.label.rstrip(FURNITURE + HINT)
+
+
 def _add_text(parent: Node, run: list[str], link_chars: int) -> None:
     if text := "".join(run).strip():
         parent.children.append(Node(TEXT, [], 1, len(text), link_chars, text))
+        parent.chars += len(text)
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with its first name, less the digits that vary from page to page."""
+    """The tag with its first name, less the digits that vary from page to page, and its mark.
+
+    A furniture word within a longer name, or in the anchor of a heading, may be just a topic.
+    """
     if not attributes:
         return tag + FURNITURE if tag in _FURNITURE_TAGS else tag
     names = " ".join(map("".join, _NAMES.findall(attributes))).split()
     roles = (name for name in names if not name.startswith(_MODIFIERS))
-    words = {word.lower() for name in roles for word in _WORD.findall(name)}
-    is_marked = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _INVISIBLE.search(attributes)
-    name = "-".join(_WORD.findall(names[0]))[:40] if names else ""
-    return (f"{tag}.{name}" if name else tag) + (FURNITURE if is_marked else "")
+    wordings = [{word.lower() for word in _WORD.findall(name)} for name in roles]
+    telling = [words for words in wordings if words & _FURNITURE_WORDS]
+    is_named = tag not in HEADING_TAGS and any(words <= _LAYOUT_WORDS for words in telling)
+    is_marked = tag in _FURNITURE_TAGS or is_named or _is_invisible(attributes)
+    name = "-".join(_WORD.findall(names[0])) if names else ""
+    return (f"{tag}.{name}" if name else tag) + (FURNITURE if is_marked else HINT * bool(telling))
+
+
+def _is_invisible(attributes: str) -> bool:
+    return any(_INVISIBLE.findall(attributes)) or bool(_NOT_DISPLAYED.search(attributes))

@@ -1,37 +1,37 @@
 """Wrappers: union-free regular expressions over tags, inferred by aligning a site's pages.
 
 See Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). Where the token streams differ in a text,
-the wrapper has a slot. Where they differ in tags, it has an optional or a repeated group.
+the wrapper has a slot. Where they differ in tags, it has an optional or a repeated group. Nothing
+here recurses, so pages may be nested to any depth.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
+from xxhash import xxh32_intdigest
+
 TEXT = "#"
 
+# These end the label of an element whose markup says, or only hints, that it surrounds the article.
+FURNITURE, HINT = "!", "~"
+
 # Without a class, these tell their role only by their place among their siblings.
 ANONYMOUS = frozenset([TEXT, "div", "section", "table", "tr", "td"])
 
-Key = tuple[str, int]
-
-
-class Verdict(NamedTuple):
-    """What all the pages of a host say about a node of one of them. Template weighs nothing."""
+# The child sequences of a slot are aligned in so many branches, and then those with each other.
+BRANCHES = 4096
 
-    slot: int
-    weight: float
-    is_furniture: bool
+_EDGE = ""
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Node:
-    """An element or a text of a wrapper, with totals over the `count` places it has matched."""
+    """An element or a text of a page, or of a wrapper with totals over `count` matched places."""
 
     label: str
     children: list[Node]
@@ -39,136 +39,166 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     text: str = ""
-    optional: bool = False
-    repeated: bool = False
-    # The node is in one repeated group with the sibling before it.
-    joined: bool = False
-    verdict: Verdict | None = None
+    has_title: bool = False
+    # Of a page: the wrapper's node that this one matched.
+    slot: Node | None = None
+    # Of a wrapper: its part in its parent's expression, and what its site keeps in it.
+    term: Term | None = None
+    required: int = 0
+    weight: float = 0
+    is_furniture: bool = False
 
     def walk(self) -> Iterator[Node]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This node and all below it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += reversed(node.children)
+
+
+class Term(NamedTuple):
+    """A child in an expression. Those with the same `repeat`, a position, repeat as one group."""
+
+    position: int
+    optional: bool
+    repeat: int | None
+
+
+class Alignment(NamedTuple):
+    """Sequences laid against each other: their keys in one `order`, and the `steps` they take."""
+
+    order: tuple[str, ...]
+    steps: tuple[tuple[str, str], ...]
+
+    @classmethod
+    def of(cls, keys: Sequence[str]) -> Alignment:
+        return cls(tuple(dict.fromkeys(keys)), tuple(sorted({*pairwise([_EDGE, *keys, _EDGE])})))
+
+    @property
+    def branch(self) -> int:
+        return xxh32_intdigest(repr(tuple(self)).encode()) % BRANCHES
+
+    def terms(self) -> list[Term]:
+        """Resolve mismatches: a step back repeats its stretch, and what is skipped is optional."""
+        size, places = len(self.order), {key: place for place, key in enumerate(self.order)}
+        steps = [(places.get(one, -1), places.get(other, size)) for one, other in self.steps]
+        repeats, ends = [None] * size, {}
+        for first, last in sorted((target, source) for source, target in steps if target <= source):
+            group = first if repeats[first] is None else repeats[first]
+            for place in range(ends.get(group, first - 1) + 1, last + 1):
+                repeats[place], ends[group] = group, place
+        skipped = set()
+        for source, target in steps:
+            skipped.update(range(source + 1, target))
+            if target <= source:
+                group = repeats[source]
+                skipped.update(range(source + 1, ends[group] + 1), range(group, target))
+        return [Term(place, place in skipped, repeats[place]) for place in range(size)]
 
 
-def align(samples: Sequence[Node]) -> Node:
-    """A wrapper that matches all that any of the pages or wrappers in `samples` matches.
+def align(alignments: Iterable[Alignment]) -> Alignment:
+    """Lay the alignments against the result one after another, in an order of their own.
 
-    The samples' children are laid against the wrapper's one sample after another. A child that is
-    new is inserted, one that a sample skips becomes optional, and where a sample goes back to an
-    earlier child, the stretch between them becomes a repeated group. The children that were laid
-    against each other are aligned in turn. Which places share a slot, and their totals, do not
-    depend on the order or grouping of the samples, so partial wrappers can be merged in a tree.
+    A key that is new goes in right after the key that it follows in its own alignment.
     """
-    wrapper = Node(samples[0].label, [], sum(sample.count for sample in samples))
-    if wrapper.label == TEXT:
-        wrapper.chars = sum(sample.chars for sample in samples)
-        wrapper.link_chars = sum(sample.link_chars for sample in samples)
-        return wrapper
-
-    shapes: dict[tuple, list[list[Node]]] = {}
-    for sample in samples:
-        shape = tuple([(child.label, child.joined) for child in sample.children])
-        shapes.setdefault(shape, []).append(sample.children)
-    paths = _keys([[label for label, _ in shape] for shape in shapes])
-
-    order: list[Key] = []
-    matched: dict[Key, list[Node]] = {}
-    for path, rows in zip(paths, shapes.values()):
-        for previous, key, nodes in zip([None, *path], path, zip(*rows)):
-            if key not in matched:
-                order.insert(order.index(previous) + 1 if previous else 0, key)
-            matched.setdefault(key, []).extend(nodes)
-    for key in order:
-        wrapper.children.append(child := align(matched[key]))
-        child.optional = any(node.optional for node in matched[key])
-        child.repeated = any(node.repeated for node in matched[key])
-
-    places = {key: place for place, key in enumerate(order)}
-    steps = set()
-    for path, shape in zip(paths, shapes):
-        walked = [places[key] for key in path]
-        steps.update(pairwise([-1, *walked, len(order)]))
-        for first, last in _groups([joined for _, joined in shape]):
-            if first < last:
-                steps.add((walked[last], walked[first]))
-    _allow(wrapper.children, steps)
-    return wrapper
-
-
-def counterparts(page: Node, wrapper: Node) -> list[Node]:
-    """The wrapper's child for each child of a page; an unknown child is generalised on its own."""
-    known: dict[str, list[Node]] = {}
-    for child in wrapper.children:
-        known.setdefault(child.label, []).append(child)
-    found = []
-    for child in page.children:
-        options = known.get(child.label) or [align([child])]
-        found.append(options.pop(0) if len(options) > 1 else options[0])
-    return found
-
-
-def pattern(node: Node) -> str:
-    """The wrapper as a regular expression over `<label>`, `</>` and `#` for a text."""
-    if node.label == TEXT:
-        return TEXT
-    items = []
-    for child in node.children:
-        sign = ["", "?", "+", "*"][child.optional + 2 * child.repeated]
-        items.append(f"({pattern(child)}){sign}" if sign else pattern(child))
-    groups = [
-        f"({''.join(items[first : last + 1])})+" if first < last else items[first]
-        for first, last in _groups([child.joined for child in node.children])
-    ]
-    return f"<{node.label}>{''.join(groups)}</>"
-
-
-def dumps(wrapper: Node) -> str:
-    names = [field.name for field in fields(Node)]
-    return json.dumps(
-        wrapper, separators=(",", ":"), default=lambda node: [getattr(node, n) for n in names]
-    )
-
-
-def loads(text: str) -> Node:
-    def node(label: str, children: list, *rest) -> Node:
-        return Node(label, [node(*child) for child in children], *rest)
-
-    return node(*json.loads(text))
-
-
-def _keys(sequences: list[list[str]]) -> list[list[Key]]:
+    following, steps = {_EDGE: _EDGE}, set()
+    for alignment in sorted(alignments):
+        steps.update(alignment.steps)
+        for previous, key in pairwise([_EDGE, *alignment.order]):
+            if key not in following:
+                following[key], following[previous] = following[previous], key
+    order = [_EDGE]
+    while key := following[order[-1]]:
+        order.append(key)
+    return Alignment(tuple(order[1:]), tuple(sorted(steps)))
+
+
+def key_of(label: str, place: int) -> str:
+    return f"{label} {place}"
+
+
+def infer(pages: Sequence[Node]) -> Node:
+    """The wrapper of a few pages, on one machine. Its weights come from text lengths alone."""
+    root = Node(pages[0].label, [])
+    waiting = [(root, pages)]
+    while waiting:
+        slot, samples = waiting.pop()
+        slot.count, slot.chars = len(samples), sum(sample.chars for sample in samples)
+        slot.link_chars = sum(sample.link_chars for sample in samples)
+        slot.weight = max((slot.chars - slot.link_chars) / slot.count, 1)
+        slot.is_furniture = slot.label.endswith(FURNITURE) or 2 * slot.link_chars > slot.chars
+
+        matched, branches = defaultdict(list), defaultdict(list)
+        for sample, keys in zip(samples, _keys(samples)):
+            alignment = Alignment.of(keys)
+            branches[alignment.branch].append(alignment)
+            for key, child in zip(keys, sample.children):
+                matched[key].append(child)
+        aligned = align(map(align, branches.values()))
+        for key, term in zip(aligned.order, aligned.terms()):
+            slot.children.append(Node(matched[key][0].label, [], term=term))
+            slot.required += not term.optional
+            waiting.append((slot.children[-1], matched[key]))
+    return root
+
+
+def match(page: Node, wrapper: Node) -> bool:
+    """Whether the page is a word of the wrapper's expression. If so, each node has its `slot`."""
+    page.slot = wrapper
+    for node in page.walk():
+        if not node.children and not node.slot.required:
+            continue
+        options, required_before = defaultdict(list), [0]
+        for place, slot in enumerate(node.slot.children):
+            options[slot.label].append(place)
+            required_before.append(required_before[-1] + (not slot.term.optional))
+        taken, last = Counter(), -1
+        for child in node.children:
+            if not (places := options[child.label]):
+                return False
+            place = places[min(taken[child.label], len(places) - 1)]
+            child.slot, taken[child.label] = node.slot.children[place], taken[child.label] + 1
+            if not _may_follow(node.slot.children, required_before, last, place):
+                return False
+            last = place
+        if required_before[last + 1] < node.slot.required:
+            return False
+    return True
+
+
+def pattern(wrapper: Node) -> str:
+    """A wrapper, or a page, as a regular expression over `<label>`, `</>` and `#` for a text."""
+    written = {}
+
+    def item(node: Node) -> str:
+        return f"({written.pop(node)})?" if node.term and node.term.optional else written.pop(node)
+
+    for node in reversed(list(wrapper.walk())):
+        groups = groupby(node.children, lambda child: child.term and child.term.repeat)
+        runs = ((repeat, "".join(map(item, members))) for repeat, members in groups)
+        parts = (run if repeat is None else f"({run})+" for repeat, run in runs)
+        written[node] = TEXT if node.label == TEXT else f"<{node.label}>{''.join(parts)}</>"
+    return written[wrapper]
+
+
+def _may_follow(slots: list[Node], required_before: list[int], last: int, place: int) -> bool:
+    if place > last:
+        return required_before[place] == required_before[last + 1]
+    group = slots[place].term.repeat
+    if group is None or group != slots[last].term.repeat:
+        return False
+    around = (slot.term for slot in slots[:place] + slots[last + 1 :])
+    return all(term.optional for term in around if term.repeat == group)
+
+
+def _keys(samples: Sequence[Node]) -> Iterator[list[str]]:
     """Siblings of one label share a key, unless they are anonymous and always equally many."""
+    sequences = [[child.label for child in sample.children] for sample in samples]
     amounts = {pair for labels in sequences for pair in Counter(labels).items()}
     ways = Counter(label for label, _ in amounts)
-    paths = []
     for labels in sequences:
-        seen, path = Counter(), []
+        seen, keys = Counter(), []
         for label in labels:
-            path.append((label, seen[label]))
+            keys.append(key_of(label, seen[label]))
             seen[label] += label in ANONYMOUS and ways[label] == 1
-        paths.append(path)
-    return paths
-
-
-def _allow(children: list[Node], steps: set[tuple[int, int]]) -> None:
-    """Mark what must be repeated or optional for each step from one child to the next to match."""
-    for source, target in steps:
-        for child in children[target + 1 : source + 1]:
-            child.joined = True
-    groups = _groups([child.joined for child in children])
-    for source, target in steps:
-        skipped = children[source + 1 : target]
-        if target == source:
-            children[source].repeated = True
-        elif target < source:
-            first, last = next(group for group in groups if group[1] >= source)
-            skipped = children[source + 1 : last + 1] + children[first:target]
-        for child in skipped:
-            child.optional = True
-
-
-def _groups(joined: list[bool]) -> list[tuple[int, int]]:
-    """The first and last place of each group of siblings."""
-    firsts = [place for place, flag in enumerate(joined) if not flag or place == 0]
-    return [(first, after - 1) for first, after in pairwise([*firsts, len(joined)])]
+        yield keys

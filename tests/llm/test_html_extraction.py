@@ -2,16 +2,17 @@ import html
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import queries, wrappers
 from matinee.llm.corpus import read_table
-from matinee.llm.html_content import ArticleReader
+from matinee.llm.html_content import article_text
 from matinee.llm.html_extraction import extract_articles, infer_wrappers
 from matinee.llm.html_tokens import parse_page
 from tests.llm.support import keeps_clashing_columns, with_clashing_columns, words
-from tests.support import records, tuples
+from tests.support import assert_same_rows, records, tuples
 
 PAGES = "page_id bigint, url string, html string"
 SOUP = ["<div>", "</div>", "<p>", "<h2>", "</h2>", "<ul>", "</ul>", "<li>", "<hr>", "text"]
@@ -50,8 +51,7 @@ def page(layout, number):
 
 
 def alone(source):
-    parsed = parse_page(source)
-    return ArticleReader(wrappers.align([parsed])).text(parsed)
+    return article_text(parse_page(source), None)
 
 
 def hosted(spark, sites):
@@ -72,16 +72,19 @@ def letters(number):
 
 def test_mismatches_become_optional_and_repeated_groups():
     samples = ["<h1>a</h1><dl><dt>b<dd>c<dt>d<dd>e</dl><p>f", "<dl><dt>g<dd>h</dl><p>i<p>j"]
-    wrapper = wrappers.loads(wrappers.dumps(wrappers.align(list(map(parse_page, samples)))))
+    wrapper = wrappers.infer(list(map(parse_page, samples)))
     assert wrappers.pattern(wrapper) == "<body>(<h1>#</>)?<dl>(<dt>#</><dd>#</>)+</>(<p>#</>)+</>"
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=12).map("".join), min_size=2, max_size=5))
-def test_merged_wrappers_match_every_page_they_were_inferred_from(sources):
-    pages = list(map(parse_page, sources))
-    merged = wrappers.align([wrappers.align(pages[::2]), wrappers.align(pages[1::2])])
-    assert all(re.fullmatch(wrappers.pattern(merged), wrappers.pattern(one)) for one in pages)
+def test_wrappers_match_their_own_pages_and_just_what_their_expression_matches(sources):
+    other, *pages = map(parse_page, sources)
+    wrapper = wrappers.infer(pages)
+    expression = re.compile(wrappers.pattern(wrapper))
+    assert all(expression.fullmatch(wrappers.pattern(one)) for one in pages)
+    assert all(wrappers.match(one, wrapper) for one in pages)
+    assert expression.fullmatch(wrappers.pattern(other)) or not wrappers.match(other, wrapper)
 
 
 def test_articles_are_found_on_sites_of_any_markup(spark, any_limits):
@@ -111,12 +114,69 @@ def test_stored_slots_are_those_of_aligning_all_pages_at_once(spark):
     draw = random.Random(1)
     sites = [[("".join(draw.choices(SOUP, k=30)), None) for _ in range(5)] for _ in range(40)]
     expected = [
-        (f"site{n}.example", node.label, node.count, sum(part.chars for part in node.walk()))
+        (f"site{n}.example", node.label, node.count, node.chars, *(node.term or [None] * 3))
         for n, site in enumerate(sites)
-        for node in wrappers.align([parse_page(source) for source, _ in site]).walk()
+        for node in wrappers.infer([parse_page(source) for source, _ in site]).walk()
     ]
     slots = infer_wrappers(hosted(spark, sites)).where("digest IS NULL")
-    assert tuples(slots, "host", "label", "count", "chars") == sorted(expected)
+    found = tuples(slots, "host", "label", "count", "chars", *wrappers.Term._fields)
+    assert_same_rows(found, expected)
+    assert any(optional and repeat not in (None, at) for *_, at, optional, repeat in found)
+
+
+def test_optional_and_repeated_groups_decide_between_containers(spark):
+    def blocks(count, seed):
+        return [sentence(40, seed + at) for at in range(count)]
+
+    def box(name, texts):
+        return f'<div class="{name}"><p>{"<p>".join(texts)}</div>'
+
+    def site(rival):
+        pages = [(box("a", blocks(3, 10 * n)) + rival(n), blocks(3, 10 * n)) for n in range(4)]
+        return [(source, "\n\n".join(texts)) for source, texts in pages]
+
+    sometimes = site(lambda n: box("b", blocks(4, 100 + 10 * n)) * (n % 2))
+    seeds = (50, 60, 70)
+    replies = site(lambda n: "<div>" + "".join(box("b", blocks(2, 99 * n + k)) for k in seeds))
+    always = site(lambda n: box("b", blocks(4, 100 + 10 * n)))
+    assert misread(spark, sometimes, replies, always) == [8, 9, 10, 11]
+
+
+def test_the_query_cannot_do_without_the_alignment(spark, data_root, monkeypatch):
+    monkeypatch.setattr(wrappers, "align", None)
+    with pytest.raises(Exception, match="not callable"):
+        queries.page_articles(spark, str(data_root / "sf0.001"))
+
+
+@pytest.mark.parametrize("depth", [0, 100, 5000])
+def test_the_depth_of_nesting_changes_nothing(depth):
+    source, article = page(MARKED, 3)
+    assert alone("<div>" * depth + source) == article
+
+
+def test_long_attributes_and_names_are_taken_whole():
+    assert alone(f'<p data-x="{"<b>no</b> hidden " * 70_000}">Text') == "Text"
+    assert alone("<p>Text" + "<a x='<a y=\"' " * 100_000) == "Text"
+    ends = ("story", "legal")
+    parsed = parse_page("".join(f'<div class="{"long-" * 20}{end}"></div>' for end in ends))
+    assert len({child.label for child in parsed.children}) == 2
+
+
+def test_words_that_only_sound_like_furniture_hide_no_text(spark):
+    cases = {
+        '<article><h1>T</h1><section id="social-security"><p>a</section><p>b c': "T|a|b c",
+        '<article><h2 id="binary-search">T</h2><p>a b<h2 id="search">U</h2><p>c': "T|a b|U|c",
+        '<article><pre>x <span class="comment"># why</span></pre>': "x # why",
+        "<form><nav>Home</nav><div><h2>T</h2><p>a b</div><footer>c</footer></form>": "T|a b",
+        "<form><nav>Home</nav><article><p>a b</article><form>Name</form></form>": "a b",
+    }
+    single = [[(source, text.replace("|", "\n\n"))] for source, text in cases.items()]
+    everywhere = [page(MARKED.replace("ad-slot", "acme-promo"), n) for n in range(1, 5)]
+    assert misread(spark, *single, everywhere) == []
+
+
+def test_the_first_of_equally_heavy_containers_is_the_article():
+    assert alone('<div class="a"><p>one<p>two</div><div class="b"><p>six<p>ten') == "one\n\ntwo"
 
 
 def test_a_notice_is_template_however_many_wordings_its_slot_has(spark):
@@ -158,7 +218,7 @@ def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template(spar
             for title, *body in articles
         ]
         pages = list(map(parse_page, sources))
-        text = ArticleReader(wrappers.align(pages)).text(pages[0])
+        text = article_text(pages[0], wrappers.infer(pages))
         assert text.startswith("\n\n".join(articles[0]))
         found = extract_articles(hosted(spark, [zip(sources, articles)]))
         assert tuples(found, "page_id", "text")[0] == (0, text)
@@ -167,7 +227,7 @@ def test_copied_articles_and_repeated_paragraphs_are_not_taken_for_template(spar
 def test_prose_stays_in_a_slot_that_other_pages_fill_with_links():
     listings = [f"<p><a href=/>{sentence(40, seed)}</a>" for seed in range(5)]
     pages = list(map(parse_page, ["<p>an article", *listings]))
-    assert list(map(ArticleReader(wrappers.align(pages)).text, pages[:2])) == ["an article", ""]
+    assert [article_text(one, wrappers.infer(pages)) for one in pages[:2]] == ["an article", ""]
 
 
 def test_topic_classes_and_a_linked_title_do_not_hide_an_article():
