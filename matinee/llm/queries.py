@@ -24,7 +24,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, make the archives seekable, and describe each record as read back."""
     folder = scratch_folder(spark, "archives")
     streams = warc.write_pages(read_table(spark, data_dir, "pages"), folder / "streams")
-    warc.normalize_archives(streams, folder / "seekable")
+    warc.require_intact(streams, warc.normalize_archives(streams, folder / "seekable"))
     return warc.read_records(warc.read_index(spark, folder / "seekable")).select(
         warc.page_id("record_id").alias("page_id"),
         "payload_bytes",

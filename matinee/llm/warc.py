@@ -21,7 +21,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from matinee.operators.skew import lookup, spread
 from matinee.session import task_count
 from matinee.sources.files import Location, utc_now
 from matinee.sources.scratch import materialize
+from matinee.sources.task_files import file_system, open_file
 
 INDEX_SUFFIX = ".idx.jsonl"
 
@@ -64,12 +64,12 @@ def write_pages(
     captured_at: datetime | None = None,
     level: int = 1,
 ) -> DataFrame:
-    """Write a record per page, as one gzip stream per task; returns the `path` of each archive.
+    """Write a record per page, as one gzip stream per task; returns each `path` and its `records`.
 
     The payload is `html` in UTF-8, empty if null. Of pages with the same payload of at least
     `min_revisit_bytes`, the one with the least `page_id` is a response and the others revisit it.
     A repeated row gives a repeated record, a page without an id is never referred to, and a null
-    `url` is written as about:blank. Only digests are shuffled to find the copies.
+    `url` is written as about:blank. No pages give no archive. Only digests are shuffled.
     """
     target = _new_folder(pages.sparkSession, folder)
     date = (captured_at or utc_now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -89,15 +89,16 @@ def write_pages(
         if (first := next(batches, None)) is None:
             return
         path = f"{target}/pages-{TaskContext.get().partitionId():05d}.warc.gz"
-        deflater = zlib.compressobj(level, wbits=warc_records.GZIP)
+        deflater, records = zlib.compressobj(level, wbits=warc_records.GZIP), 0
         with _created(path) as file:
             for batch in chain([first], batches):
+                records += len(batch)
                 for page in zip(*batch.to_pydict().values()):
                     file.write(deflater.compress(warc_records.page_record(*page, date)))
             file.write(deflater.flush())
-        yield pa.record_batch({"path": [path]})
+        yield pa.record_batch({"path": [path], "records": [records]})
 
-    return materialize(rows.mapInArrow(write, "path string"))
+    return materialize(rows.mapInArrow(write, "path string, records bigint"))
 
 
 def list_archives(spark: SparkSession, folder: str | Location) -> DataFrame:
@@ -129,6 +130,15 @@ def normalize_archives(archives: DataFrame, folder: str | Location, level: int =
     return materialize(dealt.mapInArrow(normalize, from_arrow_schema(_REPORT)))
 
 
+def require_intact(written: DataFrame, normalized: DataFrame) -> None:
+    """Fail unless `normalize_archives` found every record that `write_pages` has written."""
+    expected = written.selectExpr("path AS source", "records AS expected")
+    compared = expected.join(normalized, "source", "left")
+    if fault := compared.where("damage IS NOT NULL OR NOT records <=> expected").first():
+        counts = f"{fault['records']} of {fault['expected']} records"
+        raise warc_records.DamagedArchive(f"{fault['source']} has {counts}: {fault['damage']}")
+
+
 def read_index(spark: SparkSession, folder: str | Location) -> DataFrame:
     """All index entries of a folder of normalised archives, each with its archive's `path`."""
     reader = spark.read.schema(from_arrow_schema(_INDEX)).option("mode", "FAILFAST")
@@ -199,13 +209,12 @@ def _new_folder(spark: SparkSession, folder: str | Location) -> str:
 
 
 def _opened(uri: str) -> io.BufferedReader:
-    store, path = FileSystem.from_uri(uri)
-    return io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES)
+    return io.BufferedReader(open_file(uri), _BUFFER_BYTES)
 
 
 @contextmanager
 def _created(uri: str) -> Iterator[BinaryIO]:
-    store, path = FileSystem.from_uri(uri)
+    store, path = file_system(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
     file = store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:

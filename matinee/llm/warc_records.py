@@ -112,8 +112,9 @@ def _read_head(stream: BinaryIO) -> bytes:
         continue
     if head and not head.startswith(b"WARC/"):
         raise DamagedArchive("a record does not start with its version")
+    head = bytearray(head)
     while head and not head.endswith(_BLANK_LINE):
-        if not (line := stream.readline(_CHUNK_BYTES - len(head))):
+        if not (line := stream.readline()):
             raise DamagedArchive("a header does not end")
         head += line
-    return head
+    return bytes(head)

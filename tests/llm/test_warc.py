@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 
 from matinee.errors import InputError
 from matinee.llm import queries, sql, warc
-from matinee.llm.warc_records import page_record, payload_digest
+from matinee.llm.warc_records import DamagedArchive, page_record, payload_digest
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_same_rows, database, records, tuples
+from tests.support import assert_same_rows, database, records, ruin, tuples
 
 PAGES = "page_id bigint, url string, html string"
 DATE = "2025-01-01T00:00:00Z"
@@ -28,6 +30,34 @@ def test_the_query_matches_its_sql(spark, data_root):
     assert_same_rows(records(queries.archived_pages(spark, str(data_root / "sf0.01"))), expected)
 
 
+def test_the_query_matches_a_pass_over_all_pages(spark, data_root):
+    firsts, expected = {}, []
+    for page_id, _, html in database(data_root / "sf0.1").sql("FROM pages ORDER BY 1").fetchall():
+        payload = (html or "").encode()
+        first, digest = firsts.setdefault(payload, page_id), hashlib.sha1(payload).digest()
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(digest).decode(), *kind))
+    assert tuples(queries.archived_pages(spark, str(data_root / "sf0.1"))) == expected
+
+
+def test_a_very_long_url_loses_no_record(spark, tmp_path):
+    rows = [(n, "http://a/" + "x" * 2_000_000 * (n == 3), f"page {n}") for n in range(40)]
+    assert tuples(round_trip(spark, tmp_path, rows), "page_id", "url") == [row[:2] for row in rows]
+
+
+def test_the_query_fails_if_its_archives_are_damaged(spark, data_root, monkeypatch):
+    write = warc.write_pages
+
+    def write_and_damage(pages, folder):
+        written = write(pages, folder)
+        assert ruin(Path(str(folder).removeprefix("file:")).glob("*00000.warc.gz"))
+        return written
+
+    monkeypatch.setattr(warc, "write_pages", write_and_damage)
+    with pytest.raises(DamagedArchive, match="has 0 of"):
+        queries.archived_pages(spark, str(data_root / "sf0.001"))
+
+
 def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, any_limits):
     nested, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(400_000, 1)
     rows = [
