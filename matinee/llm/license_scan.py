@@ -16,7 +16,7 @@ from matinee.operators.skew import spread
 
 _TEMPLATES = (
     "array<struct<license: string, bigrams: array<bigint>, length: int, "
-    "opening: array<bigint>, ending: array<bigint>>>"
+    "opening: array<bigint>, ending: array<bigint>, naming: array<bigint>>>"
 )
 _SENTENCE_END = r"(?<=[.!?;])\s"
 
@@ -38,11 +38,12 @@ def scan_licenses(
     words as a template is compared with it too. A title names its licence first and a notice last;
     a window must therefore have a bigram from both the first and the last fifth of its template. Of
     overlapping windows the best counts, unless a passage shares as many bigrams with its licence.
+    Passages and windows alike must have all the bigrams that a wording puts between « and ».
 
     `licenses` has each licence's best passage, with its `dice`, the count of `shared` bigrams and
     its `first_line` and `last_line`, from 0. The greatest `shared` comes first; ties go by `dice`,
     then name. A null or empty text has none, and then `license` and `dice` are null. Each row is
-    scanned on its own, whatever its id, and nothing is shuffled.
+    scanned on its own, whatever its id; no rows give none, and nothing is shuffled.
     """
     known = _compiled(docs.sparkSession, default_templates() if templates is None else templates)
     vocabulary = {bigram for template in known for bigram in template["bigrams"]}
@@ -88,7 +89,9 @@ def _compiled(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
         return F.array_distinct(F.sort_array(F.transform(_bigrams(words), sized), False)["bigram"])
 
     words = _words(F.col("col")[1])
-    rows = pairs.select(F.col("col")[0], let(words, longest_first), let(words, _bigrams)).collect()
+    names = F.regexp_extract_all(F.col("col")[1], F.lit("«([^»]*)»"), 1)
+    of_names = F.flatten(F.transform(names, lambda name: let(_words(name), _bigrams)))
+    rows = pairs.select(F.col("col")[0], let(words, longest_first), let(words, _bigrams), of_names)
     return [
         {
             "license": name,
@@ -96,8 +99,9 @@ def _compiled(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
             "length": len(in_order),
             "opening": in_order[: max(len(in_order) // 5, 1)],
             "ending": in_order[-max(len(in_order) // 5, 1) :],
+            "naming": naming,
         }
-        for name, bigrams, in_order in rows
+        for name, bigrams, in_order, naming in rows.collect()
         if bigrams
     ]
 
@@ -185,12 +189,17 @@ def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
                 last_line=passage["last"],
             )
 
-        return let(F.size(F.array_intersect(template["bigrams"], bigrams)), match)
+        shared = F.size(F.array_intersect(template["bigrams"], bigrams))
+        return F.when(_names(bigrams, template), let(shared, match))
 
     best = F.array_max(F.transform(F.filter(templates, is_reachable), compare))
     return let(best, lambda match: F.when(match["dice"] >= min_dice, match))
 
 
+def _names(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["naming"], lambda bigram: F.array_contains(bigrams, bigram))
+
+
 def _best_windows(hits: Column, n_bigrams: Column, templates: Column, min_dice: float) -> Column:
     """The matching windows that overlap no better one. `hits` are the text's familiar bigrams."""
 
@@ -246,7 +255,7 @@ def _windows(hits: Column, n_bigrams: Column, template: Column, min_dice: float)
                 last=(start + last - 1).cast("int"),
             )
             opens, ends = (F.arrays_overlap(common, template[end]) for end in ("opening", "ending"))
-            return F.when(opens & ends, found)
+            return F.when(opens & ends & _names(common, template), found)
 
         def intersect(window: Column) -> Column:
             common = F.array_intersect(window, template["bigrams"])

@@ -1,4 +1,8 @@
-"""The licence wordings that scans look for unless they are given others, by SPDX identifier."""
+"""The licence wordings that scans look for unless they are given others, by SPDX identifier.
+
+The words between « and » name the licence or its version. A match must have them as they stand,
+since notices of different licences may agree in all their other words.
+"""
 
 from __future__ import annotations
 
@@ -96,8 +100,8 @@ _BSD_THIRD_CLAUSE = """
 or promote products derived from this software without specific prior written permission.
 """
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+Licensed under the «Apache License, Version 2.0» (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -107,29 +111,29 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 _MPL_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+This Source Code Form is subject to the terms of the «Mozilla Public License, v. 2.0». If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{kind} Public License as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+«GNU {kind} Public License» as published by the Free Software Foundation, either
+«version {version} of» the License, or (at your option) any later version.
 """
 _GNU_KINDS = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
 
 # The titles above the full texts of the long licences.
 _TITLES = {
-    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
-    "MPL-1.1": "Mozilla Public License Version 1.1",
-    "MPL-2.0": "Mozilla Public License Version 2.0",
-    "GPL-2.0": "GNU General Public License Version 2, June 1991",
-    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
-    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
-    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
-    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
-    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
-    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
-    "CC0-1.0": "CC0 1.0 Universal",
+    "Apache-2.0": "«Apache License Version 2.0», January 2004 http://www.apache.org/licenses/",
+    "MPL-1.1": "«Mozilla Public License Version 1.1»",
+    "MPL-2.0": "«Mozilla Public License Version 2.0»",
+    "GPL-2.0": "«GNU General Public License Version 2», June 1991",
+    "GPL-3.0": "«GNU General Public License Version 3», 29 June 2007",
+    "LGPL-2.1": "«GNU Lesser General Public License Version 2.1», February 1999",
+    "LGPL-3.0": "«GNU Lesser General Public License Version 3», 29 June 2007",
+    "AGPL-3.0": "«GNU Affero General Public License Version 3», 19 November 2007",
+    "GFDL-1.2": "«GNU Free Documentation License Version 1.2», November 2002",
+    "GFDL-1.3": "«GNU Free Documentation License Version 1.3», 3 November 2008",
+    "CC0-1.0": "«CC0 1.0» Universal",
 }
 
 
@@ -151,8 +155,8 @@ def default_templates() -> list[tuple[str, str]]:
         *_TITLES.items(),
     ]
     for license_id, spellings in names.items():
-        templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
-        templates += [(license_id, f"{a} {b}") for a in _NOTICE_OPENINGS for b in spellings]
+        templates.append((license_id, f"SPDX-License-«Identifier: {license_id}»"))
+        templates += [(license_id, f"{a} «{b}»") for a in _NOTICE_OPENINGS for b in spellings]
         family, _, version = license_id.removesuffix(".0").partition("-")
         if kind := _GNU_KINDS.get(family):
             templates.append((license_id, _GNU_HEADER.format(kind=kind, version=version)))

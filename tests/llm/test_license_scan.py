@@ -1,5 +1,6 @@
 import random
 import re
+from functools import cache
 from itertools import pairwise
 
 import pytest
@@ -26,6 +27,11 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+@cache
+def naming(wording):
+    return set().union(*map(bigrams, re.findall("«([^»]*)»", wording)))
+
+
 def best_window(text):
     """The best coefficient of any template-sized window that has both of its template's ends."""
     words, found = re.findall(r"[^\W_]+", text.lower()), [0]
@@ -35,7 +41,8 @@ def best_window(text):
         other, fifth = set(template), max(len(template) // 5, 1)
         for start in range(len(pairs) - len(template) + 1):
             own = set(pairs[start : start + len(template)])
-            if own & set(template[:fifth]) and own & set(template[-fifth:]):
+            has_ends = own & set(template[:fifth]) and own & set(template[-fifth:])
+            if has_ends and naming(wording) <= own:
                 found.append(2 * len(own & other) / (len(own) + len(other)))
     return max(found)
 
@@ -47,12 +54,13 @@ def test_pruning_never_changes_the_best_coefficient(spark):
         words = re.findall(r"[^\W_]+", wording)
         changed = (draw.choice(["", "x"]) if draw.random() < noise else word for word in words)
         texts[doc_id] = " ".join(changed)
-    known = [bigrams(wording) for _, wording in default_templates()]
+    known = [(bigrams(wording), naming(wording)) for _, wording in default_templates()]
     found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "dice")
     assert 50 < sum(dice is None for _, dice in found) < 250
     for doc_id, dice in found:
         own = bigrams(texts[doc_id])
-        best = max(2 * len(own & other) / (len(own) + len(other)) for other in known)
+        named = [other for other, name in known if name <= own]
+        best = max((2 * len(own & other) / (len(own) + len(other)) for other in named), default=0)
         if best < 0.8:
             best = best_window(texts[doc_id])
         assert dice == (pytest.approx(best) if best >= 0.8 else None)
@@ -91,6 +99,21 @@ def test_licences_are_found_within_a_line_or_sentence(spark):
         assert found == [(name, 10, 10) for name in names]
 
 
+def test_a_licence_or_version_without_a_template_is_not_taken_for_another(spark):
+    cases = {
+        "This project is licensed under the SSPL": None,
+        "This work is licensed under the Eclipse Public License, Version 2.0": None,
+        "This work is licensed under the Apache License, Version 1.1": None,
+        "This work is licensed under the Mozilla Public License, Version 1.1": "MPL-1.1",
+        "This work is licensed under CC BY-NC 3.0": None,
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 International License": None,
+        "This software is released under the GNU General Public License, version 1": None,
+    }
+    texts = [form.format(notice) for form in ("{}", "Note that {} for now") for notice in cases]
+    found = tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license")
+    assert found == list(enumerate([*cases.values()] * 2))
+
+
 def test_the_query_finds_each_notice_and_nothing_else(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
