@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import clamp
 from matinee.llm import probminhash
 from matinee.llm.corpus import one_row_per_id, whole_text, without_ids
 from matinee.llm.words import text_slices
@@ -18,8 +20,10 @@ from matinee.session import task_count
 from matinee.sources.scratch import materialize, materialize_measured
 
 # A text counts as this much longer when blocks are sized, which bounds the texts in a block too.
-_TEXT_OVERHEAD = 4096
+_TEXT_OVERHEAD = 1024
 _ROW_BYTES = 64
+# A task bounds the similarities of this many texts at a time.
+_PROBES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -29,10 +33,12 @@ class NearDedupSettings:
     # Two texts of similarity 0.8 share none of 32 bands of 6 slots once in 17,000 times.
     bands: int = 32
     band_slots: int = 6
-    # One comparison task holds two blocks of texts of about this size.
-    block_bytes: int = 2**21
+    # One comparison task holds two blocks of texts of about this size. Where that would send each
+    # text to many tasks, the blocks are up to `block_growth` times as large.
+    block_bytes: int = 2**20
+    block_growth: int = 12
     # Beyond this many blocks of texts to compare with a group, counting its shingles is cheaper.
-    crowd_blocks: int = 8
+    crowd_blocks: int = 16
 
 
 def duplicate_classes(
@@ -45,16 +51,16 @@ def duplicate_classes(
     whole texts, and no two texts that share a band are left unjudged, however large their bucket:
 
     1. Equal texts are reduced to one before banding.
-    2. Each text is compared with the first text of each of its buckets, which settles most groups.
+    2. Each text is compared with the text that is first in most of its buckets, which settles most.
     3. Where a bucket still holds several classes, the texts outside its largest class are compared
-       with all others. Buckets with the same largest class are taken together, so a text is sent
-       once and not per band. Tasks compare bounded blocks and return only links that merge classes.
-       A common passage can bring a crowd of unlike texts together; so from a crowd, those texts go
-       first that share too little even with all its other classes taken together.
+       with all others. Buckets with the same largest class, or with largely the same texts, are
+       taken together, so a text is sent once and not per band. Tasks compare bounded blocks and
+       return only links that merge classes. A common passage can bring a crowd of unlike texts
+       together; from it, those go first that share too little even with all other classes together.
 
     Words are separated by ASCII white space and keep their case. A text shorter than a shingle
     matches only the same words, and all null, empty and blank texts form one class. Null and
-    repeated ids follow `one_row_per_id`.
+    repeated ids follow `one_row_per_id`, and no rows give none.
     """
     return _classes(one_row_per_id(docs.select("doc_id", "text")), settings)
 
@@ -95,13 +101,10 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
         return materialize(with_component(classes, "class_id", links))
 
     own_class = F.col("doc_id").alias("class_id")
-    is_first = F.col("doc_id") == F.col("first")
-    around_firsts = members.select(
-        F.col("first").alias("group"), "doc_id", "size", own_class, is_first.alias("is_probe")
-    )
-    classes = merged(candidates.select("doc_id", own_class), materialize(around_firsts.distinct()))
-    others = lookup(members.where(~is_first), classes, ["doc_id"], "inner", bound)
-    classes = merged(classes, _thinned(_unsettled(others, bound), candidates, settings, bound))
+    classes = merged(candidates.select("doc_id", own_class), materialize(_around_firsts(members)))
+    mixed = _unsettled(lookup(members, classes, ["doc_id"], "inner", bound), bound)
+    groups = _united(mixed, settings, bound)
+    classes = merged(classes, _thinned(groups, candidates, settings, bound))
 
     originals = distinct.where("is_copied").select("digest", F.col("doc_id").alias("original"))
     rows = lookup(sketched, originals, ["digest"], "left", counted["copied"] * _ROW_BYTES)
@@ -135,15 +138,59 @@ def _shared_buckets(sketched: DataFrame, settings: NearDedupSettings) -> DataFra
     return lookup(members, firsts.where(F.col("n") > 1).drop("n"), ["bucket"])
 
 
+def _around_firsts(members: DataFrame) -> DataFrame:
+    """Groups of one probe, which fills one block whatever its size, and the texts most like it."""
+    bands = members.where("doc_id != first").groupBy("doc_id", "size", "first").count()
+    likeliest = F.min_by("first", F.struct(-F.col("count"), "first")).alias("group")
+    followers = bands.groupBy("doc_id", "size").agg(likeliest)
+    both = followers.union(followers.selectExpr("group AS doc_id", "0 AS size", "group").distinct())
+    return both.selectExpr("*", "doc_id AS class_id", "doc_id = group AS is_probe")
+
+
 def _unsettled(members: DataFrame, bound: int) -> DataFrame:
     """The members of the buckets with several classes, grouped by their bucket's largest class."""
     sizes = members.groupBy("bucket", "class_id").count()
     largest = F.min_by("class_id", F.struct(-F.col("count"), "class_id"))
     buckets = sizes.groupBy("bucket").agg(largest.alias("group"), F.count("*").alias("n"))
     mixed = buckets.where(F.col("n") > 1).drop("n")
-    grouped = lookup(members, mixed, ["bucket"], "inner", bound).drop("bucket", "first")
+    return lookup(members, mixed, ["bucket"], "inner", bound).drop("bucket", "first").distinct()
+
+
+def _united(groups: DataFrame, settings: NearDedupSettings, bound: int) -> DataFrame:
+    """Take groups that share texts together wherever that sends fewer bytes to the comparisons.
+
+    Texts from one template meet in many small groups, and would be sent to each. A group proposes
+    the least group that any of its texts is in, and is joined with all that propose the same.
+    """
     is_probe = F.col("class_id") != F.col("group")
-    return materialize(grouped.distinct()).withColumn("is_probe", is_probe)
+    groups, seen = materialize_measured(
+        groups.withColumn("is_probe", is_probe),
+        rows=F.count("*"),
+        texts=F.approx_count_distinct("doc_id"),
+    )
+    if seen["rows"] <= 2 * seen["texts"]:
+        return groups
+
+    def bytes_sent() -> Column:
+        probes = F.sum(F.when(is_probe, _load()).otherwise(0))
+        return F.ceil(probes / _block_bytes(probes, settings)) * (2.0 * F.sum(_load()) - probes)
+
+    homes = groups.groupBy("doc_id").agg(F.min("group").alias("home"))
+    apart = materialize(
+        groups.join(homes, "doc_id")
+        .groupBy("group")
+        .agg(F.min("home").alias("union"), bytes_sent().alias("sent"))
+    )
+
+    def regrouped(unions: DataFrame) -> DataFrame:
+        rows = lookup(groups, unions.select("group", "union"), ["group"], "left", bound)
+        moved = rows.withColumn("group", F.coalesce("union", "group")).drop("union")
+        return moved.withColumn("is_probe", is_probe).distinct()
+
+    together = regrouped(apart).groupBy("group").agg(-bytes_sent())
+    savings = apart.select("union", "sent").union(together).groupBy("union").sum("sent")
+    paying = savings.where(F.col("sum(sent)") > 0)
+    return materialize(regrouped(lookup(apart, paying, ["union"], "left_semi", bound)))
 
 
 def _thinned(
@@ -189,6 +236,11 @@ def _load() -> Column:
     return F.col("size").cast("bigint") + _TEXT_OVERHEAD
 
 
+def _block_bytes(probe_load: Column, settings: NearDedupSettings) -> Column:
+    """The size that gives a group's probes four blocks, as far as the settings allow."""
+    return clamp(probe_load / 4, settings.block_bytes, settings.block_growth * settings.block_bytes)
+
+
 def _tiles(rows: DataFrame, settings: NearDedupSettings, bound: int) -> DataFrame:
     """Deal each group into pairs of blocks, so that every two texts to be compared meet in one.
 
@@ -197,8 +249,11 @@ def _tiles(rows: DataFrame, settings: NearDedupSettings, bound: int) -> DataFram
     """
     is_probe = F.col("is_probe")
 
+    def load(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, _load()).otherwise(0))
+
     def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, _load()).otherwise(0)) / settings.block_bytes)
+        return F.ceil(load(chosen) / _block_bytes(load(is_probe), settings))
 
     counts = rows.groupBy("group").agg(
         blocks(is_probe).alias("probe_blocks"),
@@ -243,11 +298,17 @@ def _merging_links(
     threshold: float,
 ) -> list[tuple[int, int]]:
     probes, partners = np.flatnonzero(left), np.flatnonzero(right)
-    possible = np.ones((len(probes), len(partners)), bool)
-    if len(probes) > 1:
-        possible = probminhash.similarity_bounds(texts, left, right) >= threshold
+
+    def possible(some: np.ndarray) -> np.ndarray:
+        if len(probes) == 1:
+            return np.ones((1, len(partners)), bool)
+        both = np.union1d(some, partners)
+        sides = np.isin(both, some), right[both]
+        return probminhash.similarity_bounds([texts[at] for at in both], *sides) >= threshold
+
     links = []
-    for probe, row in zip(probes, possible):
+    chunks = (probes[at : at + _PROBES_AT_ONCE] for at in range(0, len(probes), _PROBES_AT_ONCE))
+    for probe, row in zip(probes, chain.from_iterable(map(possible, chunks))):
         own = classes[probe]
         for partner in partners[row & (classes[partners] != own)]:
             other = classes[partner]

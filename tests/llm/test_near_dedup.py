@@ -33,6 +33,14 @@ def similarity(x, y):
     )
 
 
+def form_letters(count):
+    """Letters of 400 words, of which 16 are fields with 30 values each."""
+    draw, letter = random.Random(0), words(400, 1)
+    for _ in range(count):
+        letter[12::25] = (f"value{draw.randrange(30)}" for _ in range(16))
+        yield " ".join(letter)
+
+
 def classes_of_all_pairs(texts):
     weighted = {doc_id: shingles(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
@@ -92,6 +100,21 @@ def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch
     assert around_firsts > len(texts) and among_the_rest == 0
 
 
+def test_form_letters_are_sent_to_the_comparisons_a_few_times_only(spark, monkeypatch):
+    texts = dict(enumerate(form_letters(2000)))
+    texts[5000] = texts[77] + " yours"
+    verify = Mock(wraps=near_dedup._verified_links)
+    monkeypatch.setattr(near_dedup, "_verified_links", verify)
+    found = tuples(duplicate_classes(documents(spark, texts)).where("NOT is_kept"))
+
+    # Letters that differ in over ten fields have a similarity under 0.78.
+    fields = np.array([text.split()[12:400:25] for text in texts.values()])
+    alike = [((fields != own).sum(axis=1) <= 10).sum() for own in fields]
+    close = {doc_id: texts[doc_id] for doc_id, count in zip(texts, alike) if count > 1}
+    assert found == [row for row in classes_of_all_pairs(close) if not row[2]] != []
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 7 * len(texts)
+
+
 def test_odd_rows_have_defined_classes(spark):
     long, twelve = prose(200_000, 1), " ".join("abcdefghijkl")
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "a\nb"), (6, "a b c"), (None, "x")]
