@@ -1,7 +1,8 @@
 """Labelled findings to start the secret classifier on, until a team has reviewed its own.
 
 They are made up by rule: hashes of a row number in the formats of credentials, and the digests,
-placeholders, identifiers and long words that scanners mistake for them.
+placeholders, identifiers and long words that scanners mistake for them. `planted_findings` puts
+them into a corpus's own text and lets the scanner cut them out again, as it will cut real ones.
 """
 
 from __future__ import annotations
@@ -9,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm.columns import named_struct
+from matinee.llm.columns import constant, named_struct
+from matinee.llm.corpus import whole_text
+from matinee.llm.secret_candidates import in_context, with_candidates
 from matinee.llm.secret_features import DICTIONARY
+from matinee.sources.scratch import materialize
 
 # Each is a list of choices, separated by a bar.
 _CREDENTIAL_NAMES = (
@@ -24,16 +28,37 @@ _PLACEHOLDERS = (
     "your_api_key_here|YOUR_TOKEN_HERE|<your-password>|${SECRET_VALUE}|$API_TOKEN|{{password}}"
     "|changeme|example|********|xxxxxxxxxxxxxxxxxxxxxxxx|ghp_XXXXXXXXXXXXXXXXXXXXXXXX|[REDACTED]"
     "|0123456789abcdef0123456789abcdef|abcdefghijklmnopqrstuvwxyz|00000000000000000000000000000000"
-    "|process.env.TOKEN|os.environ[|settings.SECRET_KEY|required|undefined"
+    "|process.env.TOKEN|os.environ[|settings.SECRET_KEY|required|undefined|Enter your password"
+    "|get_token(user|the secret of this client|%(password)s|Password must not be empty"
 )
 _WORDS = "|".join(DICTIONARY)
 _SYLLABLES = "an|ber|ch|con|de|eau|en|er|heit|in|keit|la|le|lich|mente|on|ou|que|re|sch|st|th|ung"
 _ISSUERS = "ghp_|gho_|glpat-|hf_|npm_|sk-|sk_live_|xoxb-|AIza"
+_KEYED_URLS = "https://example.org/a?api_key=|GET /v1/list?page=2&token=|/login?user=me&secret="
 _PLAIN_PATHS = "|crawl|forum|src/app/main.py|deploy/values.yaml|notes.txt|tests/test_api.py"
 _CREDENTIAL_PATHS = ".env|config/credentials|deploy/secrets.txt|server.key"
 _GENERATED_PATHS = "package-lock.json|go.sum|docs/guide.md|tests/fixtures/a.json|logo.svg"
 
 
+def planted_findings(docs: DataFrame, count: int = 6000, excerpts: int = 300) -> DataFrame:
+    """The candidates that the scanner cuts from `starter_findings` set between bits of `docs`.
+
+    The bits are drawn by hash from at most `excerpts` texts, and only serve as surroundings.
+    """
+    bits = docs.select(F.substring(whole_text(), 40, 60).alias("bit"))
+    drawn = [bit for (bit,) in bits.orderBy(F.xxhash64("bit")).limit(excerpts).collect()] or [""]
+
+    def bit(salt: int) -> Column:
+        place = F.pmod(F.xxhash64("before", "value", F.lit(salt)), F.lit(len(drawn)))
+        return constant(drawn, "array<string>")[place.cast("int")]
+
+    text = F.concat_ws(" ", bit(0), F.concat("before", "value", "after"), bit(1)).alias("text")
+    made = materialize(starter_findings(docs.sparkSession, count))
+    cut = with_candidates(made.select(text, "path", "is_secret", F.col("value").alias("planted")))
+    found = cut.select("is_secret", "planted", F.inline(F.transform("values", in_context)))
+    return found.where("contains(planted, value) OR contains(value, planted)").drop("planted")
+
+
 def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     """`count` findings with the columns that `fit_secret_forest` reads, the same on every call."""
     rows = spark.range(count).select("id", *_ingredients())
@@ -46,10 +71,13 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (True, named, opaque, anywhere),
         (True, named, F.col("uuid"), anywhere),
         (True, named, F.col("password"), anywhere),
+        (True, F.col("quoted"), F.col("password"), anywhere),
+        (True, F.col("quoted"), _either(F.col("word"), F.col("letters")), anywhere),
+        (True, F.concat(prose, _pick(_KEYED_URLS)), _either(hexadecimal, opaque), anywhere),
         (True, F.concat(prose, F.lit("postgres://admin:")), F.col("password"), anywhere),
         (True, _either(named, prose), F.col("issued"), anywhere),
         (True, _either(other, digested), F.col("issued"), anywhere),
-        (True, prose, _key_block("PRIVATE KEY|RSA PRIVATE KEY"), anywhere),
+        (True, _either(named, prose), _key_block("PRIVATE KEY|RSA PRIVATE KEY"), anywhere),
         (True, _either(other, prose), opaque, _pick(_CREDENTIAL_PATHS)),
         (False, digested, hexadecimal, anywhere),
         (False, digested, _either(opaque, F.col("uuid")), anywhere),
@@ -62,6 +90,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (False, _either(named, prose), F.col("identifier"), anywhere),
         (False, other, F.col("identifier"), _either(anywhere, _pick(_CREDENTIAL_PATHS))),
         (False, _either(other, prose), F.col("word"), anywhere),
+        (False, F.concat(prose, _pick("the key: |a secret: |token: ")), F.col("word"), anywhere),
         (False, _either(other, prose), F.col("number"), anywhere),
     ]
     options = [
@@ -69,8 +98,9 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         for is_secret, before, value, path in kinds
     ]
     chosen = F.array(options)[(F.col("id") % len(kinds)).cast("int")]
-    after = F.concat(_pick("|\"|',|\n| "), _pick(_SYLLABLES, 9), _pick("| and more| (id 4)| hash"))
-    return rows.select(F.inline(F.array(chosen)), after.alias("after"))
+    closing = F.regexp_extract("before", "[\"']?\\z", 0)
+    after = F.concat(closing, _pick(", |\n| "), _pick(_SYLLABLES, 9), _pick("| and| (id 4)| hash"))
+    return rows.select("id", F.inline(F.array(chosen))).withColumn("after", after).drop("id")
 
 
 def _ingredients() -> list[Column]:
@@ -93,6 +123,8 @@ def _ingredients() -> list[Column]:
     columns = {
         "prose": prose,
         "named": F.concat(prose, _pick(_CREDENTIAL_NAMES), _pick(_ASSIGNMENTS + "| ")),
+        "quoted": F.concat(prose, _pick(_CREDENTIAL_NAMES), _pick(" = \"| = '|\": \"|=\"")),
+        "letters": F.left(F.regexp_replace(letters, _pick("[0-9]|[^a-z]"), ""), _number("8|12|18")),
         "digested": F.concat(prose, _pick(_DIGEST_NAMES), _pick(_ASSIGNMENTS + "| ")),
         "other": F.concat(prose, _pick(_OTHER_NAMES), _pick(_ASSIGNMENTS)),
         "anywhere": _pick(_PLAIN_PATHS),
@@ -101,7 +133,8 @@ def _ingredients() -> list[Column]:
         "uuid": F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "password": F.concat(
             _either(F.left(letters, _number("7|9|12|15")), F.initcap(_several(_SYLLABLES, "3|4"))),
-            _pick("1|42|2019|7!|#9|$5"),
+            _pick("1|42|2019|7!|#9|$5|(4;|8)&|,2%|^3*|@0"),
+            F.right(letters, _number("0|0|3|7")),
         ),
         "issued": _either(*issued, salt=2),
         "identifier": _either(*identifiers, salt=3),
@@ -113,8 +146,10 @@ def _ingredients() -> list[Column]:
 
 
 def _key_block(titles: str) -> Column:
-    layout = "-----BEGIN %1$s-----\n%2$s-----END %1$s-----"
-    return F.format_string(layout, _pick(titles), "block")
+    title, headers = _pick(titles), _pick("||Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\n")
+    ending = _either(F.format_string("-----END %s-----", title), F.lit("A"), salt=4)
+    block = F.format_string("-----BEGIN %s-----\n%s%s%s", title, headers, "block", ending)
+    return F.replace(block, F.lit("\n"), _pick("\n|\n|\\n"))
 
 
 def _pick(choices: str, salt: int = 0) -> Column:

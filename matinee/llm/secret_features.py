@@ -30,6 +30,9 @@ ISSUER_PREFIXES = (
     "|-----BEGIN [A-Z ]*PRIVATE"
 )
 
+# How a variable, a blank of a template, a mask, and a name of several parts start.
+REFERENCES = r"\$[{(A-Z]|\{\{|%\(|<[\w -]+>|\[[A-Z]+\]|[a-z_]+\.[A-Za-z_]{3}|[a-z]+_[a-z_]+$"
+
 # Parts of paths that hold credentials, and of paths full of generated or made-up values.
 CREDENTIAL_PATHS = r"\.env|credential|secret|\.pem|\.key|\.netrc|id_rsa"
 HARMLESS_PATHS = r"test|example|sample|fixture|docs?/|lock|\.sum|\.svg"
@@ -68,11 +71,13 @@ def features(finding: Column) -> Column:
         # Known words and beginnings.
         covered_by(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
         value.rlike(f"^(?:{ISSUER_PREFIXES})"),
+        value.rlike(f"^(?:{REFERENCES})"),
         # Neighbouring words.
         before.rlike(f"(?i)(?:{CREDENTIAL_WORDS})\\W*$|://[^\\s/:]*:$"),
         before.rlike(f"(?i){CREDENTIAL_WORDS}"),
         before.rlike(f"{harmless_word}(?:.key)?\\W*$"),
         before.rlike("[:=]\\s*[\"']?$"),
+        before.rlike(f"(?i)(?:{CREDENTIAL_WORDS})\\W*[:=>]\\s*[\"']$"),
         after.rlike(harmless_word),
         path.rlike(f"(?i){CREDENTIAL_PATHS}"),
         path.rlike(f"(?i){HARMLESS_PATHS}"),

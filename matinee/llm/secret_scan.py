@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,11 @@ from matinee.errors import InputError
 from matinee.functions.binding import let, once
 from matinee.llm.columns import named_struct, packed, unpacked, with_fields
 from matinee.llm.corpus import whole_text
+from matinee.llm.secret_candidates import in_context, with_candidates
 from matinee.llm.secret_features import features
 from matinee.operators.skew import spread
 from matinee.sources.scratch import materialize_measured
 
-_ASSIGNMENT = r"""[:=]{1,2}+[ \t]*+["']?"""
-
-# A key block, the password of a URL, an assigned value, and any long run of base64 or the like.
-_CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{1,40}-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{1,40}-----",
-        r":[^\s:@/]{4,}+(?=@)",
-        _ASSIGNMENT + r"""(?!//)[^\s"'`,;()]{6,}+""",
-        r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}" + r"""(?:={1,2}+(?!["']?[\w+/-]))?""",
-    ]
-)
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,6 +40,11 @@ class SecretForest:
 
     trees: tuple[str, ...]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> SecretForest:
+        outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
+        return cls(tuple(map(_tree_sql, outlines)))
+
     def scores(self, feature_arrays: str) -> Column:
         """The share of trees that vote 'secret', for each item of the named column."""
         votes = " + ".join(self.trees)
@@ -64,6 +58,12 @@ def fit_secret_forest(
 
     Null texts are empty and rows without a label are skipped. Both labels must occur.
     """
+    return SecretForest.of(fit_classifier(findings, settings))
+
+
+def fit_classifier(
+    findings: DataFrame, settings: ForestSettings = ForestSettings()
+) -> RandomForestClassificationModel:
     columns = ["value", "before", "after", "path"]
     labelled = findings.select(*columns, "is_secret").dropna(subset="is_secret")
     sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(settings.max_findings)
@@ -76,14 +76,12 @@ def fit_secret_forest(
     )
     if found["secret_share"] in (None, 0, 1):
         raise InputError("the findings must include both secrets and false alarms")
-    forest = RandomForestClassifier(
+    return RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         seed=settings.seed,
         featureSubsetStrategy="onethird",
     ).fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretForest(tuple(map(_tree_sql, outlines)))
 
 
 def scan_secrets(
@@ -97,19 +95,12 @@ def scan_secrets(
 
     A finding has its `start`, in code points from 0, its `length`, its `score`, and `is_secret` if
     that is at least `min_score`. `path` names a column with the file's path or source. A null text
-    or path is empty. Each row is scanned on its own, whatever its id.
+    or path is empty. Each row is scanned on its own, whatever its id, and no rows give none.
     """
     rows = packed(spread(docs), text=whole_text(), path=whole_text(path or F.lit("")))
-    matches = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
-    rows = with_fields(rows, let(matches, _values_and_gaps))
     values, gaps = F.col("values"), F.col("gaps")
-
-    def describe(value: Column, at: Column) -> Column:
-        before = F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at])
-        found = named_struct(value=value, before=before, after=gaps[at + 1], path=F.col("path"))
-        return let(found, features)
-
-    rows = rows.withColumn("features", once(F.transform(values, describe)))
+    described = F.transform(values, lambda value, at: let(in_context(value, at), features))
+    rows = with_candidates(rows).withColumn("features", once(described))
     steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
     scored = named_struct(scores=forest.scores("features"), stops=let(steps, _running_sums))
     rows = with_fields(rows, scored)
@@ -136,17 +127,6 @@ def scan_secrets(
     )
 
 
-def _values_and_gaps(matches: Column) -> Column:
-    """The text cut into candidate `values` and the `gaps` around them, which are one more."""
-    between = F.when(F.size(matches) > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
-
-    def with_assignment(gap: Column, match: Column) -> Column:
-        return F.concat_ws("", gap, F.regexp_extract(match, f"^{_ASSIGNMENT}", 0))
-
-    values = F.transform(matches, lambda match: F.regexp_replace(match, f"^{_ASSIGNMENT}", ""))
-    return named_struct(values=values, gaps=F.zip_with(between, matches, with_assignment))
-
-
 def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling strides, since appending to an array would take quadratic time."""
 

@@ -1,21 +1,36 @@
-from hashlib import sha256
+import re
+from base64 import b64encode
+from hashlib import sha256, sha384
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from matinee.errors import InputError
 from matinee.llm import queries
 from matinee.llm.corpus import read_table
-from matinee.llm.secret_examples import starter_findings
+from matinee.llm.secret_examples import planted_findings, starter_findings
 from matinee.llm.secret_features import features
-from matinee.llm.secret_scan import fit_secret_forest, scan_secrets
+from matinee.llm.secret_scan import SecretForest, fit_classifier, fit_secret_forest, scan_secrets
+from matinee.sources.scratch import materialize
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import records, tuples
 
 # Every credential in this file is made up for the tests.
 HEX = sha256(b"made up").hexdigest()[:40]
 MIXED = "".join(c.upper() if i % 3 else chr(ord(c) + 9 * c.isalpha()) for i, c in enumerate(HEX))
+BODY = "\n".join(b64encode(sha384(bytes([line])).digest()).decode() for line in range(6))
+BEGIN, END = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
 SECRETS = [
+    ("", f"{BEGIN}\nProc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,9F3C\n\n{BODY}\n{END}", "\nbye"),
+    ('{"private_key": "', f"{BEGIN}\n{BODY}\n{END}".replace("\n", "\\n"), '\\n", "a": 1}'),
+    ("cut off:\n", f"{BEGIN}\n{BODY}\nQk4=", "\nand the story goes on"),
+    ('url = "https://shop.example:8443/items?api_key=', HEX, '&page=2"'),
+    ("see https://shop.example/items?api_key=", HEX, ""),
+    ('password = "', "Zr8(kq2Lmx7Qw9p", '"'),
+    ('password = "', "Zr8kq2Lm(x7;Qw9pTT", '"'),
+    ("password = '", "vexqorplumbazik", "'"),
+    ("Server=db;Password=", "Zr8k(q2Lm", ";Port=1"),
     ('é😀 token = "', HEX, '" and so on'),
     ("export SERVICE_SECRET_ACCESS_KEY=", MIXED, "\nnext line"),
     ("pushed with ", "ghp" + "_" + MIXED[:36], " today"),
@@ -34,10 +49,71 @@ HARMLESS = [
     "card 4037590409210456 at 12:30:45",
 ]
 
+# Lines as they occur in code, logs and prose. Secrets stand between ‹ and ›.
+WRITTEN_BY_HAND = """
+spring.datasource.password=‹Hq7!vLx20pe›
+  POSTGRES_PASSWORD: "‹m4ple Syrup & toast›"
+curl -H "Authorization: Bearer ‹{MIXED}›" https://api.example/v2
+redis://default:‹Xk29fjQp1z›@cache.example:6379/0
+const stripeSecret = '‹{MIXED}›';
+$config['db_pwd'] = '‹Tr0ub4dor&3›';
+smtp_password: ‹wz8Rk2mQv7›
+aws_secret_access_key = ‹{MIXED}›
+X-Api-Key: ‹{HEX}›
+login(user="ann", password="‹kittenzebra›")
+git clone https://x-access-token:‹{MIXED}›@git.example/a.git
+:passphrase => "‹blue,Otter;91›",
+POST /hook?v=1&access_token=‹{MIXED}› HTTP/1.1
+SESSION_SECRET="‹{HEX}›"
+password = input("Password: ")
+token = response.json()["token"]
+Password: required, and at least twelve characters long.
+api_key: ${{API_KEY}}
+secret = os.getenv("APP_SECRET")
+"password_hint": "The name of your first pet"
+Merge: {HEX}
+image: nginx@sha256:{HEX}
+ETag: "{HEX}"
+sort_key = "created_at"
+The key: patience and practice.
+Content-Type: application/x-www-form-urlencoded
+docs at https://example.org/reference/authentication-and-tokens?lang=english
+self.auth_token = auth_token
+"""
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_classifier(planted_findings(documents(spark, {n: prose(40, n) for n in range(99)})))
+
 
 @pytest.fixture(scope="module")
-def forest(spark):
-    return fit_secret_forest(starter_findings(spark))
+def forest(model):
+    return SecretForest.of(model)
+
+
+def test_the_sql_forest_votes_as_the_fitted_trees_do(spark, model, forest):
+    described = starter_findings(spark, 400).select(F.transform(F.array(F.struct("*")), features))
+    rows = materialize(described.toDF("arrays"))
+    rows = rows.withColumn("features", array_to_vector(F.col("arrays")[0]))
+    for at, tree in enumerate(model.trees):
+        voted = tree.transform(rows).drop("rawPrediction", "probability")
+        rows = voted.withColumnRenamed("prediction", f"vote{at}")
+    for score, *votes in tuples(rows, forest.scores("arrays")[0], *rows.columns[2:]):
+        assert score == sum(votes) / len(votes)
+
+
+def test_precision_and_recall_on_lines_written_apart_from_the_generator(spark, forest):
+    lines = WRITTEN_BY_HAND.format(HEX=HEX, MIXED=MIXED).strip().splitlines()
+    texts = documents(spark, enumerate(re.sub("[‹›]", "", line) for line in lines))
+    removed, missed, false_alarms = [], [], []
+    for at, text in tuples(scan_secrets(texts, forest), "doc_id", "redacted_text"):
+        if secret := re.search("‹(.{4}).*(.{4})›", lines[at]):
+            (missed if any(end in text for end in secret.groups()) else removed).append(text)
+        elif text != lines[at]:
+            false_alarms.append(text)
+    assert 9 * len(missed) <= len(removed), missed
+    assert 9 * len(false_alarms) <= len(removed), false_alarms
 
 
 def test_secrets_are_masked_and_look_alikes_stay(spark, forest):
