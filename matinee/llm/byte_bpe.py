@@ -110,8 +110,8 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], leaf_size: int = 4096) -> DataFrame:
     """Add `token_ids`, the ids that tiktoken gives each whole `text` without special tokens.
 
-    A null or empty text has none. Each row is encoded on its own, whatever its id, in the task that
-    read it: the tree keeps the work linear in a text's length, and nothing is shuffled.
+    A null or empty text has none, and no rows give no rows. Each row is encoded on its own,
+    whatever its id, in the task that read it: the tree keeps the work linear in a text's length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 

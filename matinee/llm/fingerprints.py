@@ -79,7 +79,7 @@ def as_hex(lanes: Column) -> Column:
 def fingerprint_documents(
     docs: DataFrame, text: str = "text", name: str = "fingerprint"
 ) -> DataFrame:
-    """Add the `fingerprint` of every row's whole text, whatever its id. Nothing is shuffled."""
+    """Add the `fingerprint` of every row's whole text, whatever its id; no rows give none."""
     return docs.withColumn(name, fingerprint(text))
 
 

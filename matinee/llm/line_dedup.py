@@ -26,7 +26,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     Every row is returned. A text with too few lines for a window stays as it is, and a null text
     becomes empty. Rows without an id come last. Rows that share an id are ordered by a hash of
-    their text; with equal texts they are one document, and do not remove each other's lines.
+    their text; with equal texts they are one document, and do not remove each other's lines. An
+    empty table gives no rows.
 
     Only hashes and line numbers are shuffled to find the repeats. The first place of a window is a
     partial aggregate, and the rows of a very common window are salted when they look it up.

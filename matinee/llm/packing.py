@@ -20,6 +20,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     `pieces` has `doc_id`, `piece` and `length`. Its other columns go through every sort, so leave
     the ids out and let `assemble_sequences` fetch them. A length that is null or not between 1 and
     `capacity` is an error. Ties go by `doc_id` and `piece`, and a repeated row is placed each time.
+    No pieces give no rows.
 
     Every piece of over half the capacity starts a sequence. Then, until all are placed, a pass
 

@@ -94,7 +94,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     equal an earlier line, and `n_repeat_words` the words in a window that the text has twice.
     `base_failed` marks too few words or too many repeated ones. `score` is the log-likelihood
     ratio per n-gram, 0 without words; a score equal to the threshold is kept. Each row is judged
-    on its own, whatever its id.
+    on its own, whatever its id, and no rows give none.
     """
     settings = model.settings
     measured = with_fields(docs, _measures(docs, model))

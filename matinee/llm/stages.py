@@ -15,9 +15,9 @@ from matinee.llm.columns import packed, unpacked
 from matinee.llm.corpus import configure_for_texts, read_table, tokenizer_file
 from matinee.llm.line_dedup import remove_repeated_lines
 from matinee.llm.near_dedup import drop_near_duplicates
-from matinee.llm.packing import pack_pieces
+from matinee.llm.packing import assemble_sequences, pack_pieces
 from matinee.llm.quality import fit_quality_model, judge_quality
-from matinee.llm.secret_examples import starter_findings
+from matinee.llm.secret_examples import planted_findings
 from matinee.llm.secret_scan import fit_secret_forest, scan_secrets
 from matinee.llm.tokenizing import token_pieces
 from matinee.sources.files import Location
@@ -57,12 +57,22 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise and cut the documents; returns each piece's checksum and its place in a sequence."""
+    """Tokenise and cut the documents; returns each piece's checksum and its place in a sequence.
+
+    A null or empty text is one piece of the end id alone. Rows without an id are left out, and of
+    rows that share one, that with the greatest text is packed.
+    """
     configure_for_texts(spark)
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, placements: DataFrame) -> DataFrame:
+    """The token ids of `docs`, in the sequences that `pack_documents` has placed them in."""
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+    return assemble_sequences(placements, pieces)
+
+
 def run_stages(stages: Sequence[tuple[str, Stage]], data_dir: str, out: Location) -> DataFrame:
     """Run named stages on the documents, each on the Parquet output of the one before.
 
@@ -89,8 +99,8 @@ def judged_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def scanned_for_secrets(docs: DataFrame) -> DataFrame:
-    """`scan_secrets` with a forest fitted on the starter findings, and `source` as the path."""
-    return scan_secrets(docs, fit_secret_forest(starter_findings(docs.sparkSession)), "source")
+    """`scan_secrets` by a forest fitted on findings planted in `docs`; `source` is the path."""
+    return scan_secrets(docs, fit_secret_forest(planted_findings(docs)), "source")
 
 
 def _working_copy(docs: DataFrame) -> DataFrame:

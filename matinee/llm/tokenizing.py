@@ -89,7 +89,7 @@ def token_pieces(
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`,
     as little-endian unsigned 32-bit numbers. Only a document's last piece can be shorter. A null or
     empty text is the end id alone, and the name of a special token in a text is ordinary text. Null
-    and repeated ids follow `one_row_per_id`.
+    and repeated ids follow `one_row_per_id`, and no documents give no pieces.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and its cache.
     shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_path).read_bytes()})

@@ -1,7 +1,12 @@
+from hashlib import sha256
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from matinee.llm import fingerprints as fp
+from matinee.llm.corpus import read_table
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import records, tuples
 
@@ -11,6 +16,17 @@ def fingerprints_of(spark, *texts):
     return [tuple(lanes) for _, lanes in tuples(rows, "doc_id", "fingerprint")]
 
 
+def test_every_lane_is_the_sum_of_its_paragraphs_components(spark, data_root):
+    # Spark's hash starts from the seed 42, and each further argument takes the last hash as seed.
+    seeds = [xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(fp.LANES)]
+    docs = fp.fingerprint_documents(read_table(spark, str(data_root / "sf0.001"), "documents"))
+    for text, lanes in tuples(docs, "text", "fingerprint"):
+        paragraphs = filter(None, (line.strip() for line in text.encode().split(b"\n")))
+        digests = [sha256(paragraph).digest() for paragraph in paragraphs]
+        hashes = np.array([[xxh64_intdigest(one, seed) for one in digests] for seed in seeds], "u8")
+        assert lanes == (hashes.view("i8") >> 48).sum(axis=1).astype("i4").tolist()
+
+
 def test_only_the_multiset_of_paragraphs_matters(spark):
     same = fingerprints_of(spark, "a\nb\nb", "b\na\nb", " b \r\n\n\nb\na\n")
     different = fingerprints_of(spark, "a\nb\nb", "a\nb", "a\na\nb", "a", "a b b", "A\nb\nb", "")

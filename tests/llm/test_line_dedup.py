@@ -15,6 +15,20 @@ def test_the_query_matches_its_sql(spark, data_root, any_limits):
     assert_same_rows(records(queries.deduplicated_lines(spark, str(data_dir))), expected)
 
 
+def test_the_query_matches_one_pass_over_all_documents(spark, data_root):
+    data_dir, seen, expected = data_root / "sf0.01", set(), []
+    for doc_id, text, *_ in database(data_dir).sql("FROM documents ORDER BY doc_id").fetchall():
+        parts, cut = text.split("\n"), set()
+        filled = [at for at, line in enumerate(parts) if line.strip()]
+        for places in zip(filled, filled[1:], filled[2:]):
+            if (window := tuple(parts[at].strip() for at in places)) in seen:
+                cut.update(range(places[0], places[-1] + 1))
+            seen.add(window)
+        kept = (line for at, line in enumerate(parts) if at not in cut)
+        expected.append((doc_id, "\n".join(kept), len(parts), len(cut)))
+    assert tuples(queries.deduplicated_lines(spark, str(data_dir))) == expected
+
+
 def test_later_windows_go_and_overlapping_ones_merge(spark):
     texts = {
         1: lines("abcde"),

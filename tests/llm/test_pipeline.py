@@ -1,10 +1,14 @@
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matinee.llm import queries
-from matinee.llm.corpus import read_table
+from matinee.llm.corpus import read_table, tokenizer_file
+from matinee.llm.stages import PACKING_TOKENIZER, pack_documents
 from tests.llm.support import documents, keeps_clashing_columns, with_clashing_columns
 from tests.support import records, tuples
 
@@ -28,6 +32,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path)
     assert masked == {i: token.sub("[REDACTED]", text) for i, text in unique.items()} != unique
     assert {doc_id for (doc_id,) in tuples(packed, "doc_id")} == masked.keys()
 
+    sequences = dict(tuples(spark.read.parquet(str(tmp_path / "sequences")), "sequence_id", "ids"))
+    ids, places = defaultdict(list), ("doc_id", "piece", "sequence_id", "offset", "length")
+    for doc_id, _, sequence_id, offset, length in tuples(packed, *places):
+        ids[doc_id] += np.frombuffer(sequences[sequence_id], "<u4", length, 4 * offset).tolist()
+    encode = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))).encode
+    assert ids == {i: [*encode(t, add_special_tokens=False).ids, 0] for i, t in masked.items()}
+
+
+def test_the_packing_stage_takes_odd_rows(spark):
+    rows = [(1, None), (2, ""), (3, ""), (3, "a"), (None, "b")]
+    packed = pack_documents(spark, with_clashing_columns(documents(spark, rows)), "")
+    assert tuples(packed, "doc_id", "length") == [(1, 1), (2, 1), (3, 2)]
+
 
 @pytest.mark.parametrize(
     ("name", "kept_ids"),

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -62,6 +63,11 @@ def test_the_score_is_the_mean_log_ratio_of_a_texts_grams(spark, any_limits):
         ratios = [math.log((target[g] + 4) / (raw[g] * scale + 4)) for g in grams[doc_id]]
         assert score == pytest.approx(sum(ratios) / len(ratios))
 
+    lenient = replace(model, settings=replace(settings, min_words=0))
+    for threshold, is_kept in ((score, True), (math.nextafter(score, math.inf), False)):
+        judged = judge_quality(docs, replace(lenient, threshold=threshold))
+        assert (doc_id, is_kept) in tuples(judged, "doc_id", "kept")
+
 
 def test_odd_rows_and_labels_have_defined_verdicts(spark):
     similar_words = " ".join(f"abcdefgh{i}stuvwxyz" for i in range(40))
