@@ -27,9 +27,14 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply `STAGES` to the documents in `sf_dir`, and return the placed pieces.
 
     Each stage's output is kept in a folder of its name under `out`, by default a scratch folder.
+    With `out`, the token ids that a trainer reads are also written, to its folder `sequences`.
     """
     folder = Location(spark, out) if out else scratch_folder(spark, "corpus")
-    return stages.run_stages(STAGES, sf_dir, folder)
+    placements = stages.run_stages(STAGES, sf_dir, folder)
+    if out:
+        kept = spark.read.parquet(str(folder / STAGES[-2][0]))
+        stages.training_sequences(kept, placements).write.parquet(str(folder / "sequences"))
+    return placements
 
 
 if __name__ == "__main__":
