@@ -187,7 +187,7 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = session.core_count(spark)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    is_large = not df.isStreaming and _input_bytes(df) >= cores * split_bytes
+    is_large = not df.isStreaming and input_bytes(df) >= cores * split_bytes
     return df if is_large else df.repartition(cores)
 
 
@@ -196,7 +196,7 @@ def in_even_ranges(df: DataFrame, order: Sequence[str], growth: float = 1) -> Da
 
     `growth` says how many times larger the tasks will make their rows.
     """
-    spark, size = df.sparkSession, _input_bytes(df)
+    spark, size = df.sparkSession, input_bytes(df)
     worthwhile = min(session.task_count(spark), max(session.core_count(spark), size // 2**20))
     needed = 0 if size >= _UNKNOWN_BYTES else int(size * growth / RANGE_BYTES)
     return df.repartitionByRange(max(worthwhile, needed), *order).sortWithinPartitions(*order)
@@ -244,7 +244,7 @@ def _salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _input_bytes(df: DataFrame) -> int:
+def input_bytes(df: DataFrame) -> int:
     """The size of the tables that `df` is computed from."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
