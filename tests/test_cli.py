@@ -4,6 +4,7 @@ import pytest
 
 from matinee import cli
 from matinee.settings import Settings
+from tests.support import body, sent
 
 
 @pytest.fixture
@@ -57,11 +58,23 @@ def test_backfilled_vectors_are_served_from_the_index_and_scored(run, out, tmp_p
 
 def test_streaming_commands_lead_from_requests_to_a_training_set(run, out):
     run("receive")
-    run("consume", "--received", "--conflicts", "--as-of", "2025-04-17")
+    run("consume", "--received", "--conflicts", "--violations", "--as-of", "2025-04-17")
     run("online")
     assert out.online_splits.version().entry["row_count"] > 0
 
 
+def test_search_purge_and_loop_commands(run, out, tmp_path):
+    run("index", "--metric", "l2")
+    run("search")
+    assert out.nearest_movies.version().manifest["parameters"] == {"metric": "l2"}
+    run("purge", "--before", "2100-01-01")
+    assert out.user_tables.version().entry["row_count"] == 0
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "0001").write_text(body(sent("login", user=-77, session="new")))
+    run("loop", "--lines", str(tmp_path / "lines"))
+    assert out.candidates.version().read().where("user_id = -77").count() == 20
+
+
 def test_a_named_query_is_written(spark, run, tmp_path):
     run("query", "movie_genres_parse")
     assert spark.read.parquet(str(tmp_path / "out" / "movie_genres_parse")).count() > 0

@@ -47,7 +47,7 @@ def test_splits_that_begin_anywhere_give_the_records_of_a_sequential_reader(spar
     draw, expected = random.Random(1), []
     parts = ['"', '""', ",", "\n", "\r\n", "\n\n", "\r", " ", "\\", "\0", "é", "text", '",\n"']
     for name, header, end in (("a.csv", ["x", "y\nz"], "\n"), ("b.csv", ["y\nz", "x"], "\r\n")):
-        rows = [["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in "xy"] for _ in range(150)]
+        rows = [["".join(draw.choices(parts, k=n % size)) for size in (7, 10)] for n in range(150)]
         rows[70][0] = "a,b\n" * 1200
         text = io.StringIO()
         csv.writer(text, lineterminator=end).writerows([[], header, *rows[:9], [], *rows[9:]])
@@ -58,7 +58,7 @@ def test_splits_that_begin_anywhere_give_the_records_of_a_sequential_reader(spar
 
     with configured(spark, SMALL_SPLITS):
         files = CsvFiles(spark, str(tmp_path))
-        places = {uri: list(map(cells.index, ["x", "y\nz"])) for uri, cells in files.headers.items()}
+        places = {uri: list(map(own.index, ["x", "y\nz"])) for uri, own in files.headers.items()}
         found = tuples(files.records(["x", "y"], places), "uri", "record_no", "x", "y")
     assert [(uri.rpartition("/")[2], *rest) for uri, *rest in found] == expected
     assert files.split_count > 10
@@ -66,7 +66,7 @@ def test_splits_that_begin_anywhere_give_the_records_of_a_sequential_reader(spar
 
 def test_one_large_ratings_file_is_read_by_many_tasks_like_a_delivery(spark, data_root, tmp_path):
     delivered = "FROM delivered_files WHERE file_kind = 'ratings' AND md5(file_text) = expected_md5"
-    bodies = [row["file_text"].partition("\n")[2] for row in select(data_root / "sf0.01", delivered)]
+    bodies = [r["file_text"].partition("\n")[2] for r in select(data_root / "sf0.01", delivered)]
     text = "\n".join(["userId,movieId,rating,timestamp", *bodies])
     (tmp_path / "ratings.csv").write_bytes(text.encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": len(text) // 9}):

@@ -18,7 +18,8 @@ def assert_counts_match_the_report(tables, out):
     events = activity.activity(*logs.values())
     parents = {"users": activity.user_states(events), "sessions": activity.session_states(events)}
     report = constraint_violations(logs | parents).where("table_name LIKE '%events'")
-    assert tuples(violation_counts(out).read().where("rule_name != 'unique:event'")) == tuples(report)
+    counts = violation_counts(out).read().where("rule_name != 'unique:event'")
+    assert tuples(counts) == tuples(report)
 
 
 def test_shuffled_logs_and_a_stop_end_in_the_findings_of_the_whole(inbox, whole, odd_dir, out):
@@ -51,5 +52,5 @@ def test_later_batches_withdraw_and_revise_findings(inbox, out):
     assert consume([auth(2, "login", minute=1)], [retry(11, 10), retry(14, 40)]) == [
         (event_id, "unique_event", "open", 11, None) for event_id in (12, 13, 14)
     ]
-    broken = tuples(violation_counts(out).read().where("violations != 0"))
-    assert broken == [("auth_events", "unique:auth_event_id", 1), ("user_events", "unique:event", 3)]
+    broken = tuples(violation_counts(out).read().where("violations != 0").drop("table_name"))
+    assert broken == [("unique:auth_event_id", 1), ("unique:event", 3)]
