@@ -132,7 +132,10 @@ def test_keyed_table_through_replays_and_merges(spark, root, monkeypatch):
     assert not (root / "changes-1").exists()
     some = stored.read_for(spark.range(3).selectExpr("id * 50 AS key"))
     assert tuples(some) == [(0, 6), (50, 5)]
-    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(key" in some._jdf.queryExecution().executedPlan().toString()
+    many = stored.read_for(spark.range(300).selectExpr("id * 50 AS key"))
+    assert tuples(many) == tuples(some)
+    plan = many._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
