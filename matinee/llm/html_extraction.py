@@ -243,9 +243,13 @@ def _slot_totals(nodes: DataFrame, *more: Column) -> DataFrame:
     return materialize(slots.agg(*described, is_uneven, *_sizes(), *more))
 
 
-def _text_totals(nodes: DataFrame, *more: Column) -> DataFrame:
-    texts = nodes.where("digest IS NOT NULL").groupBy("slot", "digest")
-    return materialize(texts.agg(*_sizes(), *more))
+def _text_totals(nodes: DataFrame, articles: Column) -> DataFrame:
+    """Most texts occur once, so only the others are shuffled with their articles' names."""
+    key, texts = ["slot", "digest"], nodes.where("digest IS NOT NULL")
+    totals = materialize(texts.groupBy(key).agg(*_sizes()))
+    repeated = lookup(texts, totals.where("count > 1").select(key), key, "left_semi")
+    counted = materialize(repeated.groupBy(key).agg(*_sizes(), articles))
+    return counted.unionByName(totals.where("count = 1").withColumn("articles", F.col("count")))
 
 
 def _sizes() -> list[Column]:
