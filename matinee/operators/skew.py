@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,11 @@ from matinee.sources.scratch import materialize_measured, observe
 # Up to this many hot keys are named in a condition, which can skip row groups. More are joined.
 LISTED_KEYS = 1000
 
-# Up to this many wanted keys go to a scan. More would lie in most of its pages anyway.
+# This many wanted keys go to any scan. A large table takes one for every so many bytes, since
+# naming a key costs about as much as reading those, but no more than fit into so many IN lists.
 FETCHED_KEYS = 200
+BYTES_PER_FETCHED_KEY = 2**18
+FETCHED_LISTS = 50
 
 # A task that writes a sorted range gets about this much, before compression.
 RANGE_BYTES = 2**30
@@ -166,13 +171,18 @@ def with_key_in(
 def fetch(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `stored` rows whose `keys` occur in `wanted`; either side may repeat them.
 
-    A few values of the first key become a condition of the scan. Files that are sorted by that key
-    are then read only in the pages that can hold them.
+    Up to some thousand values of the first key become a condition of the scan. Files that are
+    sorted by that key are then read only in the pages that can hold them, however far apart these
+    lie. More values are joined to a scan of everything.
     """
     distinct = wanted.select(*keys).dropna().distinct()
-    values = [row[0] for row in distinct.limit(FETCHED_KEYS + 1).collect()]
-    if len(values) <= FETCHED_KEYS:
-        stored = stored.where(F.col(keys[0]).isin(values))
+    per_list = max(session.exact_list_keys(stored.sparkSession), 1)
+    worthwhile = max(FETCHED_KEYS, input_bytes(stored) // BYTES_PER_FETCHED_KEY)
+    limit = min(worthwhile, FETCHED_LISTS * per_list)
+    values = sorted(row[0] for row in distinct.limit(limit + 1).collect())
+    if len(values) <= limit:
+        lists = (values[at : at + per_list] for at in range(0, len(values), per_list))
+        stored = stored.where(reduce(or_, map(F.col(keys[0]).isin, lists), F.lit(False)))
         if len(keys) == 1:
             return stored
     return lookup(stored, distinct, keys, "left_semi").select(stored.columns)

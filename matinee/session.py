@@ -15,6 +15,7 @@ HOT_KEY_ROWS = "spark.matinee.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.matinee.maxBroadcastBytes"
 SEARCH_BLOCK_BYTES = "spark.matinee.searchBlockBytes"
 STREAM_BATCH_BYTES = "spark.matinee.streamBatchBytes"
+EXACT_LIST_KEYS = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 _SESSION_DEFAULTS = {
     # A JSON object that repeats a key is still JSON; its last value counts.
@@ -23,6 +24,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sample holds two long vectors; Spark's 4096 rows per batch would take 150 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Of a longer IN list, Parquet uses only the least and the greatest value to skip pages.
+    EXACT_LIST_KEYS: "100",
     # Rows that go to a few folders, such as train, val and test, need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sessions and users never expire, so streaming state has to live off the heap.
@@ -91,6 +94,11 @@ def stream_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(STREAM_BATCH_BYTES, None) or core_count(spark) * 2**30)
 
 
+def exact_list_keys(spark: SparkSession) -> int:
+    """The length up to which a scan looks for each value of an IN list in the page index."""
+    return int(spark.conf.get(EXACT_LIST_KEYS))
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

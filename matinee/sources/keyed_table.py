@@ -3,7 +3,7 @@
 Plain Parquet cannot be merged into. So an update writes only its changed rows, to a new folder, and
 then replaces `table.json`, the list of current folders; a reader takes each key's newest row. An
 update costs as much as it changes, and one that fails leaves the earlier table as it was. Files
-are sorted by key, so that looking up a few keys reads a few pages.
+are sorted by key and have small pages, so that looking up a key reads about one of them.
 
 A writer removes the folders that it wrote itself once they are out of use. Those that an earlier
 run left are listed under `retired` in `table.json`, for whoever expires old data.
@@ -28,6 +28,9 @@ from matinee.sources.tables import no_rows
 # With more folders than this, they are merged.
 MAX_FOLDERS = 16
 
+# A page is the least that a lookup reads. Parquet's own limit is 20,000 rows.
+PAGE_ROWS = 1000
+
 
 class KeyedTable:
     def __init__(self, root: Location, keys: Sequence[str], schema: str | None = None) -> None:
@@ -84,8 +87,13 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, Any]:
         observed, observation = observe(rows.sortWithinPartitions(self.keys), rows=F.count("*"))
+        # A dictionary of keys would be decoded anew for each key that is looked up.
+        layout = {
+            "parquet.page.row.count.limit": PAGE_ROWS,
+            f"parquet.enable.dictionary#{self.keys[0]}": False,
+        }
         with self.root.new_child(name).removed_on_failure() as folder:
-            observed.write.parquet(str(folder), compression="zstd")
+            observed.write.options(**layout).parquet(str(folder), compression="zstd")
         self._written[folder.name] = folder
         return {"name": folder.name, "rows": observation.get["rows"]}
 

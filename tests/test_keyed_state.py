@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import activity
+from matinee.operators import activity, skew
 from matinee.settings import OnlineSettings
 from matinee.sources.files import Location
-from matinee.sources.keyed_table import KeyedTable
+from matinee.sources.keyed_table import PAGE_ROWS, KeyedTable
 from matinee.streaming import keyed_state, state
 from matinee.streaming.conflicts import session_conflicts
 from matinee.streaming.user_vectors import user_vectors
@@ -30,6 +30,14 @@ def state_reads(report):
     return [operator.customMetrics[name] for name in names]
 
 
+def rows_scanned(collected):
+    plan = collected._jdf.queryExecution().executedPlan()
+    while plan.nodeName() == "AdaptiveSparkPlan" or "QueryStage" in plan.nodeName():
+        inner = plan.plan() if "QueryStage" in plan.nodeName() else plan.executedPlan()
+        plan = inner.collectLeaves().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("kind", ["session_conflicts", "user_vectors"])
 def test_ten_rows_read_no_more_of_a_hundred_times_the_state(spark, inbox, out, tmp_path, kind):
     def consume(rows):
@@ -99,8 +107,27 @@ def test_a_few_keys_are_read_from_a_few_pages_of_a_keyed_table(spark, tmp_path):
     stored.replace(spark.range(0, 600_000, 1, 1).selectExpr("id * 7919 % 600000 AS id"))
     found = stored.read_for(spark.range(300_000, 300_010))
     assert len(found.collect()) == 10
-    plan = found._jdf.queryExecution().executedPlan()
-    while plan.nodeName() == "AdaptiveSparkPlan" or "QueryStage" in plan.nodeName():
-        inner = plan.plan() if "QueryStage" in plan.nodeName() else plan.executedPlan()
-        plan = inner.collectLeaves().head()
-    assert 10 <= plan.metrics().apply("numOutputRows").value() <= 40_000
+    assert 10 <= rows_scanned(found) <= 2 * PAGE_ROWS
+
+
+@pytest.mark.parametrize("key", ["id", "md5(string(id))"])
+def test_scattered_keys_read_a_page_each_of_any_table(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(skew, "BYTES_PER_FETCHED_KEY", 64)
+    stored = KeyedTable(Location(spark, tmp_path), ["key"])
+    rows = spark.range(0, 900_000, 1, 1).selectExpr(f"{key} AS key", "id")
+    stored.replace(rows)
+    for count in (30, 300):
+        step = 900_000 // count
+        found = stored.read_for(rows.where(f"id % {step} = 0"))
+        assert sorted(row.id for row in found.collect()) == list(range(0, 900_000, step))
+        assert rows_scanned(found) <= count * PAGE_ROWS
+
+
+@pytest.mark.parametrize("count", [0, 150, 250])
+def test_listed_and_joined_keys_fetch_the_same_rows(spark, count):
+    stored = spark.range(600).selectExpr("nullif(id div 2, 299) AS key", "id % 2 AS part")
+    wanted = stored.where(f"part = 1 AND (key < {count} OR key IS NULL)")
+    assert tuples(skew.fetch(stored, wanted.union(wanted), ["key", "part"])) == [
+        (key, 1) for key in range(count)
+    ]
+    assert skew.fetch(stored, wanted, ["key"]).count() == 2 * count
