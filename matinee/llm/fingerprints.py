@@ -56,6 +56,18 @@ def deleted(whole: Column, part: Column) -> Column:
     return F.zip_with(whole, part, lambda a, b: _wrapped(a.cast("bigint") - b))
 
 
+def spliced(whole: Column, before: Column, old: Column, new: Column, after: Column) -> Column:
+    """The fingerprint `whole` of the text `before` + `old` + `after`, once `new` replaces `old`.
+
+    Paragraphs are lines, and only those that the edit touches are hashed. It may begin or end
+    inside a line, and may split or join lines. A null part is empty.
+    """
+    opening = F.substring_index(whole_text(before), "\n", -1)
+    closing = F.substring_index(whole_text(after), "\n", 1)
+    gone, come = (fingerprint(F.concat(opening, whole_text(part), closing)) for part in (old, new))
+    return inserted(deleted(whole, gone), come)
+
+
 def likeness(left: Column, right: Column) -> Column:
     """An estimate, from 0 to 1, of the Dice coefficient of two fingerprints' paragraphs.
 

@@ -1,4 +1,5 @@
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -67,3 +68,12 @@ def test_odd_rows_all_come_back(spark):
     assert found[0]["fingerprint"] == [0] * fp.LANES and keeps_clashing_columns(found)
     assert found[4]["fingerprint"] != found[5]["fingerprint"]
     assert records(fp.fingerprint_documents(documents(spark, {}))) == []
+
+
+def test_a_splice_gives_the_fingerprint_of_the_edited_text(spark):
+    parts = [None, "", "a", " é😀 ", "\n", "a\r\nb\n\na"]
+    rows = [*product(parts, repeat=4), ("line\n" * 3000 + "x" * 10**6, "y", "\n", "z")]
+    edits = spark.createDataFrame(rows, "before string, old string, new string, after string")
+    was, now = (fp.fingerprint(F.concat_ws("", "before", part, "after")) for part in ("old", "new"))
+    updated = fp.spliced(was, *map(F.col, edits.columns))
+    assert edits.where(updated == now).count() == len(rows)
