@@ -4,6 +4,9 @@ Spark reads such a file in one task, because a split cannot tell whether it begi
 But there are only those two cases. So a first scan has every split report, for both, how many
 records begin in it and where it ends; chaining the reports gives each split its true start; and
 a second scan cuts and numbers the records. Only records that cross a boundary are shuffled.
+
+The chain also shows whether a quote is still open at the end of the file. That quote would swallow
+everything after it, so from its record on every line is read as a record of its own.
 """
 
 from __future__ import annotations
@@ -28,7 +31,14 @@ from matinee.sources.scratch import materialize
 
 _SPLITS_AT_LEAST = "spark.sql.files.minPartitionNum"
 
-_OUTCOME = pa.struct({"records": pa.int64(), "is_inside": pa.bool_(), "has_breaks": pa.bool_()})
+_OUTCOME = pa.struct(
+    {
+        "records": pa.int64(),
+        "is_inside": pa.bool_(),
+        "further_lines": pa.int64(),
+        "has_breaks": pa.bool_(),
+    }
+)
 _REPORT = pa.schema(
     {
         "file": pa.int64(),
@@ -47,6 +57,7 @@ class _Start(NamedTuple):
     file_no: int
     records: int
     is_inside: bool
+    further_lines: int
 
 
 class CsvFiles:
@@ -77,7 +88,8 @@ class CsvFiles:
 
         `places` gives, for each file to be read, where in its header those columns are. An absent
         cell is null. A record whose quotes are never closed is cut to its first line, and its
-        `is_closed` is false.
+        `is_closed` is false. Each line after that is a record; it may be a fragment of the open
+        cell, so it `is_closed` only if its quotes are and it has as many cells as the header.
         """
         pieces = _pieces(self._lines, self._starts, self._unclosed)
         if self._has_breaks:
@@ -92,6 +104,7 @@ class CsvFiles:
                 "file_no": pa.array(range(len(self.headers)), pa.int32()),
                 "uri": pa.array(self.headers, pa.string()),
                 "places": pa.array(map(places.get, self.headers), pa.list_(pa.int32())),
+                "width": pa.array(map(len, self.headers.values()), pa.int32()),
                 "unclosed": pa.array(self._unclosed, pa.int64()),
             }
         )
@@ -100,10 +113,12 @@ class CsvFiles:
         text = F.col("text")
         record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
         rows = pieces.where("record_no > 0").join(wanted, "file_no")
+        is_doubtful = F.col("unclosed").between(0, F.col("record_no"))
+        is_complete = (F.size("cells") == F.col("width")) & ~ends_inside_quotes(text)
         picked = rows.withColumn("cells", raw_cells(record)).select(
             "uri",
             "record_no",
-            (F.col("record_no") != F.col("unclosed")).alias("is_closed"),
+            (~is_doubtful | is_complete).alias("is_closed"),
             *(F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(columns)),
         )
         return picked.withColumns({name: unquote(F.col(name)) for name in columns})
@@ -112,25 +127,33 @@ class CsvFiles:
         header = reports[0]["header"].lstrip(BYTE_ORDER_MARK)
         if not header:
             return
-        records, is_inside = 0, False
+        records, is_inside, further_lines = 0, False, 0
         for report in reports:
-            start = _Start(len(self.headers), records, is_inside)
+            start = _Start(len(self.headers), records, is_inside, further_lines)
             self._starts[report["file"], report["start"]] = start
             outcome = report["outcomes"][is_inside]
             records, is_inside = records + outcome["records"], outcome["is_inside"]
+            further_lines = outcome["further_lines"] + (0 if outcome["records"] else further_lines)
             self._has_breaks |= outcome["has_breaks"]
         self._unclosed.append(records - 1 if is_inside else -1)
+        if self._unclosed[-1] == 0:
+            header = header.partition("\n")[0].removesuffix("\r")
         self.headers[reports[0]["path"]] = next(csv.reader(io.StringIO(header, newline="")))
 
 
 class _Cutter:
-    """Follows quotes from line to line through a split."""
+    """Follows quotes from line to line through a split.
+
+    `further_lines` counts the lines, other than blank ones, since the first of the last record.
+    """
 
-    def __init__(self, records: int, is_inside: bool) -> None:
+    def __init__(self, records: int, is_inside: bool, further_lines: int = 0) -> None:
         self.records, self.is_inside, self.has_breaks = records, is_inside, False
+        self.further_lines = further_lines
 
-    def read(self, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per line: the number of its record or -1, whether it begins that, and whether it ends it.
+    def read(self, lines: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Per line: the number of its record or -1, whether it begins that, whether it ends it,
+        and the `further_lines` up to there.
 
         A line either leads to one state whatever it began in, or keeps or flips the state.
         """
@@ -141,10 +164,12 @@ class _Cutter:
         before = np.append(self.is_inside, after[:-1])
         begins = ~before & ~is_blank
         numbers = np.where(begins | before, self.records + np.cumsum(begins) - 1, -1)
+        filled = self.further_lines + np.cumsum(~is_blank)
+        further = filled - np.maximum.accumulate(np.where(begins, filled, 0))
         self.records += int(begins.sum())
-        self.is_inside = bool(after[-1])
+        self.is_inside, self.further_lines = bool(after[-1]), int(further[-1])
         self.has_breaks |= bool(after.any())
-        return numbers, begins, ~after
+        return numbers, begins, ~after, further
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -200,8 +225,11 @@ def _pieces(lines: DataFrame, starts: Mapping[tuple, _Start], unclosed: list[int
             file_no, *state = starts[file, start]
             cutter = _Cutter(*state)
             for piece, run in enumerate(runs):
-                numbers, begins, ends = cutter.read(run)
-                kept = np.flatnonzero((numbers >= 0) & (begins | (numbers != unclosed[file_no])))
+                numbers, begins, ends, further = cutter.read(run)
+                is_alone = (numbers >= 0) & (numbers == unclosed[file_no])
+                numbers = np.where(is_alone, numbers + further, numbers)
+                begins, ends = begins | is_alone, ends | is_alone
+                kept = np.flatnonzero((numbers >= 0) & ~(is_alone & np.asarray(run["is_blank"])))
                 firsts = np.flatnonzero(np.diff(numbers[kept], prepend=-1))
                 offsets = np.append(firsts, len(kept)).astype(np.int32)
                 grouped = pa.ListArray.from_arrays(offsets, run["text"].take(kept))

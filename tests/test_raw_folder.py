@@ -26,12 +26,12 @@ SMALL_SPLITS = {
 @pytest.fixture
 def raw(spark, tmp_path):
     metadata = ",".join(["runtime", "id", *schemas.METADATA_COLUMNS])
-    # The tags end in a record that is cut off on purpose.
+    # The tags hold a record that is cut off on purpose.
     files = {
         "ratings.csv": "userId,movieId,rating,timestamp\r\n1,1,4.5,9\r\n1,,4,9\r\n2,1,7,9",
         "movies.csv": '﻿movieId,title,genres\n1,"A ""Long""\nTitle, The (1999)",Drama\n',
         "links.csv": "movieId,imdbId,tmdbId\n1,0012,5\n",
-        "tags.csv": 'userId,movieId,tag,timestamp\n1,1,\\,3\n1,1,"open\n1,1,lost,3\n',
+        "tags.csv": 'userId,movieId,tag,timestamp\n1,1,\\,3\n1,1,"open\n1,1,later,3\n',
         "movie_metadata.csv": f'{metadata}\n90,5,,"",Its plot\n',
     }
     folder = tmp_path / "raw files"
@@ -64,6 +64,25 @@ def test_splits_that_begin_anywhere_give_the_records_of_a_sequential_reader(spar
     assert files.split_count > 10
 
 
+@pytest.mark.parametrize("settings", [{}, SMALL_SPLITS], ids=["one_split", "small_splits"])
+def test_a_quote_that_never_closes_costs_no_later_record(spark, tmp_path, settings):
+    # Damage made up for the test: open quotes, and fragments of a cell's text.
+    damaged = {40: '40,"open', 41: "its second line", 300: '5","again', 599: "too,many,cells"}
+    lines = [damaged.get(n, f"{n},plain text {n}") + "\r\n" * (n % 7 == 0) for n in range(1, 700)]
+    lines[9] = '10,"two\nlines"'
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["x,y", *lines]).encode())
+    (tmp_path / "b.csv").write_bytes(b'x,"y\r\n1,one\r\n\r\n2,two')
+    with configured(spark, settings):
+        files = CsvFiles(spark, str(tmp_path))
+        rows = files.records(["x", "y"], dict.fromkeys(files.headers, [0, 1]))
+        found = [row[1:] for row in tuples(rows, "uri", "record_no", "is_closed", "x", "y")]
+    assert list(files.headers.values()) == [["x", "y"]] * 2
+    assert [number for number, is_closed, *_ in found if not is_closed] == list(damaged)
+    sound = {n: f"plain text {n}" for n in range(1, 700) if n not in damaged} | {10: "two\nlines"}
+    expected = [(n, True, str(n), text) for n, text in [*sound.items(), (1, "one"), (2, "two")]]
+    assert [row for row in found if row[1]] == expected
+
+
 def test_one_large_ratings_file_is_read_by_many_tasks_like_a_delivery(spark, data_root, tmp_path):
     delivered = "FROM delivered_files WHERE file_kind = 'ratings' AND md5(file_text) = expected_md5"
     bodies = [r["file_text"].partition("\n")[2] for r in select(data_root / "sf0.01", delivered)]
@@ -82,7 +101,7 @@ def test_a_raw_folder_becomes_tables_that_the_jobs_read(spark, raw, out):
     assert tuples(tables.read("ratings")) == [(1, 1, 4.5, 9)]
     assert tuples(tables.read("movies")) == [(1, 'A "Long"\nTitle, The (1999)', "Drama")]
     assert tuples(tables.read("movie_metadata"))[0][:5] == (5, None, None, "Its plot", None)
-    assert tuples(read_enriched(tables), "imdb_id", "top_user_tags") == [("0012", ["\\"])]
+    assert tuples(read_enriched(tables), "imdb_id", "top_user_tags") == [("0012", ["\\", "later"])]
 
     def set_aside(table):
         return tuples(version.read(quarantine_of(table)), "record_no", "verdict")
