@@ -3,12 +3,16 @@
 Spark's readers want the paths on the driver and one type per column. Here the paths stay a table:
 tasks open the distinct files, a large Parquet file is shared out by row groups, and each file may
 have its own columns and hold its vectors as arrays or as JSON text.
+
+Most users of an old file have moved on. So a task is told, in bounded form, who still points to its
+file: it reads no vector of a row group without any of them, and drops other rows before a shuffle.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,12 @@ _ROWS = pa.schema(
 )
 _BATCH_ROWS = 4096
 
+# The users who point to a file are known by their remainders modulo this prime.
+_MODULUS = 32_749
+
+# Arrow raises the second for a column that can be neither text nor numbers.
+_MALFORMED = (ValueError, pa.ArrowNotImplementedError)
+
 
 def pointed_vectors(pointers: DataFrame) -> DataFrame:
     """For each `user_id`, the vector in their first row of the file that their `uri` names.
@@ -42,10 +52,7 @@ def pointed_vectors(pointers: DataFrame) -> DataFrame:
     read, nothing stands in. A file without user ids serves whoever points to it. `file_format` goes
     by the file's name, and `problem` says why `embedding` is null.
     """
-    tasks = task_count(pointers.sparkSession)
-    files = pointers.select("uri").dropna().distinct().repartition(tasks, "uri")
-    pieces = files.mapInArrow(_pieces, "uri string, piece int").repartition(tasks, "uri", "piece")
-    rows = pieces.mapInArrow(_rows, from_arrow_schema(_ROWS))
+    rows = pointed_rows(pointers)
     user = F.when(~F.col("is_anyones"), parse_whole_part(F.col("user_id"))).alias("user_id")
     cell = F.struct("problem", F.coalesce(*map(_cell, VECTOR_COLUMNS)).alias("vector"))
     first = F.min_by(cell, F.struct("piece", "row")).alias("cell")
@@ -75,47 +82,71 @@ def pointed_vectors(pointers: DataFrame) -> DataFrame:
     )
 
 
+def pointed_rows(pointers: DataFrame) -> DataFrame:
+    """The unparsed rows that the pointers can mean, and a few that share a remainder with one."""
+    tasks = task_count(pointers.sparkSession)
+    wanted = F.collect_set(F.pmod("user_id", F.lit(_MODULUS)).cast("smallint")).alias("wanted")
+    files = pointers.dropna(subset="uri").groupBy("uri").agg(wanted).repartition(tasks, "uri")
+    counted = files.mapInArrow(_with_piece_count, "uri string, wanted array<smallint>, pieces int")
+    numbers = F.when(F.col("pieces") > 0, F.sequence(F.lit(0), F.col("pieces") - 1))
+    pieces = counted.select("uri", F.explode(numbers).alias("piece"), "wanted")
+    return pieces.repartition(tasks, "uri", "piece").mapInArrow(_rows, from_arrow_schema(_ROWS))
+
+
 def _cell(name: str) -> Column:
     text, numbers = F.col(f"{name}_text"), F.col(f"{name}_numbers")
     fields = F.lit(name).alias("source_column"), text.alias("text"), numbers.alias("numbers")
     return F.when(text.isNotNull() | numbers.isNotNull(), F.struct(*fields))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_piece_count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(uri: str) -> int:
         if uri.endswith(".json"):
             return 1
         try:
             with open_file(uri) as file:
                 return pq.read_metadata(file).num_row_groups
-        except (FileNotFoundError, ValueError):
+        except (FileNotFoundError, *_MALFORMED):
             # Reading its one piece will report what is wrong.
             return 1
 
     for batch in batches:
-        pieces = [(uri, at) for uri in batch["uri"].to_pylist() for at in range(count(uri))]
-        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(list(_ROWS)[:2])))
+        counts = pa.array(map(count, batch["uri"].to_pylist()), pa.int32())
+        yield batch.append_column("pieces", counts)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file that is missing or malformed gives a row that says so. Other errors fail the task."""
-    for uri, piece in (pair for batch in batches for pair in zip(*batch.to_pydict().values())):
-        done = 0
+    for *place, remainders in (row for batch in batches for row in zip(*batch.columns)):
+        uri, piece = (value.as_py() for value in place)
+        wanted, done = remainders.values.to_numpy(), 0
+        stored = _json_rows(uri) if uri.endswith(".json") else _parquet_rows(uri, piece, wanted)
         try:
-            for rows in _json_rows(uri) if uri.endswith(".json") else _parquet_rows(uri, piece):
+            for rows in filter(len, stored):
                 yield _uniform(rows, uri, piece, done)
                 done += len(rows)
-        except (FileNotFoundError, ValueError) as error:
-            problem = "unreadable_file" if isinstance(error, ValueError) else "missing_file"
+        except (FileNotFoundError, *_MALFORMED) as error:
+            problem = "unreadable_file" if isinstance(error, _MALFORMED) else "missing_file"
             marker = {"uri": uri, "piece": piece, "row": 0, "problem": problem, "is_anyones": True}
             yield pa.RecordBatch.from_pylist([marker], _ROWS)
 
 
-def _parquet_rows(uri: str, row_group: int) -> Iterator[pa.RecordBatch]:
+def _parquet_rows(uri: str, row_group: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose id has a `wanted` remainder, or all rows unless the ids are integers."""
+    is_wanted = np.bincount(wanted, minlength=_MODULUS) > 0
+
+    def chosen(rows: pa.RecordBatch) -> np.ndarray:
+        return is_wanted[rows["user_id"].fill_null(0).to_numpy().astype(np.int64) % _MODULUS]
+
     with open_file(uri) as file:
         parquet = pq.ParquetFile(file)
-        wanted = [n for n in parquet.schema_arrow.names if n in ("user_id", *VECTOR_COLUMNS)]
-        yield from parquet.iter_batches(_BATCH_ROWS, [row_group], wanted, use_threads=False)
+        kinds = {field.name: field.type for field in parquet.schema_arrow}
+        names = [name for name in kinds if name in ("user_id", *VECTOR_COLUMNS)]
+        read = partial(parquet.iter_batches, _BATCH_ROWS, [row_group], use_threads=False)
+        if not pa.types.is_integer(kinds.get("user_id", pa.null())):
+            yield from read(names)
+        elif any(chosen(ids).any() for ids in read(["user_id"])):
+            yield from (rows.filter(chosen(rows)) for rows in read(names))
 
 
 def _json_rows(uri: str) -> Iterator[pa.RecordBatch]:
