@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -90,6 +92,19 @@ class Dataset:
         """The versions that no page holds yet: the last `PAGE_ENTRIES` at least, or all."""
         return [Version(self.root, entry) for entry in _entries(self.registry())]
 
+    def versions_between(self, first: str, last: str) -> list[Version]:
+        """The versions from `first` to `last`, where names ascend. The pages are bisected."""
+        registry = self.registry()
+        pages = registry.get("pages", 0)
+
+        def entries(page: int) -> list[dict[str, Any]]:
+            return _entries(registry if page == pages else self._page(page).read_json())
+
+        start = bisect_left(range(pages), first, key=lambda page: entries(page)[-1]["version"])
+        onward = (entry for page in range(start, pages + 1) for entry in entries(page))
+        up_to_last = takewhile(lambda entry: entry["version"] <= last, onward)
+        return [Version(self.root, entry) for entry in up_to_last if entry["version"] >= first]
+
     def latest_name(self) -> str | None:
         registry = self.registry()
         return registry.get("latest_version") or registry.get("latest")

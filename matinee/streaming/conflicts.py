@@ -13,7 +13,7 @@ from matinee.sources.datasets import Dataset
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize_measured
 from matinee.streaming.keyed_state import contested_sessions
-from matinee.streaming.runner import Consumer, batch_time, each_batch
+from matinee.streaming.runner import Consumer, each_batch
 
 _VERDICTS = """
     log_name string, log_event_id bigint, session_id string, user_id bigint, owner_user_id bigint,
@@ -30,31 +30,32 @@ def session_conflicts(auth: DataFrame, watch_log: DataFrame, out: Workspace) ->
     """
     folder = out.consumers / "session_conflicts"
     claims = activity.session_claims(activity.activity(auth, watch_log))
-    timed = claims.withColumn("batch_ms", batch_time())
-    stream = timed.unionByName(contested_sessions(claims), allowMissingColumns=True)
+    stream = claims.unionByName(contested_sessions(claims), allowMissingColumns=True)
     kept = Dataset(folder / "claims")
     verdicts = KeyedTable(folder / "flagged", ["log_name", "log_event_id"], _VERDICTS)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        rows, times = materialize_measured(
-            batch, now=F.max("batch_ms"), first=F.min("revise_from_ms"), last=F.max("revise_to_ms")
+        is_claim = F.col("log_name").isNotNull()
+        rows, seen = materialize_measured(
+            batch, claims=F.count_if(is_claim), first=F.min("revise_from"), last=F.max("revise_to")
         )
-        new = rows.where(F.col("batch_ms").isNotNull()).select(claims.columns)
-        owners = rows.where(F.col("batch_ms").isNull())
+        new, owners = rows.where(is_claim).select(claims.columns), rows.where(~is_claim)
         judged = activity.judge_claims(new, owners).where("is_conflict")
-        if times["first"] is not None:
-            span = range(times["first"], times["last"] + 1)
-            batches = [v for v in kept.versions() if int(v.entry["source_version"]) in span]
-            moved = owners.where(F.col("revise_from_ms").isNotNull())
+        if seen["first"] is not None:
+            batches = kept.versions_between(_name(seen["first"]), _name(seen["last"]))
+            moved = owners.where(F.col("revise_from").isNotNull())
             earlier = kept.read_all(schema_text(claims), versions=batches)
             theirs = fetch(earlier, moved, ["session_id"])
             judged = judged.unionByName(activity.judge_claims(theirs, moved))
         verdicts.upsert(judged, batch_id)
-        if times["now"] is not None and kept.latest_name() != (name := f"batch-{batch_id:08d}"):
-            by_session = new.sortWithinPartitions("session_id")
-            kept.publish(by_session, name, source_version=str(times["now"]))
+        if seen["claims"] and kept.latest_name() != _name(batch_id):
+            kept.publish(new.sortWithinPartitions("session_id"), _name(batch_id))
 
     def flagged() -> DataFrame:
         return verdicts.read().where("is_conflict").drop("is_conflict")
 
     return Consumer(folder, each_batch(stream, judge), flagged)
+
+
+def _name(batch_id: int) -> str:
+    return f"batch-{batch_id:08d}"

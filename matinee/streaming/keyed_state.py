@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,18 +26,21 @@ COMBINE_ROWS = 2**18
 
 _CLAIM = ("micros", "log_name", "log_event_id", "user_id")
 _OWNER_STATE = """
-    micros bigint, log_name string, log_event_id bigint, user_id bigint, first_batch_ms bigint,
-    last_batch_ms bigint
+    micros bigint, log_name string, log_event_id bigint, user_id bigint, first_batch bigint,
+    last_batch bigint
 """
-_OWNER = "session_id string, user_id bigint, revise_from_ms bigint, revise_to_ms bigint"
+_OWNER = "session_id string, user_id bigint, revise_from bigint, revise_to bigint"
+
+# Spark gives every task of a micro-batch its number, which unlike a clock never goes back.
+_BATCH_ID = "streaming.sql.batchId"
 
 
 def contested_sessions(claims: DataFrame) -> DataFrame:
     """The owner, as `user_id`, of each session that anyone else claims in or before a batch.
 
     Sessions whose claims in the batch are all the owner's give no row, unless the batch has made
-    them the owner. If a session changes hands, `revise_from_ms` and `revise_to_ms` are the times
-    of the first and the last earlier batch that had claims on it.
+    them the owner. If a session changes hands, `revise_from` and `revise_to` are the numbers of
+    the first and the last earlier batch that had claims on it.
     """
 
     def first_claims(rows: pa.Table) -> pa.Table:
@@ -47,7 +51,7 @@ def contested_sessions(claims: DataFrame) -> DataFrame:
         return found.select(columns).rename_columns(rows.column_names).cast(rows.schema)
 
     def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        now, stored = state.getCurrentProcessingTimeMs(), state.getOption
+        now, stored = int(TaskContext.get().getLocalProperty(_BATCH_ID)), state.getOption
         rows = [row[1:] for frame in frames for row in frame.to_numpy(object).tolist()]
         firsts = [tuple(row[:4]) for row in rows] + ([stored[:4]] if stored else [])
         *arrival, owner = min(firsts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import activity, skew
 from matinee.settings import OnlineSettings
+from matinee.sources.datasets import PAGE_ENTRIES, Dataset
 from matinee.sources.files import Location
 from matinee.sources.keyed_table import PAGE_ROWS, KeyedTable
 from matinee.streaming import keyed_state, state
@@ -131,3 +132,17 @@ def test_listed_and_joined_keys_fetch_the_same_rows(spark, count):
         (key, 1) for key in range(count)
     ]
     assert skew.fetch(stored, wanted, ["key"]).count() == 2 * count
+
+
+def test_a_few_batches_are_found_without_reading_the_whole_registry(spark, tmp_path, monkeypatch):
+    kept = Dataset(Location(spark, tmp_path / "claims"))
+    names = [f"{number:05d}" for number in range(0, 2 * 33 * PAGE_ENTRIES, 2)]
+    assert kept.versions_between("0", "9") == []
+    kept.register([{"version": name} for name in names], {})
+    opened, read_json = [], Location.read_json
+    monkeypatch.setattr(Location, "read_json", lambda file: opened.append(file) or read_json(file))
+    for first, last in [("00000", "00000"), ("00197", "00202"), ("06398", "06400"), ("06597", "7")]:
+        opened.clear()
+        found = [version.name for version in kept.versions_between(first, last)]
+        assert found == [name for name in names if first <= name <= last]
+        assert len(opened) <= 9
