@@ -39,6 +39,7 @@ def load_raw_folder(
     """Publish each table's kept records under its name, and the others as its quarantine.
 
     A rating is judged as a delivered one is; any record is set aside if its quotes never close.
+    The quarantine also has each `record` as it was written, so that it can be mended.
     Nothing is written unless all files are there, match their checksums and have their columns.
     """
     files = find_raw_files(folder)
@@ -51,6 +52,7 @@ def load_raw_folder(
         judged = records.withColumn(
             "verdict", F.when(F.col("is_closed"), verdict).otherwise("unclosed_quote")
         )
+        judged = judged.withColumn("record", F.when(F.col("verdict") != KEPT, F.col("record")))
         goes_to = F.when(F.col("verdict") == KEPT, KEPT).otherwise(QUARANTINE)
         outputs = {KEPT: table, QUARANTINE: quarantine_of(table)}
         draft.write_by(judged.drop("is_closed").withColumn("to", goes_to), "to", outputs, 0, table)

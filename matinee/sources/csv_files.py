@@ -25,9 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from matinee.errors import InputError
 from matinee.functions.csv import BYTE_ORDER_MARK, ends_inside_quotes, raw_cells, unquote
 from matinee.session import core_count
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_measured
+
+# A record becomes one row, which a task must be able to hold.
+MAX_RECORD_BYTES = 2**28
 
 _SPLITS_AT_LEAST = "spark.sql.files.minPartitionNum"
 
@@ -84,20 +88,18 @@ class CsvFiles:
         return len(self._starts)
 
     def records(self, columns: Sequence[str], places: Mapping[str, Sequence[int]]) -> DataFrame:
-        """Each record's `uri`, its `record_no` from 1, and the text of its cells as `columns`.
+        """Each `record` as written, its `uri`, its `record_no` from 1, and its cells as `columns`.
 
         `places` gives, for each file to be read, where in its header those columns are. An absent
         cell is null. A record whose quotes are never closed is cut to its first line, and its
         `is_closed` is false. Each line after that is a record; it may be a fragment of the open
         cell, so it `is_closed` only if its quotes are and it has as many cells as the header.
+
+        Fails naming a record of over `MAX_RECORD_BYTES`, as two stray quotes far apart make one.
         """
         pieces = _pieces(self._lines, self._starts, self._unclosed)
         if self._has_breaks:
-            pieces = materialize(pieces)
-            in_order = F.sort_array(F.collect_list(F.struct("start", "piece", "text")))["text"]
-            cut = pieces.where("NOT is_whole").groupBy("file_no", "record_no")
-            joined = cut.agg(F.array_join(in_order, "\n").alias("text"))
-            pieces = pieces.where("is_whole").select(joined.columns).union(joined)
+            pieces = self._joined(pieces)
 
         files = pa.table(
             {
@@ -118,11 +120,26 @@ class CsvFiles:
         picked = rows.withColumn("cells", raw_cells(record)).select(
             "uri",
             "record_no",
+            record.alias("record"),
             (~is_doubtful | is_complete).alias("is_closed"),
             *(F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(columns)),
         )
         return picked.withColumns({name: unquote(F.col(name)) for name in columns})
 
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """A row per record. Those in several pieces are measured before they are joined."""
+        cut_bytes = F.sum(F.when(~F.col("is_whole"), F.octet_length("text")))
+        pieces, found = materialize_measured(pieces, size=cut_bytes)
+        cut = pieces.where("NOT is_whole").groupBy("file_no", "record_no")
+        if (found["size"] or 0) > MAX_RECORD_BYTES:
+            file_no, number, size = cut.agg(cut_bytes.alias("size")).orderBy(F.desc("size")).first()
+            if size > MAX_RECORD_BYTES:
+                uri = list(self.headers)[file_no]
+                raise InputError(f"record {number} of {uri} has {size} bytes; check its quotes")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "piece", "text")))["text"]
+        joined = cut.agg(F.array_join(in_order, "\n").alias("text"))
+        return pieces.where("is_whole").select(joined.columns).union(joined)
+
     def _chain(self, reports: list[dict]) -> None:
         header = reports[0]["header"].lstrip(BYTE_ORDER_MARK)
         if not header:

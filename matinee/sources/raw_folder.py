@@ -58,7 +58,7 @@ def verify_published_checksums(folder: Location) -> list[str]:
 
 
 def read_raw_table(files: Location, table: str) -> DataFrame:
-    """Every record of a table's files, typed, with its `uri`, `record_no` and `is_closed`.
+    """Every `record` of a table's files, with its `uri`, `record_no`, `is_closed` and typed cells.
 
     Each file is read by its own header, whose names match as in `conform`. An empty cell is null,
     and so is a number that cannot be read. Fails naming a file and all the columns that it lacks.

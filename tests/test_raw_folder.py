@@ -11,6 +11,7 @@ from matinee import schemas
 from matinee.errors import InputError
 from matinee.plans.catalog import read_enriched
 from matinee.plans.raw_tables import LoadedTables, load_raw_folder, quarantine_of
+from matinee.sources import csv_files
 from matinee.sources.csv_files import CsvFiles
 from matinee.sources.files import Location
 from matinee.sources.raw_folder import read_raw_table
@@ -83,6 +84,23 @@ def test_a_quote_that_never_closes_costs_no_later_record(spark, tmp_path, settin
     assert [row for row in found if row[1]] == expected
 
 
+def test_a_record_too_large_for_a_task_is_named(spark, tmp_path, monkeypatch):
+    # Two stray quotes, made up for the test, and then two sound cells that also span splits.
+    runaway, sound = '2,"' + "3,three\n" * 2000 + '4,5"\n', '6,"' + "line\n" * 900 + '"\n'
+    (tmp_path / "a.csv").write_text(f"x,y\n1,one\n{runaway}")
+    (tmp_path / "b.csv").write_text(f"x,y\n{sound}{sound}")
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 5000)
+
+    def records(name):
+        files = CsvFiles(spark, str(tmp_path / name))
+        return files.records(["x"], dict.fromkeys(files.headers, [0]))
+
+    with configured(spark, SMALL_SPLITS):
+        assert tuples(records("b.csv"), "record") == [(sound.rstrip(),)] * 2
+        with pytest.raises(InputError, match="record 2 of .*a.csv"):
+            records("a.csv")
+
+
 def test_one_large_ratings_file_is_read_by_many_tasks_like_a_delivery(spark, data_root, tmp_path):
     delivered = "FROM delivered_files WHERE file_kind = 'ratings' AND md5(file_text) = expected_md5"
     bodies = [r["file_text"].partition("\n")[2] for r in select(data_root / "sf0.01", delivered)]
@@ -108,6 +126,8 @@ def test_a_raw_folder_becomes_tables_that_the_jobs_read(spark, raw, out):
 
     assert set_aside("ratings") == [(2, "null_value"), (3, "invalid")]
     assert set_aside("movie_tags") == [(2, "unclosed_quote")]
+    assert tuples(version.read(quarantine_of("ratings")), "record") == [("1,,4,9",), ("2,1,7,9",)]
+    assert tuples(version.read("ratings"), "record") == [(None,)]
 
 
 def test_a_bad_checksum_column_or_file_is_named_and_nothing_is_loaded(spark, raw, out, tmp_path):
