@@ -4,23 +4,29 @@ The newest of many watches are the newest of the newest of any parts. So a histo
 wherever its rows happen to be, kept as a stream's state, and carried from one period to the next.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappushpop
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.times import SECONDS_PER_HOUR, start_of_period
+from matinee.operators.blocks import lookup_for_groups
 from matinee.operators.ordering import top_per_key
+from matinee.operators.skew import LookupTable
 from matinee.session import task_count
+from matinee.sources.scratch import materialize
 
 # A watch as plain numbers, which order it by event time and then by id.
 WATCH = np.dtype([("micros", "i8"), ("event_id", "i8"), ("movie_id", "i8"), ("seconds", "f8")])
 WATCH_FIELDS = "micros bigint, event_id bigint, movie_id bigint, seconds double"
 
+# A user's log is cut, between two hours, into spans of about this many watches.
+SPAN_WATCHES = 2000
+
+_SPAN = ["user_id", "span"]
 _LISTS_PER_BATCH = 1000
 
 
@@ -48,33 +54,87 @@ def merged(known: np.ndarray, more: np.ndarray, count: int) -> np.ndarray:
     return both[np.lexsort((both["event_id"], both["micros"]))[-count:]]
 
 
-def histories_by_minute(watches: DataFrame, count: int) -> DataFrame:
+def histories_by_minute(
+    watches: DataFrame, count: int, tables: Sequence[LookupTable] = ()
+) -> DataFrame:
     """A row for each of the `count` newest watches that a user had at each `refresh_time`.
 
     That is the first whole minute after an arrival. This is a prefix scan on two levels: one over a
-    list per hour gives what each hour starts from, and then all hours run through their minutes
-    side by side. No step holds more than two lists, so the work is linear in the result.
+    list per span gives what each span starts from, and then all spans run through their minutes
+    side by side. A watch stays among the newest for one unbroken run of refreshes, so it is a
+    single row until the last shuffle is over and `tables` are left-joined to it. The rows of one
+    history lie in one `BLOCK`.
     """
+    arrivals = materialize(_in_spans(watches, count))
+    carried = _scanned(_lists(arrivals, _SPAN, count), ["user_id"], "span", count)
+    known = arrivals.unionByName(carried.select(*_SPAN, F.inline("watches")), True)
+    minutes = arrivals.groupBy(_SPAN).agg(F.sort_array(F.collect_set("minute")).alias("minutes"))
+    stays = materialize(_stays(known, count))
+    joined = lookup_for_groups(stays, [LookupTable(minutes, _SPAN), *tables], _SPAN)
+    refreshes = F.explode(F.slice("minutes", "first", "refreshes"))
+    repeated = joined.withColumn("refresh_time", refreshes)
+    return as_logged(repeated.drop("span", "minutes", "first", "refreshes"))
+
+
+def _in_spans(watches: DataFrame, count: int) -> DataFrame:
+    """The watches that can be among the newest, with the `minute` that first knows them."""
     minute = start_of_period(F.col("created_at"), 60, ahead=1)
-    hour = start_of_period(minute, SECONDS_PER_HOUR)
-    timed = watches.select("user_id", hour.alias("hour"), minute.alias("minute"), *as_numbers())
-    hours = _lists(timed, ["user_id", "hour"], count)
-    carried = _scanned(hours, ["user_id"], "hour", count, inclusive=False)
-    minutes = _lists(timed, ["user_id", "hour", "minute"], count).unionByName(carried, True)
-    known = _scanned(minutes, ["user_id", "hour"], "minute", count, inclusive=True)
-    refreshes = known.where(F.col("minute").isNotNull()).withColumnRenamed("minute", "refresh_time")
-    return as_logged(refreshes.select("user_id", "refresh_time", F.inline("watches")))
+    timed = watches.select("user_id", minute.alias("minute"), *as_numbers())
+    hour = start_of_period(F.col("minute"), SECONDS_PER_HOUR).alias("hour")
+    kept = _newest(timed, ["user_id", "minute"], count).select(*timed.columns, hour)
+    earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("hour")) - F.col("count")
+    span = F.floor(earlier / SPAN_WATCHES).alias("span")
+    spans = timed.groupBy("user_id", hour).count().select("user_id", "hour", span)
+    return kept.join(spans, ["user_id", "hour"]).drop("hour")
+
+
+def _stays(known: DataFrame, count: int) -> DataFrame:
+    """Each watch with the `first` refresh of its span that has it, from 1, and how many do.
+
+    Watches without a `minute` were known before the span.
+    """
+
+    @F.arrow_udf("array<struct<first: int, refreshes: int>>")
+    def runs(spans: pa.Array) -> pa.Array:
+        fields = spans.flatten().flatten()
+        minutes, micros, ids = (field.fill_null(0).to_numpy() for field in fields[:3])
+        is_new = fields[0].is_valid().to_numpy(zero_copy_only=False)
+        offsets = np.append(0, np.cumsum(spans.value_lengths())).astype(np.int32)
+        firsts, stops = np.empty((2, len(minutes)), np.int32)
+        for span in map(slice, offsets, offsets[1:]):
+            refreshes = np.unique(minutes[span][is_new[span]])
+            firsts[span] = 1 + is_new[span] * np.searchsorted(refreshes, minutes[span])
+            stops[span] = 1 + len(refreshes)
+            stops[span][_displaced(micros[span], ids[span], count)] = firsts[span][count:]
+        found = pa.StructArray.from_arrays([firsts, stops - firsts], ["first", "refreshes"])
+        return pa.ListArray.from_arrays(offsets, found)
+
+    in_order = F.sort_array(F.collect_list(F.struct("minute", *WATCH.names)))
+    spans = known.groupBy(_SPAN).agg(in_order.alias("watch")).withColumn("run", runs("watch"))
+    stays = spans.select(*_SPAN, F.inline(F.arrays_zip("watch", "run")))
+    fields = (f"watch.{name}" for name in WATCH.names)
+    return stays.select(*_SPAN, *fields, "run.*").where(F.col("refreshes") > 0)
+
+
+def _displaced(micros: np.ndarray, ids: np.ndarray, count: int) -> list[int]:
+    """For each arrival after the first `count`, the place of the watch that leaves the newest."""
+    watches = list(zip(micros.tolist(), ids.tolist(), range(len(ids))))
+    newest = watches[:count]
+    heapify(newest)
+    return [heappushpop(newest, watch)[-1] for watch in watches[count:]]
+
+
+def _newest(timed: DataFrame, keys: list[str], count: int) -> DataFrame:
+    return top_per_key(timed, keys, [F.desc("micros"), F.desc("event_id")], count, "rank")
 
 
 def _lists(timed: DataFrame, keys: list[str], count: int) -> DataFrame:
-    newest = top_per_key(timed, keys, [F.desc("micros"), F.desc("event_id")], count, "rank")
-    return newest.groupBy(keys).agg(F.collect_list(F.struct(*WATCH.names)).alias("watches"))
+    watches = F.collect_list(F.struct(*WATCH.names)).alias("watches")
+    return _newest(timed, keys, count).groupBy(keys).agg(watches)
 
 
-def _scanned(
-    lists: DataFrame, keys: list[str], step: str, count: int, inclusive: bool
-) -> DataFrame:
-    """Replace each list by the merge of its key's earlier lists, and if `inclusive` of itself."""
+def _scanned(lists: DataFrame, keys: list[str], step: str, count: int) -> DataFrame:
+    """Replace each list by the merge of its key's earlier lists."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = known = None
@@ -86,7 +146,7 @@ def _scanned(
             for key, own in zip(zip(*(batch[name].to_numpy() for name in keys)), own_lists):
                 before = known if key == current else own[:0]
                 current, known = key, merged(before, own, count)
-                results.append(known if inclusive else before)
+                results.append(before)
             offsets = np.cumsum([0, *map(len, results)], dtype=np.int32)
             joined = np.frombuffer(b"".join(result.tobytes() for result in results), WATCH)
             values = pa.StructArray.from_arrays([joined[name] for name in WATCH.names], WATCH.names)

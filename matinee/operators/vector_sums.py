@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from matinee.functions.vectors import COMPILED_WIDTH
 
 def weighted_means(
     rows: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     vector: str,
     dimension: int,
     weights: Mapping[str, Column],
@@ -27,6 +27,7 @@ def weighted_means(
     more than `min_weight`. Each component is a plain sum, so a key is reduced before the shuffle
     and its vectors are never collected. Long vectors are summed in blocks of components.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     has_vector = F.col(vector).isNotNull()
     weighted = rows.withColumns(
         {f"_{name}_weight": F.when(has_vector, weight) for name, weight in weights.items()}
@@ -42,7 +43,7 @@ def weighted_means(
 
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if dimension <= COMPILED_WIDTH:
-        return weighted.groupBy(key).agg(*[block_mean(name, "0") for name in weights], *others)
+        return weighted.groupBy(keys).agg(*[block_mean(name, "0") for name in weights], *others)
 
     def whole_mean(name: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("_start", name)))[name]
@@ -54,9 +55,9 @@ def weighted_means(
     starts = F.when(has_weight, all_blocks).otherwise(F.lit([0]))
     return (
         weighted.withColumn("_start", F.explode(starts))
-        .groupBy(key, "_start")
+        .groupBy(*keys, "_start")
         .agg(*[block_mean(name, "_start") for name in weights], *others)
-        .groupBy(key)
+        .groupBy(keys)
         .agg(*map(whole_mean, weights), *[F.min_by(n, "_start").alias(n) for n in aggregates])
     )
 

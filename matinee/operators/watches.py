@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.times import start_of_period
+from matinee.operators.blocks import BLOCK, reduce_in_blocks
 from matinee.operators.histories import histories_by_minute
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import OrderedGroups, top_overall, top_per_key, with_position
@@ -79,18 +81,25 @@ def online_user_vectors(
 ) -> DataFrame:
     """Each user's mean of the movies they watched, by watch time; short watches get a floor.
 
-    Users who watched only movies without a vector give no row.
+    Users who watched only movies without a vector give no row. The vectors are looked up, unless
+    the history comes in blocks that have them, as that of `histories_by_minute` does.
     """
     weight = F.greatest("watch_duration_seconds", F.lit(settings.min_watch_weight))
-    return weighted_means(
-        movies.attach(history, "left"),
-        key,
-        "movie_embedding",
-        movies.dimension,
-        {"embedding": weight},
-        source_event_count=F.count("*").cast("int"),
-        source_event_max_id=F.max("event_id"),
-    ).where(F.col("embedding").isNotNull())
+
+    def means(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return weighted_means(
+            rows,
+            keys,
+            "movie_embedding",
+            movies.dimension,
+            {"embedding": weight},
+            source_event_count=F.count("*").cast("int"),
+            source_event_max_id=F.max("event_id"),
+        ).where(F.col("embedding").isNotNull())
+
+    if {BLOCK, "movie_embedding"} <= set(history.columns):
+        return means(history, [BLOCK, key]).drop(BLOCK)
+    return reduce_in_blocks(history, movies.by_id(), key, means)
 
 
 def past_user_vectors(
@@ -103,13 +112,15 @@ def past_user_vectors(
     of `later_refreshes`, of those that gave a vector.
     """
     refresh = F.col("refresh_time")
-    known = histories_by_minute(watches, settings.history_watches)
+    known = histories_by_minute(watches, settings.history_watches, [movies.by_id()])
     history = known.where(is_recent(refresh, settings))
     by_version = history.withColumn("version", F.struct("user_id", refresh))
     vectors = online_user_vectors(by_version, movies, settings, "version")
-    stored = materialize(vectors.select("version.*", *vectors.columns[1:]))
+    rows = vectors.select("version.*", *vectors.columns[1:])
+    minutes = watches.select("user_id", start_of_period(F.col("created_at"), 60)).distinct()
+    hot = HotKeys.of(minutes, ["user_id"])
     return (
-        OrderedGroups.of(stored, ["user_id"], ["refresh_time"])
+        OrderedGroups.around(hot, materialize(rows) if hot else rows, ["user_id"], ["refresh_time"])
         .with_row_number("number", "refreshes")
         .with_previous("previous_refresh_time", refresh)
         .rows()

@@ -61,6 +61,13 @@ def tight_limits(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    limits = {session.MAX_BROADCAST_BYTES: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, limits):
+        yield
+
+
 @pytest.fixture(params=["default_limits", "tight_limits"])
 def any_limits(request):
     if request.param == "tight_limits":

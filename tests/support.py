@@ -108,6 +108,27 @@ def failing_once(owner, method, call=1):
     assert "stopped on purpose" in f"{raised.value} {raised.value.__cause__}"
 
 
+def shuffled_and_sorted(df) -> list[tuple[set[str], int]]:
+    """Run `df`; returns the columns of each shuffle and sort in its plan, and the rows shuffled."""
+    execution, found = df._jdf.queryExecution(), []
+    execution.toRdd().count()
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return visit(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return visit(node.plan())
+        if node.nodeName() in ("Exchange", "Sort"):
+            rows = node.metrics().get("shuffleRecordsWritten")
+            columns = set(node.schema().fieldNames())
+            found.append((columns, rows.get().value() if rows.isDefined() else 0))
+        for at in range(node.children().size()):
+            visit(node.children().apply(at))
+
+    visit(execution.executedPlan())
+    return found
+
+
 def ruin(files) -> int:
     """Overwrite files on purpose, so that any job that still opens one fails."""
     ruined = [file.write_bytes(b"x" * file.stat().st_size) for file in files]

@@ -6,11 +6,22 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from matinee.operators import histories
 from matinee.operators.histories import histories_by_minute
 from matinee.operators.watches import past_user_vectors
 from matinee.plans.events import backfill_user_vectors
 from matinee.settings import OnlineSettings
-from tests.support import START, assert_same_rows, at, movie_vectors, ruin, table, tuples, watch
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    movie_vectors,
+    ruin,
+    shuffled_and_sorted,
+    table,
+    tuples,
+    watch,
+)
 
 VECTORS = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-2.0, 5.0]}
 
@@ -46,6 +57,25 @@ def test_past_vectors_equal_a_replay_with_late_watches_and_both_limits(spark):
     assert max(row[3] for row in expected) == 200
 
 
+def test_short_spans_and_shuffled_vectors_equal_a_replay(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(histories, "SPAN_WATCHES", 70)
+    draw, rows = random.Random(4), []
+    for event_id in range(700):
+        arrival = draw.choice([600, draw.uniform(0, 1500)])
+        minute = arrival - draw.choice([0, 7, -300, 42_900])
+        user, movie = event_id % 9 // 8, draw.randint(1, 4)
+        rows.append(watch(event_id, user, movie, "s", minute, 50, arrival))
+    found = past_user_vectors(table(spark, "user_events", rows), movie_vectors(spark, VECTORS))
+    assert_same_rows(tuples(found.drop("later_refreshes")), list(replayed(rows)))
+
+
+def test_a_watch_is_shuffled_once_however_many_histories_hold_it(spark, no_broadcast):
+    log = table(spark, "user_events", [watch(i, 1, 1 + i % 3, minute=i) for i in range(400)])
+    known = histories_by_minute(log, 200, [movie_vectors(spark, VECTORS).by_id()])
+    assert known.where("movie_embedding IS NOT NULL").count() == 200 * 201 // 2 + 200 * 200
+    assert max(rows for _, rows in shuffled_and_sorted(known)) == 400
+
+
 def test_a_day_of_a_hot_user_is_shared_out_and_grows_no_further(spark):
     time = F.timestamp_millis(F.col("event_id") * 300)
     ids = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(200 * 1440 - 1)))
