@@ -44,11 +44,12 @@ def cogrouped_tiles(
 
     A cell's movies are cut into shards and its queries into blocks, as many as bound the memory of
     a tile and its share of the work. So a cell that is large or much asked for becomes many tasks.
+    Every further block is sent the movies again, so the work is shared out only once per core.
     """
-    tasks = session.task_count(queries.sparkSession)
+    cores = session.core_count(queries.sparkSession)
     block_rows = rows_per_block(queries, dimension)
     work = query_counts * movie_counts.astype(float)
-    tile_work = max(work.sum() / tasks, _MIN_SCORES_PER_TILE)
+    tile_work = max(work.sum() / cores, _MIN_SCORES_PER_TILE)
     shard_counts = np.maximum(np.ceil(movie_counts / block_rows), 1)
     block_counts = np.ceil(np.maximum(query_counts / block_rows, work / shard_counts / tile_work))
     tile_counts = shard_counts * block_counts
@@ -56,7 +57,7 @@ def cogrouped_tiles(
         F.lit(per_cell.astype(np.int32))[F.col("cell_id")]
         for per_cell in (shard_counts, block_counts, tile_counts.cumsum() - tile_counts)
     )
-    partitions = int(np.clip(tile_counts.sum(), 1, tasks))
+    partitions = int(np.clip(tile_counts.sum(), 1, session.task_count(queries.sparkSession)))
 
     def tiled(rows: DataFrame, id_column: str, block: Column, shard: Column) -> GroupedData:
         placed = rows.where(blocks > 0).withColumn("block", block).withColumn("shard", shard)
