@@ -36,3 +36,14 @@ def test_more_shuffle_partitions_make_no_more_copies_of_the_movies(spark):
         tiles = cogrouped_tiles(queries, movies, stated, stated, 32)
         copies = tiles.applyInArrow(lambda _, held: held.select(["movie_id"]), "movie_id bigint")
         assert copies.count() <= 50 * (session.core_count(spark) + 1)
+
+
+def test_a_pruned_search_holds_less_than_two_copies_of_its_movies():
+    cells = np.arange(200_000) % 32
+    items = np.eye(32)[cells] + np.random.default_rng(1).normal(0, 0.02, (200_000, 32))
+    bounds = CellBounds(COSINE, np.eye(32), np.ones(32), np.zeros(32), np.full(32, 2.0))
+
+    def run():
+        Leaders(np.eye(32), np.full(32, -np.inf), items, COSINE, 10).search(cells, bounds)
+
+    assert peak_bytes(run) < 2 * items.nbytes
