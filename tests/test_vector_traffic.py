@@ -40,3 +40,13 @@ def test_samples_get_their_vectors_after_the_last_shuffle_and_sort(spark):
     rows = samples(spark)
     assert rows.count() == 5050
     assert_no_vector_moves_with("rating_ts", rows)
+
+
+@pytest.mark.parametrize("dimension", [2, 70])
+def test_a_profile_is_finished_in_the_task_that_has_its_ratings(spark, dimension):
+    history = ratings(spark, "1D AS time_weight", "true AS is_recent")
+    built = user_profiles(history, five_movies(spark, dimension))
+    assert tuples(built, "user_id", LONG_TERM) == [(key, [2.0] * dimension) for key in range(101)]
+    for columns, rows in shuffled_and_sorted(built):
+        assert "sum" not in columns
+        assert "movie_embedding" not in columns or rows <= 10 * session.core_count(spark)
