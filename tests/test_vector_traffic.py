@@ -50,3 +50,12 @@ def test_a_profile_is_finished_in_the_task_that_has_its_ratings(spark, dimension
     for columns, rows in shuffled_and_sorted(built):
         assert "sum" not in columns
         assert "movie_embedding" not in columns or rows <= 10 * session.core_count(spark)
+
+
+@pytest.mark.parametrize("owners", [("user_id", "movie_id"), ("movie_id", "user_id"), ()])
+def test_an_index_gets_its_features_after_the_last_shuffle_and_sort(spark, owners):
+    source, keys = materialize(samples(spark)), ["user_id", "movie_id", "rating_ts"]
+    index, owners = source.select(keys), dict(zip(VECTOR_COLUMNS, owners))
+    attached, lost = attach_features(index, source, keys, VECTOR_COLUMNS, keys, owners)
+    assert tuples(attached) == tuples(source, *keys, *VECTOR_COLUMNS) and lost.isEmpty()
+    assert_no_vector_moves_with("rating_ts", attached.sortWithinPartitions(keys))
