@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.bounded_search import COSINE
-from matinee.functions.matrices import best_matches, row_chunks, to_matrix, unit_rows
+from matinee.functions.matrices import best_matches, row_chunks, slabs, to_matrix, unit_rows
 from matinee.functions.vectors import is_zero
 from matinee.operators.cells import CellIndex
 from matinee.operators.metric_search import MetricIndex, nearest_by_metric
@@ -109,22 +109,35 @@ def _search_cells(
 
 
 def _matches(queries: pa.Table, movies: pa.Table, dimension: int, count: int) -> pa.Table:
-    movie_ids = movies["movie_id"].to_numpy()
-    best, scores = np.empty((len(queries), 0), dtype=np.int64), np.empty(0)
-    if len(movies):
-        vectors = (to_matrix(side["embedding"], dimension) for side in (queries, movies))
-        best, scores = best_matches(*vectors, movie_ids, count)
+    shape = len(queries), min(count, len(movies))
+    best, scores = np.empty(shape, dtype=np.int64), np.empty(shape)
+    for slab in slabs(len(queries), dimension):
+        vectors = to_matrix(queries["embedding"][slab], dimension)
+        best[slab], scores[slab] = _best_of_slabs(vectors, movies, count)
     ranks = np.arange(1, best.shape[1] + 1, dtype=np.int32)
     return pa.table(
         {
             "query_id": np.repeat(queries["query_id"].to_numpy(), len(ranks)),
             "rank_position": np.tile(ranks, len(queries)),
-            "movie_id": movie_ids[best.ravel()],
+            "movie_id": best.ravel(),
             "score": scores.ravel(),
         }
     )
 
 
+def _best_of_slabs(queries: np.ndarray, movies: pa.Table, count: int) -> tuple:
+    """The ids and scores of each query's best movies, which are scored a slab at a time."""
+    best, scores = np.empty((len(queries), 0), dtype=np.int64), np.empty((len(queries), 0))
+    for slab in slabs(len(movies), queries.shape[1]):
+        ids = movies["movie_id"][slab].to_numpy()
+        items = to_matrix(movies["embedding"][slab], queries.shape[1])
+        rows, cosines = best_matches(queries, items, ids, count)
+        best, scores = np.hstack([best, ids[rows]]), np.hstack([scores, cosines])
+        leading = np.lexsort((best, -scores))[:, :count]
+        best, scores = (np.take_along_axis(found, leading, axis=1) for found in (best, scores))
+    return best, scores
+
+
 def _search_index(queries: DataFrame, index: CellIndex, count: int, probes: int) -> DataFrame:
     """Each query's best movies in each of its `probes` nearest cells."""
     directions, sizes = unit_rows(index.centroids), index.sizes

@@ -47,3 +47,10 @@ def test_a_pruned_search_holds_less_than_two_copies_of_its_movies():
         Leaders(np.eye(32), np.full(32, -np.inf), items, COSINE, 10).search(cells, bounds)
 
     assert peak_bytes(run) < 2 * items.nbytes
+
+
+def test_scoring_a_tile_takes_less_memory_than_its_movies():
+    draw = np.random.default_rng(2)
+    queries = tile("query_id", draw.normal(size=(200, 32)))
+    movies = tile("movie_id", draw.normal(size=(200_000, 32)))
+    assert peak_bytes(lambda: search._matches(queries, movies, 32, 10)) < movies.nbytes
