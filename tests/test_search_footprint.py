@@ -54,3 +54,11 @@ def test_scoring_a_tile_takes_less_memory_than_its_movies():
     queries = tile("query_id", draw.normal(size=(200, 32)))
     movies = tile("movie_id", draw.normal(size=(200_000, 32)))
     assert peak_bytes(lambda: search._matches(queries, movies, 32, 10)) < movies.nbytes
+
+
+def test_ties_across_slabs_go_to_the_lower_id(monkeypatch):
+    users, items = np.random.default_rng(3).integers(-1, 2, (2, 150, 3)).astype(float)
+    sides = tile("query_id", users), tile("movie_id", items)
+    at_once = search._matches(*sides, 3, 10)
+    monkeypatch.setattr(matrices, "_NUMBERS_PER_SLAB", 7 * 16)
+    assert search._matches(*sides, 3, 10) == at_once
