@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import uniform
 from matinee.functions.vectors import cosine
+from matinee.operators.blocks import lookup_in_blocks
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.ordering import top_per_key
 from matinee.operators.skew import LookupTable, lookup_all
 from matinee.settings import CandidateSettings, ProfileSettings
+from matinee.sources.scratch import materialize
 
 CANDIDATE_COLUMNS = ("user_id", "rank_position", "category", "movie_id", "score")
 
@@ -94,9 +96,10 @@ def rerank(
     jitter = (2 * uniform(seed, "user_id", "movie_id") - 1) * noise
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
     distinct = candidates.repartition("user_id").groupBy("user_id", "movie_id").max("score")
+    pairs = materialize(distinct.toDF("user_id", "movie_id", "score"))
+    vectors = [LookupTable(profiles.select("user_id", "embedding"), ["user_id"]), movies.by_id()]
     return (
-        movies.attach(distinct.toDF("user_id", "movie_id", "score"), "left")
-        .join(profiles.select("user_id", "embedding"), "user_id", "left")
+        lookup_in_blocks(pairs, vectors, ["user_id"], how="left")
         .select("user_id", "movie_id", base.alias("base_score"))
         .withColumn("score", F.col("base_score") + jitter)
         .withColumn("rank_position", F.row_number().over(by_score))

@@ -9,6 +9,7 @@ from matinee.operators.sampling import sample_rows
 from matinee.plans import profiles as jobs
 from matinee.queries.common import movie_vectors, new_workspace, vectors_path
 from matinee.session import concurrently
+from matinee.sources.scratch import materialize
 from matinee.sources.tables import Tables
 
 PANEL_SIZE = 120
@@ -76,7 +77,8 @@ def taste_profiles(tables: Tables) -> DataFrame:
     timeline, movies = concurrently(
         tables.spark, [lambda: _timeline(tables), lambda: movie_vectors(tables)]
     )
-    return profiles.user_profiles(ratings.history_events(timeline), movies)
+    history = ratings.history_events(timeline).select(*profiles.HISTORY_COLUMNS)
+    return profiles.user_profiles(materialize(history), movies)
 
 
 def _timeline(tables: Tables) -> DataFrame:

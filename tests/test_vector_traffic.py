@@ -59,3 +59,9 @@ def test_an_index_gets_its_features_after_the_last_shuffle_and_sort(spark, owner
     attached, lost = attach_features(index, source, keys, VECTOR_COLUMNS, keys, owners)
     assert tuples(attached) == tuples(source, *keys, *VECTOR_COLUMNS) and lost.isEmpty()
     assert_no_vector_moves_with("rating_ts", attached.sortWithinPartitions(keys))
+
+
+def test_candidates_are_rescored_without_carrying_vectors(spark):
+    scored = rerank(ratings(spark, "0D AS score"), some_users(spark), five_movies(spark))
+    assert scored.count() == 505
+    assert_no_vector_moves_with("score", scored, ["embedding", "movie_embedding"])
