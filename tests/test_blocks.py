@@ -47,3 +47,10 @@ def test_a_larger_table_is_sent_to_more_blocks(spark, no_broadcast):
         found = lookup_in_blocks(facts, [movies], ["user"])
     shares = [rows for _, rows in tuples(found.groupBy(F.spark_partition_id()).count())]
     assert sum(shares) == 4000 and max(shares) < 150
+
+
+def test_few_facts_do_not_put_a_large_table_into_few_blocks(spark, no_broadcast):
+    users = LookupTable(spark.range(4000).toDF("user"), ["user"], 400_000, 100)
+    with configured(spark, {session.JOIN_BLOCK_BYTES: 10_000}):
+        found = lookup_in_blocks(spark.range(5).toDF("user"), [users], ["user"])
+    assert found.count() == 5 and found.rdd.getNumPartitions() >= 40

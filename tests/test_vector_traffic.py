@@ -1,6 +1,7 @@
 """Vectors that cannot be broadcast travel once per block, and not once per rating."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from matinee import session
 from matinee.operators.candidates import rerank
@@ -8,7 +9,7 @@ from matinee.operators.profiles import LONG_TERM, user_profiles
 from matinee.operators.samples import VECTOR_COLUMNS, offline_samples
 from matinee.operators.splits import attach_features
 from matinee.sources.scratch import materialize
-from tests.support import movie_vectors, shuffled_and_sorted, tuples, vector_table
+from tests.support import configured, movie_vectors, shuffled_and_sorted, tuples, vector_table
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -65,3 +66,12 @@ def test_candidates_are_rescored_without_carrying_vectors(spark):
     scored = rerank(ratings(spark, "0D AS score"), some_users(spark), five_movies(spark))
     assert scored.count() == 505
     assert_no_vector_moves_with("score", scored, ["embedding", "movie_embedding"])
+
+
+def test_many_users_of_few_movies_are_summed_in_many_blocks(spark):
+    history = ratings(spark, "1D AS time_weight", "true AS is_recent")
+    history = history.withColumn("user_id", F.col("rating_ts"))
+    with configured(spark, {session.JOIN_BLOCK_BYTES: 200_000}):
+        built = user_profiles(history, five_movies(spark, 32))
+    shares = [users for _, users in tuples(built.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 5050 and max(shares) < 250
