@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
@@ -108,6 +110,28 @@ def failing_once(owner, method, call=1):
     assert "stopped on purpose" in f"{raised.value} {raised.value.__cause__}"
 
 
+@contextmanager
+def traffic(spark):
+    """Gives a counter that afterwards has the rows and bytes that the block shuffled and wrote."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
+        totals.update(
+            shuffled_rows=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            written_rows=stage.outputRecords(),
+            written_bytes=stage.outputBytes(),
+        )
+
+
 def shuffled_and_sorted(df) -> list[tuple[set[str], int]]:
     """Run `df`; returns the columns of each shuffle and sort in its plan, and the rows shuffled."""
     execution, found = df._jdf.queryExecution(), []

@@ -1,5 +1,6 @@
 """Vectors that cannot be broadcast travel once per block, and not once per rating."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,14 @@ from matinee.operators.profiles import LONG_TERM, user_profiles
 from matinee.operators.samples import VECTOR_COLUMNS, offline_samples
 from matinee.operators.splits import attach_features
 from matinee.sources.scratch import materialize
-from tests.support import configured, movie_vectors, shuffled_and_sorted, tuples, vector_table
+from tests.support import (
+    configured,
+    movie_vectors,
+    shuffled_and_sorted,
+    traffic,
+    tuples,
+    vector_table,
+)
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -75,3 +83,23 @@ def test_many_users_of_few_movies_are_summed_in_many_blocks(spark):
         built = user_profiles(history, five_movies(spark, 32))
     shares = [users for _, users in tuples(built.groupBy(F.spark_partition_id()).count())]
     assert sum(shares) == 5050 and max(shares) < 250
+
+
+@pytest.mark.parametrize("room, copies", [(2**24, 3), (10 * 64, 14)])
+def test_a_scattered_movie_is_not_taken_from_every_file(spark, room, copies):
+    """Higher ids are more frequent, and one row gives movie 19 a vector of its own."""
+    vectors = np.random.default_rng(1).normal(size=(21, 2000))
+    rated = spark.range(0, 4000, 1, 16).selectExpr(
+        "id AS user_id", "bigint(sqrt(id * 7 % 400)) AS movie_id"
+    )
+    rated = rated.withColumn("kind", F.expr("if(user_id = 57, 20, movie_id)"))
+    table = vector_table(spark, dict(enumerate(vectors.tolist())), "kind")
+    keys, owners = ["user_id", "movie_id"], {"embedding": "movie_id"}
+    limits = {session.MAX_BROADCAST_BYTES: room, "spark.sql.files.minPartitionNum": 32}
+    with configured(spark, limits):
+        source = materialize(rated.join(F.broadcast(table), "kind"))
+        with traffic(spark) as moved:
+            attached, _ = attach_features(rated, source, keys, list(owners), keys, owners)
+    assert moved["shuffled_bytes"] < copies * vectors.nbytes + 16 * vectors[0].nbytes
+    found = tuples(attached.selectExpr("kind", "embedding[0]"))
+    assert len(found) == 4000 and set(found) == set(enumerate(vectors[:, 0]))
