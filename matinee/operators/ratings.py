@@ -81,14 +81,16 @@ def rating_timeline(
     `counts`, from `counts_per_user`, save the scan for hot users.
     """
     ratings = clean_ratings(raw, settings)
-    if settings.keep_latest_only:
-        ratings = keep_latest(ratings).drop("times_rated")
+    merge = keep_latest if settings.keep_latest_only else None
 
     user = ["user_id"]
-    hot = HotKeys.of(ratings, user) if counts is None else HotKeys.of_counts(counts, user, "events")
+    if counts is None:
+        hot = HotKeys.of(ratings, user)
+    else:
+        hot = HotKeys.of_counts(counts, user, "rows_out")
     in_history = F.col("place") <= F.col("history_size")
     placed = (
-        OrderedGroups.around(hot, ratings, user, ["rating_ts", "movie_id", "rating"])
+        OrderedGroups.around(hot, ratings, user, ["rating_ts", "movie_id", "rating"], merge)
         .with_row_number("place", "total")
         .transform(lambda rows: _with_history_size(rows, settings))
         .with_totals(

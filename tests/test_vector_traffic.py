@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from matinee import session
 from matinee.operators.candidates import rerank
 from matinee.operators.profiles import LONG_TERM, user_profiles
+from matinee.operators.ratings import keep_latest, rating_timeline
 from matinee.operators.samples import VECTOR_COLUMNS, offline_samples
 from matinee.operators.splits import attach_features
+from matinee.settings import RatingSettings
 from matinee.sources.scratch import materialize
 from tests.support import (
     configured,
@@ -103,3 +105,13 @@ def test_a_scattered_movie_is_not_taken_from_every_file(spark, room, copies):
     assert moved["shuffled_bytes"] < copies * vectors.nbytes + 16 * vectors[0].nbytes
     found = tuples(attached.selectExpr("kind", "embedding[0]"))
     assert len(found) == 4000 and set(found) == set(enumerate(vectors[:, 0]))
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 200])
+def test_keeping_the_latest_ratings_takes_no_shuffle_of_its_own(spark, hot_rows):
+    keys = "if(id < 300, 0, id % 101) AS user_id", "id % 47 AS movie_id"
+    raw = spark.range(5050).selectExpr(*keys, "double(1 + id % 4) AS rating", "id + 1 AS rating_ts")
+    with configured(spark, {session.HOT_KEY_ROWS: hot_rows}), traffic(spark) as moved:
+        found = rating_timeline(raw, RatingSettings(keep_latest_only=True)).collect()
+    assert sorted(found) == sorted(rating_timeline(keep_latest(raw)).collect())
+    assert moved["shuffled_rows"] < 5500 + 101 * session.core_count(spark)
