@@ -103,15 +103,32 @@ def _joined(
             joined = joined.join(F.broadcast(table.rows), keys, how)
             continue
         if hot is None and set(by) <= set(keys):
-            copies = table.rows.withColumn(BLOCK, home())
+            sent = table.rows.withColumn(BLOCK, home()).repartitionById(count, BLOCK)
         else:
-            named = placed.select(BLOCK, *keys).distinct()
-            copies = named.join(table.rows.hint("merge"), keys)
-        sent = copies.repartitionById(count, BLOCK).hint("shuffle_hash")
-        joined = joined.join(sent, [BLOCK, *keys], how)
+            sent = _named_copies(placed, table, count)
+        joined = joined.join(sent.hint("shuffle_hash"), [BLOCK, *keys], how)
     return joined
 
 
+def _named_copies(placed: DataFrame, table: LookupTable, count: int) -> DataFrame:
+    """In each block, the table rows that its facts name.
+
+    Encoders work in single precision, so a vector travels in it wherever that changes no bit.
+    """
+    keys, packed, unpacked = list(table.keys), {}, {}
+    for name, kind in table.rows.drop(*keys).dtypes:
+        if kind == "array<double>":
+            vector, single = F.col(name), F.col(name).cast("array<float>")
+            is_exact = single.cast(kind) == vector
+            packed[f"_{name}_single"] = F.when(is_exact, single)
+            packed[name] = F.when(~is_exact, vector)
+            unpacked[name] = F.coalesce(vector, F.col(f"_{name}_single").cast(kind))
+    named = placed.select(BLOCK, *keys).distinct()
+    copies = named.join(table.rows.withColumns(packed).hint("merge"), keys)
+    sent = copies.repartitionById(count, BLOCK).withColumns(unpacked)
+    return sent.select(BLOCK, *table.rows.columns)
+
+
 def _block_count(
     flagged: DataFrame, tables: Sequence[LookupTable], by: Sequence[str], group_bytes: int
 ) -> int:

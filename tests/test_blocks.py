@@ -1,12 +1,15 @@
 """Lookups in blocks give what a plain join gives."""
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matinee import session
 from matinee.operators.blocks import lookup_in_blocks, reduce_in_blocks
 from matinee.operators.skew import LookupTable
-from tests.support import configured, tuples
+from tests.support import configured, traffic, tuples
 
 
 def facts_and_tables(spark):
@@ -54,3 +57,25 @@ def test_few_facts_do_not_put_a_large_table_into_few_blocks(spark, no_broadcast)
     with configured(spark, {session.JOIN_BLOCK_BYTES: 10_000}):
         found = lookup_in_blocks(spark.range(5).toDF("user"), [users], ["user"])
     assert found.count() == 5 and found.rdd.getNumPartitions() >= 40
+
+
+def every_movie_for(users, vectors):
+    rows = users.sparkSession.createDataFrame(enumerate(vectors), "movie int, vector array<double>")
+    facts = users.selectExpr("id AS user", f"explode(sequence(0, {len(vectors) - 1})) AS movie")
+    return lookup_in_blocks(facts, [LookupTable(rows, ["movie"])], ["user"])
+
+
+def test_vectors_arrive_with_every_bit(spark, no_broadcast):
+    odd = [0.5, 0.1, -0.0, 1e300, 1e-320, -1e-60, math.inf, math.nan, None]
+    vectors = [None, [], odd, *([value, 0.25] for value in odd)]
+    found = every_movie_for(spark.range(1), vectors).orderBy("movie").collect()
+    assert repr([row.vector for row in found]) == repr(vectors)
+
+
+def test_single_precision_vectors_travel_in_four_bytes_a_number(spark, no_broadcast):
+    vectors = np.random.default_rng(1).normal(size=(20, 1000)).astype(np.float32)
+    cores = session.core_count(spark)
+    found = every_movie_for(spark.range(10 * cores), vectors.tolist())
+    with traffic(spark) as moved:
+        found.write.format("noop").mode("overwrite").save()
+    assert moved["shuffled_bytes"] < 1.2 * (cores + 1) * vectors.nbytes
