@@ -19,6 +19,9 @@ from matinee.operators.skew import HotKeys, LookupTable, input_salt, lookup_all
 BLOCK = "_block"
 BLOCK_ROWS = 2**21
 
+# A fact that needs no vector counts for this share of a row.
+_BARE_FACT_SHARE = 0.25
+
 # A larger table does not pass through the driver, since blocks need only their parts of it.
 _BROADCAST_BYTES = 10 * 2**20
 
@@ -54,19 +57,21 @@ def reduce_in_blocks(
     key: str,
     reduce: Callable[[DataFrame, list[str]], DataFrame],
     group_bytes: int = 0,
+    needs_vectors: Column | None = None,
 ) -> DataFrame:
     """Left-join `table`, and let `reduce` aggregate the rows by the columns that it is given.
 
     The result has a row per `key`. An ordinary key is finished in its block, with no further
     shuffle. Hot keys are few, so their rows shrink to almost nothing wherever they are joined.
     `group_bytes` is the memory that `reduce` takes per key, which bounds the keys of a block.
+    Facts for which `needs_vectors` is false may get their table row with its vectors emptied.
     """
     table = _sized(table)
     if _is_small(table):
         return reduce(lookup_all(facts, [table], "left"), [key])
     hot_keys = HotKeys.of(facts, [key])
     hot, ordinary = hot_keys.separate(facts) if hot_keys else (None, facts)
-    joined = _joined(ordinary, [table], [key], (), "left", group_bytes=group_bytes)
+    joined = _joined(ordinary, [table], [key], (), "left", None, group_bytes, needs_vectors)
     reduced = reduce(joined, [BLOCK, key]).drop(BLOCK)
     if hot is None:
         return reduced
@@ -82,9 +87,11 @@ def _joined(
     how: str,
     hot: HotKeys | None = None,
     group_bytes: int = 0,
+    needs_vectors: Column | None = None,
 ) -> DataFrame:
     flagged = hot.flag(facts) if hot else facts.withColumn("_hot", F.lit(False))
-    count = _block_count(flagged, tables, by, group_bytes)
+    needs = F.lit(True) if needs_vectors is None else needs_vectors
+    count = _block_count(flagged, tables, by, group_bytes, needs)
 
     def home(*salt: Column) -> Column:
         # A hash depends on the type, so a table's keys take the types that the facts have.
@@ -105,13 +112,13 @@ def _joined(
         if hot is None and set(by) <= set(keys):
             sent = table.rows.withColumn(BLOCK, home()).repartitionById(count, BLOCK)
         else:
-            sent = _named_copies(placed, table, count)
+            sent = _named_copies(placed, table, count, needs)
         joined = joined.join(sent.hint("shuffle_hash"), [BLOCK, *keys], how)
     return joined
 
 
-def _named_copies(placed: DataFrame, table: LookupTable, count: int) -> DataFrame:
-    """In each block, the table rows that its facts name.
+def _named_copies(placed: DataFrame, table: LookupTable, count: int, needs: Column) -> DataFrame:
+    """In each block, the table rows that its facts name; vectors that none `needs` are empty.
 
     Encoders work in single precision, so a vector travels in it wherever that changes no bit.
     """
@@ -123,14 +130,19 @@ def _named_copies(placed: DataFrame, table: LookupTable, count: int) -> DataFram
             packed[f"_{name}_single"] = F.when(is_exact, single)
             packed[name] = F.when(~is_exact, vector)
             unpacked[name] = F.coalesce(vector, F.col(f"_{name}_single").cast(kind))
-    named = placed.select(BLOCK, *keys).distinct()
+    named = placed.groupBy(BLOCK, *keys).agg(F.bool_or(needs).alias("_needed"))
     copies = named.join(table.rows.withColumns(packed).hint("merge"), keys)
-    sent = copies.repartitionById(count, BLOCK).withColumns(unpacked)
+    emptied = {n: F.when(F.col("_needed"), F.col(n)).otherwise(F.slice(n, 1, 0)) for n in packed}
+    sent = copies.withColumns(emptied).repartitionById(count, BLOCK).withColumns(unpacked)
     return sent.select(BLOCK, *table.rows.columns)
 
 
 def _block_count(
-    flagged: DataFrame, tables: Sequence[LookupTable], by: Sequence[str], group_bytes: int
+    flagged: DataFrame,
+    tables: Sequence[LookupTable],
+    by: Sequence[str],
+    group_bytes: int,
+    needs: Column,
 ) -> int:
     """So many blocks that their rows, their groups and their parts of the tables fit a task."""
     spark, is_hot = flagged.sparkSession, F.col("_hot")
@@ -138,10 +150,11 @@ def _block_count(
     sent = [table for table in tables if not _is_small(table)]
 
     def named_rows(table: LookupTable) -> Column:
-        pair = F.xxhash64(*by, *table.keys)
+        pair = F.when(needs, F.xxhash64(*by, *table.keys))
         return F.array([F.approx_count_distinct(F.when(kind, pair)) for kind in (~is_hot, is_hot)])
 
-    totals = F.count("*"), F.count_if(is_hot), F.approx_count_distinct(F.xxhash64(*by))
+    load = F.count_if(needs) + F.count_if(~needs) * _BARE_FACT_SHARE
+    totals = load, F.count_if(is_hot), F.approx_count_distinct(F.xxhash64(*by))
     rows, hot_rows, groups, *named = flagged.agg(*totals, *map(named_rows, sent)).first()
 
     def block_bytes(count: int) -> float:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,16 +51,12 @@ def user_profiles(
             activity_level=F.count("*").cast("double"),
         )
 
-    # A rating without weight asks only whether its movie has a vector, so it is sent an empty one.
-    vectors = movies.by_id()
-    offered = vectors.rows.withColumn("is_liked", F.explode(F.lit([True, False])))
-    if_liked = F.when(F.col("is_liked"), F.col("movie_embedding")).otherwise(F.array())
-    offered = offered.withColumn("movie_embedding", if_liked)
-    table = replace(vectors, rows=offered, keys=["movie_id", "is_liked"])
+    # A rating without weight asks only whether its movie has a vector.
     weighted = history.withColumn("weight", rating_weight(settings))
-    asking = weighted.withColumn("is_liked", weight.isNotNull())
     user_bytes = _BYTES_PER_COMPONENT * movies.dimension
-    means = reduce_in_blocks(asking, table, "user_id", profile, user_bytes)
+    means = reduce_in_blocks(
+        weighted, movies.by_id(), "user_id", profile, user_bytes, weight.isNotNull()
+    )
     dimension = F.lit(movies.dimension).alias("embedding_dim")
     return means.select(*means.columns[:3], dimension, *means.columns[3:])
 

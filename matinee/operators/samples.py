@@ -23,9 +23,15 @@ FUTURE_COLUMNS = ("user_id", "event_order", "movie_id", "rating", "rating_ts")
 VECTOR_COLUMNS = ("user_embedding", "movie_embedding")
 
 
-def offline_samples(future: DataFrame, users: DataFrame, movies: MovieVectors) -> DataFrame:
-    """Every future rating whose user and movie have a vector; `label` is the raw rating."""
-    vectors = [LookupTable(users.select("user_id", "user_embedding"), ["user_id"]), movies.by_id()]
+def offline_samples(
+    future: DataFrame, users: DataFrame, movies: MovieVectors, users_stored: bool = False
+) -> DataFrame:
+    """Every future rating whose user and movie have a vector; `label` is the raw rating.
+
+    The `users` are stored first, unless `users_stored` says that they are read from files anyway.
+    """
+    tastes = LookupTable(users.select("user_id", "user_embedding"), ["user_id"])
+    vectors = [tastes.measured() if users_stored else tastes, movies.by_id()]
     return lookup_in_blocks(future, vectors, ["user_id"], ["user_id", "event_order"]).select(
         "user_id",
         F.col("event_order").alias("future_event_order"),

@@ -45,8 +45,9 @@ def build_offline_samples(
     require_columns(stored, ("user_id", profiles.LONG_TERM, profiles.SHORT_TERM), USER_PROFILES)
     require_columns(future, samples.FUTURE_COLUMNS, FUTURE_EVENTS)
     movies = read_movie_vectors(out, vectors_path)
+    users = profiles.fuse_profiles(stored, blend)
     version = out.offline_samples.publish(
-        samples.offline_samples(future, profiles.fuse_profiles(stored, blend), movies),
+        samples.offline_samples(future, users, movies, users_stored=True),
         rows_per_file=SAMPLES_PER_FILE,
         inputs={"profiles": source.folder, "movie_vectors": vectors_path},
         parameters={**source.manifest["parameters"], "blend": blend},

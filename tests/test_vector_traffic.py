@@ -115,3 +115,22 @@ def test_keeping_the_latest_ratings_takes_no_shuffle_of_its_own(spark, hot_rows)
         found = rating_timeline(raw, RatingSettings(keep_latest_only=True)).collect()
     assert sorted(found) == sorted(rating_timeline(keep_latest(raw)).collect())
     assert moved["shuffled_rows"] < 5500 + 101 * session.core_count(spark)
+
+
+def test_stored_users_are_not_written_again(spark):
+    users = materialize(some_users(spark).withColumnRenamed("embedding", "user_embedding"))
+    with traffic(spark) as moved:
+        rows = offline_samples(ratings(spark), users, five_movies(spark), users_stored=True)
+    assert tuples(rows) == tuples(samples(spark)) and moved["written_rows"] == 0
+
+
+def test_ratings_without_weight_make_no_more_blocks(spark):
+    movies = movie_vectors(spark, {key: [key] * 32 for key in range(500)})
+    history = ratings(spark, "1D AS time_weight", "true AS is_recent").withColumns(
+        {"movie_id": F.expr("rating_ts % 505"), "rating": F.expr("if(rating_ts < 101, 5D, 1D)")}
+    )
+    with configured(spark, {session.JOIN_BLOCK_BYTES: 50_000}):
+        built = user_profiles(history, movies)
+    assert built.rdd.getNumPartitions() <= max(session.core_count(spark), 4)
+    assert tuples(built, "user_id", LONG_TERM) == [(key, [key] * 32) for key in range(101)]
+    assert tuples(built.agg(F.sum("num_embedded"), F.sum("num_missing"))) == [(101, 50)]
