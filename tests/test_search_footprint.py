@@ -8,7 +8,7 @@ import pyarrow as pa
 from matinee import session
 from matinee.functions import matrices
 from matinee.functions.bounded_search import COSINE, CellBounds, Leaders
-from matinee.operators import search
+from matinee.operators import metric_search, search
 from matinee.operators.tiles import cogrouped_tiles
 from tests.support import configured
 
@@ -62,3 +62,29 @@ def test_ties_across_slabs_go_to_the_lower_id(monkeypatch):
     at_once = search._matches(*sides, 3, 10)
     monkeypatch.setattr(matrices, "_NUMBERS_PER_SLAB", 7 * 16)
     assert search._matches(*sides, 3, 10) == at_once
+
+
+def clustered_tiles(query_count, movie_count):
+    """Queries, movies and the bounds of their 32 cells."""
+    draw, cells = np.random.default_rng(4), np.arange(max(query_count, movie_count)) % 32
+    users, items = (
+        np.eye(32)[cells[:count]] + draw.normal(0, 0.02, (count, 32))
+        for count in (query_count, movie_count)
+    )
+    queries = tile("query_id", users).append_column("floor", [np.full(query_count, -np.inf)])
+    movies = tile("movie_id", items).append_column("cell", [cells[:movie_count]])
+    bounds = CellBounds(COSINE, np.eye(32), np.ones(32), np.zeros(32), np.full(32, 2.0))
+    return queries, movies, bounds
+
+
+def test_a_pruned_search_makes_no_copy_of_all_its_queries():
+    queries, movies, bounds = clustered_tiles(300_000, 32)
+    peak = peak_bytes(lambda: metric_search._tile_matches(queries, movies, bounds, 1))
+    assert peak < queries.nbytes / 2
+
+
+def test_slabs_of_queries_change_neither_matches_nor_work(monkeypatch):
+    tiles = clustered_tiles(150, 640)
+    at_once = metric_search._tile_matches(*tiles, 10)
+    monkeypatch.setattr(matrices, "_NUMBERS_PER_SLAB", 7 * 32)
+    assert len(at_once) == 1501 and metric_search._tile_matches(*tiles, 10) == at_once
