@@ -88,3 +88,9 @@ def test_slabs_of_queries_change_neither_matches_nor_work(monkeypatch):
     at_once = metric_search._tile_matches(*tiles, 10)
     monkeypatch.setattr(matrices, "_NUMBERS_PER_SLAB", 7 * 32)
     assert len(at_once) == 1501 and metric_search._tile_matches(*tiles, 10) == at_once
+
+
+def test_a_pruned_search_copies_the_movies_of_its_tile_only_once():
+    queries, movies, bounds = clustered_tiles(32, 300_000)
+    peak = peak_bytes(lambda: metric_search._tile_matches(queries, movies, bounds, 10))
+    assert peak < 1.5 * movies.nbytes
