@@ -94,3 +94,13 @@ def test_a_pruned_search_copies_the_movies_of_its_tile_only_once():
     queries, movies, bounds = clustered_tiles(32, 300_000)
     peak = peak_bytes(lambda: metric_search._tile_matches(queries, movies, bounds, 10))
     assert peak < 1.5 * movies.nbytes
+
+
+def test_a_pruned_tile_gives_the_matches_of_a_plain_one(monkeypatch):
+    queries, movies, bounds = clustered_tiles(150, 640)
+    monkeypatch.setattr(matrices, "_NUMBERS_PER_SLAB", 7 * 32)
+    before = movies.to_pydict()
+    pruned = metric_search._tile_matches(queries, movies, bounds, 10)[:-1]
+    columns = ["query_id", "movie_id", "score"]
+    assert pruned.select(columns) == search._matches(queries, movies, 32, 10).select(columns)
+    assert movies.to_pydict() == before
