@@ -111,6 +111,11 @@ def _joined(
             continue
         if hot is None and set(by) <= set(keys):
             sent = table.rows.withColumn(BLOCK, home()).repartitionById(count, BLOCK)
+        elif hot and facts.select(*by).dtypes == table.rows.select(keys).dtypes:
+            everywhere = F.sequence(F.lit(0), F.lit(count - 1))
+            blocks = F.explode(F.when(F.col("_hot"), everywhere).otherwise(F.array(home())))
+            copies = hot.flag(table.rows).withColumn(BLOCK, blocks).drop("_hot")
+            sent = copies.repartitionById(count, BLOCK)
         else:
             sent = _named_copies(placed, table, count, needs)
         joined = joined.join(sent.hint("shuffle_hash"), [BLOCK, *keys], how)

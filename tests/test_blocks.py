@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee import session
 from matinee.operators.blocks import lookup_in_blocks, reduce_in_blocks
 from matinee.operators.skew import LookupTable
-from tests.support import configured, traffic, tuples
+from tests.support import configured, shuffled_and_sorted, traffic, tuples
 
 
 def facts_and_tables(spark):
@@ -79,3 +79,13 @@ def test_single_precision_vectors_travel_in_four_bytes_a_number(spark, no_broadc
     with traffic(spark) as moved:
         found.write.format("noop").mode("overwrite").save()
     assert moved["shuffled_bytes"] < 1.2 * (cores + 1) * vectors.nbytes
+
+
+def test_one_hot_user_does_not_make_all_users_travel_twice(spark, no_broadcast):
+    facts = spark.range(3000).selectExpr("greatest(id - 1000, 0) AS user", "id AS place")
+    users = LookupTable(spark.range(2000).selectExpr("id AS user", "-id AS taste"), ["user"])
+    with configured(spark, {session.HOT_KEY_ROWS: 500}):
+        found = lookup_in_blocks(facts, [users], ["user"], ["place"])
+    assert tuples(found, "place", "taste") == tuples(facts.selectExpr("place", "-user"))
+    copies = sum(rows for columns, rows in shuffled_and_sorted(found) if "taste" in columns)
+    assert copies < 2000 + session.core_count(spark)
