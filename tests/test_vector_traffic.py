@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import session
+from matinee.operators.blocks import BLOCK
 from matinee.operators.candidates import rerank
 from matinee.operators.profiles import LONG_TERM, user_profiles
 from matinee.operators.ratings import keep_latest, rating_timeline
 from matinee.operators.samples import VECTOR_COLUMNS, offline_samples
 from matinee.operators.splits import attach_features
+from matinee.queries import offline
 from matinee.settings import RatingSettings
 from matinee.sources.scratch import materialize
 from tests.support import (
@@ -134,3 +136,23 @@ def test_ratings_without_weight_make_no_more_blocks(spark):
     assert built.rdd.getNumPartitions() <= max(session.core_count(spark), 4)
     assert tuples(built, "user_id", LONG_TERM) == [(key, [key] * 32) for key in range(101)]
     assert tuples(built.agg(F.sum("num_embedded"), F.sum("num_missing"))) == [(101, 50)]
+
+
+def test_a_load_is_sent_only_the_movies_of_its_own_ratings(spark, tmp_path, monkeypatch):
+    start = int(offline.SECOND_LOAD_START.timestamp())
+    rated = "id % 50 AS user_id", "id DIV 50 AS movie_id", "5D AS rating"
+    raw = spark.range(1000).selectExpr(*rated, f"{start} - 19 + id DIV 50 AS rating_ts")
+    raw.write.parquet(str(tmp_path / "ratings.parquet"))
+    movies = vector_table(spark, {key: [key, 1] for key in range(20)}, "movie_id")
+    movies.write.parquet(str(tmp_path / "movie_embeddings.parquet"))
+    copies, append = [], offline.append_to_table
+
+    def counting(rows, *target):
+        moves = shuffled_and_sorted(rows)
+        copies.append(sum(n for columns, n in moves if {BLOCK, "movie_embedding"} <= columns))
+        append(rows, *target)
+
+    monkeypatch.setattr(offline, "append_to_table", counting)
+    states = offline.samples_table_append(spark, str(tmp_path))
+    assert tuples(states, "load_no", "rows_appended") == [(1, 250), (2, 50)]
+    assert copies[0] == 5 * copies[1] > 0
