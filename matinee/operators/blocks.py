@@ -91,15 +91,17 @@ def _joined(
 ) -> DataFrame:
     flagged = hot.flag(facts) if hot else facts.withColumn("_hot", F.lit(False))
     needs = F.lit(True) if needs_vectors is None else needs_vectors
-    count = _block_count(flagged, tables, by, group_bytes, needs)
 
-    def home(*salt: Column) -> Column:
+    def home(count: int, *salt: Column) -> Column:
         # A hash depends on the type, so a table's keys take the types that the facts have.
         typed = (F.col(key).try_cast(facts.schema[key].dataType) for key in by)
         return F.pmod(F.xxhash64(*typed, *salt), F.lit(count)).cast("int")
 
-    block = F.when(F.col("_hot"), home(*order, input_salt(count))).otherwise(home())
-    placed = flagged.withColumn(BLOCK, block).drop("_hot")
+    def block(count: int) -> Column:
+        return F.when(F.col("_hot"), home(count, *order, input_salt(count))).otherwise(home(count))
+
+    count = _block_count(flagged, tables, by, group_bytes, needs, block)
+    placed = flagged.withColumn(BLOCK, block(count)).drop("_hot")
     joined = placed.repartitionById(count, BLOCK)
     if order:
         # Spark drops a sort below a join, unless a step that depends on the task lies between.
@@ -110,10 +112,10 @@ def _joined(
             joined = joined.join(F.broadcast(table.rows), keys, how)
             continue
         if hot is None and set(by) <= set(keys):
-            sent = table.rows.withColumn(BLOCK, home()).repartitionById(count, BLOCK)
+            sent = table.rows.withColumn(BLOCK, home(count)).repartitionById(count, BLOCK)
         elif hot and facts.select(*by).dtypes == table.rows.select(keys).dtypes:
             everywhere = F.sequence(F.lit(0), F.lit(count - 1))
-            blocks = F.explode(F.when(F.col("_hot"), everywhere).otherwise(F.array(home())))
+            blocks = F.explode(F.when(F.col("_hot"), everywhere).otherwise(F.array(home(count))))
             copies = hot.flag(table.rows).withColumn(BLOCK, blocks).drop("_hot")
             sent = copies.repartitionById(count, BLOCK)
         else:
@@ -148,8 +150,13 @@ def _block_count(
     by: Sequence[str],
     group_bytes: int,
     needs: Column,
+    block: Callable[[int], Column],
 ) -> int:
-    """So many blocks that their rows, their groups and their parts of the tables fit a task."""
+    """So many blocks that their rows, their groups and their parts of the tables fit a task.
+
+    More blocks mean more copies. So if groups that share no table row would need more blocks,
+    the rows that each `block` really names are counted first.
+    """
     spark, is_hot = flagged.sparkSession, F.col("_hot")
     limit, cores = session.join_block_bytes(spark), session.core_count(spark)
     sent = [table for table in tables if not _is_small(table)]
@@ -166,13 +173,24 @@ def _block_count(
         shares = (ordinary / count + min(hot, hot_rows / count) for ordinary, hot in named)
         return sum(min(table.max_bytes, n * table.row_bytes) for table, n in zip(sent, shares))
 
+    def fullest_bytes(count: int) -> float:
+        def part(table: LookupTable) -> Column:
+            distinct = F.approx_count_distinct(F.when(needs, F.xxhash64(*table.keys)))
+            return F.least(distinct * table.row_bytes, F.lit(table.max_bytes))
+
+        blocks = flagged.withColumn(BLOCK, block(count)).groupBy(BLOCK)
+        return blocks.agg(sum(map(part, sent)).alias("size")).agg(F.max("size")).first()[0]
+
     # A table that has the facts' own keys is dealt out whole, however few of its rows they name.
     dealt_bytes = sum(table.max_bytes for table in sent if set(by) <= set(table.keys))
     least = max(rows / BLOCK_ROWS, groups * group_bytes / limit, dealt_bytes / limit, 1)
-    count = cores * math.ceil(least / cores)
-    while count < rows and block_bytes(count) > limit:
-        count += cores
-    return count
+    count = enough = cores * math.ceil(least / cores)
+    while enough < rows and block_bytes(enough) > limit:
+        enough += cores
+    while count < enough and (excess := fullest_bytes(count) / limit) > 1:
+        # Smaller blocks share less, so their parts shrink more slowly than their number grows.
+        count = cores * math.ceil(count * max(excess**1.25, 1.25) / cores)
+    return min(count, enough)
 
 
 def _sized(table: LookupTable) -> LookupTable:

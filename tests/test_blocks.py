@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import session
-from matinee.operators.blocks import lookup_in_blocks, reduce_in_blocks
+from matinee.operators.blocks import BLOCK, lookup_in_blocks, reduce_in_blocks
 from matinee.operators.skew import LookupTable
 from tests.support import configured, shuffled_and_sorted, traffic, tuples
 
@@ -89,3 +89,13 @@ def test_one_hot_user_does_not_make_all_users_travel_twice(spark, no_broadcast):
     assert tuples(found, "place", "taste") == tuples(facts.selectExpr("place", "-user"))
     copies = sum(rows for columns, rows in shuffled_and_sorted(found) if "taste" in columns)
     assert copies < 2000 + session.core_count(spark)
+
+
+def test_users_who_share_their_movies_need_no_more_blocks(spark, no_broadcast):
+    facts = spark.range(4000).selectExpr("id AS user", "id % 50 AS movie")
+    rows = spark.range(4000).selectExpr("id AS movie", "-id AS vector")
+    with configured(spark, {session.JOIN_BLOCK_BYTES: 10_000}):
+        found = lookup_in_blocks(facts, [LookupTable(rows, ["movie"], 400_000, 100)], ["user"])
+    assert tuples(found, "user", "vector") == tuples(facts.selectExpr("user", "-movie"))
+    copies = sum(n for columns, n in shuffled_and_sorted(found) if {BLOCK, "vector"} <= columns)
+    assert 0 < copies <= 50 * session.core_count(spark)
