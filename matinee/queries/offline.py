@@ -37,7 +37,7 @@ _SAMPLE_KEY = ("user_id", "future_event_order", "movie_id")
 class SampleParts:
     """What offline samples are made from, for queries that need no stored profiles.
 
-    `history` has only the ratings that carry weight in a taste vector.
+    `history` has only the ratings that carry weight in a taste vector, as `HISTORY_COLUMNS`.
     """
 
     history: DataFrame
@@ -50,12 +50,15 @@ class SampleParts:
             timeline = ratings.rating_timeline(tables.read("ratings"), settings)
             in_future = F.col("phase") == ratings.FUTURE
             needed = timeline.where(in_future | profiles.rating_weight().isNotNull())
-            return materialize(needed.select(*samples.FUTURE_COLUMNS, "time_weight", "is_recent"))
+            # A profile reads neither of these, and they take the most room.
+            places = {n: F.when(in_future, F.col(n)) for n in ("event_order", "rating_ts")}
+            columns = (*samples.FUTURE_COLUMNS, "time_weight", "is_recent")
+            return materialize(needed.withColumns(places).select(*columns), compact=True)
 
         rows, movies = concurrently(tables.spark, [stored_timeline, lambda: movie_vectors(tables)])
         in_history = F.col("time_weight").isNotNull()
         future = rows.where(~in_history).select(*samples.FUTURE_COLUMNS)
-        return cls(rows.where(in_history), future, movies)
+        return cls(rows.where(in_history).select(*profiles.HISTORY_COLUMNS), future, movies)
 
     def users(self) -> DataFrame:
         return profiles.fuse_profiles(profiles.user_profiles(self.history, self.movies))

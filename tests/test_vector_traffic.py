@@ -14,6 +14,7 @@ from matinee.operators.splits import attach_features
 from matinee.queries import offline
 from matinee.settings import RatingSettings
 from matinee.sources.scratch import materialize
+from matinee.sources.tables import Tables
 from tests.support import (
     configured,
     movie_vectors,
@@ -156,3 +157,13 @@ def test_a_load_is_sent_only_the_movies_of_its_own_ratings(spark, tmp_path, monk
     states = offline.samples_table_append(spark, str(tmp_path))
     assert tuples(states, "load_no", "rows_appended") == [(1, 250), (2, 50)]
     assert copies[0] == 5 * copies[1] > 0
+
+
+def test_the_stored_timeline_takes_a_few_bytes_a_rating(spark, tmp_path):
+    rated = "id DIV 50 AS user_id", "id % 50 AS movie_id", "5D AS rating", "id + 1 AS rating_ts"
+    spark.range(100_000).selectExpr(*rated).write.parquet(str(tmp_path / "ratings.parquet"))
+    five_movies(spark).rows.write.parquet(str(tmp_path / "movie_embeddings.parquet"))
+    with traffic(spark) as moved:
+        parts = offline.SampleParts.of(Tables(spark, tmp_path))
+    assert (parts.history.count(), parts.future.dropna().count()) == (70_000, 30_000)
+    assert 0 < moved["written_bytes"] < 2 * 100_000
