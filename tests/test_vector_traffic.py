@@ -10,7 +10,7 @@ from matinee.operators.candidates import rerank
 from matinee.operators.profiles import LONG_TERM, user_profiles
 from matinee.operators.ratings import keep_latest, rating_timeline
 from matinee.operators.samples import VECTOR_COLUMNS, offline_samples
-from matinee.operators.splits import attach_features
+from matinee.operators.splits import GlobalCuts, attach_features
 from matinee.queries import offline
 from matinee.settings import RatingSettings
 from matinee.sources.scratch import materialize
@@ -167,3 +167,11 @@ def test_the_stored_timeline_takes_a_few_bytes_a_rating(spark, tmp_path):
         parts = offline.SampleParts.of(Tables(spark, tmp_path))
     assert (parts.history.count(), parts.future.dropna().count()) == (70_000, 30_000)
     assert 0 < moved["written_bytes"] < 2 * 100_000
+
+
+def test_the_sorted_order_of_a_split_takes_a_few_bytes_a_sample(spark):
+    rows = spark.range(100_000).selectExpr("id * 7 % 100000 AS rating_ts")
+    with traffic(spark) as moved:
+        cuts = GlobalCuts.of(rows, ["rating_ts"])
+    assert cuts.index().where("sample_position = rating_ts").count() == 100_000
+    assert 0 < moved["written_bytes"] < 2 * 100_000
