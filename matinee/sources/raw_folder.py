@@ -1,9 +1,13 @@
-"""A folder of the publishers' five CSV files, with their checksums in the format of `md5sum`."""
+"""A folder of the publishers' five CSV files, with their checksums in the format of `md5sum`.
+
+A checksum may also be that of a piece, as `md5deep -p` lists them: `<md5>  <name> offset 0-1023`.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,12 +18,19 @@ from matinee.errors import InputError
 from matinee.sources.csv_files import CsvFiles
 from matinee.sources.files import Location
 from matinee.sources.tables import NUMBER_PARSERS, csv_names, header_key
-from matinee.sources.task_files import open_file
+from matinee.sources.task_files import open_file, read_range
 
 CHECKSUMS = "checksums.txt"
 
-_CHECKSUM_LINE = r"\A([0-9a-fA-F]{32})\s+\*?(.*?)\s*\z"
-_CHUNK_BYTES = 2**22
+_CHECKSUM_LINE = r"\A([0-9a-fA-F]{32})\s+\*?(.*?)(?: offset (\d+)-(\d+))?\s*\z"
+
+
+class _Piece(NamedTuple):
+    """The bytes of a file that one checksum is of; without a `stop`, all of them."""
+
+    name: str
+    start: int = 0
+    stop: int | None = None
 
 
 def find_raw_files(folder: Location) -> dict[str, Location]:
@@ -36,25 +47,32 @@ def find_raw_files(folder: Location) -> dict[str, Location]:
 def verify_published_checksums(folder: Location) -> list[str]:
     """Fail naming every listed file that is missing or differs; returns the names verified.
 
-    A task streams each file through MD5, so its size does not matter.
+    Every checksum has its own task, so a file that is listed in pieces is checked by many. Its
+    pieces must leave out no byte. The MD5 of a whole file cannot be divided, and is one stream.
     """
     if not (folder / CHECKSUMS).exists():
         return []
-    fields = (F.regexp_extract("value", _CHECKSUM_LINE, group) for group in (2, 1))
-    listed = dict(folder.spark.read.text(str(folder / CHECKSUMS)).select(*fields).collect())
-    listed.pop("", None)
-    uris = [(folder / name).uri for name in listed]
+    listed = _listed_checksums(folder)
+    pieces = list(listed)
+    uris = {name: (folder / name).uri for name in dict.fromkeys(piece.name for piece in pieces)}
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = [_md5(uris[number]) for number in batch["id"].to_pylist()]
-            yield batch.append_column("md5", pa.array(digests, pa.string()))
-
-    numbers = folder.spark.range(0, len(uris), 1, max(len(uris), 1))
-    actual = dict(numbers.mapInArrow(digest, "id bigint, md5 string").collect())
-    if bad := [name for at, name in enumerate(listed) if actual[at] != listed[name].lower()]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            name, start, stop = pieces[number]
+            md5, size = _md5_and_size(uris[name], start, stop)
+            yield pa.record_batch({"id": [number], "md5": [md5], "size": [size]})
+
+    numbers = folder.spark.range(0, len(pieces), 1, max(len(pieces), 1))
+    found = numbers.mapInArrow(digest, "id bigint, md5 string, size bigint").collect()
+    differing, covered, sizes = set(), dict.fromkeys(uris, 0), {}
+    for number, md5, size in sorted(found, key=lambda row: pieces[row.id].start):
+        name, start, stop = piece = pieces[number]
+        if md5 != listed[piece] or start > covered[name]:
+            differing.add(name)
+        covered[name], sizes[name] = max(covered[name], stop or size), size
+    if bad := [name for name in uris if name in differing or covered[name] < sizes[name]]:
         raise InputError(f"missing or not matching their checksums in {folder}: {', '.join(bad)}")
-    return list(listed)
+    return list(uris)
 
 
 def read_raw_table(files: Location, table: str) -> DataFrame:
@@ -79,12 +97,23 @@ def read_raw_table(files: Location, table: str) -> DataFrame:
     return records.withColumns({name: typed(name, kind) for name, kind in columns.items()})
 
 
-def _md5(uri: str) -> str | None:
+def _listed_checksums(folder: Location) -> dict[_Piece, str]:
+    fields = (F.regexp_extract("value", _CHECKSUM_LINE, group) for group in range(1, 5))
+    lines = folder.spark.read.text(str(folder / CHECKSUMS)).select(*fields).collect()
+    return {
+        _Piece(name, int(first), int(last) + 1) if last else _Piece(name): md5.lower()
+        for md5, name, first, last in lines
+        if name
+    }
+
+
+def _md5_and_size(uri: str, start: int, stop: int | None) -> tuple[str, int]:
+    """The MD5 of a piece, which is empty if its file is missing, and the size of that file."""
     digest = hashlib.md5()
     try:
         with open_file(uri) as file:
-            while chunk := file.read(_CHUNK_BYTES):
+            for chunk in read_range(file, start, stop or file.size()):
                 digest.update(chunk)
+            return digest.hexdigest(), file.size()
     except FileNotFoundError:
-        return None
-    return digest.hexdigest()
+        return "", 0

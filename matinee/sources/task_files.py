@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 
+_CHUNK_BYTES = 2**22
+
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The store of a URI as Spark writes it, and the path there."""
@@ -16,3 +19,10 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
 def open_file(uri: str) -> NativeFile:
     store, path = file_system(uri)
     return store.open_input_file(path)
+
+
+def read_range(file: NativeFile, start: int, stop: int) -> Iterator[bytes]:
+    """The bytes from `start` to `stop` or to the end of the file, a few megabytes at a time."""
+    stop = min(stop, file.size())
+    for at in range(start, stop, _CHUNK_BYTES):
+        yield file.read_at(min(_CHUNK_BYTES, stop - at), at)

@@ -14,7 +14,7 @@ from matinee.plans.raw_tables import LoadedTables, load_raw_folder, quarantine_o
 from matinee.sources import csv_files
 from matinee.sources.csv_files import CsvFiles
 from matinee.sources.files import Location
-from matinee.sources.raw_folder import read_raw_table
+from matinee.sources.raw_folder import read_raw_table, verify_published_checksums
 from tests import models
 from tests.support import configured, select, tuples
 
@@ -141,3 +141,29 @@ def test_a_bad_checksum_column_or_file_is_named_and_nothing_is_loaded(spark, raw
     refused(raw, "links.csv lacks the columns: imdb_id, tmdb_id")
     refused(tmp_path, "lacks the files: ratings.csv, movies.csv")
     assert out.raw_tables.latest_name() is None
+
+
+@pytest.mark.parametrize("fault", ["changed", "longer", "shorter", "gap", "no_start", "whole"])
+def test_checksums_of_pieces_vouch_for_every_byte(spark, tmp_path, fault):
+    def verified(data, lines):
+        (tmp_path / "all ratings.csv").write_bytes(data)
+        (tmp_path / "checksums.txt").write_text("".join(reversed(lines)))
+        return verify_published_checksums(Location(spark, tmp_path))
+
+    # The file and its faults are made up for the test.
+    data = random.Random(1).randbytes(300)
+    lines = [
+        f"{hashlib.md5(data[at : at + 100]).hexdigest()}  all ratings.csv offset {at}-{at + 99}\n"
+        for at in (0, 100, 200)
+    ]
+    faulty = {
+        "changed": (data[:150] + bytes([data[150] ^ 1]) + data[151:], lines),
+        "longer": (data + b"\n", lines),
+        "shorter": (data[:200], lines),
+        "gap": (data, lines[::2]),
+        "no_start": (data, lines[1:]),
+        "whole": (data, [*lines, f"{'0' * 32}  all ratings.csv\n"]),
+    }
+    assert verified(data, lines) == ["all ratings.csv"]
+    with pytest.raises(InputError, match="checksums in .*: all ratings.csv$"):
+        verified(*faulty[fault])
