@@ -9,7 +9,8 @@ to the tiles of its nearest cells.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.bounded_search import COSINE
-from matinee.functions.matrices import best_matches, row_chunks, slabs, to_matrix, unit_rows
+from matinee.functions.matrices import (
+    best_matches,
+    in_slabs,
+    row_chunks,
+    slabs,
+    to_matrix,
+    unit_rows,
+)
 from matinee.functions.vectors import is_zero
 from matinee.operators.cells import CellIndex
 from matinee.operators.metric_search import MetricIndex, nearest_by_metric
 from matinee.operators.movie_vectors import MovieVectors
 from matinee.operators.sampling import sample_distinct
-from matinee.operators.tiles import best_of, cogrouped_tiles, rows_per_block, usable_queries
+from matinee.operators.tiles import (
+    best_of,
+    cogrouped_tiles,
+    cut_into_tiles,
+    rows_per_block,
+    usable_queries,
+)
 from matinee.sources.scratch import materialize
 
 # Queries that are also searched exactly, to learn how many cells the others have to probe.
@@ -50,14 +64,15 @@ def nearest_exact(
     if pays_off and query_count * movies.max_rows >= PRUNED_FROM_PAIRS:
         found = nearest_by_metric(usable, MetricIndex.of(movies, COSINE), count, "query_id")
         return found.matches.withColumnRenamed("query_id", key)
-    matches = _search_cells(
+    tiles = cut_into_tiles(
         usable.withColumn("cell_id", F.lit(0)),
-        movies.rows.withColumn("cell_id", F.lit(0)),
+        movies.rows.select("movie_id", "embedding", F.lit(0).alias("cell_id")),
         np.array([query_count]),
         np.array([movies.max_rows]),
         movies.dimension,
-        count,
     )
+    score_tile = partial(_streamed_matches, dimension=movies.dimension, count=count)
+    matches = tiles.stream_movies(score_tile, _MATCHES)
     if movies.max_rows > rows_per_block(queries, movies.dimension):
         matches = best_of(matches, count)
     return matches.withColumnRenamed("query_id", key)
@@ -109,33 +124,32 @@ def _search_cells(
 
 
 def _matches(queries: pa.Table, movies: pa.Table, dimension: int, count: int) -> pa.Table:
-    shape = len(queries), min(count, len(movies))
-    best, scores = np.empty(shape, dtype=np.int64), np.empty(shape)
-    for slab in slabs(len(queries), dimension):
-        vectors = to_matrix(queries["embedding"][slab], dimension)
-        best[slab], scores[slab] = _best_of_slabs(vectors, movies, count)
-    ranks = np.arange(1, best.shape[1] + 1, dtype=np.int32)
-    return pa.table(
-        {
-            "query_id": np.repeat(queries["query_id"].to_numpy(), len(ranks)),
-            "rank_position": np.tile(ranks, len(queries)),
-            "movie_id": best.ravel(),
-            "score": scores.ravel(),
-        }
-    )
-
-
-def _best_of_slabs(queries: np.ndarray, movies: pa.Table, count: int) -> tuple:
-    """The ids and scores of each query's best movies, which are scored a slab at a time."""
-    best, scores = np.empty((len(queries), 0), dtype=np.int64), np.empty((len(queries), 0))
-    for slab in slabs(len(movies), queries.shape[1]):
-        ids = movies["movie_id"][slab].to_numpy()
-        items = to_matrix(movies["embedding"][slab], queries.shape[1])
-        rows, cosines = best_matches(queries, items, ids, count)
-        best, scores = np.hstack([best, ids[rows]]), np.hstack([scores, cosines])
-        leading = np.lexsort((best, -scores))[:, :count]
-        best, scores = (np.take_along_axis(found, leading, axis=1) for found in (best, scores))
-    return best, scores
+    return pa.concat_tables(_streamed_matches(queries, [movies], dimension, count))
+
+
+def _streamed_matches(
+    queries: pa.Table, movies: Iterable[pa.Table], dimension: int, count: int
+) -> Iterator[pa.Table]:
+    """The movies are scored a slab at a time as they arrive, and only each query's best stay."""
+    parts = [queries[slab] for slab in slabs(max(len(queries), 1), dimension)]
+    leaders = [(np.empty((len(part), 0), np.int64), np.empty((len(part), 0))) for part in parts]
+    for slab in in_slabs(movies, dimension):
+        ids, items = slab["movie_id"].to_numpy(), to_matrix(slab["embedding"], dimension)
+        for at, (part, (best, scores)) in enumerate(zip(parts, leaders)):
+            rows, cosines = best_matches(to_matrix(part["embedding"], dimension), items, ids, count)
+            best, scores = np.hstack([best, ids[rows]]), np.hstack([scores, cosines])
+            leading = np.lexsort((best, -scores))[:, :count]
+            leaders[at] = tuple(np.take_along_axis(x, leading, axis=1) for x in (best, scores))
+    for part, (best, scores) in zip(parts, leaders):
+        ranks = np.arange(1, best.shape[1] + 1, dtype=np.int32)
+        yield pa.table(
+            {
+                "query_id": part["query_id"].take(np.arange(len(part)).repeat(len(ranks))),
+                "rank_position": np.tile(ranks, len(part)),
+                "movie_id": best.ravel(),
+                "score": scores.ravel(),
+            }
+        )
 
 
 def _search_index(queries: DataFrame, index: CellIndex, count: int, probes: int) -> DataFrame:

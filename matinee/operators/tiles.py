@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from matinee import session
@@ -14,6 +20,9 @@ from matinee.sources.scratch import materialize_measured
 # Less work than this is not worth a task of its own.
 _MIN_SCORES_PER_TILE = 2**23
 
+# Gives the matches of a tile, from the side that is held and the batches of the other.
+TileSearch = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
+
 
 def usable_queries(queries: DataFrame, key: str, dimension: int) -> tuple[DataFrame, int]:
     """The queries that can be searched for, stored, and their number."""
@@ -33,6 +42,53 @@ def rows_per_block(df: DataFrame, dimension: int) -> int:
     return max(session.search_block_bytes(df.sparkSession) // (8 * dimension), 1)
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """Both sides with a row for each `tile` that they are in, and the tasks that share the tiles.
+
+    Python is handed one side of a tile whole, and the other batch by batch as it asks for them.
+    """
+
+    queries: DataFrame
+    movies: DataFrame
+    partitions: int
+
+    def stream_movies(self, search: TileSearch, schema: str) -> DataFrame:
+        return self._stream(self.queries, self.movies, search, schema)
+
+    def stream_queries(self, search: TileSearch, schema: str) -> DataFrame:
+        return self._stream(self.movies, self.queries, search, schema)
+
+    def _stream(
+        self, held: DataFrame, passing: DataFrame, search: TileSearch, schema: str
+    ) -> DataFrame:
+        columns = [side.drop("tile").columns for side in (held, passing)]
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+            for batch in filter(len, batches):
+                tiles, sides = batch["tile"].to_numpy(), batch["side"].to_numpy()
+                cuts = np.flatnonzero(np.diff(tiles) | np.diff(sides)) + 1
+                for first, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                    rows = pa.Table.from_batches([batch[first:stop]])
+                    yield tiles[first], sides[first], rows.select(columns[sides[first]])
+
+        def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tile in groupby(runs(batches), itemgetter(0)):
+                sides = groupby(tile, itemgetter(1))
+                is_passing, first = next(sides)
+                if is_passing:
+                    continue
+                later = (rows for _, side in sides for *_, rows in side)
+                for found in search(pa.concat_tables(rows for *_, rows in first), later):
+                    yield from found.to_batches()
+
+        both = held.withColumn("side", F.lit(0)).unionByName(
+            passing.withColumn("side", F.lit(1)), allowMissingColumns=True
+        )
+        dealt = both.repartitionById(self.partitions, "tile")
+        return dealt.sortWithinPartitions("tile", "side").mapInArrow(search_all, schema)
+
+
 def cogrouped_tiles(
     queries: DataFrame,
     movies: DataFrame,
@@ -40,6 +96,22 @@ def cogrouped_tiles(
     movie_counts: np.ndarray,
     dimension: int,
 ) -> PandasCogroupedOps:
+    """The tiles of `cut_into_tiles` with both sides whole, for cells that are small."""
+    tiles = cut_into_tiles(queries, movies, query_counts, movie_counts, dimension)
+    by_block, by_shard = (
+        side.repartitionById(tiles.partitions, "tile").groupBy("tile")
+        for side in (tiles.queries, tiles.movies)
+    )
+    return by_block.cogroup(by_shard)
+
+
+def cut_into_tiles(
+    queries: DataFrame,
+    movies: DataFrame,
+    query_counts: np.ndarray,
+    movie_counts: np.ndarray,
+    dimension: int,
+) -> Tiles:
     """Tiles in which each query meets each movie of its `cell_id` once; the counts are per cell.
 
     A cell's movies are cut into shards and its queries into blocks, as many as bound the memory of
@@ -59,11 +131,10 @@ def cogrouped_tiles(
     )
     partitions = int(np.clip(tile_counts.sum(), 1, session.task_count(queries.sparkSession)))
 
-    def tiled(rows: DataFrame, id_column: str, block: Column, shard: Column) -> GroupedData:
+    def tiled(rows: DataFrame, id_column: str, block: Column, shard: Column) -> DataFrame:
         placed = rows.where(blocks > 0).withColumn("block", block).withColumn("shard", shard)
         tile = (first_tile + F.col("block") * shards + F.col("shard")).alias("tile")
-        narrow = placed.select(*rows.drop("cell_id").columns, tile)
-        return narrow.repartitionById(partitions, "tile").groupBy("tile")
+        return placed.select(*rows.drop("cell_id").columns, tile)
 
     def one_of(parts: Column, id_column: str) -> Column:
         return F.pmod(F.hash(id_column), parts)
@@ -73,4 +144,4 @@ def cogrouped_tiles(
 
     by_block = tiled(queries, "query_id", one_of(blocks, "query_id"), all_of(shards))
     by_shard = tiled(movies, "movie_id", all_of(blocks), one_of(shards, "movie_id"))
-    return by_block.cogroup(by_shard)
+    return Tiles(by_block, by_shard, partitions)

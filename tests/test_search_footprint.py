@@ -4,13 +4,16 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from matinee import session
 from matinee.functions import matrices
 from matinee.functions.bounded_search import COSINE, CellBounds, Leaders
 from matinee.operators import metric_search, search
-from matinee.operators.tiles import cogrouped_tiles
-from tests.support import configured
+from matinee.operators.tiles import cogrouped_tiles, cut_into_tiles
+from tests.support import configured, movie_vectors, tuples, vector_table
+
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 
 
 def peak_bytes(action) -> int:
@@ -104,3 +107,60 @@ def test_a_pruned_tile_gives_the_matches_of_a_plain_one(monkeypatch):
     columns = ["query_id", "movie_id", "score"]
     assert pruned.select(columns) == search._matches(queries, movies, 32, 10).select(columns)
     assert movies.to_pydict() == before
+
+
+def test_more_movies_pass_through_the_same_memory():
+    draw = np.random.default_rng(5)
+    queries = tile("query_id", draw.normal(size=(50, 32)))
+
+    def peak(batches):
+        movies = (tile("movie_id", draw.normal(size=(10_000, 32))) for _ in range(batches))
+        return peak_bytes(lambda: list(search._streamed_matches(queries, movies, 32, 10)))
+
+    assert peak(40) < 1.2 * peak(8)
+
+
+@pytest.mark.parametrize("stream", ["stream_movies", "stream_queries"])
+def test_a_streamed_side_comes_in_batches_and_meets_the_other_once(spark, stream):
+    """Cell 0 has no movies and cell 3 no queries."""
+
+    def pairs(held, passing):
+        for batch in passing:
+            rows = [a | b for a in held.to_pylist() for b in batch.to_pylist()]
+            found = pa.Table.from_pylist(rows).select(["query_id", "movie_id"])
+            yield found.append_column("batch_rows", [np.full(len(found), len(batch))])
+
+    queries = spark.range(90).selectExpr("id AS query_id", "int(id % 3) AS cell_id")
+    movies = spark.range(90).selectExpr("id AS movie_id", "int(1 + id % 3) AS cell_id")
+    with configured(spark, SMALL_BATCHES | {session.SEARCH_BLOCK_BYTES: 8 * 15}):
+        tiles = cut_into_tiles(queries, movies, np.full(4, 30), np.full(4, 30), 1)
+        schema = "query_id bigint, movie_id bigint, batch_rows bigint"
+        found = tuples(getattr(tiles, stream)(pairs, schema))
+    expected = tuples(queries.join(movies, "cell_id"), "query_id", "movie_id")
+    assert [row[:2] for row in found] == expected and max(row[2] for row in found) <= 7
+
+
+@pytest.mark.parametrize("pruned_from", [1, search.PRUNED_FROM_PAIRS])
+def test_a_search_in_small_batches_finds_the_best_of_all_pairs(spark, monkeypatch, pruned_from):
+    monkeypatch.setattr(search, "PRUNED_FROM_PAIRS", pruned_from)
+    users, items = np.random.default_rng(6).integers(-1, 2, (2, 150, 3)).astype(float)
+    queries = vector_table(spark, dict(enumerate(users.tolist())), "user_id")
+    movies = movie_vectors(spark, dict(enumerate(items.tolist())))
+    with configured(spark, SMALL_BATCHES | {session.SEARCH_BLOCK_BYTES: 24 * 40}):
+        found = tuples(search.nearest_exact(queries, movies).drop("score"))
+    cosines = (matrices.unit_rows(users) @ matrices.unit_rows(items).T).round(9)
+    best = np.argsort(-cosines, kind="stable")[:, :10]
+    assert sorted(found) == [(user, at + 1, movie) for (user, at), movie in np.ndenumerate(best)]
+
+
+def test_movies_that_are_prepared_once_serve_many_slabs_of_queries():
+    queries, movies, bounds = clustered_tiles(150, 640)
+    at_once = metric_search._tile_matches(queries, movies, bounds, 10)
+    narrow, leaders = metric_search._prepared(movies, bounds, 10)
+    parts = [
+        metric_search._tile_matches(asking, narrow, bounds, 10, leaders)
+        for asking in (queries[:70], queries[70:])
+    ]
+    assert pa.concat_tables(part[:-1] for part in parts) == at_once[:-1]
+    work = [found["pairs_scored"][-1].as_py() for found in (at_once, *parts)]
+    assert work[0] == sum(work[1:])
