@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import session
-from matinee.operators.skew import HotKeys, LookupTable, input_salt, lookup_all
+from matinee.operators.skew import HotKeys, LookupTable, input_salt, lookup_all, shuffled_join
 
 BLOCK = "_block"
 BLOCK_ROWS = 2**21
@@ -25,6 +25,9 @@ _BARE_FACT_SHARE = 0.25
 # A larger table does not pass through the driver, since blocks need only their parts of it.
 _BROADCAST_BYTES = 10 * 2**20
 
+# This many blocks ask for a table row together, each with a bit of one number.
+_BLOCKS_PER_MASK = 64
+
 
 def lookup_in_blocks(
     facts: DataFrame,
@@ -62,7 +65,7 @@ def reduce_in_blocks(
     """Left-join `table`, and let `reduce` aggregate the rows by the columns that it is given.
 
     The result has a row per `key`. An ordinary key is finished in its block, with no further
-    shuffle. Hot keys are few, so their rows shrink to almost nothing wherever they are joined.
+    shuffle. Hot keys are few, so their rows go to the table and shrink to almost nothing there.
     `group_bytes` is the memory that `reduce` takes per key, which bounds the keys of a block.
     Facts for which `needs_vectors` is false may get their table row with its vectors emptied.
     """
@@ -75,7 +78,7 @@ def reduce_in_blocks(
     reduced = reduce(joined, [BLOCK, key]).drop(BLOCK)
     if hot is None:
         return reduced
-    spread = _joined(hot, [table], table.keys, (), "left", HotKeys.of(hot, table.keys))
+    spread = shuffled_join(hot, table, "left", HotKeys.of(hot, table.keys))
     return reduced.unionByName(reduce(spread, [key]))
 
 
@@ -137,8 +140,18 @@ def _named_copies(placed: DataFrame, table: LookupTable, count: int, needs: Colu
             packed[f"_{name}_single"] = F.when(is_exact, single)
             packed[name] = F.when(~is_exact, vector)
             unpacked[name] = F.coalesce(vector, F.col(f"_{name}_single").cast(kind))
-    named = placed.groupBy(BLOCK, *keys).agg(F.bool_or(needs).alias("_needed"))
-    copies = named.join(table.rows.withColumns(packed).hint("merge"), keys)
+    place = F.col(BLOCK) % _BLOCKS_PER_MASK
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = placed.groupBy(*keys, (F.col(BLOCK) - place).alias("_first")).agg(
+        F.bit_or(bit).alias("_naming"), F.bit_or(F.when(needs, bit)).alias("_needing")
+    )
+    copies = (
+        masks.join(table.rows.withColumns(packed).hint("merge"), keys)
+        .withColumn("_place", F.explode(F.lit(list(range(min(count, _BLOCKS_PER_MASK))))))
+        .where(F.getbit("_naming", "_place") == 1)
+        .withColumn(BLOCK, F.col("_first") + F.col("_place"))
+        .withColumn("_needed", F.getbit("_needing", "_place") == 1)
+    )
     emptied = {n: F.when(F.col("_needed"), F.col(n)).otherwise(F.slice(n, 1, 0)) for n in packed}
     sent = copies.withColumns(emptied).repartitionById(count, BLOCK).withColumns(unpacked)
     return sent.select(BLOCK, *table.rows.columns)

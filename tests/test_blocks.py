@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee import session
 from matinee.operators.blocks import BLOCK, lookup_in_blocks, reduce_in_blocks
 from matinee.operators.skew import LookupTable
-from tests.support import configured, shuffled_and_sorted, traffic, tuples
+from tests.support import configured, movie_vectors, shuffled_and_sorted, traffic, tuples
 
 
 def facts_and_tables(spark):
@@ -99,3 +99,32 @@ def test_users_who_share_their_movies_need_no_more_blocks(spark, no_broadcast):
     assert tuples(found, "user", "vector") == tuples(facts.selectExpr("user", "-movie"))
     copies = sum(n for columns, n in shuffled_and_sorted(found) if {BLOCK, "vector"} <= columns)
     assert 0 < copies <= 50 * session.core_count(spark)
+
+
+def test_a_hot_user_does_not_make_all_movies_travel_again(spark, no_broadcast):
+    def totals(rows, keys):
+        return rows.groupBy(keys).agg(F.sum(F.size("movie_embedding")))
+
+    vectors = np.random.default_rng(2).normal(size=(300, 500))
+    movies = movie_vectors(spark, dict(enumerate(vectors.tolist()))).by_id()
+    facts = spark.range(602).selectExpr("greatest(id - 599, 0) AS user", "id % 300 AS movie_id")
+    with configured(spark, {session.HOT_KEY_ROWS: 500}), traffic(spark) as moved:
+        found = tuples(reduce_in_blocks(facts, movies, "user", totals))
+    assert found == [(0, 600 * 500), (1, 500), (2, 500)]
+    assert moved["shuffled_bytes"] < 1.5 * vectors.nbytes
+
+
+def test_many_blocks_ask_for_a_movie_together(spark, no_broadcast):
+    def totals(rows, keys):
+        return rows.groupBy(keys).agg(F.sum(F.get("vector", 0)), F.count("vector"))
+
+    facts = spark.range(0, 4000, 1, 2).selectExpr("id AS user", "id % 50 AS movie")
+    rows = spark.range(50).selectExpr("id AS movie", "array(double(id)) AS vector")
+    movies, is_even = LookupTable(rows, ["movie"], 5000, 100), F.col("movie") % 2 == 0
+    with configured(spark, {session.JOIN_BLOCK_BYTES: 10_000}):
+        found = reduce_in_blocks(facts, movies, "user", totals, 200, is_even)
+    expected = {(user, None if user % 2 else user % 50, 1) for user in range(4000)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert found.rdd.getNumPartitions() > 64
+    asked = sum(n for columns, n in shuffled_and_sorted(found) if not columns & {"user", "vector"})
+    assert 0 < asked <= 6 * 50
